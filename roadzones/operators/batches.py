@@ -1,0 +1,83 @@
+"""Array helpers for the steps that run on Arrow batches inside a task."""
+
+from collections.abc import Iterable, Iterator, Sequence
+
+import numpy as np
+import pyarrow as pa
+
+
+def column(table: pa.Table, name: str) -> np.ndarray:
+    return table.column(name).to_numpy()
+
+
+def positions(table: pa.Table, x: str, y: str) -> np.ndarray:
+    """Two coordinate columns as complex numbers."""
+    return column(table, x) + 1j * column(table, y)
+
+
+def expand(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Repeat each index ``counts`` times, and number its repeats from 0."""
+    index = np.repeat(np.arange(len(counts)), counts)
+    return index, np.arange(len(index)) - (np.cumsum(counts) - counts)[index]
+
+
+def group_numbers(table: pa.Table, keys: Sequence[str]) -> np.ndarray:
+    """Number the runs of equal keys in a sorted table from 0."""
+    changes = np.any([values[1:] != values[:-1] for values in (column(table, key) for key in keys)], axis=0)
+    return np.concatenate([[0], np.cumsum(changes)])
+
+
+def chunks(batches: Iterable[pa.RecordBatch], rows: int, keys: Sequence[str] = ()) -> Iterator[pa.Table]:
+    """Regroup batches into tables of about ``rows`` rows, never splitting a run of equal ``keys``."""
+    held = None
+    for batch in batches:
+        table = pa.Table.from_batches([batch])
+        held = table if held is None else pa.concat_tables([held, table])
+        if held.num_rows >= rows:
+            groups = group_numbers(held, keys) if keys else None
+            complete = int(np.searchsorted(groups, groups[-1])) if keys else held.num_rows
+            if complete:
+                yield held.slice(0, complete)
+                held = held.slice(complete)
+    if held is not None and held.num_rows:
+        yield held
+
+
+def nest(values: pa.Array, counts: np.ndarray) -> pa.ListArray:
+    """Pack consecutive values into lists of the given sizes."""
+    return pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum(counts)]).astype(np.int32), values)
+
+
+def to_rings(vertices: np.ndarray, counts: np.ndarray) -> pa.ListArray:
+    return nest(pa.StructArray.from_arrays([vertices.real.copy(), vertices.imag.copy()], ["x", "y"]), counts)
+
+
+def from_rings(rings: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
+    """All vertices as complex numbers, and the size of each ring."""
+    x, y = (values.to_numpy(zero_copy_only=False) for values in rings.flatten().flatten()[:2])
+    return x + 1j * y, rings.value_lengths().to_numpy(zero_copy_only=False)
+
+
+def lowest_connected(count: int, first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """For each of ``count`` items, the lowest item that the given pairs connect it to."""
+    root = np.arange(count)
+    while len(first):
+        np.minimum.at(root, np.maximum(first, second), np.minimum(first, second))
+        while not np.array_equal(jumped := root[root], root):
+            root = jumped
+        apart = root[first] != root[second]
+        first, second = root[first][apart], root[second][apart]
+    return root
+
+
+def star_links(first: np.ndarray, second: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Every id among the pairs, and the lowest id that it is connected to."""
+    ids, index = np.unique(np.concatenate([first, second]), return_inverse=True)
+    return ids, ids[lowest_connected(len(ids), index[: len(first)], index[len(first) :])]
+
+
+def distance_to_edges(spot: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    axis, offset = end - start, spot - start
+    square = np.maximum(axis.real**2 + axis.imag**2, np.finfo(float).tiny)
+    away = offset - np.clip((offset.real * axis.real + offset.imag * axis.imag) / square, 0, 1) * axis
+    return np.sqrt(away.real**2 + away.imag**2)
