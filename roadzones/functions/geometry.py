@@ -146,3 +146,9 @@ def cut(path: str, from_m: str, to_m: str) -> str:
     """The ring of a path between two measures."""
     between = f"transform(filter({path}, v -> v.m > {from_m} AND v.m < {to_m}), v -> {point('v.x', 'v.y')})"
     return f"concat(array({point_at(path, from_m)}), {between}, array({point_at(path, to_m)}))"
+
+
+def fingerprint(rings: str) -> str:
+    """128 bits that stand in for a geometry, so that comparing shapes does not shuffle them."""
+    sizes = f"transform({rings}, ring -> size(ring))"
+    return f"named_struct('high', xxhash64({sizes}, {rings}), 'low', xxhash64({rings}, {sizes}))"

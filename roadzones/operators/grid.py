@@ -156,3 +156,14 @@ def bbox_join(left: DataFrame, right: DataFrame, cell_size: float, on: Sequence[
         .where(f"{g.boxes_meet('bbox', 'other_bbox')} AND _level = greatest(_left, _right) AND cell = {corner}")
         .drop("cell", "_level", "_left", "_right")
     )
+
+
+def keep_near(df: DataFrame, key: str, places: DataFrame, pad: float, cell_size: float) -> DataFrame:
+    """The rows whose ``bbox`` may lie within ``pad`` of that of some place: all that do, and a few more.
+
+    The places shrink to the set of cells they touch, so no pairs are formed.
+    """
+    size = g.double(cell_size)
+    cells = box_cells(places.selectExpr(f"{g.padded('bbox', g.double(pad))} AS bbox"), size).select("cell").distinct()
+    near = box_cells(df.select(key, "bbox"), size).join(cells, "cell", "left_semi")
+    return df.join(near.select(key), key, "left_semi")

@@ -19,11 +19,11 @@ _MEDIAN_SHIFTS = (40, 20, 0)
 def latest(df: DataFrame, keys: Sequence[str], rank: Column | str, *totals: Column) -> DataFrame:
     """Each key's row of the highest ``rank``, and ``totals`` over all its rows.
 
-    This is an aggregation, so repeated rows are reduced before they are shuffled.
+    Rows of equal rank must be copies. This is an aggregation, so they are reduced before the
+    shuffle, and columns that nobody uses are never read.
     """
-    row = F.struct(*(name for name in df.columns if name not in keys))
-    best = df.groupBy(*keys).agg(F.max_by(row, rank).alias("_row"), *totals)
-    return best.select(*keys, "_row.*", *best.columns[len(keys) + 1 :])
+    winners = (F.max_by(name, rank).alias(name) for name in df.columns if name not in keys)
+    return df.groupBy(*keys).agg(*winners, *totals)
 
 
 def in_slices(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:

@@ -120,3 +120,22 @@ def buffer_zones(df: DataFrame, metres: float) -> DataFrame:
     """Grow shapes or edges by ``metres``. Buffers add up in ``radius``; no polygon is built."""
     radius = F.col("radius") if "radius" in df.columns else F.lit(0.0)
     return df.withColumn("radius", radius + float(metres))
+
+
+def layer_extent(df: DataFrame, by: Iterable[str] = (), rings: str = "geom.rings") -> DataFrame:
+    """``n_features, n_vertices`` and the box around them, in EPSG:3857 and in degrees.
+
+    Rows without geometry count for nothing, but still give their group a row.
+    """
+    hull = derive(df, _box=g.bbox(rings), _vertices=f"array_size(flatten({rings}))").groupBy(*by).agg(
+        F.expr("count(_vertices) AS n_features"),
+        F.expr("coalesce(sum(_vertices), 0) AS n_vertices"),
+        *(F.expr(f"{side[1:]}(_box.{side}) AS {side}") for side in ("xmin", "ymin", "xmax", "ymax")),
+    )
+    return derive(
+        hull,
+        min_lon=crs.longitude("xmin"),
+        min_lat=crs.latitude("ymin"),
+        max_lon=crs.longitude("xmax"),
+        max_lat=crs.latitude("ymax"),
+    )

@@ -53,6 +53,12 @@ def lookup(table: dict[str, str], key: Column) -> Column:
     return F.create_map(*(F.lit(text) for entry in table.items() for text in entry))[key]
 
 
+def takes_part(rules: Rules = DEFAULT_RULES) -> Column:
+    """Whether a feature of any layer matters to the analysis at all."""
+    road = (F.col("geom.kind") == "LineString") & tags.is_road(rules)
+    return (road & tags.passes_speed_rule(tags.tag("maxspeed"), rules)) | tags.is_trigger(rules)
+
+
 def gathered_pieces() -> Column:
     """Aggregate one road's intervals into ``pieces``, in order."""
     return F.expr("sort_array(collect_list(struct(from_m, to_m))) AS pieces")

@@ -54,8 +54,9 @@ class Rules:
 
     @property
     def influence_m(self) -> float:
-        """The farthest that a feature can change the mask."""
-        return max(self.social_radius_m, self.noise_radius_m) + self.extension_m + 2 * self.closing_m
+        """The farthest from a road that a feature can change its result."""
+        through_mask = self.extension_m + 2 * self.closing_m + (self.street_gap_m or 0)
+        return max(self.social_radius_m, self.noise_radius_m) + max(through_mask, self.same_name_m or 0)
 
 
 DEFAULT_RULES = Rules()

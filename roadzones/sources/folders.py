@@ -13,6 +13,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    file_system, location = _locate(spark, path)
+    return file_system.getFileStatus(location).isDirectory()
+
+
 def is_complete(spark: SparkSession, table: str) -> bool:
     """Whether a write to this folder ran to its end."""
     return exists(spark, f"{table}/_SUCCESS")
@@ -24,3 +29,9 @@ def children(spark: SparkSession, folder: str) -> list[str]:
     if not file_system.exists(location):
         return []
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
+
+
+def touch(spark: SparkSession, path: str) -> None:
+    """Create an empty marker file."""
+    file_system, location = _locate(spark, path)
+    file_system.create(location).close()
