@@ -158,8 +158,8 @@ def buffer_polygons(zones: DataFrame) -> DataFrame:
     traced = zones.withColumn("_traced", F.arrow_udf(_trace_each, g.RINGS_TYPE)("rings", "radius"))
     sized = f"transform(_traced, r -> named_struct('area', {g.signed_area('r')}, 'ring', r))"
     own_edges = f"flatten(transform(rings, ring -> {g.edge_array('ring')}))"
-    # A large polygon's outline leaves a hole in the middle, which the polygon itself fills.
-    is_real = f"s.area > 0 OR (s.area < 0 AND NOT (filled AND {g.encloses(own_edges, 's.ring[0].x', 's.ring[0].y')}))"
+    # The band along a large polygon's outline also has an inner side, which the polygon itself covers.
+    is_real = f"size(_traced) = 1 OR NOT (filled AND {g.encloses(own_edges, 's.ring[0].x', 's.ring[0].y')})"
     return derive(traced, _kept=f"sort_array(filter({sized}, s -> {is_real}), false)").selectExpr(
         *others(zones, "rings", "filled", "radius"),
         "aggregate(_kept, 0D, (total, s) -> total + s.area) AS area_m2",
