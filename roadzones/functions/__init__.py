@@ -1 +1 @@
-"""Column predicates and SQL formulas. Nothing here shuffles data or starts a job."""
+"""Column predicates, SQL formulas and array helpers. Nothing here shuffles data or starts a job."""

@@ -1,10 +1,12 @@
 """Array helpers for the steps that run on Arrow batches inside a task."""
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 
+_UNITS_PER_METRE = 2.0**30
+
 
 def column(table: pa.Table, name: str) -> np.ndarray:
     return table.column(name).to_numpy()
@@ -30,8 +32,8 @@ def group_numbers(table: pa.Table, keys: Sequence[str]) -> np.ndarray:
 def chunks(batches: Iterable[pa.RecordBatch], rows: int, keys: Sequence[str] = ()) -> Iterator[pa.Table]:
     """Regroup batches into tables of about ``rows`` rows, never splitting a run of equal ``keys``."""
     held = None
-    for batch in batches:
-        table = pa.Table.from_batches([batch])
+    for part in (batch.slice(first, rows) for batch in batches for first in range(0, len(batch), rows)):
+        table = pa.Table.from_batches([part])
         held = table if held is None else pa.concat_tables([held, table])
         if held.num_rows >= rows:
             groups = group_numbers(held, keys) if keys else None
@@ -43,19 +45,43 @@ def chunks(batches: Iterable[pa.RecordBatch], rows: int, keys: Sequence[str] = (
         yield held
 
 
-def nest(values: pa.Array, counts: np.ndarray) -> pa.ListArray:
+def nest(values: pa.Array, counts: np.ndarray, nulls: pa.Array | None = None) -> pa.ListArray:
     """Pack consecutive values into lists of the given sizes."""
-    return pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum(counts)]).astype(np.int32), values)
+    return pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum(counts)]).astype(np.int32), values, mask=nulls)
+
 
+def running_sums(values: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """Cumulative sums of integers that start again for each of the consecutive lists."""
+    sums = np.concatenate([[0], np.cumsum(values)])
+    return sums[1:] - np.repeat(sums[np.cumsum(counts) - counts], counts)
 
-def to_rings(vertices: np.ndarray, counts: np.ndarray) -> pa.ListArray:
-    return nest(pa.StructArray.from_arrays([vertices.real.copy(), vertices.imag.copy()], ["x", "y"]), counts)
+
+def to_rings(vertices: np.ndarray, counts: np.ndarray, nulls: pa.Array | None = None, **more: np.ndarray) -> pa.Array:
+    fields = {"x": vertices.real.copy(), "y": vertices.imag.copy(), **more}
+    return nest(pa.StructArray.from_arrays(fields.values(), list(fields)), counts, nulls)
 
 
 def from_rings(rings: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
     """All vertices as complex numbers, and the size of each ring."""
     x, y = (values.to_numpy(zero_copy_only=False) for values in rings.flatten().flatten()[:2])
-    return x + 1j * y, rings.value_lengths().to_numpy(zero_copy_only=False)
+    return x + 1j * y, rings.value_lengths().fill_null(0).to_numpy()
+
+
+def map_vertices(lists: pa.ListArray, convert: Callable[[np.ndarray], np.ndarray]) -> pa.Array:
+    """Convert all vertices of rings, or of lists of rings, in one call."""
+    if pa.types.is_list(lists.type.value_type):
+        sizes = lists.value_lengths().fill_null(0).to_numpy()
+        return nest(map_vertices(lists.flatten(), convert), sizes, lists.is_null())
+    vertices, sizes = from_rings(lists)
+    return to_rings(convert(vertices), sizes, lists.is_null())
+
+
+def measured(rings: pa.ListArray) -> pa.Array:
+    """Add ``m`` to each vertex. Lengths add up as integers, so a line's do not depend on its batch."""
+    vertices, sizes = from_rings(rings)
+    steps = np.abs(np.diff(vertices, prepend=0)) * (expand(sizes)[1] > 0)
+    units = running_sums(np.rint(steps * _UNITS_PER_METRE).astype(np.int64), sizes)
+    return to_rings(vertices, sizes, rings.is_null(), m=units / _UNITS_PER_METRE)
 
 
 def lowest_connected(count: int, first: np.ndarray, second: np.ndarray) -> np.ndarray:

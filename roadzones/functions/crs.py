@@ -1,11 +1,4 @@
-"""Conversions between degrees, Web Mercator and UTM, as Spark SQL formulas.
-
-UTM uses the Krüger series to fourth order (Karney, "Transverse Mercator with an accuracy of a few
-nanometers", 2011), which is good to a micrometre even far outside a zone. There is no datum shift.
-"""
-
-import math
-from dataclasses import dataclass
+"""Conversions between degrees and Web Mercator, as Spark SQL formulas. For metres, see ``utm``."""
 
 from roadzones.functions.geometry import double, point
 
@@ -14,30 +7,6 @@ MERCATOR = 3857
 UTM_32N = 25832
 
 EARTH_RADIUS = 6378137.0
-_GRS80_FLATTENING = 1 / 298.257222101
-_WGS84_FLATTENING = 1 / 298.257223563
-_UTM_SCALE = 0.9996
-_FALSE_EASTING = 500_000.0
-
-# Series coefficients: row j multiplies sin(2jx), and its entries multiply n, n², n³ and n⁴.
-_TO_PLANE = (
-    (1 / 2, -2 / 3, 5 / 16, 41 / 180),
-    (0, 13 / 48, -3 / 5, 557 / 1440),
-    (0, 0, 61 / 240, -103 / 140),
-    (0, 0, 0, 49561 / 161280),
-)
-_FROM_PLANE = (
-    (1 / 2, -2 / 3, 37 / 96, -1 / 360),
-    (0, 1 / 48, 1 / 15, -437 / 1440),
-    (0, 0, 17 / 480, -37 / 840),
-    (0, 0, 0, 4397 / 161280),
-)
-_TO_LATITUDE = (
-    (2, -2 / 3, -2, 116 / 45),
-    (0, 7 / 3, -8 / 5, -227 / 45),
-    (0, 0, 56 / 15, -136 / 35),
-    (0, 0, 0, 4279 / 630),
-)
 
 _R = double(EARTH_RADIUS)
 
@@ -58,89 +27,9 @@ def latitude(y: str) -> str:
     return f"degrees(atan(sinh({y} / {_R})))"
 
 
-@dataclass(frozen=True)
-class _UtmZone:
-    """The steps that take a vertex ``p`` into and out of one zone; each step yields the next ``p``."""
-
-    meridian: float
-    flattening: float
-    false_northing: float
-
-    @classmethod
-    def of(cls, srid: int) -> "_UtmZone":
-        family, zone = divmod(srid, 100)
-        if not ((family == 258 and 28 <= zone <= 38) or (family in (326, 327) and 1 <= zone <= 60)):
-            raise ValueError(f"EPSG:{srid} is not supported; use 4326, 3857 or a UTM zone")
-        flattening = _GRS80_FLATTENING if family == 258 else _WGS84_FLATTENING
-        return cls(math.radians(6 * zone - 183), flattening, 1e7 if family == 327 else 0.0)
-
-    @property
-    def _n(self) -> float:
-        return self.flattening / (2 - self.flattening)
-
-    @property
-    def _metres_per_radian(self) -> str:
-        return double(_UTM_SCALE * EARTH_RADIUS / (1 + self._n) * (1 + self._n**2 / 4 + self._n**4 / 64))
-
-    def _series(self, table: tuple[tuple[float, ...], ...], term: str) -> str:
-        weights = (sum(c * self._n**power for power, c in enumerate(row, 1)) for row in table)
-        return "(" + " + ".join(f"{double(w)} * {term.format(k=2 * j)}" for j, w in enumerate(weights, 1)) + ")"
-
-    def _corrections(self, table: tuple[tuple[float, ...], ...]) -> tuple[str, str]:
-        east = self._series(table, "cos({k} * p.y) * sinh({k} * p.x)")
-        north = self._series(table, "sin({k} * p.y) * cosh({k} * p.x)")
-        return east, north
-
-    def from_mercator(self) -> list[str]:
-        e = double(math.sqrt(self.flattening * (2 - self.flattening)))
-        east, north = self._corrections(_TO_PLANE)
-        return [
-            point(f"p.x / {_R} - {double(self.meridian)}", f"p.y / {_R} - {e} * atanh({e} * tanh(p.y / {_R}))"),
-            point("atanh(sin(p.x) / cosh(p.y))", "atan2(sinh(p.y), cos(p.x))"),
-            point(
-                f"{double(_FALSE_EASTING)} + {self._metres_per_radian} * (p.x + {east})",
-                f"{double(self.false_northing)} + {self._metres_per_radian} * (p.y + {north})",
-            ),
-        ]
-
-    def to_degrees(self) -> list[str]:
-        east, north = self._corrections(_FROM_PLANE)
-        return [
-            point(
-                f"(p.x - {double(_FALSE_EASTING)}) / {self._metres_per_radian}",
-                f"(p.y - {double(self.false_northing)}) / {self._metres_per_radian}",
-            ),
-            point(f"p.x - {east}", f"p.y - {north}"),
-            point("atan2(sinh(p.x), cos(p.y))", "asin(sin(p.y) / cosh(p.x))"),
-            point(
-                f"degrees(p.x + {double(self.meridian)})",
-                f"degrees(p.y + {self._series(_TO_LATITUDE, 'sin({k} * p.y)')})",
-            ),
-        ]
-
-
-def _steps(from_srid: int, to_srid: int) -> list[str]:
-    if from_srid == to_srid:
-        return []
-    if from_srid == DEGREES:
-        return [point(mercator_x("p.x"), mercator_y("p.y")), *_steps(MERCATOR, to_srid)]
-    if from_srid != MERCATOR:
-        return [*_UtmZone.of(from_srid).to_degrees(), *_steps(DEGREES, to_srid)]
-    if to_srid == DEGREES:
-        return [point(longitude("p.x"), latitude("p.y"))]
-    return _UtmZone.of(to_srid).from_mercator()
-
-
-def convert_ring(ring: str, from_srid: int, to_srid: int) -> str:
-    """Convert every vertex of a ring. Equal vertices stay equal."""
-    for step in _steps(from_srid, to_srid):
-        ring = f"transform({ring}, p -> {step})"
-    return ring
-
-
-def convert_rings(rings: str, from_srid: int, to_srid: int) -> str:
-    return f"transform({rings}, ring -> {convert_ring('ring', from_srid, to_srid)})"
-
-
-def convert_point(position: str, from_srid: int, to_srid: int) -> str:
-    return f"{convert_ring(f'array({position})', from_srid, to_srid)}[0]"
+def ring_to_mercator(ring: str) -> str:
+    return f"transform({ring}, p -> {point(mercator_x('p.x'), mercator_y('p.y'))})"
+
+
+def ring_to_degrees(ring: str) -> str:
+    return f"transform({ring}, p -> {point(longitude('p.x'), latitude('p.y'))})"

@@ -18,6 +18,11 @@ def double(value: float) -> str:
     return f"({float(value)!r}D)"
 
 
+def filled(value: str) -> str:
+    """Tell Spark that a number is not NULL. Without NULL checks, a long formula stays small enough for the JIT."""
+    return f"coalesce({value}, 0D)"
+
+
 def point(x: str, y: str) -> str:
     return f"named_struct('x', {x}, 'y', {y})"
 
@@ -85,10 +90,10 @@ def vertex_pairs(ring: str) -> str:
     return f"arrays_zip(slice({ring}, 1, {count}), slice({ring}, -{count}, {count}))"
 
 
-def edge_array(ring: str) -> str:
-    """A ring's edges as ``(x1, y1, x2, y2)`` structs."""
+def edge_array(rings: str) -> str:
+    """The edges of all rings, as ``(x1, y1, x2, y2)`` structs."""
     edge = "named_struct('x1', e.`0`.x, 'y1', e.`0`.y, 'x2', e.`1`.x, 'y2', e.`1`.y)"
-    return f"transform({vertex_pairs(ring)}, e -> {edge})"
+    return f"flatten(transform({rings}, ring -> transform({vertex_pairs('ring')}, e -> {edge})))"
 
 
 def ring_length(ring: str) -> str:
@@ -96,12 +101,9 @@ def ring_length(ring: str) -> str:
     return f"aggregate({vertex_pairs(ring)}, 0D, (total, e) -> total + {step})"
 
 
-def signed_area(ring: str, base_x: str | None = None) -> str:
-    """The shoelace area of a closed ring, positive if it runs anticlockwise.
-
-    With one ``base_x`` for all parts of a ring, their values add up to the ring's area.
-    """
-    base = base_x or f"{ring}[0].x"
+def signed_area(ring: str) -> str:
+    """The shoelace area of a closed ring, positive if it runs anticlockwise."""
+    base = f"{ring}[0].x"
     strip = f"((e.`0`.x - {base}) + (e.`1`.x - {base})) * (e.`1`.y - e.`0`.y) / 2"
     return f"aggregate({vertex_pairs(ring)}, 0D, (total, e) -> total + {strip})"
 
@@ -126,13 +128,6 @@ def without_repeats(ring: str) -> str:
     return f"filter({ring}, (v, i) -> i = 0 OR v.x != get({ring}, i - 1).x OR v.y != get({ring}, i - 1).y)"
 
 
-def measured(ring: str) -> str:
-    """Turn a ring into a path."""
-    step = norm("e.`1`.x - e.`0`.x", "e.`1`.y - e.`0`.y")
-    walked = f"aggregate({vertex_pairs(ring)}, array(0D), (ms, e) -> concat(ms, array(element_at(ms, -1) + {step})))"
-    return f"zip_with({ring}, {walked}, (v, m) -> named_struct('x', v.x, 'y', v.y, 'm', m))"
-
-
 def point_at(path: str, m: str) -> str:
     """The position ``m`` metres along a path."""
     before, after = f"{path}[i - 1]", f"{path}[i]"

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadzones.functions import crs, tags
 from roadzones.functions import geometry as g
+from roadzones.functions import tags, utm
 from roadzones.models.training import tag_tokens, token, train_and_score, with_local_share, with_subset
 from roadzones.operators.shapes import derive
 from roadzones.runtime import new_folder
@@ -16,9 +16,9 @@ _NEIGHBOURHOOD_M = 150.0
 def score_buildings(polygons: DataFrame, folder: str) -> DataFrame:
     """Each building's ``p_dwelling``, learned from its size, shape, other tags and the buildings around it."""
     label = F.when(F.col("building") != "yes", tags.is_dwelling())
+    outline = utm.ring_to_metres(F.expr("geom.rings[0]"))
     buildings = derive(
-        with_subset(polygons.where("building IS NOT NULL"), label),
-        outline=crs.convert_ring("geom.rings[0]", crs.MERCATOR, crs.UTM_32N),
+        with_subset(polygons.where("building IS NOT NULL"), label).withColumn("outline", outline),
         area_m2=f"abs({g.signed_area('outline')})",
         perimeter_m=g.ring_length("outline"),
     )

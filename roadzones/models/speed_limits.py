@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from roadzones.functions import tags
 from roadzones.models.training import tag_tokens, token, train_and_score, with_local_share, with_subset
 from roadzones.operators.selection import select_roads
-from roadzones.operators.shapes import as_anchors, with_length
+from roadzones.operators.shapes import as_anchors, metric_length
 from roadzones.runtime import new_folder
 from roadzones.sources.tables import read_table
 
@@ -17,7 +17,7 @@ def score_roads(lines: DataFrame, folder: str) -> DataFrame:
     """Each road's ``p_slow``, learned from its class, name, length, other tags and the limits around it."""
     maxspeed = tags.tag("maxspeed")
     roads = with_subset(select_roads(lines), F.when(maxspeed.isNotNull(), tags.is_slow(maxspeed)))
-    roads = with_local_share(as_anchors(with_length(roads)), _NEIGHBOURHOOD_M, "highway")
+    roads = with_local_share(as_anchors(roads.withColumn("length_m", metric_length())), _NEIGHBOURHOOD_M, "highway")
     traits = (
         token("class", "highway"),
         token("name ending", "right(lower(trim(name)), 3)"),

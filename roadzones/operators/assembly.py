@@ -49,7 +49,7 @@ def with_nodes(ways: DataFrame, positions: DataFrame) -> DataFrame:
 
 
 def _vertices() -> Column:
-    return F.expr(crs.convert_ring(g.without_repeats("nodes"), crs.DEGREES, crs.MERCATOR))
+    return F.expr(crs.ring_to_mercator(g.without_repeats("nodes")))
 
 
 def build_points(nodes: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from roadzones.operators.batches import distance_to_edges, expand, lowest_connected
+from roadzones.functions.batches import distance_to_edges, expand, lowest_connected
 
 # Every radius grows by a different amount up to this, so that no two outlines coincide.
 JITTER_M = 1e-6
@@ -71,7 +71,7 @@ def _subtract(pieces: Pieces, index: np.ndarray, start: np.ndarray, end: np.ndar
     piece = np.concatenate([every, every, index, index])
     at = np.concatenate([pieces.start, pieces.end, start, end])
     step = np.repeat([1, -1, -1, 1], [len(every), len(every), len(index), len(index)])
-    order = np.lexsort((at, piece))
+    order = np.argsort(piece + at / 2)
     piece, at = piece[order], at[order]
     free = np.flatnonzero((np.cumsum(step[order])[:-1] == 1) & (at[1:] > at[:-1]))
     return Pieces(pieces.curve[piece[free]], at[free], at[free + 1])

@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadzones.operators import batches
+from roadzones.functions import batches
 from roadzones.runtime import materialize, materialize_step
 
 LINKS_PER_CHUNK = 2_000_000

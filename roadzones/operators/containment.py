@@ -21,14 +21,14 @@ def polygon_bands(polygons: DataFrame) -> DataFrame:
     sliced = derive(
         polygons,
         _box=g.bbox("rings"),
-        _edges=f"flatten(transform(rings, ring -> {g.edge_array('ring')}))",
-        _bands=f"ceil(least(size(_edges) / {_EDGES_PER_BAND}, sqrt(size(_edges))))",
+        _edges=g.edge_array("rings"),
+        _bands=f"ceil(least(size(flatten(rings)) / {_EDGES_PER_BAND}, sqrt(size(flatten(rings)))))",
+    ).selectExpr(*keep, "_box", "_edges", "_bands", "explode(sequence(1, _bands)) AS _band")
+    low, high = (g.interpolate("_box.ymin", "_box.ymax", f"(({k}) / _bands)") for k in ("_band - 1", "_band"))
+    passing = "filter(_edges, e -> least(e.y1, e.y2) <= bbox.ymax AND greatest(e.y1, e.y2) >= bbox.ymin)"
+    return derive(sliced, bbox=g.box("_box.xmin", low, "_box.xmax", high)).selectExpr(
+        *keep, "bbox", f"IF(_bands = 1, _edges, {passing}) AS edges", "_band = _bands AS is_top"
     )
-    low, high = (g.interpolate("_box.ymin", "_box.ymax", f"(({k}) / _bands)") for k in ("k - 1", "k"))
-    boxes = f"transform(sequence(1, _bands), k -> {g.box('_box.xmin', low, '_box.xmax', high)})"
-    passing = "filter(_edges, e -> least(e.y1, e.y2) <= b.ymax AND greatest(e.y1, e.y2) >= b.ymin)"
-    band = f"named_struct('bbox', b, 'edges', {passing}, 'is_top', i + 1 = _bands)"
-    return sliced.selectExpr(*keep, f"inline(transform({boxes}, (b, i) -> {band}))")
 
 
 def points_in_polygons(points: DataFrame, polygons: DataFrame, cell_size: float, on: Sequence[str] = ()) -> DataFrame:
@@ -71,9 +71,3 @@ def clip_to_polygons(edges: DataFrame, polygons: DataFrame, cell_size: float, on
         from_m=g.interpolate("m1", "m2", "_from"),
         to_m=g.interpolate("m1", "m2", "_to"),
     )
-
-
-def deep_polygons(zones: DataFrame) -> DataFrame:
-    """The polygons large enough to hold a point farther than ``radius`` from their outline."""
-    spans = (f"array_max(rings[0].{axis}) - array_min(rings[0].{axis}) > 2 * radius" for axis in "xy")
-    return zones.where(f"filled AND {' AND '.join(spans)}")

@@ -5,6 +5,7 @@ A crowded tile is first dealt out to several tasks, each of which drops the caps
 nothing to its share, until few enough remain.
 """
 
+import math
 from collections.abc import Iterator, Sequence
 from functools import partial, reduce
 from typing import NamedTuple
@@ -14,26 +15,30 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from roadzones.functions import batches
 from roadzones.functions import geometry as g
-from roadzones.operators import batches
 from roadzones.operators.carving import Carving
 from roadzones.operators.grid import edge_cells
-from roadzones.operators.shapes import EDGE, derive, others
+from roadzones.operators.overlay import clip_to_zones, hatched, is_crowded
+from roadzones.operators.shapes import EDGE, others, settled, shape_edges
 from roadzones.runtime import materialize
 
 MAX_CAPSULES_PER_TILE = 20_000
 
-_CHUNK_ROWS = 10_000
+_CHUNK_ROWS = 2_500
 _ROWS_PER_PARTITION = 1_000_000
 _FEWEST_ROWS_PER_PARTITION = 2_000
-_SHAPES_PER_CHUNK = 1_000
+_SHAPES_PER_CHUNK = 500
+_THINNING_TILE_M = 512.0
+_CAPSULES_AFTER_THINNING = 1_500
 
 
 class Dissolved(NamedTuple):
     """``outline`` has paths ``vertices`` with the union on their left, each with an ``owner`` it borders.
 
-    A path is a closed ring, or ends at a tile border where another begins. ``links`` has pairs
-    ``owner, partner`` that overlap: not all, but enough to connect everything that is connected.
+    A path is a closed ring, or ends at a tile border where another begins. The ``area_m2`` of
+    a region's paths add up to its area. ``links`` has pairs ``owner, partner`` that overlap: not
+    all, but enough to connect everything that is connected.
     """
 
     outline: DataFrame
@@ -53,6 +58,12 @@ def _carve(table: pa.Table, keys: Sequence[str], tile_size: float) -> tuple[Carv
     return carving, corner
 
 
+def _swept_areas(vertices: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    path, n = batches.expand(sizes)
+    before = np.roll(vertices, 1)
+    return np.bincount(path, (n > 0) * (vertices + before).real * (vertices - before).imag / 2)
+
+
 def _with_links(rows: pa.Table, capsules: pa.Table, carving: Carving) -> list[pa.RecordBatch]:
     owners = batches.column(capsules, "owner")
     owner, partner = batches.star_links(*(owners[side] for side in carving.overlaps))
@@ -72,8 +83,9 @@ def _trace_tiles(
     for table in batches.chunks(rows, _CHUNK_ROWS, keys):
         carving, corner = _carve(table, keys, tile_size)
         row, sizes, vertices = carving.paths(outside)
-        rings = batches.to_rings(vertices + np.repeat(corner[row], sizes), sizes)
-        paths = table.select([*keys, "owner"]).take(row).append_column("vertices", rings)
+        vertices = vertices + np.repeat(corner[row], sizes)
+        paths = table.select([*keys, "owner"]).take(row).append_column("vertices", batches.to_rings(vertices, sizes))
+        paths = paths.append_column("area_m2", pa.array(_swept_areas(vertices, sizes), pa.float64()))
         yield from _with_links(paths, table, carving)
 
 
@@ -88,6 +100,33 @@ def _schema(df: DataFrame, *more: str) -> str:
     return ", ".join([*(f"{name} {kind}" for name, kind in df.dtypes), *more, "partner bigint"])
 
 
+def _tiled(capsules: DataFrame, tile_size: float, by: Sequence[str]) -> DataFrame:
+    owner = "owner" if "owner" in capsules.columns else "0L"
+    seed = f"pmod(xxhash64({owner}, x1, y1, x2, y2), {2**52}) / {2**52}"
+    seeded = capsules.selectExpr(*by, f"{owner} AS owner", *EDGE, "radius", f"{seed} AS seed")
+    return edge_cells(seeded, tile_size, "radius")
+
+
+def _thin_crowds(
+    tiled: DataFrame, tile: list[str], tile_size: float, max_per_tile: int
+) -> tuple[DataFrame, int, list[DataFrame]]:
+    """The capsules that are left, their number, and the results of each pass, which hold its links."""
+    passes, crowd_before = [], math.inf
+    while True:
+        sizes = tiled.groupBy(*tile).count()
+        rows, crowd = (value or 0 for value in sizes.agg(F.sum("count"), F.max("count")).first())
+        # Thinning stops paying once nearly every capsule that is left shapes the outline.
+        if crowd <= max_per_tile or crowd > 0.75 * crowd_before:
+            return tiled, rows, passes
+        shares = materialize(sizes.where(F.col("count") > max_per_tile))
+        share = F.pmod(F.xxhash64("seed"), F.ceil(F.col("count") / max_per_tile))
+        crowded = tiled.join(shares, tile).withColumn("share", share).drop("count").distinct()
+        thin = partial(_thin_tiles, keys=[*tile, "share"], tile_size=tile_size)
+        passes.append(materialize(_gathered(crowded, [*tile, "share"], rows).mapInArrow(thin, _schema(crowded))))
+        kept = passes[-1].where("partner IS NULL").drop("share", "partner")
+        tiled, crowd_before = materialize(tiled.join(shares, tile, "left_anti").unionByName(kept)), crowd
+
+
 def dissolve_zones(
     capsules: DataFrame,
     tile_size: float,
@@ -100,40 +139,38 @@ def dissolve_zones(
     Corners of the outline are exact. Arcs between them become chords, or tangents if ``outside``,
     which stray by 0.12% of the radius at most. ``capsules`` is read twice.
     """
-    if "owner" not in capsules.columns:
-        capsules = capsules.withColumn("owner", F.lit(0).cast("bigint"))
-    seeded = derive(
-        capsules.select(*by, "owner", *EDGE, "radius"),
-        seed=f"pmod(xxhash64(owner, x1, y1, x2, y2), {2**52}) / {2**52}",
-    )
-    tiled = edge_cells(seeded, tile_size, "radius")
     tile = [*by, "cell_x", "cell_y"]
-
-    results, crowd_before = [], None
-    while True:
-        sizes = tiled.groupBy(*tile).count()
-        rows, crowd = (value or 0 for value in sizes.agg(F.sum("count"), F.max("count")).first())
-        # Thinning stops paying once nearly every capsule that is left shapes the outline.
-        if crowd <= max_per_tile or (crowd_before and crowd > 0.75 * crowd_before):
-            break
-        shares = materialize(sizes.where(F.col("count") > max_per_tile))
-        share = F.floor(F.col("seed") * F.ceil(F.col("count") / max_per_tile))
-        crowded = tiled.join(shares, tile).withColumn("share", share).drop("count").distinct()
-        thin = partial(_thin_tiles, keys=[*tile, "share"], tile_size=tile_size)
-        thinned = materialize(_gathered(crowded, [*tile, "share"], rows).mapInArrow(thin, _schema(crowded)))
-        results.append(thinned)
-        kept = thinned.where("partner IS NULL").drop("share", "partner")
-        tiled, crowd_before = materialize(tiled.join(shares, tile, "left_anti").unionByName(kept)), crowd
-
+    tiled, rows, passes = _thin_crowds(_tiled(capsules, tile_size, by), tile, tile_size, max_per_tile)
     trace = partial(_trace_tiles, keys=tile, tile_size=tile_size, outside=outside)
-    schema = _schema(tiled.select(*tile, "owner"), f"vertices {g.RING_TYPE}")
+    schema = _schema(tiled.select(*tile, "owner"), f"vertices {g.RING_TYPE}", "area_m2 double")
     distinct = _gathered(tiled, tile, rows).distinct().sortWithinPartitions(*tile)
     traced = materialize(distinct.mapInArrow(trace, schema))
-    links = (found.where("partner IS NOT NULL").select("owner", "partner") for found in [*results, traced])
-    return Dissolved(traced.where("partner IS NULL").select(*by, "owner", "vertices"), reduce(DataFrame.union, links))
+    links = (found.where("partner IS NOT NULL").select("owner", "partner") for found in [*passes, traced])
+    outline = traced.where("partner IS NULL").select(*by, "owner", "vertices", "area_m2")
+    return Dissolved(outline, reduce(DataFrame.union, links))
+
+
+def thin_zones(zones: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Fewer zones that cover the same ground for each value of ``by``, which is all that they keep.
+
+    Where only the union matters, this spares pairing every road in a crowd with every zone in it.
+    """
+    zones = zones.select(*by, "radius", "rings", "filled")
+    tiled = _tiled(shape_edges(zones), _THINNING_TILE_M, by)
+    left, _, _ = _thin_crowds(tiled, [*by, "cell_x", "cell_y"], _THINNING_TILE_M, _CAPSULES_AFTER_THINNING)
+    rings = f"array(array({g.point('x1', 'y1')}, {g.point('x2', 'y2')}))"
+    edges = left.select(*by, "radius", *EDGE).distinct().selectExpr(*by, "radius", rings, "false")
+    return materialize(zones.where("filled").union(edges))
+
 
+def clip_to_union(lines: DataFrame, zones: DataFrame, by: Sequence[str]) -> DataFrame:
+    """As ``clip_to_zones``, where all that matters is what the zones of each value of ``by`` reach together."""
+    crowded = is_crowded(zones)
+    needed = thin_zones(zones, by) if crowded else zones.select(*by, "radius", "rings", "filled")
+    return clip_to_zones(lines, needed, split_hot_cells=crowded)
 
-def _trace_shapes(shapes: pa.ListArray, radii: np.ndarray) -> pa.ListArray:
+
+def _trace_shapes(shapes: pa.ListArray, radii: np.ndarray) -> pa.StructArray:
     vertices, sizes = batches.from_rings(shapes.flatten())
     shape_of_ring, ring_no = batches.expand(shapes.value_lengths().to_numpy())
     first = np.cumsum(sizes) - sizes
@@ -144,8 +181,9 @@ def _trace_shapes(shapes: pa.ListArray, radii: np.ndarray) -> pa.ListArray:
     end = vertices[first[ring] + np.minimum(n + 1, sizes[ring] - 1)] - anchor[shape]
     row, counts, outline = Carving(shape, start, end, radii[shape], (n * np.pi + ring_no[ring] * np.e) % 1).paths()
     rings = batches.to_rings(outline + np.repeat(anchor[shape[row]], counts), counts)
-    by_shape = rings.take(np.argsort(shape[row], kind="stable"))
-    return batches.nest(by_shape, np.bincount(shape[row], minlength=len(shapes)))
+    areas = _swept_areas(outline, counts)
+    outer_first = batches.nest(rings.take(np.lexsort((-areas, shape[row]))), np.bincount(shape[row]))
+    return pa.StructArray.from_arrays([np.bincount(shape[row], areas), outer_first], ["area_m2", "rings"])
 
 
 def _trace_each(shapes: pa.Array, radii: pa.Array) -> pa.Array:
@@ -155,13 +193,6 @@ def _trace_each(shapes: pa.Array, radii: pa.Array) -> pa.Array:
 
 def buffer_polygons(zones: DataFrame) -> DataFrame:
     """Replace each shape's ``rings`` by those of its own buffer, outer ring first, and add ``area_m2``."""
-    traced = zones.withColumn("_traced", F.arrow_udf(_trace_each, g.RINGS_TYPE)("rings", "radius"))
-    sized = f"transform(_traced, r -> named_struct('area', {g.signed_area('r')}, 'ring', r))"
-    own_edges = f"flatten(transform(rings, ring -> {g.edge_array('ring')}))"
-    # The band along a large polygon's outline also has an inner side, which the polygon itself covers.
-    is_real = f"size(_traced) = 1 OR NOT (filled AND {g.encloses(own_edges, 's.ring[0].x', 's.ring[0].y')})"
-    return derive(traced, _kept=f"sort_array(filter({sized}, s -> {is_real}), false)").selectExpr(
-        *others(zones, "rings", "filled", "radius"),
-        "aggregate(_kept, 0D, (total, s) -> total + s.area) AS area_m2",
-        "_kept.ring AS rings",
-    )
+    trace = F.arrow_udf(_trace_each, f"area_m2 double, rings {g.RINGS_TYPE}")
+    traced = settled(hatched(zones, math.inf), "rings").withColumn("_traced", trace("rings", "radius"))
+    return traced.select(*others(zones, "rings", "filled", "radius"), "_traced.*")

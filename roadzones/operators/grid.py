@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from roadzones.functions import geometry as g
-from roadzones.operators.shapes import EDGE, derive, emit_where, others
+from roadzones.operators.shapes import EDGE, MEASURED_EDGE, derive, emit_where, others
 from roadzones.operators.skew import hot_keys, salted_join
 
 OTHER_EDGE = ("u1", "v1", "u2", "v2")
@@ -65,7 +65,8 @@ def edge_cells(edges: DataFrame, cell_size: float, pad: str = "0") -> DataFrame:
 
 def keyed_edge_cells(edges: DataFrame, cell_size: float, pad: str = "0") -> DataFrame:
     """As ``edge_cells``, with one ``cell`` key."""
-    return edge_cells(edges, cell_size, pad).selectExpr(*edges.columns, f"{cell_key('cell_x', 'cell_y')} AS cell")
+    columns = (f"{g.filled(name)} AS {name}" if name in (*MEASURED_EDGE, "radius") else name for name in edges.columns)
+    return edge_cells(edges, cell_size, pad).selectExpr(*columns, f"{cell_key('cell_x', 'cell_y')} AS cell")
 
 
 def cut_at_cells(edges: DataFrame, cell_size: float) -> DataFrame:
@@ -107,6 +108,12 @@ def edge_boxes_within(radius: str) -> str:
     )
 
 
+def crowded_cells(capsules: DataFrame, cell_size: float, on: Sequence[str] = ()) -> dict[int, int]:
+    """The cells that thousands of capsules reach, as ``hot_keys`` finds them in a sample."""
+    sample = keyed_edge_cells(capsules.sample(_SAMPLE_FRACTION, seed=0), cell_size, "radius")
+    return hot_keys(sample, ["cell", *on], _SAMPLE_FRACTION)
+
+
 def edge_join(
     edges: DataFrame, capsules: DataFrame, cell_size: float, on: Sequence[str] = (), split_hot_cells: bool = True
 ) -> DataFrame:
@@ -116,10 +123,7 @@ def edge_join(
     Crowded cells are found from a sample of ``capsules`` and split over several tasks.
     """
     keys = ["cell", *on]
-    hot = {}
-    if split_hot_cells:
-        sample = keyed_edge_cells(capsules.sample(_SAMPLE_FRACTION, seed=0), cell_size, "radius")
-        hot = hot_keys(sample, keys, _SAMPLE_FRACTION)
+    hot = crowded_cells(capsules, cell_size, on) if split_hot_cells else {}
     reaching = as_other_edges(keyed_edge_cells(capsules, cell_size, "radius"))
     return salted_join(reaching, keyed_edge_cells(edges, cell_size), keys, hot).where(edge_boxes_within("radius"))
 

@@ -13,7 +13,7 @@ def _reached_before(keys: Sequence[str]) -> Column:
     return F.max("to_m").over(earlier)
 
 
-def thin_intervals(intervals: DataFrame, keys: Sequence[str], *carried: Column) -> DataFrame:
+def thin_intervals(intervals: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Fuse intervals that share a marker, by an aggregation that starts before the shuffle.
 
     An interval's marker is its first multiple of the largest power of two that fits into it. However
@@ -22,19 +22,18 @@ def thin_intervals(intervals: DataFrame, keys: Sequence[str], *carried: Column)
     spacing = f"pow(2, floor(log2(greatest(to_m - from_m, {EPSILON}))))"
     marker = F.expr(f"ceil(from_m / {spacing}) * {spacing}").alias("_marker")
     extremes = F.min("from_m").alias("from_m"), F.max("to_m").alias("to_m")
-    return intervals.groupBy(*keys, marker).agg(*extremes, *carried).drop("_marker")
+    return intervals.groupBy(*keys, marker).agg(*extremes).drop("_marker")
 
 
-def merge_intervals(intervals: DataFrame, keys: Sequence[str], *totals: Column, slack: float = EPSILON) -> DataFrame:
-    """Fuse the intervals of each key that are at most ``slack`` apart, with ``totals`` for each run."""
+def merge_intervals(intervals: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Fuse the intervals of each key that overlap or touch. A run keeps the other columns of its first."""
     in_order = Window.partitionBy(*keys).orderBy("from_m", "to_m")
-    opens_run = F.coalesce(F.col("from_m") - _reached_before(keys) > slack, F.lit(True))
+    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return (
-        intervals.withColumn("_opens", opens_run.cast("int"))
-        .withColumn("_run", F.sum("_opens").over(in_order))
-        .groupBy(*keys, "_run")
-        .agg(F.min("from_m").alias("from_m"), F.max("to_m").alias("to_m"), *totals)
-        .drop("_run")
+        intervals.withColumns({"_reached": _reached_before(keys), "_last": F.max("to_m").over(whole)})
+        .where(f"_reached IS NULL OR from_m - _reached > {EPSILON}")
+        .withColumn("to_m", F.coalesce(F.lead("_reached").over(in_order), "_last"))
+        .drop("_reached", "_last")
     )
 
 

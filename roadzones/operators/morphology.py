@@ -17,7 +17,7 @@ from roadzones.operators.grid import cell_key, cell_of, cut_at_cells, edge_cells
 from roadzones.operators.intervals import gaps_between
 from roadzones.operators.overlay import clip_to_capsules
 from roadzones.operators.shapes import EDGE, buffer_zones, line_edges, others, shape_edges, trim_edges
-from roadzones.runtime import concurrently, store
+from roadzones.runtime import concurrently, materialize, store
 
 # Shrinking a hair more than growing makes a lone line vanish instead of leaving a sliver.
 _OVERSHOOT_M = 1e-5
@@ -71,13 +71,17 @@ def outline_edges(outline: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 def close_gaps(zones: DataFrame, closing_m: float, by: Sequence[str] = ()) -> Mask:
     """The closing of the union of some capsules, which are read repeatedly."""
     grown = buffer_zones(zones, closing_m)
-    outline = dissolve_zones(grown, _TILE * closing_m, by, outside=True).outline
     size = _INLAND_CELL * closing_m
     centre = (f"((cell_{axis} + 0.5D) * {g.double(size)})" for axis in "xy")
     covered = edge_cells(grown, size, f"(radius - {g.double(size / 2)})").where(
         f"{g.distance_to_edge(*centre, *EDGE)} <= radius"
     )
-    inland = covered.selectExpr(*by, f"{cell_key('cell_x', 'cell_y')} AS cell").distinct()
+    cells = covered.selectExpr(*by, f"{cell_key('cell_x', 'cell_y')} AS cell").distinct()
+    outline, inland = concurrently(
+        zones.sparkSession,
+        lambda: dissolve_zones(grown, _TILE * closing_m, by, outside=True).outline,
+        lambda: materialize(cells),
+    )
     return Mask(outline_edges(outline, by), inland, closing_m, tuple(by))
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from roadzones.functions import geometry as g
 from roadzones.operators.grid import as_other_edges, edge_cells
-from roadzones.operators.proximity import contacts, edge_distance
+from roadzones.operators.proximity import contacts, with_edge_distance
 from roadzones.operators.shapes import buffer_zones, derive, shape_edges
 from roadzones.runtime import materialize
 
@@ -48,7 +48,7 @@ def _distant_contacts(shapes: DataFrame, lines: DataFrame, key: str, line_key: s
 
     searching = shape_edges(shapes).join(cells.select(key, "cell_x", "cell_y"), key)
     pairs = searching.join(as_other_edges(edges).hint("merge"), ["cell_x", "cell_y"])
-    return pairs.selectExpr(key, line_key, f"{edge_distance()} AS distance_m")
+    return with_edge_distance(pairs).selectExpr(key, line_key, "gap AS distance_m")
 
 
 def nearest_join(

@@ -33,19 +33,25 @@ def in_slices(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataF
 
 
 def _rows_before(keys: Sequence[str]) -> Column:
-    earlier = Window.partitionBy(*(keys or [F.col("slice") < 0])).orderBy("slice")
-    return F.sum("_rows").over(earlier) - F.col("_rows")
+    return F.sum("_rows").over(Window.partitionBy(*keys).orderBy("slice")) - F.col("_rows")
 
 
 def assign_ids(df: DataFrame, order: Sequence[str], within: Sequence[str] = (), name: str = "id") -> DataFrame:
     """Number the rows 1..N by ``order``, starting again for each value of ``within``."""
     rows = in_slices(df, within, order)
     slices = rows.groupBy(*within, "slice").agg(F.count("*").alias("_rows"), F.min("slot").alias("_first"))
-    shifts = slices.select(*within, "slice", (_rows_before(within) + 1 - F.col("_first")).alias("_shift"))
-    if not within:
-        # There is one row per partition.
-        shifts = F.broadcast(shifts)
-    return rows.join(shifts, [*within, "slice"]).select(*df.columns, F.expr("slot + _shift").alias(name))
+    if within:
+        shifts = slices.select(*within, "slice", (_rows_before(within) + 1 - F.col("_first")).alias("_shift"))
+        return rows.join(shifts, [*within, "slice"]).select(*df.columns, F.expr("slot + _shift").alias(name))
+
+    # With one row per partition, the offsets fit into the plan and the rows stay where they are.
+    sizes = {number: (size, first) for number, size, first in slices.collect()}
+    shifts, next_id = [], 1
+    for number in range(max(sizes, default=0) + 1):
+        size, first = sizes.get(number, (0, 0))
+        shifts.append(f"{next_id - first}L")
+        next_id += size
+    return rows.selectExpr(*df.columns, f"slot + array({', '.join(shifts)})[slice] AS {name}")
 
 
 def with_row_number(rows: DataFrame, keys: Sequence[str], name: str) -> DataFrame:

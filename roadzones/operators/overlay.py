@@ -4,17 +4,20 @@ A capsule is convex, so it meets an edge in one interval. Its ends are the outer
 crossings with the capsule's two circles and two straight sides.
 """
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
 from roadzones.functions import geometry as g
-from roadzones.operators.containment import clip_to_polygons, deep_polygons
-from roadzones.operators.grid import cell_of, edge_join
+from roadzones.operators.containment import clip_to_polygons
+from roadzones.operators.grid import cell_of, crowded_cells, edge_join
 from roadzones.operators.proximity import CELL_M
 from roadzones.operators.shapes import derive, emit_where, line_edges, others, shape_edges
 from roadzones.runtime import concurrently
 
+MAX_HATCH_LINES = 2000
+
 
 def _circle_crossings(end: int) -> dict[str, str]:
     east, north = f"(u{end} - x1)", f"(v{end} - y1)"
@@ -72,16 +75,50 @@ def clip_to_capsules(
     )
 
 
-def clip_to_zones(lines: DataFrame, zones: DataFrame, cell_size: float = CELL_M, on: Sequence[str] = ()) -> DataFrame:
+def hatched(zones: DataFrame, max_lines: float = MAX_HATCH_LINES) -> DataFrame:
+    """Replace the inside of polygons by horizontal lines, so that the capsules of ``rings`` are the whole zone.
+
+    The lines lie less than two radii apart, and most buildings need none. A polygon that would need
+    more than ``max_lines`` stays ``filled``.
+    """
+    spacing = "(1.9D * radius)"
+    width, height = (f"(array_max(rings[0].{axis}) - array_min(rings[0].{axis}))" for axis in "xy")
+    counted = derive(zones, _lines=f"IF(filled AND {width} > {spacing}, floor({height} / {spacing}), 0)")
+    edges = g.edge_array("rings")
+    levels = f"transform(sequence(1, _lines), k -> array_min(rings[0].y) + k * {spacing})"
+    crossed = "filter(edges, e -> (e.y1 > y) != (e.y2 > y))"
+    wall = g.point("e.x1 + (y - e.y1) / (e.y2 - e.y1) * (e.x2 - e.x1)", "y")
+    walls = f"sort_array(transform({crossed}, e -> {wall}))"
+    spans = "filter(transform(walls, (wall, i) -> slice(walls, i + 1, 2)), (span, i) -> i % 2 = 0)"
+    lines = f"flatten(transform(transform({levels}, y -> {walls}), walls -> {spans}))"
+    too_many = "false" if math.isinf(max_lines) else f"_lines > {max_lines}"
+    return counted.selectExpr(
+        *others(zones, "rings", "filled"),
+        f"IF(_lines = 0 OR {too_many}, rings, concat(rings, transform(array({edges}), edges -> {lines})[0])) AS rings",
+        f"{too_many} AS filled",
+    )
+
+
+def is_crowded(zones: DataFrame, on: Sequence[str] = ()) -> bool:
+    """Whether zones pile up anywhere far beyond what buildings side by side could."""
+    return bool(crowded_cells(shape_edges(zones), CELL_M, on))
+
+
+def clip_to_zones(
+    lines: DataFrame, zones: DataFrame, cell_size: float = CELL_M, on: Sequence[str] = (), split_hot_cells: bool = True
+) -> DataFrame:
     """The parts of lines within ``radius`` of each shape, the inside of polygons included.
 
     Returns measured edges with an interval and the attributes of both sides. A pair's intervals
-    overlap; fuse them with ``merge_intervals``. Both inputs are read repeatedly.
+    overlap; fuse them with ``merge_intervals``. Both inputs are read repeatedly. Zones that are
+    ``hatched`` need one join; any that are ``filled`` need a second.
     """
-    edges = line_edges(lines)
-    near_outline, deep_inside = concurrently(
+    edges, polygons = line_edges(lines), zones.where("filled")
+    reached, all_hatched = concurrently(
         lines.sparkSession,
-        lambda: clip_to_capsules(edges, shape_edges(zones), cell_size, on),
-        lambda: clip_to_polygons(edges, deep_polygons(zones), 4 * cell_size, on),
+        lambda: clip_to_capsules(edges, shape_edges(zones), cell_size, on, split_hot_cells),
+        polygons.isEmpty,
     )
-    return near_outline.unionByName(deep_inside).drop("radius")
+    if not all_hatched:
+        reached = reached.unionByName(clip_to_polygons(edges, polygons, 4 * cell_size, on))
+    return reached.drop("radius")

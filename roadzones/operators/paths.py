@@ -14,9 +14,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadzones.functions import tiles
-from roadzones.operators import batches
-from roadzones.operators.shapes import EDGE
+from roadzones.functions import batches, tiles
+from roadzones.functions import geometry as g
+from roadzones.operators.shapes import EDGE, others
 from roadzones.runtime import materialize, materialize_all, materialize_step
 
 EDGES_PER_BLOCK = 250_000
@@ -27,7 +27,8 @@ def _settle(block: pa.Table, limit: float) -> pa.Table:
     start, end = batches.positions(block, "x1", "y1"), batches.positions(block, "x2", "y2")
     vertices, source = np.unique(np.concatenate([start, end]), return_inverse=True)
     by_source = np.argsort(source)
-    target, length = np.roll(source, len(start))[by_source], np.tile(np.abs(end - start), 2)[by_source]
+    target = np.roll(source, len(start))[by_source]
+    length = np.tile(batches.column(block, "length"), 2)[by_source]
     degree = np.bincount(source)
     first = np.cumsum(degree) - degree
 
@@ -47,6 +48,14 @@ def _settle(block: pa.Table, limit: float) -> pa.Table:
     return pa.table({"block": pa.repeat(block.column("block")[0], reached.sum()), **found})
 
 
+def network_edges(lines: DataFrame) -> DataFrame:
+    """The edges of lines between their stored vertices, which is where lines join, with metric measures."""
+    keep = others(lines, "stored", "path")
+    pairs = g.vertex_pairs("arrays_zip(stored.x, stored.y, path.m)")
+    ends = (f"_{end}.{field} AS {field}{end}" for end in (1, 2) for field in "xym")
+    return lines.selectExpr(*keep, f"inline({pairs}) AS (_1, _2)").selectExpr(*keep, *ends, "_2.m - _1.m AS length")
+
+
 def _shortest(df: DataFrame, *keys: str) -> DataFrame:
     return df.groupBy(*keys, "x", "y").agg(F.min("distance").alias("distance"))
 
@@ -56,17 +65,17 @@ def network_distances(
 ) -> DataFrame:
     """``x, y, distance`` for each vertex within ``limit`` of the ``seeds``, which have the same columns.
 
-    Edges join where their ends are equal, and can be walked both ways.
+    Edges have a ``length``, join where their ends are equal, and can be walked both ways.
     """
 
     def settle(block: pa.Table) -> pa.Table:
         return _settle(block, limit)
 
     order = [F.expr(tiles.z_order("x1", "y1")), *EDGE]
-    ordered = edges.select(*EDGE).distinct().repartitionByRange(*order).sortWithinPartitions(*order)
+    ordered = edges.select(*EDGE, "length").distinct().repartitionByRange(*order).sortWithinPartitions(*order)
     # The upper bits of this id name the partition, so no block spans two.
     blocks, seeds = materialize_all(
-        ordered.selectExpr(f"monotonically_increasing_id() DIV {block_size} AS block", *EDGE),
+        ordered.selectExpr(f"monotonically_increasing_id() DIV {block_size} AS block", "*"),
         _shortest(seeds.where(F.col("distance") <= limit)),
     )
     vertices = blocks.selectExpr("block", "inline(array(struct(x1 AS x, y1 AS y), struct(x2 AS x, y2 AS y)))")
@@ -80,7 +89,8 @@ def network_distances(
         if offers.isEmpty():
             break
         work = blocks.join(offers.select("block").distinct(), "block", "left_semi").unionByName(
-            offers.selectExpr("block", "x AS x1", "y AS y1", "x AS x2", "y AS y2", "distance"), True
+            offers.selectExpr("block", "x AS x1", "y AS y1", "x AS x2", "y AS y2", "0D AS length", "distance"),
+            allowMissingColumns=True,
         )
         reached = materialize(work.groupBy("block").applyInArrow(settle, offers.schema))
         settled.append(reached)

@@ -8,21 +8,38 @@ from pyspark.sql import functions as F
 
 from roadzones.functions import geometry as g
 from roadzones.operators.containment import points_in_polygons
-from roadzones.operators.grid import OTHER_EDGE, as_other_edges, edge_boxes_within, edge_join, keyed_edge_cells
+from roadzones.operators.grid import OTHER_EDGE, box_cells, edge_join
 from roadzones.operators.shapes import EDGE, derive, emit_where, others, shape_edges
 from roadzones.runtime import concurrently
 
 CELL_M = 128.0
 
 
-def edge_distance() -> str:
-    """The least distance between the two edges of a joined row."""
+def edge_distance(first: Sequence[str] = EDGE, second: Sequence[str] = OTHER_EDGE) -> str:
+    """The least distance between two edges, by default those of a joined row."""
     ends = (
         g.distance_to_edge(*end, *target)
-        for source, target in ((EDGE, OTHER_EDGE), (OTHER_EDGE, EDGE))
+        for source, target in ((first, second), (second, first))
         for end in (source[:2], source[2:])
     )
-    return f"IF({g.edges_cross(EDGE, OTHER_EDGE)}, 0D, least({', '.join(ends)}))"
+    return f"IF({g.edges_cross(first, second)}, 0D, least({', '.join(ends)}))"
+
+
+def with_edge_distance(pairs: DataFrame) -> DataFrame:
+    """Add ``gap``, the least distance between the two edges of a joined row. No term is computed twice."""
+    terms = {"_dx": "x2 - x1", "_dy": "y2 - y1", "_du": "u2 - u1", "_dv": "v2 - v1"}
+    squares = []
+    for (a, b), (c, d) in (("xy", "uv"), ("uv", "xy")):
+        terms[f"_per{c}"] = g.filled(f"1 / nullif(_d{c} * _d{c} + _d{d} * _d{d}, 0)")
+        for end in (1, 2):
+            east, north, name = f"({a}{end} - {c}1)", f"({b}{end} - {d}1)", f"_{a}{end}"
+            terms[f"{name}_side"] = f"_d{c} * {north} - _d{d} * {east}"
+            terms[f"{name}_share"] = g.clamp(f"({east} * _d{c} + {north} * _d{d}) * _per{c}")
+            terms[f"{name}_east"] = f"{east} - {name}_share * _d{c}"
+            terms[f"{name}_north"] = f"{north} - {name}_share * _d{d}"
+            squares.append(f"{name}_east * {name}_east + {name}_north * {name}_north")
+    gap = f"IF(_x1_side * _x2_side < 0 AND _u1_side * _u2_side < 0, 0D, sqrt(least({', '.join(squares)})))"
+    return derive(pairs, **terms, gap=gap).select(*pairs.columns, "gap")
 
 
 def _enclosed(shapes: DataFrame, around: DataFrame, cell_size: float, on: Sequence[str]) -> DataFrame:
@@ -41,8 +58,8 @@ def contacts(left: DataFrame, right: DataFrame, cell_size: float = CELL_M, on: S
     keep = [*others(left, "rings", "filled"), *others(right, "rings", "filled", *on)]
 
     def outlines() -> DataFrame:
-        pairs = derive(edge_join(shape_edges(left), shape_edges(right), cell_size, on), _gap=edge_distance())
-        return emit_where(pairs, "_gap <= radius", keep, distance_m="_gap")
+        pairs = with_edge_distance(edge_join(shape_edges(left), shape_edges(right), cell_size, on))
+        return emit_where(pairs, "gap <= radius", keep, distance_m="gap")
 
     parts = [outlines]
     if "filled" in right.columns:
@@ -61,17 +78,24 @@ def distance_join(left: DataFrame, right: DataFrame, cell_size: float = CELL_M,
     return found.groupBy(*others(found, "distance_m")).agg(F.min("distance_m").alias("distance_m"))
 
 
-def edges_near(
-    edges: DataFrame, capsules: DataFrame, cell_size: float = CELL_M, on: Sequence[str] = (), where: str = "true"
-) -> DataFrame:
-    """The attributes of the edges that some capsule reaches, where ``where`` holds for the two.
+def edges_within(edges: str, other_edges: str, radius: str) -> str:
+    """Whether two arrays of edges come within ``radius`` of each other."""
+    a, b = (tuple(f"{edge}.{name}" for name in EDGE) for edge in "ab")
+    close = " AND ".join(
+        f"least({p}.{axis}1, {p}.{axis}2) - greatest({q}.{axis}1, {q}.{axis}2) <= {radius}"
+        for axis in "xy"
+        for p, q in ("ab", "ba")
+    )
+    return f"exists({edges}, a -> exists({other_edges}, b -> {close} AND {edge_distance(a, b)} <= {radius}))"
+
+
+def with_partner(left: DataFrame, right: DataFrame, where: str, cell_size: float, on: Sequence[str] = ()) -> DataFrame:
+    """The left rows whose ``bbox`` meets that of some right row for which ``where`` holds.
 
-    This semi join stops at an edge's first partner, so crowds do not multiply rows. An edge that
-    spans several cells may still come back more than once.
+    ``where`` sees the right row as the struct ``other``. This semi join stops at the first partner,
+    so crowds do not multiply rows; but a row comes back once for each cell in which it finds one.
     """
-    keys = ["cell", *on]
-    partners = as_other_edges(keyed_edge_cells(capsules, cell_size, "radius"))
-    partners = partners.withColumnsRenamed({key: f"_other_{key}" for key in keys})
-    tests = [*(f"{key} = _other_{key}" for key in keys), edge_boxes_within("radius"), where]
-    condition = F.expr(" AND ".join([*tests, f"{edge_distance()} <= radius"]))
-    return keyed_edge_cells(edges, cell_size).join(partners.hint("merge"), condition, "left_semi").drop("cell", *EDGE)
+    size, keys = g.double(cell_size), ["cell", *on]
+    partners = box_cells(right, size).selectExpr(*(f"{key} AS _{key}" for key in keys), "struct(*) AS other")
+    tests = [*(f"{key} = _{key}" for key in keys), g.boxes_meet("bbox", "other.bbox"), f"({where})"]
+    return box_cells(left, size).join(partners.hint("merge"), F.expr(" AND ".join(tests)), "left_semi").drop("cell")

@@ -6,7 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from roadzones.functions import crs, tags
+from roadzones.functions import crs, tags, utm
 from roadzones.functions import geometry as g
 from roadzones.operators.assembly import with_nodes
 from roadzones.operators.containment import points_in_polygons
@@ -66,7 +66,7 @@ def stitch_members(members: DataFrame) -> DataFrame:
     """
     ends = "IF(size(nodes) >= 2, struct(way, nodes[0].ref AS first, element_at(nodes, -1).ref AS last), NULL)"
     gathered = members.groupBy("id").agg(F.bool_and("whole").alias("whole"), F.expr(f"collect_list({ends}) AS ends"))
-    return gathered.withColumn("walk", F.udf(stitch, _STITCHED)("ends")).select("id", "whole", "walk.*")
+    return gathered.withColumn("walk", F.udf(stitch, _STITCHED, useArrow=False)("ends")).select("id", "whole", "walk.*")
 
 
 def walked_nodes(stitched: DataFrame, members: DataFrame) -> DataFrame:
@@ -83,15 +83,10 @@ def nest_rings(rings: DataFrame) -> DataFrame:
     ``id, ring_no, ring, area_m2, is_hole, outer_no``, with the ring in EPSG:3857 and ``outer_no``
     naming the outer ring that it is or directly lies in.
     """
-    rings = materialize(
-        derive(
-            rings.selectExpr("id", "ring_no", "probe", f"{g.without_repeats('ring')} AS degrees"),
-            ring=crs.convert_ring("degrees", crs.DEGREES, crs.MERCATOR),
-            metric=crs.convert_ring("ring", crs.MERCATOR, crs.UTM_32N),
-            area_m2=f"abs({g.signed_area('metric')})",
-            spot=crs.convert_point("probe", crs.DEGREES, crs.UTM_32N),
-        ).drop("degrees", "probe")
-    )
+    drawn = rings.selectExpr("id", "ring_no", "probe", f"{crs.ring_to_mercator(g.without_repeats('ring'))} AS ring")
+    spot = utm.ring_to_metres(F.expr(crs.ring_to_mercator("array(probe)")))[0]
+    drawn = drawn.withColumns({"metric": utm.ring_to_metres("ring"), "spot": spot})
+    rings = materialize(derive(drawn, area_m2=f"abs({g.signed_area('metric')})"))
     around = rings.selectExpr("id", "ring_no AS around", "array(metric) AS rings")
     inside = points_in_polygons(rings.select("id", "ring_no", "spot.*"), around, _RING_CELL_M, ["id"])
     # Every ring is found in itself too, so each has a row here, and an outer ring an odd depth.

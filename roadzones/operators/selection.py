@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from roadzones.functions import geometry as g
 from roadzones.functions import tags
 from roadzones.operators.shapes import as_shapes, others
 from roadzones.rules import DEFAULT_RULES, NOISE, SOCIAL, Rules
@@ -69,11 +70,14 @@ def trigger_zones(features: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFram
 
 
 def without_copies(df: DataFrame, key: str) -> DataFrame:
-    """Reduce rows that differ only in ``key`` to the lowest one, and count their ``copies``.
+    """Reduce features that differ only in ``key`` to the lowest one, and count their ``copies``.
 
     Spatial joins multiply the copies on both sides, so they are removed first wherever they can be.
     """
-    return df.groupBy(*others(df, key)).agg(F.min(key).alias(key), F.count("*").alias("copies"))
+    shape = (F.expr(f"{g.fingerprint('geom.rings')}.{half}") for half in ("high", "low"))
+    groups = df.groupBy(*shape, "geom.kind", *others(df, key, "geom"))
+    reduced = groups.agg(F.min(key).alias(key), F.first("geom").alias("geom"), F.count("*").alias("copies"))
+    return reduced.select(*df.columns, "copies")
 
 
 def distinct_triggers(features: DataFrame, rules: Rules = DEFAULT_RULES, by: Sequence[str] = ()) -> DataFrame:

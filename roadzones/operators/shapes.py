@@ -12,10 +12,10 @@ All other columns are attributes, which operators carry along.
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roadzones.functions import crs
+from roadzones.functions import crs, utm
 from roadzones.functions import geometry as g
 
 EDGE = ("x1", "y1", "x2", "y2")
@@ -42,48 +42,55 @@ def emit_where(df: DataFrame, condition: str, keep: Iterable[str], **formulas: s
     return df.selectExpr(*keep, f"inline(IF({condition}, array(named_struct({fields})), NULL))")
 
 
+def settled(df: DataFrame, name: str) -> DataFrame:
+    """Have a column computed before the Python UDF that takes it.
+
+    Catalyst would inline its formula, and Spark fails on a UDF whose argument has deeply nested lambdas.
+    """
+    return df.selectExpr(*others(df, name), f"explode(array({name})) AS {name}")
+
+
 def with_bbox(df: DataFrame, rings: str = "geom.rings") -> DataFrame:
     return df.withColumn("bbox", F.expr(g.bbox(rings)))
 
 
 def reproject(layer: DataFrame, from_srid: int, to_srid: int) -> DataFrame:
-    """Convert a layer's geometry to another system and refresh its ``bbox``."""
-    rings = crs.convert_rings("geom.rings", from_srid, to_srid)
-    geom = f"named_struct('kind', geom.kind, 'srid', {to_srid}, 'rings', {rings})"
-    return with_bbox(layer.withColumn("geom", F.expr(geom)))
+    """Convert a layer between degrees, Web Mercator and UTM zones, and refresh its ``bbox``."""
+    if from_srid == crs.DEGREES:
+        rings = F.expr(f"transform(geom.rings, ring -> {crs.ring_to_mercator('ring')})")
+    else:
+        rings = F.col("geom.rings") if from_srid == crs.MERCATOR else utm.rings_to_mercator("geom.rings", from_srid)
+    layer = layer.withColumn("_mercator", rings)
+    if to_srid == crs.DEGREES:
+        rings = F.expr(f"transform(_mercator, ring -> {crs.ring_to_degrees('ring')})")
+    else:
+        rings = F.col("_mercator") if to_srid == crs.MERCATOR else utm.rings_to_metres("_mercator", to_srid)
+    geom = F.struct("geom.kind", F.lit(to_srid).alias("srid"), rings.alias("rings"))
+    return with_bbox(layer.withColumn("geom", geom).drop("_mercator"))
 
 
 def as_shapes(layer: DataFrame, srid: int = crs.UTM_32N) -> DataFrame:
     """Replace the stored geometry by metric ``rings`` and ``filled``."""
-    return layer.selectExpr(
-        *others(layer, "geom"),
-        f"{crs.convert_rings('geom.rings', crs.MERCATOR, srid)} AS rings",
-        "geom.kind = 'Polygon' AS filled",
-    )
+    rings = utm.rings_to_metres("geom.rings", srid).alias("rings")
+    return layer.select(*others(layer, "geom"), rings, F.expr("geom.kind = 'Polygon' AS filled"))
 
 
 def as_lines(layer: DataFrame, srid: int = crs.UTM_32N) -> DataFrame:
     """Replace the stored geometry by a metric ``path``, its ``length_m`` and the ``stored`` vertices."""
-    lines = derive(
-        layer,
-        stored="geom.rings[0]",
-        _metric=crs.convert_ring("stored", crs.MERCATOR, srid),
-        path=g.measured("_metric"),
-        length_m="element_at(path, -1).m",
-    )
-    return lines.drop("geom", "_metric")
+    stored = F.expr("geom.rings[0]")
+    lines = layer.select(*others(layer, "geom"), stored.alias("stored"), utm.metric_path(stored, srid).alias("path"))
+    return derive(lines, length_m="element_at(path, -1).m")
 
 
-def with_length(df: DataFrame, ring: str = "geom.rings[0]", srid: int = crs.MERCATOR) -> DataFrame:
-    """Add ``length_m``, the metric length of a ring that is given in ``srid``."""
-    metric = crs.convert_ring(ring, srid, crs.UTM_32N)
-    return derive(df, _metric=metric, length_m=g.ring_length("_metric")).drop("_metric")
+def metric_length(ring: str = "geom.rings[0]") -> Column:
+    """The length in metres of a ring in EPSG:3857."""
+    return F.element_at(utm.metric_path(F.expr(ring)), -1)["m"]
 
 
 def as_anchors(layer: DataFrame, srid: int = crs.UTM_32N) -> DataFrame:
     """Replace the stored geometry by the metric ``x, y`` of its first vertex."""
-    first = crs.convert_ring("slice(geom.rings[0], 1, 1)", crs.MERCATOR, srid)
-    return layer.selectExpr(*others(layer, "geom"), f"inline({first})")
+    first = utm.ring_to_metres(F.expr("slice(geom.rings[0], 1, 1)"), srid)
+    return layer.select(*others(layer, "geom"), F.inline(first))
 
 
 def shape_edges(shapes: DataFrame) -> DataFrame:

@@ -97,8 +97,7 @@ class Streets:
 
     def short_runs(self, stretches: DataFrame, limit_m: float) -> DataFrame:
         """The stretches that, with those they touch, make a ``run_m`` of less than ``limit_m``."""
-        length = F.max("street_length_m").alias("street_length_m")
-        runs = merge_intervals(self._sections(stretches, limit_m), [*self.street, "section"], length)
+        runs = merge_intervals(self._sections(stretches, limit_m), [*self.street, "section"])
         endless = f"to_m - from_m > street_length_m + {EPSILON}"
         once_around = runs.selectExpr(
             *others(runs, "from_m", "to_m"),

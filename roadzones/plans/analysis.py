@@ -9,19 +9,19 @@ roads that merely run parallel to a protected one. Residential roads are always
 """
 
 from collections.abc import Sequence
-from functools import cached_property
+from functools import cached_property, partial
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roadzones.functions import crs, tags
 from roadzones.functions import geometry as g
-from roadzones.operators.grid import bbox_join
-from roadzones.operators.intervals import merge_intervals, union_intervals
+from roadzones.functions import tags, utm
+from roadzones.operators.dissolve import thin_zones
+from roadzones.operators.intervals import thin_intervals, union_intervals
 from roadzones.operators.morphology import Mask, clip_to_mask, close_gaps
-from roadzones.operators.overlay import clip_to_zones
-from roadzones.operators.proximity import CELL_M, edges_near
-from roadzones.operators.selection import distinct_triggers, select_relevant_roads, trigger_radius
+from roadzones.operators.overlay import clip_to_zones, hatched, is_crowded
+from roadzones.operators.proximity import edges_within, with_partner
+from roadzones.operators.selection import distinct_triggers, select_relevant_roads
 from roadzones.operators.shapes import (
     EDGE,
     MEASURED_EDGE,
@@ -29,12 +29,12 @@ from roadzones.operators.shapes import (
     buffer_zones,
     derive,
     line_edges,
-    shape_edges,
+    others,
     trim_edges,
 )
 from roadzones.operators.streets import Streets
 from roadzones.rules import DEFAULT_RULES, NOISE, SOCIAL, Rules
-from roadzones.runtime import materialize, materialize_all
+from roadzones.runtime import concurrently, materialize, materialize_all
 from roadzones.sources.tables import Layers
 
 # The reason given for each category of road.
@@ -68,17 +68,26 @@ def pieces_length() -> Column:
     return F.expr("aggregate(pieces, 0D, (total, s) -> total + (s.to_m - s.from_m))")
 
 
-def to_multi(metric_srid: int) -> Column:
-    """A line's ``pieces`` as a multi-line in EPSG:3857. Only cut ends are converted; the rest is as stored."""
+def cut_pieces() -> str:
+    """The metric rings of a line's ``pieces``."""
+    return f"transform(pieces, s -> {g.cut('path', 's.from_m', 's.to_m')})"
 
-    def cut_end(m: str) -> str:
-        return crs.convert_point(g.point_at("path", m), metric_srid, crs.MERCATOR)
 
-    first = f"IF(s.from_m <= 0, stored[0], {cut_end('s.from_m')})"
-    last = f"IF(s.to_m >= element_at(path, -1).m, element_at(stored, -1), {cut_end('s.to_m')})"
+def to_multi(lines: DataFrame, metric_srid: int) -> DataFrame:
+    """Add ``geom``, the ``rings`` of the ``pieces`` as a multi-line in EPSG:3857.
+
+    Only cut ends are converted back. All other vertices are exactly the stored ones.
+    """
+    first = "IF(s.from_m <= 0, stored[0], ring[0])"
+    last = "IF(s.to_m >= length_m, element_at(stored, -1), element_at(ring, -1))"
     between = "filter(stored, (v, k) -> path[k].m > s.from_m AND path[k].m < s.to_m)"
-    whole = "s.from_m <= 0 AND s.to_m >= element_at(path, -1).m"
-    return F.expr(f"transform(pieces, s -> IF({whole}, stored, concat(array({first}), {between}, array({last}))))")
+    line = f"IF(s.from_m <= 0 AND s.to_m >= length_m, stored, concat(array({first}), {between}, array({last})))"
+    converted = lines.withColumn("geom", utm.rings_to_mercator("rings", metric_srid))
+    return converted.withColumn("geom", F.expr(f"zip_with(pieces, geom, (s, ring) -> {line})"))
+
+
+def _within(radius: str) -> str:
+    return edges_within("edges", "other.edges", radius)
 
 
 class Analysis:
@@ -93,28 +102,54 @@ class Analysis:
         self.by = list(by)
         self.key = ["fid", *by]
         roads = select_relevant_roads(layers.lines, rules).select(*self.key, "osm_id", "name", "highway", "geom")
-        self.roads, self.triggers = materialize_all(
-            as_lines(roads, rules.metric_srid), distinct_triggers(layers.features(), rules, by)
-        )
+        triggers = hatched(distinct_triggers(layers.features(), rules, by))
+        self.roads, self.triggers = materialize_all(as_lines(roads, rules.metric_srid), triggers)
         self.residential_roads = self.roads.where(tags.is_residential(rules))
         self.main_roads = self.roads.where(~tags.is_residential(rules))
 
+    def _clip(self, roads: DataFrame, zones: DataFrame) -> DataFrame:
+        if not self.rules.residential_roads_trigger:
+            roads = roads.where(~tags.is_residential(self.rules))
+        lines = roads.select(*self.key, "name", "path")
+        return clip_to_zones(lines, zones.drop("copies"), on=self.by, split_hot_cells=self._crowded)
+
+    @cached_property
+    def _crowded(self) -> bool:
+        return is_crowded(self.triggers, self.by)
+
     @cached_property
     def reached(self) -> DataFrame:
-        """The segments, as overlapping intervals on the edges of their roads."""
-        roads = self.roads if self.rules.residential_roads_trigger else self.main_roads
-        lines = roads.select(*self.key, "name", "path")
-        return materialize(clip_to_zones(lines, self.triggers.drop("copies"), on=self.by))
+        """All segments, as overlapping intervals on the edges of their roads."""
+        return materialize(self._clip(self.roads, self.triggers))
+
+    @cached_property
+    def triggered(self) -> DataFrame:
+        """Intervals that cover the same road for each type. In a crowd, that takes far fewer triggers."""
+        if not self._crowded:
+            return self.reached.drop("trigger_fid")
+        reached = self._clip(self.roads, thin_zones(self.triggers, [*self.by, "trigger_type"]))
+        return materialize(thin_intervals(reached, others(reached, "from_m", "to_m")))
+
+    def _as_shapes(self, intervals: DataFrame) -> DataFrame:
+        """Gather the intervals that agree in all attributes into ``edges`` with a ``bbox``."""
+        groups = trim_edges(intervals).groupBy(*others(intervals, *MEASURED_EDGE, "from_m", "to_m"))
+        bounds = g.box("min(least(x1, x2))", "min(least(y1, y2))", "max(greatest(x1, x2))", "max(greatest(y1, y2))")
+        edges = "sort_array(collect_list(struct(x1, y1, x2, y2)))"
+        return groups.agg(F.expr(f"{edges} AS edges"), F.expr(f"{bounds} AS bbox"))
+
+    def _distinct_segments(self, reached: DataFrame) -> DataFrame:
+        shapes = derive(self._as_shapes(reached).drop("fid", "trigger_fid"), shape=g.fingerprint("array(edges)"))
+        return materialize(shapes.dropDuplicates(others(shapes, "edges", "bbox")).drop("shape"))
 
     @cached_property
-    def segments(self) -> DataFrame:
-        """The segments, as separate intervals for each road and trigger."""
-        return merge_intervals(self.reached, [*self.key, "trigger_fid", "trigger_type"])
+    def _segments(self) -> DataFrame | None:
+        """All segments as shapes, unless a crowd would make too many."""
+        return None if self._crowded else self._distinct_segments(self.reached)
 
     @cached_property
     def extended_zones(self) -> DataFrame:
         """The capsules around all triggered road. Roads stored twice give theirs once."""
-        triggered = trim_edges(union_intervals(self.reached, [*MEASURED_EDGE, *self.by]))
+        triggered = trim_edges(union_intervals(self.triggered, [*MEASURED_EDGE, *self.by]))
         return materialize(buffer_zones(triggered.select(*self.by, *EDGE), self.rules.extension_m))
 
     @cached_property
@@ -144,91 +179,86 @@ class Analysis:
         ``own_types`` lists the types of the road's own segments, and is NULL if it has none.
         """
         pieces = self.masked.groupBy(*self.key).agg(gathered_pieces())
-        own = self.reached.groupBy(*self.key).agg(F.collect_set("trigger_type").alias("own_types"))
+        own = self.triggered.groupBy(*self.key).agg(F.collect_set("trigger_type").alias("own_types"))
         roads = self.main_roads.join(pieces, self.key).join(own, self.key, "left")
-        rings = f"transform(pieces, s -> {g.cut('path', 's.from_m', 's.to_m')})"
-        return materialize(derive(roads, rings=rings, bbox=g.bbox("rings")))
+        return materialize(derive(roads, rings=cut_pieces(), bbox=g.bbox("rings")))
 
-    @cached_property
-    def _segment_edges(self) -> DataFrame:
-        """The segments' edges, each with the box of its whole segment as ``segment_box``."""
-        segment = Window.partitionBy(*self.key, "trigger_fid", "trigger_type")
-        sides = {
-            "xmin": F.min(F.least("x1", "x2")).over(segment) - g.EPSILON,
-            "ymin": F.min(F.least("y1", "y2")).over(segment) - g.EPSILON,
-            "xmax": F.max(F.greatest("x1", "x2")).over(segment) + g.EPSILON,
-            "ymax": F.max(F.greatest("y1", "y2")).over(segment) + g.EPSILON,
-        }
-        bounds = F.struct(*(side.alias(name) for name, side in sides.items()))
-        return trim_edges(self.reached).withColumn("segment_box", bounds)
-
-    def near_segments(self, candidates: DataFrame, radius: Column, on: Sequence[str], boxes_meet: bool) -> DataFrame:
-        """The keys and ``on`` of the candidates within ``radius`` of a segment that agrees in ``on``."""
-        edges = shape_edges(candidates.select(*self.key, *on, "bbox", "rings"))
-        boxes = ["segment_box"] if boxes_meet else []
-        capsules = self._segment_edges.select(*self.by, *on, *boxes, *EDGE, radius.alias("radius")).distinct()
-        guard = g.boxes_meet("bbox", "segment_box") if boxes_meet else "true"
-        cell_size = 8 * CELL_M if "name" in on else CELL_M
-        return edges_near(edges, capsules, cell_size, [*self.by, *on], guard).select(*self.key, *on)
-
-    def _sharing_name_and_box(self, candidates: DataFrame) -> DataFrame:
-        named = self._segment_edges.where("name IS NOT NULL").selectExpr(*self.by, "name", "segment_box AS bbox")
-        boxes = candidates.select(*self.key, "name", "bbox")
-        return bbox_join(boxes, materialize(named.distinct()), _BOX_CELL_M, [*self.by, "name"])
+    def near_segments(self, candidates: DataFrame, where: str, search_m: float, on: Sequence[str] = ()) -> DataFrame:
+        """The keys and ``on`` of the candidates with a segment ``other`` for which ``where`` holds.
+
+        Only segments that agree in ``on``, and whose box lies within ``search_m`` of the candidate's, count.
+        """
+        edges = g.edge_array("rings")
+        around = g.padded("bbox", g.double(search_m + g.EPSILON))
+        attributes = dict.fromkeys([*self.key, "name", *on])
+        asking = candidates.selectExpr(*attributes, f"{edges} AS edges", f"{around} AS bbox")
+        matching = partial(with_partner, where=where, cell_size=_BOX_CELL_M, on=[*self.by, *on])
+        segments = self._segments
+        if segments is None:
+            # Only a road whose triggered part passes the test as a whole can have a segment that does.
+            suspects = matching(self._as_shapes(self.triggered), asking)
+            roads = materialize(self.roads.join(suspects, self.key, "left_semi"))
+            segments = self._distinct_segments(self._clip(roads, self.triggers))
+        return matching(asking, segments).select(*self.key, *on)
+
+    def with_namesake(self, candidates: DataFrame, within_m: float) -> DataFrame:
+        """The keys of the candidates with a segment on a road of their own name within some distance."""
+        return self.near_segments(candidates, _within(g.double(within_m)), within_m, ["name"]).drop("name")
 
     @cached_property
     def _related(self) -> DataFrame:
         """The keys of the candidates that have no segment of their own, but are related to another's."""
-        doubtful = self.candidates.where("own_types IS NULL")
-        by_box = self.rules.same_name_m is None
-        touching = self.near_segments(doubtful, F.lit(float(self.rules.contact_m)), [], by_box)
-        if by_box:
-            namesakes = self._sharing_name_and_box(doubtful)
-        else:
-            namesakes = self.near_segments(doubtful, F.lit(float(self.rules.same_name_m)), ["name"], False)
-        return touching.union(namesakes.select(*self.key))
+        spark = self.triggered.sparkSession
+        candidates, _ = concurrently(spark, lambda: self.candidates, lambda: self._segments)
+        doubtful, touching = candidates.where("own_types IS NULL"), _within(g.double(self.rules.contact_m))
+        if self.rules.same_name_m is None:
+            return self.near_segments(doubtful, f"name = other.name OR {touching}", 0)
+        namesakes = self.with_namesake(doubtful, self.rules.same_name_m)
+        return self.near_segments(doubtful, touching, self.rules.contact_m).union(namesakes)
 
     @cached_property
     def kept(self) -> DataFrame:
         """The candidates that are related to a segment."""
-        related = self.candidates.where("own_types IS NULL").join(self._related, self.key, "left_semi")
-        return self.candidates.where("own_types IS NOT NULL").unionByName(materialize(related))
+        related = materialize(self._related)
+        rescued = self.candidates.where("own_types IS NULL").join(related, self.key, "left_semi")
+        return self.candidates.where("own_types IS NOT NULL").unionByName(rescued)
 
     @cached_property
     def dropped(self) -> DataFrame:
         """The candidates that are not."""
-        return materialize(self.candidates.where("own_types IS NULL").join(self._related, self.key, "left_anti"))
+        related = self._related
+        return materialize(self.candidates.where("own_types IS NULL").join(related, self.key, "left_anti"))
 
     @cached_property
     def _categorized(self) -> DataFrame:
-        """The kept candidates with their ``category``. A social segment of its own settles it at once."""
-        owns_social = F.coalesce(F.array_contains("own_types", SOCIAL), F.lit(False))
-        asked = self.kept.where(~owns_social).withColumn("trigger_type", F.explode(F.lit([SOCIAL, NOISE])))
-        near = self.near_segments(asked, trigger_radius(self.rules), ["trigger_type"], self.rules.same_name_m is None)
-        flags = near.groupBy(*self.key).agg(F.bool_or(F.col("trigger_type") == SOCIAL).alias("near_social"))
-        category = F.when(owns_social | F.col("near_social"), "social").when(~F.col("near_social"), "noise")
-        return self.kept.join(flags, self.key, "left").withColumn("category", category.otherwise("gapfill"))
+        """The kept candidates with their ``category``. Other roads are only asked what their own leave open."""
+        social, noise = self.rules.social_radius_m, self.rules.noise_radius_m
+        kept = self.kept.withColumn("own_types", F.expr("coalesce(own_types, array())"))
+        lacking = F.explode(F.array_except(F.lit([SOCIAL, NOISE]), "own_types"))
+        asked = kept.where(~F.array_contains("own_types", SOCIAL)).withColumn("trigger_type", lacking)
+        in_reach = _within(f"IF(trigger_type = '{SOCIAL}', {g.double(social)}, {g.double(noise)})")
+        search_m = 0 if self.rules.same_name_m is None else max(social, noise)
+        near = self.near_segments(asked, in_reach, search_m, ["trigger_type"])
+        found = near.groupBy(*self.key).agg(F.collect_set("trigger_type").alias("near_types"))
+        types = F.expr("concat(own_types, coalesce(near_types, array()))")
+        category = F.when(F.array_contains(types, SOCIAL), "social").when(F.array_contains(types, NOISE), "noise")
+        return kept.join(found, self.key, "left").withColumn("category", category.otherwise("gapfill"))
 
     def eligible(self, categorized: bool) -> DataFrame:
-        """All kept roads with their ``pieces``, ``category`` and ``reason``.
+        """All kept roads with their ``category``, ``reason``, kept ``length_m`` and ``geom``.
 
         Unless ``categorized``, all main roads count as gap filling.
         """
+        road = [*self.by, "fid", "osm_id", "name", "highway"]
         main = self._categorized if categorized else self.kept.withColumn("category", F.lit("gapfill"))
-        whole = "array(named_struct('from_m', 0D, 'to_m', length_m))"
-        residential = derive(self.residential_roads, pieces=whole, category="'residential'")
-        roads = residential.unionByName(main.select(*residential.columns))
-        return roads.withColumn("reason", lookup(REASONS, F.col("category")))
+        main = to_multi(main, self.rules.metric_srid).select(*road, "category", pieces_length(), "geom")
+        whole = self.residential_roads.selectExpr(
+            *road, "'residential' AS category", "length_m", "array(stored) AS geom"
+        )
+        return whole.union(main).withColumn("reason", lookup(REASONS, F.col("category")))
 
     def result(self) -> DataFrame:
         """One row per kept road: ``fid, osm_id, name, highway, justification, length_m, geom``."""
-        return self.eligible(self.rules.name_every_reason).select(
-            *self.by,
-            "fid",
-            "osm_id",
-            "name",
-            "highway",
-            F.col("reason").alias("justification"),
-            pieces_length().alias("length_m"),
-            to_multi(self.rules.metric_srid).alias("geom"),
+        return self.eligible(self.rules.name_every_reason).selectExpr(
+            *self.by, "fid", "osm_id", "name", "highway", "reason AS justification", "length_m", "geom"
         )

@@ -106,7 +106,9 @@ def clustered_layer_area_reads(spark: SparkSession, data_dir: str) -> DataFrame:
         lambda: write_layer(read_features(spark, data_dir), f"{folder}/layers", partition_by=("layer",)),
         lambda: quarantine(check_areas(read_table(spark, data_dir, "analysis_areas")), folder),
     )
-    return read_areas(stored, areas).selectExpr("area_id", "fid", "layer", "osm_id", "size(flatten(geom.rings)) AS n_vertices")
+    return read_areas(stored, areas).selectExpr(
+        "area_id", "fid", "layer", "osm_id", "size(flatten(geom.rings)) AS n_vertices"
+    )
 
 
 def triggers_missed_at_area_edge(spark: SparkSession, data_dir: str) -> DataFrame:

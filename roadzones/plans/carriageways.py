@@ -10,8 +10,8 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadzones.functions import crs, tags
 from roadzones.functions import geometry as g
+from roadzones.functions import tags, utm
 from roadzones.operators.grid import OTHER_EDGE, edge_join
 from roadzones.operators.proximity import CELL_M
 from roadzones.operators.selection import select_roads
@@ -49,9 +49,9 @@ def _absorbed(roads: DataFrame) -> DataFrame:
     """``fid, partners, separation_m`` of the absorbed roads. Of two one-ways, the eastbound one stays."""
     stations = _stations(roads.where("flow != 0").select("fid", "street", "flow", "eastbound", "length_m", "path"), 0.5)
     staying = roads.where("flow = 0 OR eastbound").groupBy("street", F.col("flow").alias("other_flow"), "path")
-    pairs = edge_join(stations, _partner_edges(materialize(staying.agg(F.min("fid").alias("partner")))), CELL_M, ["street"])
+    partners = _partner_edges(materialize(staying.agg(F.min("fid").alias("partner"))))
     pairs = derive(
-        pairs,
+        edge_join(stations, partners, CELL_M, ["street"]),
         alignment="(east * (u2 - u1) + north * (v2 - v1)) / (m2 - m1)",
         gap=g.distance_to_edge("x1", "y1", *OTHER_EDGE),
         sideways=f"abs({g.turn(*OTHER_EDGE, 'x1', 'y1')}) / (m2 - m1)",
@@ -107,17 +107,19 @@ def merge_carriageways(lines: DataFrame) -> DataFrame:
     mates = pairs.union(pairs.select("mate", "fid"))
     moves = materialize(_moves(roads, mates))
 
-    by_position = materialize(moves.groupBy("x", "y").agg(F.min("target").alias("target")))
+    targets = moves.groupBy("x", "y").agg(F.min("target").alias("metric"))
+    by_position = materialize(targets.withColumn("stored", utm.rings_to_mercator(F.expr("array(array(metric))"))[0][0]))
     movable = roads.selectExpr("fid", "inline(path)").unionByName(moves.drop("target"))
-    moved = movable.join(by_position, ["x", "y"]).groupBy("fid").agg(F.expr("collect_set(struct(m, target)) AS moved"))
+    moved = movable.join(by_position, ["x", "y"]).groupBy("fid").agg(
+        F.expr("collect_set(struct(m, metric, stored)) AS moved")
+    )
     partners = mates.groupBy("fid").agg(F.min("mate").alias("partner_fid"))
 
-    placed = f"struct(s.m AS m, s.target AS metric, {crs.convert_point('s.target', crs.UTM_32N, crs.MERCATOR)} AS stored)"
     unmoved = f"zip_with(path, stored, (v, s) -> struct(v.m AS m, {g.point('v.x', 'v.y')} AS metric, s AS stored))"
     merged = derive(
         roads.join(absorbed, "fid", "left").join(partners, "fid", "left").join(moved, "fid", "left"),
-        role="CASE WHEN partners IS NOT NULL THEN 'absorbed' WHEN partner_fid IS NULL THEN 'single' ELSE 'centre_line' END",
-        redrawn=f"sort_array(concat(transform(moved, s -> {placed}), filter({unmoved}, v -> NOT array_contains(moved.m, v.m))))",
+        role="IF(partners IS NOT NULL, 'absorbed', IF(partner_fid IS NULL, 'single', 'centre_line'))",
+        redrawn=f"sort_array(concat(moved, filter({unmoved}, v -> NOT array_contains(moved.m, v.m))))",
     )
     return merged.selectExpr(
         "fid",

@@ -21,7 +21,9 @@ SHORT_BELOW_M = 299.99
 
 def _corridors(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Streets, DataFrame]:
     analysis = Analysis(Layers.read(spark, data_dir), replace(DEFAULT_RULES, residential_classes=()))
-    streets, covered = concurrently(spark, lambda: Streets(analysis.roads), lambda: materialize(zone_stretches(analysis)))
+    streets, covered = concurrently(
+        spark, lambda: Streets(analysis.roads), lambda: materialize(zone_stretches(analysis))
+    )
     return analysis.roads, streets, covered
 
 

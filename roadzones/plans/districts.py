@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from roadzones.functions import geometry as g
-from roadzones.functions import tags
+from roadzones.functions import tags, utm
 from roadzones.operators.containment import clip_to_polygons, points_in_polygons
 from roadzones.operators.proximity import contacts
 from roadzones.operators.selection import select_dwellings, select_roads, without_copies
@@ -41,8 +41,11 @@ def eligible_length_by_district(spark: SparkSession, data_dir: str) -> DataFrame
         spark, lambda: Analysis(Layers.read(spark, data_dir)), lambda: materialize(read_districts(spark, data_dir))
     )
     whole = analysis.roads.select(F.when(tags.is_residential(), "residential").otherwise("main").alias("part"), "path")
-    kept = analysis.kept.selectExpr("explode(rings) AS ring").selectExpr("'eligible'", g.measured("ring"))
-    pieces = _inside(whole.union(kept), districts).unionByName(districts.select("district_fid", "district_name"), True)
+    kept = analysis.result().where(tags.is_main_road()).selectExpr("explode(geom) AS line")
+    lines = materialize(whole.union(kept.select(F.lit("eligible"), utm.metric_path("line"))))
+    pieces = _inside(lines, districts).unionByName(
+        districts.select("district_fid", "district_name"), allowMissingColumns=True
+    )
     return pieces.groupBy("district_fid").agg(
         F.max("district_name").alias("district_name"),
         _metres(F.col("part") != "eligible", "relevant_m"),
@@ -61,7 +64,7 @@ def speed_tag_coverage_by_district(spark: SparkSession, data_dir: str) -> DataFr
         per_road.agg(F.sum("inside_m").alias("inside_m"))
         .where(F.col("inside_m") > g.EPSILON)
         .withColumn("highway", F.expr("explode(array(highway, 'all'))"))
-        .unionByName(districts.selectExpr("district_fid", "'all' AS highway"), True)
+        .unionByName(districts.selectExpr("district_fid", "'all' AS highway"), allowMissingColumns=True)
     )
     lengths = (_metres(F.col("speed") == kind, f"{kind}_m") for kind in ("slow", "untagged", "other"))
     return counted.groupBy("district_fid", "highway").agg(F.count("fid").alias("n_roads"), *lengths)

@@ -27,7 +27,8 @@ def _near_roads(spark: SparkSession, data_dir: str, roads: DataFrame, metres: fl
 def approx_setback_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Percentiles of how far homes stand from each class of road, of those within 100 m."""
     roads = distinct_road_shapes(select_roads(read_lines(spark, data_dir)), "highway").select("highway", "rings")
-    setbacks = _near_roads(spark, data_dir, roads, MAX_SETBACK_M).groupBy("fid", "highway").agg(F.min("distance_m").alias("m"))
+    near = _near_roads(spark, data_dir, roads, MAX_SETBACK_M)
+    setbacks = near.groupBy("fid", "highway").agg(F.min("distance_m").alias("m"))
     summary = setbacks.groupBy("highway").agg(
         F.count("*").alias("n_dwellings"),
         F.percentile_approx("m", [pct / 100 for pct in PERCENTILES], _ACCURACY).alias("setbacks"),

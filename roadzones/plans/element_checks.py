@@ -17,7 +17,9 @@ def dangling_references(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each ref or member whose target is 'absent', or a node that is 'unplaced'."""
     elements = Elements(*map(assembly.current, Elements.read(spark, data_dir)))
     usable = (F.col("element_type") != "node") | assembly.is_placed()
-    targets = elements.stacked().select(F.col("element_type").alias("type"), F.col("id").alias("ref"), usable.alias("ok"))
+    targets = elements.stacked().select(
+        F.col("element_type").alias("type"), F.col("id").alias("ref"), usable.alias("ok")
+    )
 
     refs = elements.ways.selectExpr("'way' AS parent", "id", "'node' AS type", "posexplode(refs) AS (place, ref)")
     members = elements.relations.selectExpr("id", "posexplode(members) AS (place, member)").selectExpr(

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from roadzones.functions import tags
 from roadzones.operators import assembly
-from roadzones.operators.shapes import with_length
+from roadzones.operators.shapes import metric_length
 from roadzones.runtime import concurrently, materialize, new_folder
 from roadzones.sources.edits import by_arrival
 from roadzones.sources.quarantine import accepted
@@ -34,7 +34,11 @@ class ChangedElements:
     def load(self, nodes: DataFrame, ways: DataFrame) -> None:
         nodes = assembly.current(nodes).withColumn("element_type", F.lit("node"))
         ways = assembly.current(ways).withColumn("element_type", F.lit("way"))
-        self.table.load(nodes.unionByName(ways, True).selectExpr("*", "bigint(NULL) AS change_id", "false AS deleted"))
+        self.table.load(
+            nodes.unionByName(ways, allowMissingColumns=True).selectExpr(
+                "*", "bigint(NULL) AS change_id", "false AS deleted"
+            )
+        )
 
     def apply(self, batches: Sequence[DataFrame]) -> None:
         """Merge the batches of a feed, starting with the first that is not finished.
@@ -67,7 +71,8 @@ def _changed_elements(spark: SparkSession, data_dir: str, batches: Sequence[Data
 
 def apply_element_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nodes and ways that remain once the change feed is merged into them, batch by batch."""
-    return _changed_elements(spark, data_dir, by_arrival(read_table(spark, data_dir, "osm_changes"), CHANGE_BATCHES)).read()
+    batches = by_arrival(read_table(spark, data_dir, "osm_changes"), CHANGE_BATCHES)
+    return _changed_elements(spark, data_dir, batches).read()
 
 
 def _lines(nodes: DataFrame, ways: DataFrame) -> DataFrame:
@@ -115,10 +120,9 @@ def rebuild_changed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
         lambda: _changed_elements(spark, data_dir, [changes]),
     )
     differing = update_lines(lines, 1, elements.read(), changes)
-    for side in ("old", "new"):
-        differing = with_length(differing, f"{side}.vertices").withColumnRenamed("length_m", f"{side}_length_m")
+    lengths = {f"{side}_length_m": metric_length(f"{side}.vertices") for side in ("old", "new")}
     retagged = " OR ".join(f"old.{name} IS DISTINCT FROM new.{name}" for name in (*tags.TAG_COLUMNS, "tags"))
-    return differing.selectExpr(
+    return differing.withColumns(lengths).selectExpr(
         "osm_id",
         "CASE WHEN old IS NULL THEN 'added' WHEN new IS NULL THEN 'removed' ELSE 'modified' END AS change",
         "old.vertices != new.vertices AS shape_changed",

@@ -31,7 +31,9 @@ def zone_stretches(analysis: Analysis) -> DataFrame:
 def _listed(analysis: Analysis, stretches: DataFrame) -> DataFrame:
     """Stretches of main roads, numbered, and all residential roads whole."""
     main = number_stretches(stretches, ["fid"]).join(analysis.main_roads, "fid")
-    whole = analysis.residential_roads.selectExpr("fid AS road_fid", "1 AS piece_no", "highway", "0D AS from_m", "length_m AS to_m")
+    whole = analysis.residential_roads.selectExpr(
+        "fid AS road_fid", "1 AS piece_no", "highway", "0D AS from_m", "length_m AS to_m"
+    )
     return whole.union(main.select("fid", "piece_no", "highway", "from_m", "to_m"))
 
 
@@ -53,7 +55,9 @@ def gap_fill_mask_area(spark: SparkSession, data_dir: str) -> DataFrame:
     zones = analysis.extended_zones
     zone_outline, mask = concurrently(spark, lambda: dissolve_zones(zones, _ZONE_TILE_M).outline, lambda: analysis.mask)
     closed_outline, _ = concurrently(spark, lambda: mask_outline(mask), lambda: mask.write(new_folder(spark, "mask")))
-    outlines = zone_outline.selectExpr("false AS closed", "vertices").union(closed_outline.selectExpr("true", "vertices"))
+    outlines = zone_outline.selectExpr("false AS closed", "vertices").union(
+        closed_outline.selectExpr("true", "vertices")
+    )
     return (
         area_by_cell(outlines, SQUARE_M, by=["closed"])
         .groupBy(F.expr("int(cell_x) AS cell_x"), F.expr("int(cell_y) AS cell_y"))
@@ -66,7 +70,7 @@ def dropped_parallel_roads(spark: SparkSession, data_dir: str) -> DataFrame:
     """The roads inside the mask that are rejected as unrelated, and whether a namesake is triggered nearby."""
     analysis = Analysis(Layers.read(spark, data_dir))
     dropped = analysis.dropped
-    namesakes = analysis.near_segments(dropped, F.lit(float(DOCUMENTED_RULES.same_name_m)), ["name"], boxes_meet=False)
+    namesakes = analysis.with_namesake(dropped, DOCUMENTED_RULES.same_name_m)
     flagged = dropped.join(namesakes.selectExpr("fid", "true AS nearby").distinct(), "fid", "left")
     return flagged.select(
         "fid", "name", "highway", pieces_length().alias("length_m"), F.expr("nearby IS TRUE AS same_name_nearby")
@@ -84,7 +88,7 @@ def rule_set_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     layers = Layers.read(spark, data_dir)
 
     def kept(rules: Rules, name: str) -> DataFrame:
-        return Analysis(layers, rules).eligible(categorized=False).select("fid", pieces_length().alias(name))
+        return Analysis(layers, rules).eligible(categorized=False).selectExpr("fid", f"length_m AS {name}")
 
     default, documented = concurrently(
         spark, lambda: kept(DEFAULT_RULES, "default_m"), lambda: kept(DOCUMENTED_RULES, "documented_m")

@@ -42,7 +42,7 @@ def nearest_main_road_per_facility(spark: SparkSession, data_dir: str) -> DataFr
 
 
 def facility_protection_status(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether the roads within 50 m of each facility are slow already: 'protected', 'exposed', 'unknown' or 'no_road'."""
+    """Whether the roads within 50 m of each facility are slow: 'protected', 'exposed', 'unknown' or 'no_road'."""
     facilities = _facilities(spark, data_dir)
     sites, roads = materialize_all(
         buffer_zones(_sites(facilities), DEFAULT_RULES.social_radius_m),

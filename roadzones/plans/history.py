@@ -19,9 +19,13 @@ def speed_limit_periods(lines: DataFrame, edits: DataFrame) -> DataFrame:
     """
     state = F.struct(describes_road().alias("live"), F.when(describes_road(), tags.tag("maxspeed")).alias("maxspeed"))
     edited = latest(edits.select("fid", "edited_at", "edit_id", state.alias("state")), ["fid", "edited_at"], "edit_id")
-    stored = select_roads(lines).selectExpr("fid", "NULL AS edited_at", "struct(true AS live, tags['maxspeed'] AS maxspeed) AS state")
+    stored = select_roads(lines).selectExpr(
+        "fid", "NULL AS edited_at", "struct(true AS live, tags['maxspeed'] AS maxspeed) AS state"
+    )
     states = in_slices(edited.drop("edit_id").unionByName(stored), ["fid"], ["edited_at"])
-    starts = materialize(with_neighbour(states, ["fid"], F.col("state"), "before").where("state IS DISTINCT FROM before"))
+    starts = materialize(
+        with_neighbour(states, ["fid"], F.col("state"), "before").where("state IS DISTINCT FROM before")
+    )
     periods = with_neighbour(starts, ["fid"], F.struct("edited_at"), "next", ahead=True).where("state.live")
     return with_row_number(materialize(periods), ["fid"], "period_no").selectExpr(
         "fid", "int(period_no) AS period_no", "state.maxspeed", "edited_at AS valid_from", "next.edited_at AS valid_to"

@@ -33,7 +33,7 @@ def road_shapes(roads: DataFrame, *attributes: str) -> DataFrame:
 
 def distinct_road_shapes(roads: DataFrame, *attributes: str) -> DataFrame:
     """As ``road_shapes``, with roads of equal shape and attributes reduced to one and their ``copies``."""
-    return as_shapes(without_copies(roads.selectExpr("fid AS road_fid", *attributes, "geom"), "road_fid")).drop("filled")
+    return road_shapes(without_copies(roads.select("fid", *attributes, "geom"), "fid"), *attributes, "copies")
 
 
 def trigger_shapes(features: DataFrame, *attributes: str) -> DataFrame:

@@ -14,7 +14,7 @@ from roadzones.sources.tables import LAYER_TABLES, Layers, read_table
 def reproject_layers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every feature in degrees and in metres, with the box of its metric vertices."""
     features = Layers.read(spark, data_dir).features()
-    in_degrees = derive(features, rings_4326=crs.convert_rings("geom.rings", crs.MERCATOR, crs.DEGREES))
+    in_degrees = derive(features, rings_4326=f"transform(geom.rings, ring -> {crs.ring_to_degrees('ring')})")
     in_metres = reproject(in_degrees, crs.MERCATOR, crs.UTM_32N)
     return in_metres.selectExpr("fid", "geom.kind", "rings_4326", "geom.rings AS rings_25832", "bbox.*")
 
@@ -25,7 +25,9 @@ def layer_extents(spark: SparkSession, data_dir: str) -> DataFrame:
     counted_in = F.array("layer", F.lit("all"), F.when(is_context, "roads"))
     features = Layers.read(spark, data_dir).features().select(F.explode(counted_in).alias("layer"), "geom")
     every_layer = spark.range(1).select(F.explode(F.lit([*LAYER_TABLES, "roads", "all"])).alias("layer"))
-    return layer_extent(features.where("layer IS NOT NULL").unionByName(every_layer, True), ["layer"])
+    return layer_extent(
+        features.where("layer IS NOT NULL").unionByName(every_layer, allowMissingColumns=True), ["layer"]
+    )
 
 
 def check_layer_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,9 +53,8 @@ def number_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def gather_split_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """One multi-line or multi-polygon per source element. Copies are dropped before anything is gathered."""
     features = read_table(spark, data_dir, "map_lines").union(read_table(spark, data_dir, "map_polygons"))
-    shapes = features.groupBy(F.expr("concat('Multi', geom.kind) AS kind"), "osm_id", F.expr("geom.rings AS rings")).agg(
-        F.min("fid").alias("fid"), F.min_by("name", "fid").alias("name")
-    )
+    copies = features.groupBy(F.expr("concat('Multi', geom.kind) AS kind"), "osm_id", F.expr("geom.rings AS rings"))
+    shapes = copies.agg(F.min("fid").alias("fid"), F.min_by("name", "fid").alias("name"))
     return shapes.groupBy("kind", "osm_id").agg(
         F.min("fid").alias("first_fid"),
         F.min_by("name", "fid").alias("name"),

@@ -8,10 +8,10 @@ from roadzones.functions import tags
 from roadzones.operators.components import links_through, with_component
 from roadzones.operators.grid import edge_join
 from roadzones.operators.intervals import number_stretches, thin_intervals, union_intervals
-from roadzones.operators.paths import network_distances
+from roadzones.operators.paths import network_distances, network_edges
 from roadzones.operators.proximity import CELL_M
 from roadzones.operators.selection import select_facilities, select_zebra_crossings
-from roadzones.operators.shapes import MEASURED_EDGE, as_anchors, as_shapes, buffer_zones, line_edges, shape_edges
+from roadzones.operators.shapes import as_anchors, as_lines, buffer_zones
 from roadzones.operators.skew import with_group_totals
 from roadzones.plans.analysis import Analysis
 from roadzones.plans.elements import read_current
@@ -26,7 +26,7 @@ ACCESS_M = 100
 def connected_slow_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the residential and the triggered roads that share vertices into zones that could be signed as one."""
     analysis = Analysis(Layers.read(spark, data_dir))
-    triggered = analysis.main_roads.join(analysis.reached.select("fid").distinct(), "fid", "left_semi")
+    triggered = analysis.main_roads.join(analysis.triggered.select("fid").distinct(), "fid", "left_semi")
     roads = materialize(analysis.residential_roads.unionByName(triggered).select("fid", "length_m", "stored"))
     links = links_through(roads.selectExpr("fid", "inline(stored)"), "fid", "x", "y")
     zoned = materialize(with_component(roads.drop("stored"), "fid", links, "zone_id"))
@@ -50,8 +50,8 @@ def network_zone_extension(spark: SparkSession, data_dir: str) -> DataFrame:
     """All relevant road within 150 m of triggered road, measured along the roads."""
     analysis = Analysis(Layers.read(spark, data_dir))
     reach = g.double(analysis.rules.extension_m)
-    edges = line_edges(analysis.roads.select("fid", "path"))
-    triggered = materialize(thin_intervals(analysis.reached, ["fid", *MEASURED_EDGE]))
+    edges = network_edges(analysis.roads.select("fid", "stored", "path"))
+    triggered = materialize(thin_intervals(analysis.triggered, ["fid", "m1", "m2"]).join(edges, ["fid", "m1", "m2"]))
     seeds = triggered.selectExpr("stack(2, x1, y1, from_m - m1, x2, y2, m2 - to_m) AS (x, y, distance)")
     distances = materialize(network_distances(edges, seeds, analysis.rules.extension_m))
 
@@ -74,12 +74,17 @@ def distance_to_zebra_crossing(spark: SparkSession, data_dir: str) -> DataFrame:
     layers = Layers.read(spark, data_dir)
     walkable = layers.lines.where(~F.col("highway").isin(*NOT_WALKABLE))
     ways, facilities = materialize_all(
-        as_shapes(walkable.select("geom")), as_anchors(select_facilities(layers.features()).select("fid", "geom"))
+        as_lines(walkable.select("geom")), as_anchors(select_facilities(layers.features()).select("fid", "geom"))
     )
-    zebras = as_shapes(select_zebra_crossings(layers.features()).select("geom"))
-    distances = network_distances(shape_edges(ways), zebras.selectExpr("inline(rings[0])", "0D AS distance"))
-    vertices = ways.selectExpr("inline(rings[0])").unionByName(distances, True).groupBy("x", "y")
-    vertices = materialize(vertices.agg(F.min("distance").alias("distance")))
+    zebras = select_zebra_crossings(layers.features()).selectExpr("inline(geom.rings[0])", "0D AS distance")
+    distances = network_distances(network_edges(ways), zebras)
+    vertices = ways.selectExpr("inline(arrays_zip(stored, path))").selectExpr(
+        "stored.*", "path.x AS east", "path.y AS north"
+    )
+    vertices = vertices.unionByName(distances, allowMissingColumns=True).groupBy("x", "y").min(
+        "east", "north", "distance"
+    )
+    vertices = materialize(vertices.drop("x", "y").toDF("x", "y", "distance"))
 
     doors = buffer_zones(_as_dots(facilities.select("x", "y").distinct()), ACCESS_M)
     step = g.norm("x1 - u1", "y1 - v1")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadzones.functions import crs
+from roadzones.functions import crs, utm
 from roadzones.functions import geometry as g
 from roadzones.operators.selection import major_roads
 from roadzones.operators.shapes import layer_extent
@@ -93,7 +93,9 @@ def eligible_map_extent(spark: SparkSession, data_dir: str) -> DataFrame:
     """The box, in degrees, around the eligible pieces of each road class and of 'all'."""
     result = Analysis(Layers.read(spark, data_dir)).result()
     scoped = result.select("highway", "geom").selectExpr("explode(array(highway, 'all')) AS scope", "geom")
-    extents = layer_extent(scoped.unionByName(spark.range(1).selectExpr("'all' AS scope"), True), ["scope"], "geom")
+    extents = layer_extent(
+        scoped.unionByName(spark.range(1).selectExpr("'all' AS scope"), allowMissingColumns=True), ["scope"], "geom"
+    )
     return extents.selectExpr("scope", "n_features AS n_roads", "min_lon", "min_lat", "max_lon", "max_lat")
 
 
@@ -129,10 +131,11 @@ def build_map(spark: SparkSession, input_folder: str, output_folder: str, rules:
         folders.touch(spark, f"{output_folder}/finished/{run}-{name}")
 
 
-def _published_length(lines: str) -> str:
-    degrees = f"transform({lines}, line -> transform(line, c -> {g.point('c[0]', 'c[1]')}))"
-    metric = crs.convert_rings(degrees, crs.DEGREES, crs.UTM_32N)
-    return f"aggregate({metric}, 0D, (metres, line) -> metres + {g.ring_length('line')}) AS length_m"
+def _with_published_length(features: DataFrame) -> DataFrame:
+    vertex = g.point(crs.mercator_x("c[0]"), crs.mercator_y("c[1]"))
+    metric = utm.rings_to_metres(F.expr(f"transform(coordinates, line -> transform(line, c -> {vertex}))"))
+    length = f"aggregate(metric, 0D, (metres, line) -> metres + {g.ring_length('line')})"
+    return features.withColumn("metric", metric).selectExpr("* EXCEPT (coordinates, metric)", f"{length} AS length_m")
 
 
 def extracts_to_published_map(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -140,7 +143,9 @@ def extracts_to_published_map(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = new_folder(spark, "map")
     build_map(spark, download_folder(spark, data_dir), folder)
     eligible = read_published_eligible(spark, f"{folder}/map/eligible").selectExpr(
-        "'eligible' AS layer", "osm_id", "name", "highway", "justification", _published_length("coordinates")
+        "'eligible' AS layer", "osm_id", "name", "highway", "justification", "coordinates"
+    )
+    roads = read_published_roads(spark, f"{folder}/map/roads").selectExpr(
+        "'roads'", "osm_id", "name", "highway", "NULL", "array(coordinates)"
     )
-    roads = read_published_roads(spark, f"{folder}/map/roads")
-    return eligible.union(roads.selectExpr("'roads'", "osm_id", "name", "highway", "NULL", _published_length("array(coordinates)")))
+    return _with_published_length(eligible.union(roads))

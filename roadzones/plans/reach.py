@@ -5,13 +5,14 @@ from pyspark.sql import functions as F
 
 from roadzones.functions import crs, tags
 from roadzones.functions import geometry as g
+from roadzones.operators.dissolve import clip_to_union
 from roadzones.operators.grid import bbox_join
 from roadzones.operators.intervals import by_section, merge_intervals, number_stretches, union_intervals
-from roadzones.operators.overlay import clip_to_zones
-from roadzones.operators.proximity import contacts, distance_join
+from roadzones.operators.overlay import clip_to_zones, hatched
+from roadzones.operators.proximity import distance_join
 from roadzones.operators.selection import select_roads, trigger_rules, without_copies
-from roadzones.operators.shapes import as_lines, as_shapes
-from roadzones.plans.analysis import Analysis, gathered_pieces, pieces_length, to_multi
+from roadzones.operators.shapes import MEASURED_EDGE, as_lines, as_shapes, derive, settled
+from roadzones.plans.analysis import Analysis, cut_pieces, gathered_pieces, pieces_length, to_multi
 from roadzones.plans.inputs import read_features, read_lines, read_relevant_roads, road_shapes, trigger_shapes
 from roadzones.rules import DEFAULT_RULES
 from roadzones.runtime import materialize, materialize_all, new_folder, store
@@ -46,23 +47,24 @@ def road_trigger_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store, for each relevant road and trigger in reach, the part of the road that it affects."""
     roads, triggers = materialize_all(
         as_lines(read_relevant_roads(spark, data_dir).selectExpr("fid AS road_fid", "name AS road_name", "geom")),
-        trigger_shapes(read_features(spark, data_dir)),
+        hatched(trigger_shapes(read_features(spark, data_dir))),
     )
-    intervals = merge_intervals(clip_to_zones(roads.select("road_fid", "path"), triggers), _PAIR)
-    segments = (
-        intervals.groupBy(*_PAIR)
+    reached = clip_to_zones(roads.select("road_fid", "path"), triggers).select(*_PAIR, "from_m", "to_m")
+    pieces = (
+        merge_intervals(reached, _PAIR)
+        .groupBy(*_PAIR)
         .agg(gathered_pieces(), F.min("from_m").alias("first_m"), F.max("to_m").alias("last_m"))
         .withColumn("pieces", F.expr(f"filter(pieces, s -> s.to_m - s.from_m > {g.EPSILON})"))
         .join(roads, "road_fid")
-        .select(
-            *_PAIR,
-            "road_name",
-            F.size("pieces").alias("n_pieces"),
-            pieces_length().alias("length_m"),
-            "first_m",
-            "last_m",
-            to_multi(crs.UTM_32N).alias("geom"),
-        )
+    )
+    segments = to_multi(settled(derive(pieces, rings=cut_pieces()), "rings"), crs.UTM_32N).select(
+        *_PAIR,
+        "road_name",
+        F.size("pieces").alias("n_pieces"),
+        pieces_length().alias("length_m"),
+        "first_m",
+        "last_m",
+        "geom",
     )
     return store(segments, new_folder(spark, "segments")).drop("geom")
 
@@ -72,7 +74,9 @@ def merged_trigger_stretches(spark: SparkSession, data_dir: str) -> DataFrame:
     road = ["fid", "trigger_type"]
     analysis = Analysis(Layers.read(spark, data_dir))
     stretches = number_stretches(union_intervals(analysis.reached, road), road)
-    starts = analysis.reached.selectExpr(*road, "trigger_fid", "from_m AS at_m", f"floor(from_m / {_SECTION_M}) AS section")
+    starts = analysis.reached.selectExpr(
+        *road, "trigger_fid", "from_m AS at_m", f"floor(from_m / {_SECTION_M}) AS section"
+    )
     return (
         by_section(stretches, _SECTION_M)
         .join(starts, [*road, "section"])
@@ -87,14 +91,15 @@ def merged_trigger_stretches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def road_trigger_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every road once, with whether a facility, a zebra crossing and a home are in reach of it."""
+    matches = trigger_rules(read_features(spark, data_dir)).select("fid", "rule", "radius", "geom")
     roads, triggers = materialize_all(
-        road_shapes(select_roads(read_lines(spark, data_dir)), "highway"),
-        as_shapes(trigger_rules(read_features(spark, data_dir)).select("rule", "radius", "geom").distinct()),
+        as_lines(select_roads(read_lines(spark, data_dir))).select("fid", "highway", "path"),
+        hatched(as_shapes(without_copies(matches, "fid"))),
     )
     # Each road also comes in once without a rule, which saves joining the flags back.
-    near = contacts(roads, triggers).select("road_fid", "highway", "rule").unionByName(roads.drop("rings"), True)
+    near = clip_to_union(roads, triggers, ["rule"]).unionByName(roads, allowMissingColumns=True)
     flags = (F.expr(f"bool_or(rule <=> '{rule}') AS near_{rule}") for rule in ("facility", "zebra", "dwelling"))
-    return near.groupBy(F.col("road_fid").alias("fid"), "highway").agg(*flags)
+    return near.groupBy("fid", "highway").agg(*flags)
 
 
 def sole_reason_triggers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,25 +107,31 @@ def sole_reason_triggers(spark: SparkSession, data_dir: str) -> DataFrame:
     rules = DEFAULT_RULES
     radius = F.when(tags.is_facility() | tags.is_zebra(), rules.social_radius_m).otherwise(rules.noise_radius_m)
     features = read_features(spark, data_dir).where(tags.is_trigger())
-    shapes = without_copies(features.select(F.col("fid").alias("trigger_fid"), radius.alias("radius_m"), "geom"), "trigger_fid")
+    shapes = without_copies(
+        features.select(F.col("fid").alias("trigger_fid"), radius.alias("radius_m"), "geom"), "trigger_fid"
+    )
     roads, triggers = materialize_all(
         as_lines(read_relevant_roads(spark, data_dir).where(tags.is_main_road()).select("fid", "geom")),
-        as_shapes(shapes).withColumn("radius", F.col("radius_m").cast("double")),
+        hatched(as_shapes(shapes).withColumn("radius", F.col("radius_m").cast("double"))),
     )
-    reached = clip_to_zones(roads.select("fid", "path"), triggers.drop("radius_m"))
-    reached = materialize(merge_intervals(reached, ["fid", "trigger_fid", "copies"]))
+    reached = clip_to_zones(roads.select("fid", "path"), triggers.drop("radius_m")).drop(*MEASURED_EDGE)
+    reached = materialize(merge_intervals(reached, ["fid", "trigger_fid"]))
 
     # Walking along a road, the XOR of all features met and left names the one that is in reach alone.
     opens = f"struct(greatest(from_m, section * {_SECTION_M}) AS at_m, copies AS step)"
     closes = f"struct(least(to_m, (section + 1) * {_SECTION_M}) AS at_m, -copies AS step)"
-    events = by_section(reached, _SECTION_M).selectExpr("fid", "section", "trigger_fid", f"inline(array({opens}, {closes}))")
+    events = by_section(reached, _SECTION_M).selectExpr(
+        "fid", "section", "trigger_fid", f"inline(array({opens}, {closes}))"
+    )
     along = Window.partitionBy("fid", "section").orderBy("at_m")
     alone = events.select(
         F.bit_xor("trigger_fid").over(along).alias("trigger_fid"),
         F.sum("step").over(along).alias("in_reach"),
         (F.lead("at_m").over(along) - F.col("at_m")).alias("sole_m"),
     ).where("in_reach = 1 AND sole_m > 0")
-    lengths = reached.selectExpr("trigger_fid", "to_m - from_m AS reach_m").unionByName(alone.drop("in_reach"), True)
+    lengths = reached.selectExpr("trigger_fid", "to_m - from_m AS reach_m").unionByName(
+        alone.drop("in_reach"), allowMissingColumns=True
+    )
     totals = lengths.groupBy("trigger_fid").agg(F.sum("reach_m").alias("reach_m"), F.sum("sole_m").alias("sole_m"))
     return (
         totals.where("sole_m > 0.01")

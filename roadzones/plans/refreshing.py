@@ -7,13 +7,12 @@ features within that distance of them. Each batch analyses just that part of the
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from roadzones.functions import crs
 from roadzones.functions import geometry as g
+from roadzones.functions import utm
 from roadzones.operators.grid import keep_near
 from roadzones.operators.selection import select_relevant_roads
-from roadzones.operators.shapes import derive
+from roadzones.operators.shapes import with_bbox
 from roadzones.plans.analysis import Analysis, takes_part
 from roadzones.rules import DEFAULT_RULES, Rules
 from roadzones.runtime import concurrently, materialize, materialize_all, new_folder
@@ -26,12 +25,13 @@ EDIT_BATCHES = 2
 
 _CELL_M = 512.0
 _RESULT_SCHEMA = (
-    f"fid bigint, osm_id bigint, name string, highway string, justification string, length_m double, geom {g.RINGS_TYPE}"
+    "fid bigint, osm_id bigint, name string, highway string, justification string, "
+    f"length_m double, geom {g.RINGS_TYPE}"
 )
 
 
 def _side_by_side(old: DataFrame, new: DataFrame) -> DataFrame:
-    return old.select("fid", F.struct("*").alias("old")).join(new.select("fid", F.struct("*").alias("new")), "fid", "full")
+    return old.selectExpr("fid", "struct(*) AS old").join(new.selectExpr("fid", "struct(*) AS new"), "fid", "full")
 
 
 class RefreshedResult:
@@ -60,8 +60,8 @@ class RefreshedResult:
 
     def _boxed(self, features: DataFrame) -> DataFrame:
         """The features that matter, with their metric box."""
-        metric = crs.convert_rings("geom.rings", crs.MERCATOR, self.rules.metric_srid)
-        return derive(features.where(takes_part(self.rules)), metric=metric, bbox=g.bbox("metric")).drop("metric")
+        metric = utm.rings_to_metres("geom.rings", self.rules.metric_srid)
+        return with_bbox(features.where(takes_part(self.rules)).withColumn("metric", metric), "metric").drop("metric")
 
     def _apply(self, number: int, edits: DataFrame) -> None:
         concurrently(

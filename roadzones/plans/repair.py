@@ -14,7 +14,7 @@ from roadzones.functions import crs, tags
 from roadzones.functions import geometry as g
 from roadzones.operators import assembly, relations
 from roadzones.operators.containment import polygon_bands
-from roadzones.operators.shapes import EDGE, derive
+from roadzones.operators.shapes import EDGE
 from roadzones.runtime import concurrently, materialize, new_folder
 from roadzones.sources.quarantine import store_accepted
 from roadzones.sources.tables import Elements
@@ -35,7 +35,9 @@ def _close(chains: list[list[Position]]) -> list[list[Position]]:
         ring = loose.pop()
         while loose:
             tip = complex(*ring[-1])
-            gap, i, end = min((abs(complex(*chain[end]) - tip), i, end) for i, chain in enumerate(loose) for end in (0, -1))
+            gap, i, end = min(
+                (abs(complex(*chain[end]) - tip), i, end) for i, chain in enumerate(loose) for end in (0, -1)
+            )
             if len(ring) > 2 and abs(complex(*ring[0]) - tip) < gap:
                 break
             ring = ring + loose.pop(i)[:: end or 1]
@@ -79,8 +81,10 @@ def _relation_outlines(areas: DataFrame, ways: DataFrame, positions: DataFrame)
     members = materialize(relations.member_ways(areas, ways, positions))
     stitched = materialize(relations.stitch_members(members))
     chain = f"transform(nodes, v -> {g.point('v.x', 'v.y')})"
-    chains = relations.walked_nodes(stitched, members).groupBy("id").agg(F.expr(f"sort_array(collect_list({chain})) AS chains"))
-    closed = chains.select("id", F.udf(_close, g.RINGS_TYPE)("chains").alias("rings"))
+    chains = relations.walked_nodes(stitched, members).groupBy("id").agg(
+        F.expr(f"sort_array(collect_list({chain})) AS chains")
+    )
+    closed = chains.select("id", F.udf(_close, g.RINGS_TYPE, useArrow=False)("chains").alias("rings"))
     return relations.relation_status(areas, stitched).join(closed, "id", "left").selectExpr(
         "struct('relation' AS element_type, -id AS osm_id) AS id",
         "tags",
@@ -95,7 +99,8 @@ def _crossings(rings: DataFrame) -> DataFrame:
     a, b = (tuple(f"{edge}.{name}" for name in EDGE) for edge in "ab")
     share = f"({g.turn(*b, *a[:2])} / ({g.turn(*b, *a[:2])} - {g.turn(*b, *a[2:])}))"
     spot = g.point(g.interpolate("a.x1", "a.x2", share), g.interpolate("a.y1", "a.y2", share))
-    pairs = f"flatten(transform(edges, a -> transform(filter(edges, b -> a < b AND {g.edges_cross(a, b)}), b -> struct(a, b))))"
+    crossed = f"filter(edges, b -> a < b AND {g.edges_cross(a, b)})"
+    pairs = f"flatten(transform(edges, a -> transform({crossed}, b -> struct(a, b))))"
     return (
         polygon_bands(rings.where("size(ring) > 4").selectExpr("id", "part", "array(ring) AS rings"))
         .selectExpr("id", "part", f"inline({pairs})")
@@ -130,15 +135,18 @@ def repair_areas(elements: Elements) -> DataFrame:
     flagged = outlines.join(crossings.selectExpr("id", "true AS was_crossing").distinct(), "id", "left").drop("rings")
     broken = materialize(flagged.fillna(False, ["was_crossing"]).where("was_incomplete OR was_open OR was_crossing"))
 
+    untangle = F.udf(_loops, g.RINGS_TYPE, useArrow=False)
     loops = (
         rings.join(broken, "id", "left_semi")
         .join(crossings, ["id", "part"], "left")
-        .select("id", "part", F.posexplode(F.udf(_loops, g.RINGS_TYPE)("ring", "crossings")).alias("loop_no", "ring"))
+        .select("id", "part", F.posexplode(untangle("ring", "crossings")).alias("loop_no", "ring"))
     )
     # Loops touch at their vertices, so the middle of an edge tells where one lies.
     probe = g.point("(ring[0].x + ring[1].x) / 2", "(ring[0].y + ring[1].y) / 2")
     size_m2 = f"abs({g.signed_area('ring')}) * cos(radians(ring[0].y)) * {g.double(_METRES_PER_DEGREE**2)}"
-    loops = loops.where(f"{size_m2} >= {MIN_AREA_M2}").selectExpr("id", "struct(part, loop_no) AS ring_no", "ring", f"{probe} AS probe")
+    loops = loops.where(f"{size_m2} >= {MIN_AREA_M2}").selectExpr(
+        "id", "struct(part, loop_no) AS ring_no", "ring", f"{probe} AS probe"
+    )
     polygons = relations.ring_polygons(relations.nest_rings(loops)).select(
         "id",
         F.row_number().over(Window.partitionBy("id").orderBy("outer_no")).alias("part_no"),

@@ -3,10 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadzones.functions import crs, tags
-from roadzones.functions import geometry as g
+from roadzones.functions import tags
 from roadzones.operators.selection import select_roads
-from roadzones.operators.shapes import as_lines, derive, with_length
+from roadzones.operators.shapes import as_lines, metric_length
 from roadzones.operators.streets import link_streets
 from roadzones.plans.inputs import read_lines, read_relevant_roads
 from roadzones.rules import RULE_SETS
@@ -15,19 +14,18 @@ from roadzones.runtime import materialize, new_folder, store
 
 def relevant_roads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store, in metres, the residential and main roads that are tagged with a limit other than 30."""
-    roads = derive(
-        read_relevant_roads(spark, data_dir),
-        vertices=crs.convert_ring("geom.rings[0]", crs.MERCATOR, crs.UTM_32N),
-        length_m=g.ring_length("vertices"),
+    layer = as_lines(read_relevant_roads(spark, data_dir)).selectExpr(
+        "fid", "osm_id", "name", "highway", "maxspeed", "length_m", "arrays_zip(path.x, path.y) AS vertices"
     )
-    layer = roads.select("fid", "osm_id", "name", "highway", "maxspeed", "length_m", "vertices")
     return store(layer, new_folder(spark, "relevant-roads"))
 
 
 def speed_rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each road class and maxspeed in use: whether each rule set keeps it, and how much road that is."""
-    roads = with_length(select_roads(read_lines(spark, data_dir)))
-    totals = roads.groupBy("highway", "maxspeed").agg(F.count("*").alias("n_roads"), F.sum("length_m").alias("length_m"))
+    roads = select_roads(read_lines(spark, data_dir)).withColumn("length_m", metric_length())
+    totals = roads.groupBy("highway", "maxspeed").agg(
+        F.count("*").alias("n_roads"), F.sum("length_m").alias("length_m")
+    )
     verdicts = (
         tags.passes_speed_rule(F.col("maxspeed"), rules).alias(f"kept_by_{name}") for name, rules in RULE_SETS.items()
     )

@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadzones.functions import tags
+from roadzones.operators.dissolve import clip_to_union
 from roadzones.operators.intervals import has_length, union_intervals
-from roadzones.operators.overlay import clip_to_zones
+from roadzones.operators.overlay import hatched
 from roadzones.operators.selection import select_relevant_roads, without_copies
 from roadzones.operators.shapes import as_lines, as_shapes
 from roadzones.rules import DEFAULT_RULES
@@ -28,9 +29,9 @@ def compare_scenarios(layers: Layers, rules: DataFrame) -> DataFrame:
     """Per scenario and road class: the relevant roads it reaches, the metres it covers, and the metres in all."""
     roads, zones = materialize_all(
         as_lines(without_copies(select_relevant_roads(layers.lines).select("fid", "highway", "geom"), "fid")),
-        _scenario_zones(layers.features(), rules),
+        hatched(_scenario_zones(layers.features(), rules)),
     )
-    reached = clip_to_zones(roads.select("fid", "path"), zones)
+    reached = clip_to_union(roads.select("fid", "path"), zones, ["scenario"])
     per_road = union_intervals(reached, ["scenario", "fid"]).where(has_length()).groupBy("scenario", "fid")
     covered = (
         per_road.agg(F.expr("sum(to_m - from_m) AS covered_m"))

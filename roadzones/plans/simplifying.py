@@ -7,8 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadzones.functions import crs
-from roadzones.operators import batches
+from roadzones.functions import batches, utm
 from roadzones.operators.selection import major_roads
 from roadzones.operators.shapes import derive
 from roadzones.runtime import materialize, new_folder, store
@@ -45,9 +44,8 @@ def simplify_lines(layer: DataFrame, max_errors_m: Sequence[int] = MAX_ERRORS_M)
     vertices = lines.selectExpr("fid", "posexplode(stored) AS (place, v)").select("fid", "place", "v.*")
     shared = vertices.groupBy("x", "y").agg(F.expr("min(fid) != max(fid) AS shared")).where("shared")
     junctions = vertices.join(materialize(shared), ["x", "y"]).groupBy("fid").agg(F.collect_list("place").alias("pins"))
-    importance = F.arrow_udf(_importance, "array<double>")(
-        F.expr(crs.convert_ring("stored", crs.MERCATOR, crs.UTM_32N)), F.expr("coalesce(pins, array())")
-    )
+    rank = F.arrow_udf(_importance, "array<double>")
+    importance = rank(utm.ring_to_metres("stored"), F.expr("coalesce(pins, array())"))
     ranked = lines.join(junctions, "fid", "left").withColumn("importance", importance)
     return derive(
         ranked.withColumn("max_error_m", F.explode(F.lit(list(max_errors_m)))),

@@ -1,22 +1,22 @@
 """The schools, crossings and homes that call for a lower limit, and the zones around them."""
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from roadzones.functions import geometry as g
 from roadzones.operators.chains import order_chains, pair_ends
 from roadzones.operators.components import connected_components
-from roadzones.operators.containment import deep_polygons, points_in_polygons
 from roadzones.operators.dissolve import buffer_polygons, dissolve_zones
+from roadzones.operators.overlay import hatched
 from roadzones.operators.selection import distinct_triggers, trigger_rules, trigger_zones
-from roadzones.operators.shapes import as_shapes, derive, shape_edges
+from roadzones.operators.shapes import as_shapes, shape_edges
 from roadzones.operators.skew import with_group_totals
 from roadzones.plans.inputs import read_features
 from roadzones.rules import NOISE, SOCIAL
 from roadzones.runtime import materialize, new_folder, store
 
 _TILE_M = 2000.0
-_CELL_M = 256.0
 
 
 def trigger_objects(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,23 +57,19 @@ def dissolve_triggers(features: DataFrame, outline_path: str) -> DataFrame:
     The outlines are stored as ``zone_id, ring_id, is_hole, part_no, vertices``. A ring that spans
     several tiles comes in consecutive parts, so that a whole city is not one row.
     """
-    triggers = materialize(distinct_triggers(features).withColumnRenamed("trigger_fid", "owner"))
+    triggers = materialize(hatched(distinct_triggers(features), math.inf).withColumnRenamed("trigger_fid", "owner"))
     outline, links = dissolve_zones(shape_edges(triggers.select("owner", "radius", "rings")), _TILE_M)
-    paths = materialize(outline.withColumn("piece", F.monotonically_increasing_id()))
-
-    # So far only outlines were buffered. What lies deep inside a polygon is no outline, and joins it.
-    grounds = deep_polygons(triggers).selectExpr("owner AS partner", "rings")
-    buried = materialize(points_in_polygons(paths.selectExpr("piece", "owner", "inline(slice(vertices, 1, 1))"), grounds, _CELL_M))
-    labels = connected_components(links.union(buried.select("owner", "partner"))).toDF("owner", "zone_id")
+    labels = connected_components(links).toDF("owner", "zone_id")
 
     def zoned(df: DataFrame) -> DataFrame:
         return df.join(labels, "owner", "left").withColumn("zone_id", F.coalesce("zone_id", "owner"))
 
-    paths = zoned(paths.join(buried, "piece", "left_anti"))
-    paths = materialize(derive(paths, area_m2=g.signed_area("vertices", base_x="5e5")))
+    paths = materialize(zoned(outline).withColumn("piece", F.monotonically_increasing_id()))
     store(_outline_rings(paths), outline_path)
 
-    shares = zoned(triggers).select("zone_id", "trigger_type", "copies").unionByName(paths.select("zone_id", "area_m2"), True)
+    shares = zoned(triggers).select("zone_id", "trigger_type", "copies").unionByName(
+        paths.select("zone_id", "area_m2"), allowMissingColumns=True
+    )
     return shares.groupBy("zone_id").agg(
         F.expr(f"sum(IF(trigger_type = '{SOCIAL}', copies, 0)) AS n_social"),
         F.expr(f"sum(IF(trigger_type = '{NOISE}', copies, 0)) AS n_noise"),

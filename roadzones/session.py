@@ -13,8 +13,12 @@ SETTINGS = {
     # Spatial joins do much work per byte, so a partition is worth splitting sooner than usual.
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "32m",
-    # One analysis compiles more classes than the default cache of 100 holds.
+    # One analysis compiles more classes than the default cache holds; isolation would compile each twice.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    # A task here often holds several sorters at once, each of which starts with a whole page.
+    "spark.buffer.pageSize": "4m",
+    "spark.sql.ui.explainMode": "simple",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.streaming.stateStore.providerClass": (

@@ -1,5 +1,7 @@
 """Edits to the features of the layers: which are valid, and in which order they count."""
 
+from itertools import pairwise
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -39,7 +41,7 @@ def by_arrival(feed: DataFrame, count: int) -> list[DataFrame]:
         return []
     span = (last - first) // count + 1
     starts = [F.timestamp_micros(F.lit(first + n * span)) for n in range(count + 1)]
-    return [feed.where((feed.received_at >= start) & (feed.received_at < end)) for start, end in zip(starts, starts[1:])]
+    return [feed.where((feed.received_at >= start) & (feed.received_at < end)) for start, end in pairwise(starts)]
 
 
 class EditedLayers:

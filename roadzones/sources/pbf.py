@@ -11,7 +11,7 @@ from typing import Any
 import numpy as np
 import pyarrow as pa
 
-from roadzones.operators.batches import nest
+from roadzones.functions.batches import nest, running_sums
 
 # The messages of the public format, as far as they are read: (field, number, type); * repeats.
 _ELEMENT_FIELDS = (("keys", 2, "*uint32"), ("vals", 3, "*uint32"), ("info", 4, "Info"))
@@ -90,12 +90,6 @@ def _flattened(elements: Sequence[Any], field: str) -> tuple[np.ndarray, np.ndar
     return np.fromiter(chain.from_iterable(lists), np.int64), _integers([len(values) for values in lists])
 
 
-def _running_sums(deltas: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """Undo the delta coding of lists that lie one after another."""
-    sums = np.concatenate([[0], np.cumsum(deltas)])
-    return sums[1:] - np.repeat(sums[np.cumsum(counts) - counts], counts)
-
-
 class _DataBlock:
     def __init__(self, block: Any) -> None:
         self.block = block
@@ -110,7 +104,7 @@ class _DataBlock:
                 yield self._listed("node", nodes, **self._degrees(lon, lat))
             if ways := list(group.ways):
                 refs, counts = _flattened(ways, "refs")
-                yield self._listed("way", ways, refs=nest(pa.array(_running_sums(refs, counts)), counts))
+                yield self._listed("way", ways, refs=nest(pa.array(running_sums(refs, counts)), counts))
             if relations := list(group.relations):
                 yield self._listed("relation", relations, members=self._members(relations))
 
@@ -126,7 +120,7 @@ class _DataBlock:
         refs, counts = _flattened(relations, "memids")
         types = pa.array(_MEMBER_TYPES).take(_flattened(relations, "types")[0])
         roles = self.strings.take(_flattened(relations, "roles_sid")[0])
-        members = pa.StructArray.from_arrays([types, _running_sums(refs, counts), roles], ["type", "ref", "role"])
+        members = pa.StructArray.from_arrays([types, running_sums(refs, counts), roles], ["type", "ref", "role"])
         return nest(members, counts)
 
     def _batch(self, kind: str, ids: np.ndarray, info: Sequence[np.ndarray], **columns: Any) -> pa.RecordBatch:

@@ -15,7 +15,7 @@ from roadzones.operators.ordering import latest
 from roadzones.runtime import store
 from roadzones.sources import folders
 
-_BATCHES_PER_SNAPSHOT = 16
+BATCHES_PER_SNAPSHOT = 16
 
 
 def _finished(spark: SparkSession, folder: str, kind: str, before: int | None = None) -> list[int]:
@@ -99,7 +99,8 @@ class UpsertTable:
         if batches:
             marked = StructType([*self.schema, StructField("_removed", BooleanType())])
             readers = (self.spark.read.schema(marked).parquet(f"{self.path}/batch-{n}") for n in batches)
-            changes = reduce(DataFrame.unionByName, (df.withColumn("_batch", F.lit(n)) for n, df in zip(batches, readers)))
+            numbered = (df.withColumn("_batch", F.lit(n)) for n, df in zip(batches, readers))
+            changes = reduce(DataFrame.unionByName, numbered)
             age = F.rank().over(Window.partitionBy(*self.keys).orderBy(F.desc("_batch"))) if batches[1:] else F.lit(1)
             newest = changes.withColumn("_age", age).where("_age = 1 AND NOT _removed").select(*self.schema.names)
             rows = rows.join(changes.select(*self.keys), self.keys, "left_anti").unionByName(newest)
@@ -116,7 +117,7 @@ class UpsertTable:
             deletes = removed.select(*self.keys, F.lit(True).alias("_removed"))
             changes = changes.unionByName(deletes, allowMissingColumns=True)
         store(changes, f"{self.path}/batch-{batch}", self.partition_by)
-        if len(self._parts(None)[1]) > _BATCHES_PER_SNAPSHOT:
+        if len(self._parts(None)[1]) > BATCHES_PER_SNAPSHOT:
             # The newest batch stays out, because a stop before the caller is done will repeat it.
             self.compact(through=batch - 1)
 

@@ -60,7 +60,15 @@ class ExtractArrivals:
 
     def read(self) -> DataFrame:
         return self.elements.read().select(
-            "element_type", "id", "version", "file_name", "changed_at", tags.tag_count().alias("n_tags"), "lon", "lat", "n_files"
+            "element_type",
+            "id",
+            "version",
+            "file_name",
+            "changed_at",
+            tags.tag_count().alias("n_tags"),
+            "lon",
+            "lat",
+            "n_files",
         )
 
 

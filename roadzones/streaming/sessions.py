@@ -22,7 +22,9 @@ def merge_sessions(sessions: DataFrame) -> DataFrame:
         *(F.sum(name).alias(name) for name in _COUNTS),
     )
     # All that starts in one half hour belongs together, so even a bulk account leaves few rows to sort.
-    slots = sessions.groupBy("user_id", F.window("started_at", f"{MAX_PAUSE_MINUTES} minutes")).agg(*totals).drop("window")
+    slots = sessions.groupBy(
+        "user_id", F.window("started_at", f"{MAX_PAUSE_MINUTES} minutes")
+    ).agg(*totals).drop("window")
     seconds = "(unix_micros(ended_at) - unix_micros(started_at)) * 0.000001"
     open_for = F.expr(f"make_interval(0, 0, 0, 0, 0, {MAX_PAUSE_MINUTES}, {seconds})")
     return slots.groupBy("user_id", F.session_window("started_at", open_for)).agg(*totals).drop("session_window")

@@ -22,7 +22,12 @@ _KEY_SCHEMA = "edit_day date, tile_x int, tile_y int"
 
 def _with_tile_range(features: DataFrame) -> DataFrame:
     """Add ``tiles``, the box of tile numbers that a feature's box touches."""
-    corners = (tiles.tile_x("bbox.xmin", ZOOM), tiles.tile_y("bbox.ymax", ZOOM), tiles.tile_x("bbox.xmax", ZOOM), tiles.tile_y("bbox.ymin", ZOOM))
+    corners = (
+        tiles.tile_x("bbox.xmin", ZOOM),
+        tiles.tile_y("bbox.ymax", ZOOM),
+        tiles.tile_x("bbox.xmax", ZOOM),
+        tiles.tile_y("bbox.ymin", ZOOM),
+    )
     return derive(with_bbox(features), tiles=g.box(*corners))
 
 

@@ -26,10 +26,14 @@ SCHEMAS = {
     **dict.fromkeys(LAYERS.values(), _FEATURE),
     "osm_nodes": _NODE,
     "osm_ways": {"id": _LONG, **_REFS, **_EDITED},
-    "osm_relations": {"id": _LONG, "members": pa.list_(pa.struct({"type": _TEXT, "ref": _LONG, "role": _TEXT})), **_EDITED},
+    "osm_relations": {
+        "id": _LONG, "members": pa.list_(pa.struct({"type": _TEXT, "ref": _LONG, "role": _TEXT})), **_EDITED
+    },
     "osm_changes": {"change_id": _LONG, "element_type": _TEXT, **_NODE, **_REFS, **_DELIVERY},
     "feature_edits": {"edit_id": _LONG, "edited_at": _TIME, "user_id": _LONG, **_DELIVERY, **_FEATURE},
-    "analysis_areas": {"area_id": _LONG, "area_name": _TEXT, **dict.fromkeys(("min_lon", "min_lat", "max_lon", "max_lat"), _REAL)},
+    "analysis_areas": {
+        "area_id": _LONG, "area_name": _TEXT, **dict.fromkeys(("min_lon", "min_lat", "max_lon", "max_lat"), _REAL)
+    },
     "scenario_rules": {"rule_id": _LONG, "scenario": _TEXT, "tag_key": _TEXT, "tag_value": _TEXT, "radius_m": _REAL},
     "extract_files": {"file_name": _TEXT, "received_at": _TIME, "file_bytes": pa.binary()},
 }

@@ -70,11 +70,19 @@ class Extract:
 
     def layer_rows(self):
         """The features of an import, formed like the rows of the layers."""
-        shapes = [(i, n["tags"], "Point", [[self.placed[i]]]) for i, n in self.nodes.items() if n["tags"] and i in self.placed]
+        shapes = [
+            (i, n["tags"], "Point", [[self.placed[i]]]) for i, n in self.nodes.items() if n["tags"] and i in self.placed
+        ]
         shapes += [(i, tags, "LineString", [line]) for i, (tags, line) in self.lines().items()]
         areas = (way for way in self.ways.values() if is_area(way) and self.is_whole(way))
         shapes += [(way["id"], way["tags"], "Polygon", [self.draw(way["refs"])]) for way in areas]
-        shapes += [(-r["id"], r["tags"], "Polygon", rings) for r in self.area_relations() for rings in self.assemble(r)[1] or []]
+        shapes += [
+            (-r["id"], r["tags"], "Polygon", rings)
+            for r in self.area_relations()
+            for rings in self.assemble(r)[1] or []
+        ]
         for fid, (osm_id, tags, kind, rings) in enumerate(shapes):
             geom = {"kind": kind, "rings": [[{"x": v.real, "y": v.imag} for v in ring] for ring in rings]}
-            yield {"fid": fid, "osm_id": osm_id, **{key: tags.get(key) for key in TAG_COLUMNS}, "tags": tags, "geom": geom}
+            yield {
+                "fid": fid, "osm_id": osm_id, **{key: tags.get(key) for key in TAG_COLUMNS}, "tags": tags, "geom": geom
+            }

@@ -3,7 +3,20 @@
 import numpy as np
 
 from tests.support import pbf
-from tests.support.builders import START, area, change, edit, node, point, polygon, rectangle, relation, road, way, zebra
+from tests.support.builders import (
+    START,
+    area,
+    change,
+    edit,
+    node,
+    point,
+    polygon,
+    rectangle,
+    relation,
+    road,
+    way,
+    zebra,
+)
 
 AWKWARD_NAME = 'Am "Ufer"\\\t\n  Żółć 🚸'
 
@@ -48,7 +61,16 @@ def _features():
         *(road(35 + n, 6000 + 6000j, 6000 + 6000j + 400 * 1j ** (n * 1.3 + 0.1), name="Gabel") for n in range(3)),
         road(38, 6030 + 5990j, 6031 + 6015j, highway="crossing", maxspeed=None, crossing_ref="zebra"),
         # A horseshoe whose zone closes around a hole, and a crowd of playgrounds.
-        polygon(40, [9000 + v for v in (0, 90, 90 + 90j, 55 + 90j, 55 + 80j, 80 + 80j, 80 + 10j, 10 + 10j, 10 + 80j, 35 + 80j, 35 + 90j, 90j)], building="apartments"),
+        polygon(
+            40,
+            [
+                9000 + v
+                for v in (
+                    0, 90, 90 + 90j, 55 + 90j, 55 + 80j, 80 + 80j, 80 + 10j, 10 + 10j, 10 + 80j, 35 + 80j, 35 + 90j, 90j
+                )
+            ],
+            building="apartments",
+        ),
         *(point(41 + n, 9000 + 6000j + 61 * n + 9j * n * n, leisure="playground") for n in range(7)),
         # A very long road, and a school far from everything.
         road(50, -20_000 - 3000j, -140_000 - 95_000j, highway="secondary", name="Fernstraße"),
@@ -56,8 +78,17 @@ def _features():
         point(52, 60_000 - 300_000j, amenity="school"),
         point(53, 5j, amenity="School"),
         # Districts that share a border along a road, one with a hole, and one without roads.
-        polygon(60, [900 + 11j, 1300 + 7j, 1400 + 4000j, -700 + 4000j], rectangle(200 + 2900j, 300 + 3200j), boundary="administrative", admin_level="8", name="Nord"),
-        polygon(61, [1300 + 7j, 900 + 11j, 800 - 300j, 2500 - 400j, 2500 + 60j], boundary="administrative", admin_level="8"),
+        polygon(
+            60,
+            [900 + 11j, 1300 + 7j, 1400 + 4000j, -700 + 4000j],
+            rectangle(200 + 2900j, 300 + 3200j),
+            boundary="administrative",
+            admin_level="8",
+            name="Nord",
+        ),
+        polygon(
+            61, [1300 + 7j, 900 + 11j, 800 - 300j, 2500 - 400j, 2500 + 60j], boundary="administrative", admin_level="8"
+        ),
         polygon(62, rectangle(20_000j, 500 + 20_500j), boundary="administrative", admin_level="8", osm_id=-62),
     ]
 

@@ -54,7 +54,9 @@ def _block(kind, elements, dense, granularity, offset):
         tags = e["tags"] or {}
         shared = (2, index(tags)), (3, index(tags.values())), (4, _message(*zip((1, 2, 4), info(e))))
         if kind == "node":
-            return 1, _message((1, _zigzag(e["id"])), *shared, (8, _zigzag(units(e, "lat"))), (9, _zigzag(units(e, "lon"))))
+            return 1, _message(
+                (1, _zigzag(e["id"])), *shared, (8, _zigzag(units(e, "lat"))), (9, _zigzag(units(e, "lon")))
+            )
         if kind == "way":
             return 3, _message((1, e["id"]), *shared, (8, _deltas(e["refs"])))
         roles, refs, types = ([member[key] for member in e["members"]] for key in ("role", "ref", "type"))

@@ -40,7 +40,15 @@ def boxes_meet(a, b, pad=0.0):
 
 
 def edge_boxes(start, end):
-    return np.stack([np.minimum(start.real, end.real), np.minimum(start.imag, end.imag), np.maximum(start.real, end.real), np.maximum(start.imag, end.imag)], axis=1)
+    return np.stack(
+        [
+            np.minimum(start.real, end.real),
+            np.minimum(start.imag, end.imag),
+            np.maximum(start.real, end.real),
+            np.maximum(start.imag, end.imag),
+        ],
+        axis=1,
+    )
 
 
 def gap(spot, start, end):

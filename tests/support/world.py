@@ -30,7 +30,9 @@ class Feature:
         self.maxspeed = tag("maxspeed")
         self.is_main = self.layer == "line" and self.highway in MAIN
         self.is_road = self.is_main or (self.layer == "line" and self.highway == "residential")
-        self.is_context = self.layer == "line" and bool(re.fullmatch("(motorway|trunk|primary|secondary)(_link)?", self.highway or ""))
+        self.is_context = self.layer == "line" and bool(
+            re.fullmatch("(motorway|trunk|primary|secondary)(_link)?", self.highway or "")
+        )
         self.is_relevant = self.is_road and self.maxspeed not in (None, "30", "DE:zone:30")
         self.is_slow = self.maxspeed in ("DE:zone:30", "DE:zone:20", "walk", "DE:living_street") or bool(
             re.fullmatch("[0-9]+", self.maxspeed or "") and int(self.maxspeed) <= 30
@@ -40,7 +42,9 @@ class Feature:
             or (tag("amenity"), tag("social_facility:for")) == ("social_facility", "senior")
             or tag("leisure") == "playground"
         )
-        self.is_zebra = not self.filled and self.highway == "crossing" and "zebra" in (tag("crossing"), tag("crossing_ref"))
+        self.is_zebra = not self.filled and self.highway == "crossing" and "zebra" in (
+            tag("crossing"), tag("crossing_ref")
+        )
         self.is_dwelling = self.layer != "line" and tag("building") in ("residential", "apartments", "house", "terrace")
         self.types = [SOCIAL] * (self.is_facility or self.is_zebra) + [NOISE] * self.is_dwelling
         self._reached = {}
@@ -98,7 +102,11 @@ def street_runs(roads, covered):
         runs = []
         for road, backwards in walk:
             cuts = [0.0, *(m for interval in covered.get(road, []) for m in interval), road.length]
-            parts = [(n % 2 == 1, (road, low, high)) for n, (low, high) in enumerate(zip(cuts, cuts[1:])) if high - low > 1e-6]
+            parts = [
+                (n % 2 == 1, (road, low, high))
+                for n, (low, high) in enumerate(zip(cuts, cuts[1:]))
+                if high - low > 1e-6
+            ]
             for state, part in parts[::-1] if backwards else parts:
                 if not runs or runs[-1][0] != state:
                     runs.append((state, []))
@@ -118,7 +126,9 @@ class World:
             for kind in ("road", "relevant", "facility", "dwelling")
         )
         level = ("administrative", "8")
-        self.districts = [f for f in features if f.filled and (f.tags.get("boundary"), f.tags.get("admin_level")) == level]
+        self.districts = [
+            f for f in features if f.filled and (f.tags.get("boundary"), f.tags.get("admin_level")) == level
+        ]
 
     @classmethod
     def read(cls, folder):
@@ -158,7 +168,9 @@ class Outcome:
         self.scale, self.documented = scale, documented
         self.roads = [road for road in world.roads if not road.is_slow] if documented else world.relevant
         pairs = world.in_reach([road for road in self.roads if road.is_main or not documented], scale)
-        self.segments = [(road, trigger, kind, road.reached_by(trigger, RADII[kind] * scale)) for road, trigger, kind, _ in pairs]
+        self.segments = [
+            (road, trigger, kind, road.reached_by(trigger, RADII[kind] * scale)) for road, trigger, kind, _ in pairs
+        ]
         self._shapes = [[plane.cut(road.line, *piece) for piece in pieces] for road, _, _, pieces in self.segments]
         self._boxes = np.array([plane.box_of(shape) for shape in self._shapes]).reshape(-1, 4)
         self.triggered = defaultdict(list)
@@ -166,7 +178,9 @@ class Outcome:
             self.triggered[road] = plane.merged(self.triggered[road] + pieces)
 
     def triggered_edges(self, roads):
-        return plane.edges_of([plane.cut(road.line, *piece) for road in roads for piece in self.triggered.get(road, [])])
+        return plane.edges_of(
+            [plane.cut(road.line, *piece) for road in roads for piece in self.triggered.get(road, [])]
+        )
 
     @cached_property
     def grown(self):
@@ -186,7 +200,10 @@ class Outcome:
         for k in np.flatnonzero(np.diff(m)):
             local = (spots - road.line[k]) / (road.line[k + 1] - road.line[k]) * (m[k + 1] - m[k])
             local = local[np.abs(local.imag) < shrink]
-            low, high = (np.clip(m[k] + local.real + side * np.sqrt(shrink**2 - local.imag**2), m[k], m[k + 1]) for side in (-1, 1))
+            low, high = (
+                np.clip(m[k] + local.real + side * np.sqrt(shrink**2 - local.imag**2), m[k], m[k + 1])
+                for side in (-1, 1)
+            )
             blocked += zip(low[high > low], high[high > low])
         blocked = plane.merged(blocked)
         clear = [(before[1], after[0]) for before, after in zip(blocked, blocked[1:])]

@@ -1,25 +1,10 @@
 """Every query that has a SQL file beside it gives the rows that DuckDB gives."""
 
-from pathlib import Path
-
-import duckdb
 import pytest
 
-import roadzones
 from roadzones.catalog import find_queries
-from tests.support.builders import SCHEMAS
 from tests.support.compare import assert_same
-
-SQL_FILES = {file.stem: file for file in sorted(Path(roadzones.__file__).parent.rglob("*.sql"))}
-
-
-def sql_rows(name, folder):
-    with duckdb.connect() as database:
-        database.execute("SET TimeZone = 'UTC'")
-        for table in SCHEMAS:
-            database.execute(f"CREATE VIEW {table} AS SELECT * FROM '{folder}/{table}.parquet'")
-        result = database.sql(SQL_FILES[name].read_text(encoding="utf-8")).to_arrow_table()
-    return result.to_pylist(maps_as_pydicts="strict")
+from tests.support.sql import SQL_FILES, sql_rows
 
 
 @pytest.mark.parametrize("name", SQL_FILES)

@@ -36,7 +36,9 @@ def assert_lengths_between(lengths, bounds):
 
 
 def kept_lines(outcome):
-    return [(road, from_metres(plane.cut(road.line, *piece))) for road, pieces in outcome.kept.items() for piece in pieces]
+    return [
+        (road, from_metres(plane.cut(road.line, *piece))) for road, pieces in outcome.kept.items() for piece in pieces
+    ]
 
 
 def test_whole_map(run, world):
@@ -81,7 +83,9 @@ def test_triggers_missed_at_an_edge(run, world, data_dir):
 def test_extended_zones(run, world):
     triggered = world.exact.triggered_edges(world.relevant)
     covered = {r: plane.near_edges(r.line, *triggered, 150) if r.is_main else [(0, r.length)] for r in world.relevant}
-    expected = [(road.fid, n, road.highway, *piece) for road, pieces in covered.items() for n, *piece in numbered(pieces)]
+    expected = [
+        (road.fid, n, road.highway, *piece) for road, pieces in covered.items() for n, *piece in numbered(pieces)
+    ]
     assert_same(run(explaining.extended_zone_stretches), expected)
 
 
@@ -97,11 +101,15 @@ def test_mask_candidates(run, world):
 def test_dropped_roads(run, world):
     strict, generous = world.bounds
     dropped = {world.by_fid[row["fid"]]: row for row in run(explaining.dropped_parallel_roads)}
-    assert strict.candidates.keys() - generous.kept.keys() <= set(dropped) <= generous.candidates.keys() - strict.kept.keys()
+    assert strict.candidates.keys() - generous.kept.keys() <= set(
+        dropped
+    ) <= generous.candidates.keys() - strict.kept.keys()
     for road, row in dropped.items():
         low, high = (plane.total(side.candidates.get(road, [])) for side in world.bounds)
         assert low - 1e-3 <= row["length_m"] <= high + 1e-3
-        assert row["same_name_nearby"] in [road in side.candidates and side.has_namesake(road, 650, False) for side in world.bounds]
+        assert row["same_name_nearby"] in [
+            road in side.candidates and side.has_namesake(road, 650, False) for side in world.bounds
+        ]
 
 
 @pytest.mark.parametrize("query", [explaining.categorize_eligible_segments, publishing.map_popup_attributes])
@@ -130,7 +138,10 @@ def test_map_extent(run, world):
     strict, generous = map(kept_lines, world.bounds)
     assert {"all", *(road.highway for road, _ in strict)} <= set(rows)
     for scope, values in rows.items():
-        chosen = ([(road, to_degrees(line)) for road, line in side if scope in ("all", road.highway)] for side in (strict, generous))
+        chosen = (
+            [(road, to_degrees(line)) for road, line in side if scope in ("all", road.highway)]
+            for side in (strict, generous)
+        )
         limits = [[len(dict(side)), *plane.box_of([line for _, line in side])] for side in chosen]
         assert np.all(np.min(limits, axis=0) - 1e-9 <= values) and np.all(values <= np.max(limits, axis=0) + 1e-9)
 
@@ -139,11 +150,15 @@ def test_eligible_geojson_reads_back_as_the_result(run, world):
     result = []
     for row in run(publishing.export_eligible_geojson):
         feature = json.loads(row.pop("feature"))
-        assert (feature["type"], feature["geometry"]["type"], row.pop("geometry_type")) == ("Feature", *["MultiLineString"] * 2)
+        assert (feature["type"], feature["geometry"]["type"], row.pop("geometry_type")) == (
+            "Feature", *["MultiLineString"] * 2
+        )
         assert feature["properties"] == {"id": feature["properties"]["id"], **row}
         lines = [to_mercator(np.array(line) @ [1, 1j]) for line in feature["geometry"]["coordinates"]]
         geom = [[{"x": v.real, "y": v.imag} for v in line] for line in lines]
-        result.append({**feature["properties"], "geom": geom, "length_m": sum(plane.length_of(to_metres(line)) for line in lines)})
+        result.append(
+            {**feature["properties"], "geom": geom, "length_m": sum(plane.length_of(to_metres(line)) for line in lines)}
+        )
     assert_result_between(result, world, world.bounds)
 
 
@@ -152,7 +167,9 @@ def test_context_geojson_reads_back_as_the_roads(run, world):
     for road in (feature for feature in world.features if feature.is_context):
         properties = {name: road.row[name] for name in ("fid", "osm_id", "name", "highway")}
         pairs = [[v.real, v.imag] for v in to_degrees(road.stored[0])]
-        feature = {"type": "Feature", "geometry": {"type": "LineString", "coordinates": pairs}, "properties": properties}
+        feature = {
+            "type": "Feature", "geometry": {"type": "LineString", "coordinates": pairs}, "properties": properties
+        }
         expected.append((*properties.values(), len(pairs), *pairs[0], feature))
     rows = [{**row, "feature": json.loads(row["feature"])} for row in run(publishing.export_context_roads_geojson)]
     assert_same(rows, expected, tolerance=1e-8)
@@ -163,7 +180,9 @@ def tile_lengths(lines):
     for zoom, (a, b) in ((zoom, edge) for zoom in range(10, 16) for edge in zip(*plane.edges_of(lines))):
         start, end = (np.conj(v / (np.pi * RADIUS) + 1 - 1j) * 2 ** (zoom - 1) for v in (a, b))
         spans = (start.real, end.real), (start.imag, end.imag)
-        cuts = sorted({0, 1, *((n - p) / (q - p) for p, q in spans for n in range(int(min(p, q)) + 1, int(max(p, q)) + 1))})
+        cuts = sorted(
+            {0, 1, *((n - p) / (q - p) for p, q in spans for n in range(int(min(p, q)) + 1, int(max(p, q)) + 1))}
+        )
         for low, high in zip(cuts, cuts[1:]):
             middle = start + (low + high) / 2 * (end - start)
             lengths[zoom, int(middle.real), int(middle.imag)] += (high - low) * abs(b - a)
@@ -185,8 +204,12 @@ def test_tiles_hold_exactly_the_lines_that_cross_them(spark, world, data_dir, tm
     written = []
     for row in rows_of(spark.read.parquet(f"{tmp_path}/tiles")):
         for feature in json.loads(row["geojson"])["features"]:
-            length = sum(plane.length_of(to_mercator(np.array(line) @ [1, 1j])) for line in feature["geometry"]["coordinates"])
-            written.append((row["layer"], row["zoom"], row["tile_x"], row["tile_y"], feature["properties"]["fid"], length))
+            length = sum(
+                plane.length_of(to_mercator(np.array(line) @ [1, 1j])) for line in feature["geometry"]["coordinates"]
+            )
+            written.append(
+                (row["layer"], row["zoom"], row["tile_x"], row["tile_y"], feature["properties"]["fid"], length)
+            )
     assert_same(written, [(*tile, *entry) for tile, held in tiles.items() for entry in held.items()], tolerance=0.01)
 
 
@@ -194,10 +217,15 @@ def test_refreshed_result_matches_the_edited_map(run, world, data_dir):
     edits = [
         row
         for row in read_rows(data_dir, "feature_edits")
-        if None not in (row["fid"], row["edited_at"]) and (row["op"] == "delete" or (row["op"] == "upsert" and row["geom"]))
+        if None not in (row["fid"], row["edited_at"])
+        and (row["op"] == "delete" or (row["op"] == "upsert" and row["geom"]))
     ]
     last = {row["fid"]: row for row in sorted(edits, key=lambda row: (row["edited_at"], row["edit_id"]))}
-    after = World([f for f in world.features if f.fid not in last] + [Feature(row) for row in last.values() if row["op"] == "upsert"])
+    after = World(
+        [f for f in world.features if f.fid not in last] + [
+            Feature(row) for row in last.values() if row["op"] == "upsert"
+        ]
+    )
     rows = run(refreshing.refresh_eligible_segments)
     for name, side in (("old_length_m", world), ("new_length_m", after)):
         assert_lengths_between({row["fid"]: row[name] for row in rows if row[name] is not None}, side.bounds)

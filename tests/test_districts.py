@@ -28,7 +28,9 @@ def test_speed_tag_coverage(run, inside):
             chosen = {road: plane.total(pieces) for road, pieces in roads.items() if highway in ("all", road.highway)}
             slow = sum((length for road, length in chosen.items() if road.is_slow), 0.0)
             untagged = sum((length for road, length in chosen.items() if road.maxspeed is None), 0.0)
-            expected.append((district.fid, highway, len(chosen), slow, untagged, sum(chosen.values()) - slow - untagged))
+            expected.append(
+                (district.fid, highway, len(chosen), slow, untagged, sum(chosen.values()) - slow - untagged)
+            )
     assert_same(run(districts.speed_tag_coverage_by_district), expected)
 
 
@@ -36,12 +38,22 @@ def test_eligible_length(run, world, inside):
     rows = {row["district_fid"]: row for row in run(districts.eligible_length_by_district)}
     assert set(rows) == {district.fid for district in inside}
     for district, roads in inside.items():
-        row, lengths = rows[district.fid], {road: plane.total(pieces) for road, pieces in roads.items() if road.is_relevant}
+        row, lengths = rows[district.fid], {
+            road: plane.total(pieces) for road, pieces in roads.items() if road.is_relevant
+        }
         assert row["district_name"] == district.name
         assert row["relevant_m"] == pytest.approx(sum(lengths.values()), abs=1e-3)
-        assert row["residential_m"] == pytest.approx(sum(m for road, m in lengths.items() if not road.is_main), abs=1e-3)
+        assert row["residential_m"] == pytest.approx(
+            sum(m for road, m in lengths.items() if not road.is_main), abs=1e-3
+        )
         low, high = (
-            sum(max(min(b, d) - max(a, c), 0) for r in lengths if r.is_main for a, b in roads[r] for c, d in side.kept.get(r, []))
+            sum(
+                max(min(b, d) - max(a, c), 0)
+                for r in lengths
+                if r.is_main
+                for a, b in roads[r]
+                for c, d in side.kept.get(r, [])
+            )
             for side in world.bounds
         )
         assert low - 1e-3 <= row["eligible_main_m"] <= high + 1e-3
@@ -52,7 +64,9 @@ def test_noisiest_streets(run, world):
     exposed = {(road.name, home) for road, home, _ in within(streets, world.dwellings, 15)}
     expected = []
     for district in world.districts:
-        counts = Counter(name for name, home in exposed if plane.boxes_meet(home.box, district.box) and district.holds(home.line[0]))
+        counts = Counter(
+            name for name, home in exposed if plane.boxes_meet(home.box, district.box) and district.holds(home.line[0])
+        )
         ranking = sorted(counts.items(), key=lambda entry: (-entry[1], entry[0]))
         expected += [(district.fid, place, *entry) for place, entry in enumerate(ranking[:5], 1)]
     assert_same(run(districts.noisiest_streets_per_district), expected)

@@ -33,7 +33,9 @@ def test_protection_status(run, world):
         status = "no_road" if not roads else "exposed" if fast else "unknown" if unknown else "protected"
         limits = [road.maxspeed for road in roads if road.maxspeed]
         top = max((int(text) for text in limits if text.isascii() and text.isdigit() and len(text) <= 3), default=None)
-        expected.append((facility.fid, facility.row["amenity"], facility.row["leisure"], slow, unknown, fast, status, top))
+        expected.append(
+            (facility.fid, facility.row["amenity"], facility.row["leisure"], slow, unknown, fast, status, top)
+        )
     assert_same(run(facilities.facility_protection_status), expected)
 
 
@@ -52,7 +54,12 @@ def test_clusters(run, world):
     cores = {fid for fid in spots if len(neighbours[fid]) >= 4}
     cluster = plane.components(cores, [(a, b) for a in cores for b in neighbours[a] & cores])
     expected = [
-        (fid, min(map(cluster.get, near & cores), default=None), "core" if fid in cores else "border" if near & cores else "alone", len(near))
+        (
+            fid,
+            min(map(cluster.get, near & cores), default=None),
+            "core" if fid in cores else "border" if near & cores else "alone",
+            len(near),
+        )
         for fid, near in neighbours.items()
     ]
     assert {row[2] for row in expected} == {"core", "border", "alone"}

@@ -9,8 +9,8 @@ from tests.support.builders import TAG_COLUMNS, node, read_rows, way
 from tests.support.compare import assert_same, rows_of
 from tests.support.elements import Extract, current
 from tests.support.projection import to_metres
+from tests.support.sql import sql_rows
 from tests.support.world import Feature, World
-from tests.test_against_sql import sql_rows
 
 
 @pytest.fixture(scope="module")
@@ -42,7 +42,11 @@ def test_audit_describes_every_file(run, files, sound):
         blocks, held = sound[name]
         extract = Extract.of(held)
         incomplete = sum(not set(way["refs"]) <= set(extract.nodes) for way in extract.ways.values())
-        extent = (end((n[axis] for n in extract.nodes.values()), default=None) for end in (min, max) for axis in ("lon", "lat"))
+        extent = (
+            end((n[axis] for n in extract.nodes.values()), default=None)
+            for end in (min, max)
+            for axis in ("lon", "lat")
+        )
         counts = blocks, len(extract.nodes), len(extract.ways), len(extract.relations), incomplete
         return "ok", len(files[name]), *counts, *extent, max((e["changed_at"] for e in held), default=None)
 
@@ -74,7 +78,9 @@ def test_arriving_extracts_leave_the_newest_versions(run, sound):
         for element in found:
             held[element["element_type"], element["id"]].append((-element["version"], name, element))
     newest = ((key, *min(copies)[1:], len(copies)) for key, copies in held.items())
-    expected = [(*key, e["version"], name, e["changed_at"], len(e["tags"]), e["lon"], e["lat"], n) for key, name, e, n in newest]
+    expected = [
+        (*key, e["version"], name, e["changed_at"], len(e["tags"]), e["lon"], e["lat"], n) for key, name, e, n in newest
+    ]
     assert_same(run(stream_extract_arrivals), expected, tolerance=1e-12)
 
 

@@ -42,15 +42,25 @@ def test_every_building_gets_a_probability(run, world):
 @pytest.mark.parametrize(
     ("score", "table", "least_auc", "column", "relabelled"),
     [
-        (speed_limits.score_roads, "map_lines", 0.75, "tags", "transform_values(tags, (k, v) -> IF(k = 'maxspeed', '20', v))"),
+        (
+            speed_limits.score_roads,
+            "map_lines",
+            0.75,
+            "tags",
+            "transform_values(tags, (k, v) -> IF(k = 'maxspeed', '20', v))",
+        ),
         (buildings.score_buildings, "map_polygons", 0.85, "building", "IF(building != 'yes', 'shed', building)"),
     ],
 )
-def test_held_out_quality_without_seeing_held_out_labels(spark, large_dir, tmp_path, score, table, least_auc, column, relabelled):
+def test_held_out_quality_without_seeing_held_out_labels(
+    spark, large_dir, tmp_path, score, table, least_auc, column, relabelled
+):
     layer = read_table(spark, large_dir, table)
     rows = rows_of(score(layer, f"{tmp_path}/first"))
     assert area_under_curve(rows) >= least_auc
-    assert spark.read.parquet(f"{tmp_path}/first/quality").first().auc == pytest.approx(area_under_curve(rows), abs=0.005)
+    assert spark.read.parquet(f"{tmp_path}/first/quality").first().auc == pytest.approx(
+        area_under_curve(rows), abs=0.005
+    )
 
     tampered = layer.withColumn(column, F.expr(f"IF(osm_id % 5 = 0, {relabelled}, {column})"))
     again = rows_of(score(tampered, f"{tmp_path}/second"))
@@ -76,9 +86,13 @@ def assert_well_clustered(rows):
 def test_district_profiles(run, world):
     expected = []
     for district in world.districts:
-        roads = [road for road in world.roads if plane.boxes_meet(road.box, district.box) and district.holds(road.line[0])]
+        roads = [
+            road for road in world.roads if plane.boxes_meet(road.box, district.box) and district.holds(road.line[0])
+        ]
         if roads:
-            expected.append((district.fid, *np.mean([(r.is_main, r.is_slow, r.maxspeed is None) for r in roads], axis=0)))
+            expected.append(
+                (district.fid, *np.mean([(r.is_main, r.is_slow, r.maxspeed is None) for r in roads], axis=0))
+            )
     rows = run(district_profiles.cluster_district_profiles)
     assert_same([list(row.values())[:4] for row in rows], expected, tolerance=1e-12)
     assert_well_clustered(rows)
@@ -87,7 +101,9 @@ def test_district_profiles(run, world):
 @pytest.mark.parametrize("distinct", [1, 3, 60])
 def test_clusters_do_not_depend_on_the_layout(spark, distinct):
     shares = np.random.default_rng(0).random((distinct, 3)).tolist()
-    profiles = spark.createDataFrame([(n, *shares[n % distinct]) for n in range(90)], ["district_fid", *district_profiles.SHARES])
+    profiles = spark.createDataFrame(
+        [(n, *shares[n % distinct]) for n in range(90)], ["district_fid", *district_profiles.SHARES]
+    )
     rows = rows_of(district_profiles.cluster_profiles(profiles))
     assert_well_clustered(rows)
     assert_same(rows_of(district_profiles.cluster_profiles(profiles.repartition(3))), rows)

@@ -41,14 +41,19 @@ def dijkstra(lines, seeds):
 
 def test_connected_slow_zones(run, world):
     groups = groups_sharing({r.fid: r.stored[0] for r in world.relevant if not r.is_main or r in world.exact.triggered})
-    expected = [(fid, min(group), len(group), sum(world.by_fid[m].length for m in group)) for fid, group in groups.items()]
+    expected = [
+        (fid, min(group), len(group), sum(world.by_fid[m].length for m in group)) for fid, group in groups.items()
+    ]
     assert_same(run(networks.connected_slow_zones), expected)
 
 
 def test_islands(run, data_dir):
     ways = {key: way for key, way in current(read_rows(data_dir, "osm_ways")).items() if "highway" in way["tags"]}
     groups = groups_sharing({key: refs for key, way in ways.items() if (refs := set(way["refs"] or []) - {None})})
-    expected = [(key, min(group), len(group), any(ways[m]["tags"]["highway"] in MAIN for m in group)) for key, group in groups.items()]
+    expected = [
+        (key, min(group), len(group), any(ways[m]["tags"]["highway"] in MAIN for m in group))
+        for key, group in groups.items()
+    ]
     assert_same(run(networks.road_network_islands), expected)
 
 
@@ -62,7 +67,9 @@ def test_extension_along_the_network(run, world):
     ]
     distances, expected = dijkstra(world.relevant, seeds), []
     for road in world.relevant:
-        left = [(m, m, 150 - distances.get(vertex, np.inf)) for vertex, m in zip(road.stored[0], plane.measures(road.line))]
+        left = [
+            (m, m, 150 - distances.get(vertex, np.inf)) for vertex, m in zip(road.stored[0], plane.measures(road.line))
+        ]
         left += [(low, high, 150) for low, high in triggered.get(road, [])]
         covered = [(max(low - rest, 0), min(high + rest, road.length)) for low, high, rest in left if rest > 0]
         expected += [(road.fid, *piece) for piece in numbered(covered)]

@@ -27,7 +27,16 @@ def test_distances(run, world):
 
 def test_segments(run, world):
     expected = [
-        (road.fid, t.fid, kind, road.name, len(plane.stretches(pieces)), plane.total(pieces), pieces[0][0], pieces[-1][1])
+        (
+            road.fid,
+            t.fid,
+            kind,
+            road.name,
+            len(plane.stretches(pieces)),
+            plane.total(pieces),
+            pieces[0][0],
+            pieces[-1][1],
+        )
         for road, t, kind, pieces in world.exact.segments
     ]
     assert_same(run(reach.road_trigger_segments), expected)
@@ -47,8 +56,13 @@ def test_merged_stretches(run, world):
 
 def test_flags(run, world):
     zebras = [feature for feature in world.features if feature.is_zebra]
-    near = [{road for road, _, _ in within(world.roads, *kind)} for kind in ((world.facilities, 50), (zebras, 50), (world.dwellings, 15))]
-    assert_same(run(reach.road_trigger_flags), [(r.fid, r.highway, *(r in roads for roads in near)) for r in world.roads])
+    near = [
+        {road for road, _, _ in within(world.roads, *kind)}
+        for kind in ((world.facilities, 50), (zebras, 50), (world.dwellings, 15))
+    ]
+    assert_same(
+        run(reach.road_trigger_flags), [(r.fid, r.highway, *(r in roads for roads in near)) for r in world.roads]
+    )
 
 
 def test_sole_reasons(run, world):
@@ -98,7 +112,9 @@ def test_exposed_dwellings_are_within_five_percent(run, world):
     groups = defaultdict(list)
     for road, home, _ in within(world.relevant, world.dwellings, 15):
         for level in ("highway_maxspeed", "highway", "maxspeed", "all"):
-            groups[level, *(getattr(road, name) if name in level else None for name in ("highway", "maxspeed"))].append(home)
+            groups[
+                level, *(getattr(road, name) if name in level else None for name in ("highway", "maxspeed"))
+            ].append(home)
     rows = [tuple(row.values()) for row in run(dwellings.approx_exposed_dwellings)]
     assert_same([row[:4] for row in rows], [(*key, len(homes)) for key, homes in groups.items()])
     for row in rows:

@@ -15,7 +15,13 @@ def vertices(ring):
 
 def test_reprojection_is_right_to_a_hundredth_of_a_millimetre(run, world):
     expected = [
-        (f.fid, f.row["geom"]["kind"], [vertices(to_degrees(r)) for r in f.stored], [vertices(r) for r in f.rings], *f.box)
+        (
+            f.fid,
+            f.row["geom"]["kind"],
+            [vertices(to_degrees(r)) for r in f.stored],
+            [vertices(r) for r in f.rings],
+            *f.box,
+        )
         for f in world.features
     ]
     rows = run(layer_upkeep.reproject_layers)
@@ -24,7 +30,9 @@ def test_reprojection_is_right_to_a_hundredth_of_a_millimetre(run, world):
 
 
 def test_relevant_roads(run, world):
-    expected = [(r.fid, r.row["osm_id"], r.name, r.highway, r.maxspeed, r.length, vertices(r.line)) for r in world.relevant]
+    expected = [
+        (r.fid, r.row["osm_id"], r.name, r.highway, r.maxspeed, r.length, vertices(r.line)) for r in world.relevant
+    ]
     assert_same(run(roads.relevant_roads), expected)
 
 
@@ -40,7 +48,9 @@ def test_street_chains(run, world):
     for is_ring, walk in streets(world.roads):
         offsets = np.cumsum([0, *(road.length for road, _ in walk)])
         street_id = min(road.fid for road, _ in walk)
-        expected += [(r.fid, street_id, is_ring, n + 1, back, offsets[n], offsets[-1]) for n, (r, back) in enumerate(walk)]
+        expected += [
+            (r.fid, street_id, is_ring, n + 1, back, offsets[n], offsets[-1]) for n, (r, back) in enumerate(walk)
+        ]
     assert_same(run(roads.street_chains), expected)
 
 
@@ -82,7 +92,9 @@ def test_thinned_roads_keep_junctions_and_stay_within_their_error(run, world):
         for vertex in road.stored[0]:
             users[vertex].add(road.fid)
     rows = run(simplifying.simplify_context_roads)
-    assert_same([list(row.values())[:3] for row in rows], [(r.fid, e, len(r.line)) for r in context for e in (2, 10, 50)])
+    assert_same(
+        [list(row.values())[:3] for row in rows], [(r.fid, e, len(r.line)) for r in context for e in (2, 10, 50)]
+    )
     for row in rows:
         road, kept, error = world.by_fid[row["fid"]], [place - 1 for place in row["kept"]], row["max_error_m"]
         pinned = sorted({0, len(road.line) - 1, *(n for n, v in enumerate(road.stored[0]) if len(users[v]) > 1)})

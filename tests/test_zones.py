@@ -37,7 +37,10 @@ def test_dissolved_zones_and_their_outlines(spark, world, data_dir, tmp_path):
         zones[zone_id] += [(world.by_fid[fid], kind) for kind in world.by_fid[fid].types]
 
     rows = rows_of(triggers.dissolve_triggers(read_features(spark, data_dir), f"{tmp_path}/outlines"))
-    counts = [(key, *(sum(kind == wanted for _, kind in members) for wanted in (SOCIAL, NOISE))) for key, members in zones.items()]
+    counts = [
+        (key, *(sum(kind == wanted for _, kind in members) for wanted in (SOCIAL, NOISE)))
+        for key, members in zones.items()
+    ]
     assert_same([list(row.values())[:3] for row in rows], counts)
 
     rings, drawn = defaultdict(list), defaultdict(list)
@@ -57,7 +60,9 @@ def test_dissolved_zones_and_their_outlines(spark, world, data_dir, tmp_path):
 def test_mask_areas_lie_between_the_strict_and_the_generous(run, world):
     def measure(outcome):
         zones = areas.scan(*outcome.triggered_edges(outcome.roads), 150 * outcome.scale, 1)
-        rim = outcome.rim[np.unique(np.round(outcome.rim / 8), return_index=True)[1]] if outcome.scale > 1 else outcome.rim
+        rim = outcome.rim[
+            np.unique(np.round(outcome.rim / 8), return_index=True)[1]
+        ] if outcome.scale > 1 else outcome.rim
         margin, grown = areas.scan(rim, rim, 250 * (2 - outcome.scale), 4), areas.scan(*outcome.grown, 4)
         both = areas.by_square({row: plane.merged(grown[row] + margin[row]) for row in {*grown, *margin}}, 4)
         taken = areas.by_square(margin, 4)
