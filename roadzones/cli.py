@@ -101,7 +101,7 @@ def main(argv: Sequence[str] | None = None) -> int:
         return 0
     try:
         args.run(build_session(args.master), args)
-    except (FileNotFoundError, KeyViolation, StageFailed) as error:
+    except (FileExistsError, FileNotFoundError, KeyViolation, StageFailed) as error:
         print(f"roadzones: {error}", file=sys.stderr)
         return 1
     return 0

@@ -11,6 +11,7 @@ EPSILON = 1e-6
 POINT_TYPE = "struct<x:double,y:double>"
 RING_TYPE = f"array<{POINT_TYPE}>"
 RINGS_TYPE = f"array<{RING_TYPE}>"
+BOX_TYPE = "struct<xmin:double,ymin:double,xmax:double,ymax:double>"
 
 
 def double(value: float) -> str:

@@ -77,6 +77,11 @@ def is_dwelling(rules: Rules = DEFAULT_RULES) -> Column:
     return _kind_is("Point", "Polygon") & F.col("building").isin(*rules.dwelling_buildings)
 
 
+def trigger_tests(rules: Rules = DEFAULT_RULES) -> dict[str, Column]:
+    """The three trigger rules by name."""
+    return {"facility": is_facility(rules), "zebra": is_zebra(rules), "dwelling": is_dwelling(rules)}
+
+
 def is_trigger(rules: Rules = DEFAULT_RULES) -> Column:
     return is_facility(rules) | is_zebra(rules) | is_dwelling(rules)
 

@@ -1,7 +1,5 @@
 """Grouping districts with similar roads, so that a district can be compared with its peers."""
 
-from itertools import count
-
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +17,8 @@ CLUSTERS = 4
 SHARES = ["main_share", "slow_share", "untagged_share"]
 
 _STARTS = 3
+# A start that leaves a cluster empty is not counted, which is rare.
+_MAX_STARTS = 50
 _MAX_ITERATIONS = 200
 _PROFILES_PER_PARTITION = 1_000_000
 
@@ -45,7 +45,7 @@ def cluster_profiles(profiles: DataFrame, clusters: int = CLUSTERS) -> DataFrame
     training = materialize(vectors.transform(laid_out))
     k = min(clusters, n_distinct)
     models = []
-    for seed in count():
+    for seed in range(_MAX_STARTS):
         model = KMeans(k=k, weightCol="count", tol=0, maxIter=_MAX_ITERATIONS, initSteps=5, seed=seed).fit(training)
         if sum(size > 0 for size in model.summary.clusterSizes) == k:
             models.append(model)

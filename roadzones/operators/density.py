@@ -13,7 +13,7 @@ from roadzones.functions import geometry as g
 from roadzones.operators.components import with_component
 from roadzones.operators.grid import box_cells, cell_of
 from roadzones.operators.shapes import derive
-from roadzones.operators.skew import hot_keys, salted_join
+from roadzones.operators.skew import hot_keys, salted_join, sampled
 from roadzones.runtime import materialize
 
 
@@ -30,8 +30,9 @@ def _reached_cells(probes: DataFrame, sites: DataFrame, radius: float, size: str
     met = materialize(met.selectExpr("x", "y", "cell", "weight", f"{farthest} <= {reach} AS whole"))
 
     members = sites.selectExpr("cell", "x AS other_x", "y AS other_y", "weight")
+    hot = hot_keys(["cell"], sampled(members))
     one_by_one = (
-        salted_join(members, met.where("NOT whole").select("x", "y", "cell"), ["cell"], hot_keys(sites, ["cell"], 1.0))
+        salted_join(members, met.where("NOT whole").select("x", "y", "cell"), ["cell"], hot)
         .where(f"{g.norm('x - other_x', 'y - other_y')} <= {reach}")
         .groupBy("x", "y", "cell")
         .agg(F.sum("weight").alias("weight"))

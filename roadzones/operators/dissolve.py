@@ -27,7 +27,6 @@ MAX_CAPSULES_PER_TILE = 20_000
 
 _CHUNK_ROWS = 2_500
 _ROWS_PER_PARTITION = 1_000_000
-_FEWEST_ROWS_PER_PARTITION = 2_000
 _SHAPES_PER_CHUNK = 500
 _THINNING_TILE_M = 512.0
 _CAPSULES_AFTER_THINNING = 1_500
@@ -92,7 +91,7 @@ def _trace_tiles(
 def _gathered(tiled: DataFrame, keys: Sequence[str], rows: int) -> DataFrame:
     """Bring equal keys together. The work per byte is high, so partitions are sized by rows."""
     cores = tiled.sparkSession.sparkContext.defaultParallelism
-    partitions = max(min(cores, rows // _FEWEST_ROWS_PER_PARTITION + 1), rows // _ROWS_PER_PARTITION)
+    partitions = max(min(cores, rows), rows // _ROWS_PER_PARTITION, 1)
     return tiled.repartition(partitions, *keys).sortWithinPartitions(*keys)
 
 
@@ -110,21 +109,22 @@ def _tiled(capsules: DataFrame, tile_size: float, by: Sequence[str]) -> DataFram
 def _thin_crowds(
     tiled: DataFrame, tile: list[str], tile_size: float, max_per_tile: int
 ) -> tuple[DataFrame, int, list[DataFrame]]:
-    """The capsules that are left, their number, and the results of each pass, which hold its links."""
-    passes, crowd_before = [], math.inf
+    """The capsules that are left, their number before, and the result of each pass with its links."""
+    calm, passes, all_rows, crowd_before = [], [], 0, math.inf
     while True:
         sizes = tiled.groupBy(*tile).count()
         rows, crowd = (value or 0 for value in sizes.agg(F.sum("count"), F.max("count")).first())
+        all_rows = max(all_rows, rows)
         # Thinning stops paying once nearly every capsule that is left shapes the outline.
         if crowd <= max_per_tile or crowd > 0.75 * crowd_before:
-            return tiled, rows, passes
+            return reduce(DataFrame.unionByName, calm, tiled), all_rows, passes
         shares = materialize(sizes.where(F.col("count") > max_per_tile))
+        calm.append(tiled.join(shares, tile, "left_anti"))
         share = F.pmod(F.xxhash64("seed"), F.ceil(F.col("count") / max_per_tile))
         crowded = tiled.join(shares, tile).withColumn("share", share).drop("count").distinct()
         thin = partial(_thin_tiles, keys=[*tile, "share"], tile_size=tile_size)
         passes.append(materialize(_gathered(crowded, [*tile, "share"], rows).mapInArrow(thin, _schema(crowded))))
-        kept = passes[-1].where("partner IS NULL").drop("share", "partner")
-        tiled, crowd_before = materialize(tiled.join(shares, tile, "left_anti").unionByName(kept)), crowd
+        tiled, crowd_before = passes[-1].where("partner IS NULL").drop("share", "partner"), crowd
 
 
 def dissolve_zones(
@@ -165,7 +165,7 @@ def thin_zones(zones: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 def clip_to_union(lines: DataFrame, zones: DataFrame, by: Sequence[str]) -> DataFrame:
     """As ``clip_to_zones``, where all that matters is what the zones of each value of ``by`` reach together."""
-    crowded = is_crowded(zones)
+    crowded = is_crowded(lines, zones)
     needed = thin_zones(zones, by) if crowded else zones.select(*by, "radius", "rings", "filled")
     return clip_to_zones(lines, needed, split_hot_cells=crowded)
 

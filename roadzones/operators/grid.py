@@ -10,14 +10,13 @@ from pyspark.sql import DataFrame
 
 from roadzones.functions import geometry as g
 from roadzones.operators.shapes import EDGE, MEASURED_EDGE, derive, emit_where, others
-from roadzones.operators.skew import hot_keys, salted_join
+from roadzones.operators.skew import hot_keys, salted_join, sampled
 
 OTHER_EDGE = ("u1", "v1", "u2", "v2")
 
 # A box more than _MAX_SPAN cells wide moves to a grid whose cells are _LEVEL_STEP times as wide.
 _MAX_SPAN = 64
 _LEVEL_STEP = 16
-_SAMPLE_FRACTION = 0.02
 
 
 def cell_number(coordinate: str, size: str) -> str:
@@ -108,24 +107,21 @@ def edge_boxes_within(radius: str) -> str:
     )
 
 
-def crowded_cells(capsules: DataFrame, cell_size: float, on: Sequence[str] = ()) -> dict[int, int]:
-    """The cells that thousands of capsules reach, as ``hot_keys`` finds them in a sample."""
-    sample = keyed_edge_cells(capsules.sample(_SAMPLE_FRACTION, seed=0), cell_size, "radius")
-    return hot_keys(sample, ["cell", *on], _SAMPLE_FRACTION)
-
-
 def edge_join(
     edges: DataFrame, capsules: DataFrame, cell_size: float, on: Sequence[str] = (), split_hot_cells: bool = True
 ) -> DataFrame:
     """Pair edges with the capsules that may reach them, once for each ``cell`` they share.
 
     The capsule's edge comes back as ``u1, v1, u2, v2``. Rows only meet if they agree in ``on``.
-    Crowded cells are found from a sample of ``capsules`` and split over several tasks.
+    Crowded cells are found from samples of both inputs, and split over several tasks.
     """
+
+    def in_cells(edges: DataFrame, capsules: DataFrame) -> tuple[DataFrame, DataFrame]:
+        return as_other_edges(keyed_edge_cells(capsules, cell_size, "radius")), keyed_edge_cells(edges, cell_size)
+
     keys = ["cell", *on]
-    hot = crowded_cells(capsules, cell_size, on) if split_hot_cells else {}
-    reaching = as_other_edges(keyed_edge_cells(capsules, cell_size, "radius"))
-    return salted_join(reaching, keyed_edge_cells(edges, cell_size), keys, hot).where(edge_boxes_within("radius"))
+    hot = hot_keys(keys, *in_cells(sampled(edges), sampled(capsules))) if split_hot_cells else ()
+    return salted_join(*in_cells(edges, capsules), keys, hot).where(edge_boxes_within("radius"))
 
 
 def _with_level(df: DataFrame, bounds: str, name: str, cell_size: float) -> DataFrame:
@@ -156,7 +152,7 @@ def bbox_join(left: DataFrame, right: DataFrame, cell_size: float, on: Sequence[
     right = _level_cells(right, "other_bbox", "_right", left_levels, size)
     corner = cell_of("greatest(bbox.xmin, other_bbox.xmin)", "greatest(bbox.ymin, other_bbox.ymin)", size)
     return (
-        salted_join(left, right, ["cell", "_level", *on], {})
+        salted_join(left, right, ["cell", "_level", *on])
         .where(f"{g.boxes_meet('bbox', 'other_bbox')} AND _level = greatest(_left, _right) AND cell = {corner}")
         .drop("cell", "_level", "_left", "_right")
     )

@@ -55,9 +55,8 @@ def trigger_radius(rules: Rules = DEFAULT_RULES) -> Column:
 
 def trigger_rules(features: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """One row per feature and ``rule`` that it matches, with its ``trigger_type`` and ``radius``."""
-    matches = {"facility": tags.is_facility(rules), "zebra": tags.is_zebra(rules), "dwelling": tags.is_dwelling(rules)}
     return (
-        _each_match(features, "rule", rules, matches)
+        _each_match(features, "rule", rules, tags.trigger_tests(rules))
         .withColumn("trigger_type", F.when(F.col("rule") == "dwelling", NOISE).otherwise(SOCIAL))
         .withColumn("radius", trigger_radius(rules))
     )

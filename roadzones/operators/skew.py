@@ -1,43 +1,59 @@
 """Joins and totals that stay spread over many tasks when one key holds much of the data."""
 
 from collections.abc import Callable, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-ROWS_PER_SALT = 4000
+ROWS_PER_SALT = 2000
+SAMPLE_FRACTION = 0.02
 
 # The hottest keys are named in the plan itself. Any beyond them are left to adaptive skew handling.
 _MAX_HOT_KEYS = 200
 _MAX_SALTS = 1024
 _TOTAL_SALTS = 256
 
+# For each hash of an overfull key, the number of parts to split its rows into.
+HotKeys = dict[int, int]
 
-def hot_keys(sample: DataFrame, keys: Sequence[str], fraction: float) -> dict[int, int]:
-    """From a sample, estimate into how many parts each overfull key should be split, by key hash."""
-    counts = sample.groupBy(F.xxhash64(*keys).alias("key")).count()
-    salts = counts.select("key", F.ceil(F.col("count") / (fraction * ROWS_PER_SALT)).alias("salts"))
+
+def sampled(df: DataFrame) -> DataFrame:
+    return df.sample(SAMPLE_FRACTION, seed=0)
+
+
+def hot_keys(keys: Sequence[str], *samples: DataFrame) -> list[HotKeys]:
+    """The overfull keys of some ``sampled`` frames. Samples only steer the layout, never the result."""
+    hashed = (df.select(F.lit(n).alias("side"), F.xxhash64(*keys).alias("key")) for n, df in enumerate(samples))
+    counts = reduce(DataFrame.union, hashed).groupBy("side", "key").count()
+    salts = counts.withColumn("salts", F.ceil(F.col("count") / (SAMPLE_FRACTION * ROWS_PER_SALT)))
     hottest = salts.where("salts > 2").orderBy(F.desc("salts")).take(_MAX_HOT_KEYS)
-    return {row.key: min(row.salts, _MAX_SALTS) for row in hottest}
+    return [{row.key: min(row.salts, _MAX_SALTS) for row in hottest if row.side == n} for n in range(len(samples))]
 
 
-def salted_join(split: DataFrame, copied: DataFrame, keys: Sequence[str], hot: dict[int, int]) -> DataFrame:
-    """Inner join in which the ``hot`` keys of one side are dealt out, and the other side's copied.
+def salted_join(left: DataFrame, right: DataFrame, keys: Sequence[str], hot: Sequence[HotKeys] = ()) -> DataFrame:
+    """Inner join in which each side's ``hot`` keys are dealt out, and their partners copied to every part.
 
     It is always a sort-merge join, which spills. Size estimates do not see through ``explode``, so
     they could not be trusted to choose a broadcast.
     """
-    if not hot:
-        return split.join(copied.hint("merge"), list(keys))
-    entries = ", ".join(f"{key}L, {salts}" for key, salts in hot.items())
+    sides, salts = [left, right], []
     key_hash = f"xxhash64({', '.join(keys)})"
-    salts = f"IF({key_hash} IN ({', '.join(f'{key}L' for key in hot)}), map({entries})[{key_hash}], 1)"
-    split = split.selectExpr("*", f"int(pmod(xxhash64(*), {salts})) AS _salt")
-    copied = copied.selectExpr("*", f"explode(sequence(0, {salts} - 1)) AS _salt")
-    # A fixed number of partitions keeps Spark from merging the small but laborious parts again.
-    partitions = int(split.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    split, copied = (side.repartition(partitions, *keys, "_salt") for side in (split, copied))
-    return split.join(copied.hint("merge"), [*keys, "_salt"]).drop("_salt")
+    for n, parts in enumerate(hot):
+        if parts:
+            entries = ", ".join(f"{key}L, {count}" for key, count in parts.items())
+            count = f"IF({key_hash} IN ({', '.join(f'{key}L' for key in parts)}), map({entries})[{key_hash}], 1)"
+            salts.append(f"_salt{n}")
+            sides[n] = sides[n].selectExpr("*", f"int(pmod(xxhash64(*), {count})) AS {salts[-1]}")
+            sides[1 - n] = sides[1 - n].selectExpr("*", f"explode(sequence(0, {count} - 1)) AS {salts[-1]}")
+    if salts:
+        sides = [spread(side, *keys, *salts) for side in sides]
+    return sides[0].join(sides[1].hint("merge"), [*keys, *salts]).drop(*salts)
+
+
+def spread(df: DataFrame, *keys: str) -> DataFrame:
+    """Shuffle into the configured number of partitions, which Spark then does not merge for being small."""
+    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
 
 
 def with_group_totals(

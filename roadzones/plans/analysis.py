@@ -15,11 +15,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadzones.functions import geometry as g
-from roadzones.functions import tags, utm
+from roadzones.functions import tags
 from roadzones.operators.dissolve import thin_zones
 from roadzones.operators.intervals import thin_intervals, union_intervals
 from roadzones.operators.morphology import Mask, clip_to_mask, close_gaps
 from roadzones.operators.overlay import clip_to_zones, hatched, is_crowded
+from roadzones.operators.pieces import cut_pieces, gathered_pieces, pieces_length, to_multi
 from roadzones.operators.proximity import edges_within, with_partner
 from roadzones.operators.selection import distinct_triggers, select_relevant_roads
 from roadzones.operators.shapes import (
@@ -59,33 +60,6 @@ def takes_part(rules: Rules = DEFAULT_RULES) -> Column:
     return (road & tags.passes_speed_rule(tags.tag("maxspeed"), rules)) | tags.is_trigger(rules)
 
 
-def gathered_pieces() -> Column:
-    """Aggregate one road's intervals into ``pieces``, in order."""
-    return F.expr("sort_array(collect_list(struct(from_m, to_m))) AS pieces")
-
-
-def pieces_length() -> Column:
-    return F.expr("aggregate(pieces, 0D, (total, s) -> total + (s.to_m - s.from_m))")
-
-
-def cut_pieces() -> str:
-    """The metric rings of a line's ``pieces``."""
-    return f"transform(pieces, s -> {g.cut('path', 's.from_m', 's.to_m')})"
-
-
-def to_multi(lines: DataFrame, metric_srid: int) -> DataFrame:
-    """Add ``geom``, the ``rings`` of the ``pieces`` as a multi-line in EPSG:3857.
-
-    Only cut ends are converted back. All other vertices are exactly the stored ones.
-    """
-    first = "IF(s.from_m <= 0, stored[0], ring[0])"
-    last = "IF(s.to_m >= length_m, element_at(stored, -1), element_at(ring, -1))"
-    between = "filter(stored, (v, k) -> path[k].m > s.from_m AND path[k].m < s.to_m)"
-    line = f"IF(s.from_m <= 0 AND s.to_m >= length_m, stored, concat(array({first}), {between}, array({last})))"
-    converted = lines.withColumn("geom", utm.rings_to_mercator("rings", metric_srid))
-    return converted.withColumn("geom", F.expr(f"zip_with(pieces, geom, (s, ring) -> {line})"))
-
-
 def _within(radius: str) -> str:
     return edges_within("edges", "other.edges", radius)
 
@@ -115,7 +89,7 @@ class Analysis:
 
     @cached_property
     def _crowded(self) -> bool:
-        return is_crowded(self.triggers, self.by)
+        return is_crowded(self.roads, self.triggers, self.by)
 
     @cached_property
     def reached(self) -> DataFrame:
@@ -164,13 +138,16 @@ class Analysis:
     @cached_property
     def masked(self) -> DataFrame:
         """The stretches of main road inside the mask, with the gaps along streets if the rules fill them."""
-        stretches = clip_to_mask(self.main_roads.select(*self.key, "path"), self.mask)
+        lines = self.main_roads.select(*self.key, "path")
         if self.rules.street_gap_m is None:
-            return stretches
+            return clip_to_mask(lines, self.mask)
         whole = self.residential_roads.selectExpr(*self.key, "0D AS from_m", "length_m AS to_m")
-        stretches = materialize(stretches.unionByName(whole))
-        filled = Streets(self.roads, self.by).fill_gaps(stretches, self.rules.street_gap_m)
-        return filled.join(self.main_roads, self.key, "left_semi")
+        stretches, streets = concurrently(
+            lines.sparkSession,
+            lambda: materialize(clip_to_mask(lines, self.mask).unionByName(whole)),
+            lambda: Streets(self.roads, self.by),
+        )
+        return streets.fill_gaps(stretches, self.rules.street_gap_m).join(lines, self.key, "left_semi")
 
     @cached_property
     def candidates(self) -> DataFrame:

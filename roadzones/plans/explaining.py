@@ -8,9 +8,10 @@ from roadzones.operators.dissolve import dissolve_zones
 from roadzones.operators.intervals import number_stretches, union_intervals
 from roadzones.operators.morphology import area_by_cell, mask_outline
 from roadzones.operators.overlay import clip_to_capsules
+from roadzones.operators.pieces import pieces_length
 from roadzones.operators.selection import select_roads
 from roadzones.operators.shapes import line_edges
-from roadzones.plans.analysis import Analysis, pieces_length
+from roadzones.plans.analysis import Analysis
 from roadzones.plans.inputs import read_lines
 from roadzones.rules import DEFAULT_RULES, DOCUMENTED_RULES, Rules
 from roadzones.runtime import concurrently, new_folder

@@ -9,10 +9,11 @@ from roadzones.operators.dissolve import clip_to_union
 from roadzones.operators.grid import bbox_join
 from roadzones.operators.intervals import by_section, merge_intervals, number_stretches, union_intervals
 from roadzones.operators.overlay import clip_to_zones, hatched
+from roadzones.operators.pieces import cut_pieces, gathered_pieces, pieces_length, to_multi
 from roadzones.operators.proximity import distance_join
 from roadzones.operators.selection import select_roads, trigger_rules, without_copies
 from roadzones.operators.shapes import MEASURED_EDGE, as_lines, as_shapes, derive, settled
-from roadzones.plans.analysis import Analysis, cut_pieces, gathered_pieces, pieces_length, to_multi
+from roadzones.plans.analysis import Analysis
 from roadzones.plans.inputs import read_features, read_lines, read_relevant_roads, road_shapes, trigger_shapes
 from roadzones.rules import DEFAULT_RULES
 from roadzones.runtime import materialize, materialize_all, new_folder, store

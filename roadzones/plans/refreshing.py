@@ -9,13 +9,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from roadzones.functions import geometry as g
-from roadzones.functions import utm
 from roadzones.operators.grid import keep_near
 from roadzones.operators.selection import select_relevant_roads
-from roadzones.operators.shapes import with_bbox
 from roadzones.plans.analysis import Analysis, takes_part
 from roadzones.rules import DEFAULT_RULES, Rules
-from roadzones.runtime import concurrently, materialize, materialize_all, new_folder
+from roadzones.runtime import concurrently, materialize, new_folder
 from roadzones.sources.edits import EditedLayers, by_arrival, check_edits
 from roadzones.sources.quarantine import accepted, rejected
 from roadzones.sources.tables import SCHEMAS, Layers, read_table
@@ -39,7 +37,7 @@ class RefreshedResult:
 
     def __init__(self, spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> None:
         self.spark, self.rules = spark, rules
-        self.layers = EditedLayers(spark, f"{folder}/layers")
+        self.layers = EditedLayers(spark, f"{folder}/layers", rules.metric_srid)
         self.result = UpsertTable(spark, f"{folder}/result", _RESULT_SCHEMA, ["fid"])
         self.quarantine = AppendTable(spark, f"{folder}/quarantine", f"{SCHEMAS['feature_edits']}, reason string")
 
@@ -58,11 +56,6 @@ class RefreshedResult:
         for number, edits in enumerate(batches[finished:], finished + 1):
             self._apply(number, check_edits(edits))
 
-    def _boxed(self, features: DataFrame) -> DataFrame:
-        """The features that matter, with their metric box."""
-        metric = utm.rings_to_metres("geom.rings", self.rules.metric_srid)
-        return with_bbox(features.where(takes_part(self.rules)).withColumn("metric", metric), "metric").drop("metric")
-
     def _apply(self, number: int, edits: DataFrame) -> None:
         concurrently(
             self.spark,
@@ -70,11 +63,8 @@ class RefreshedResult:
             lambda: self.layers.apply(number, accepted(edits)),
         )
         edited = accepted(edits).select("fid").distinct()
-        replaced, features = materialize_all(
-            self._boxed(self.layers.features(before=number).join(edited, "fid", "left_semi")),
-            self._boxed(self.layers.features(before=number + 1)),
-        )
-        changes = replaced.unionByName(features.join(edited, "fid", "left_semi"))
+        before, features = (self.layers.features(n).where(takes_part(self.rules)) for n in (number, number + 1))
+        changes = materialize(before.union(features).join(edited, "fid", "left_semi").select("bbox"))
         reach = self.rules.influence_m + self.rules.contact_m
         roads = select_relevant_roads(Layers.split(features).lines, self.rules).select("fid", "bbox")
         affected = materialize(keep_near(roads, "fid", changes, reach, _CELL_M))

@@ -11,7 +11,7 @@ from roadzones.operators.dissolve import buffer_polygons, dissolve_zones
 from roadzones.operators.overlay import hatched
 from roadzones.operators.selection import distinct_triggers, trigger_rules, trigger_zones
 from roadzones.operators.shapes import as_shapes, shape_edges
-from roadzones.operators.skew import with_group_totals
+from roadzones.operators.skew import spread, with_group_totals
 from roadzones.plans.inputs import read_features
 from roadzones.rules import NOISE, SOCIAL
 from roadzones.runtime import materialize, new_folder, store
@@ -31,8 +31,7 @@ def trigger_buffer_polygons(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each trigger's zone as one metric polygon, for maps and other tools."""
     zones = trigger_zones(read_features(spark, data_dir)).select("fid", "trigger_type", "radius", "geom")
     # A zone has about twenty times the vertices of its trigger, so the scan's partitions are too coarse.
-    spread = zones.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "fid")
-    return buffer_polygons(as_shapes(spread))
+    return buffer_polygons(as_shapes(spread(zones, "fid")))
 
 
 def _outline_rings(paths: DataFrame) -> DataFrame:

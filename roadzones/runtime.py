@@ -10,6 +10,8 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from roadzones.sources.folders import require_replaceable
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
@@ -48,6 +50,7 @@ def materialize_all(*frames: DataFrame) -> list[DataFrame]:
 
 def store(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> DataFrame:
     """Replace the Parquet table at ``path`` with ``df`` and return a reader of what was written."""
+    require_replaceable(df.sparkSession, path)
     df.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*partition_by).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
 

@@ -5,7 +5,9 @@ from itertools import pairwise
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadzones.functions import tags
+from roadzones.functions import crs, tags, utm
+from roadzones.functions import geometry as g
+from roadzones.operators.shapes import with_bbox
 from roadzones.sources.tables import LAYER_KINDS, LAYER_SCHEMA, Layers
 from roadzones.sources.upserts import UpsertTable
 
@@ -48,21 +50,29 @@ class EditedLayers:
     """The three layers as one stored table, partitioned by ``layer``, that takes edits in any order.
 
     A deleted feature stays behind in the partition 'deleted', so that a late, older edit cannot revive it.
+    Each feature keeps its ``bbox`` in ``box_srid``, so that finding those in one place reads no geometry.
     """
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
-        schema = f"{LAYER_SCHEMA}, edited_at timestamp, edit_id bigint, layer string"
+    def __init__(self, spark: SparkSession, path: str, box_srid: int = crs.MERCATOR) -> None:
+        schema = f"{LAYER_SCHEMA}, bbox {g.BOX_TYPE}, edited_at timestamp, edit_id bigint, layer string"
         self.table = UpsertTable(spark, path, schema, ["fid"], partition_by=("layer",))
+        self.box_srid = box_srid
+
+    def _boxed(self, features: DataFrame) -> DataFrame:
+        if self.box_srid == crs.MERCATOR:
+            return with_bbox(features)
+        return with_bbox(features.withColumn("metric", utm.rings_to_metres("geom.rings", self.box_srid)), "metric")
 
     def load(self, layers: Layers) -> None:
-        self.table.load(layers.features().selectExpr("*", "timestamp(NULL) AS edited_at", "bigint(NULL) AS edit_id"))
+        unedited = layers.features().selectExpr("*", "timestamp(NULL) AS edited_at", "bigint(NULL) AS edit_id")
+        self.table.load(self._boxed(unedited))
 
     def apply(self, batch: int, edits: DataFrame) -> None:
         """Merge valid edits: for each ``fid`` the last in edit order wins, whenever it arrives."""
         layer = F.when(F.col("op") == "delete", DELETED)
         for name, kind in LAYER_KINDS.items():
             layer = layer.when(F.col("geom.kind") == kind, name)
-        self.table.merge(batch, edits.withColumn("layer", layer), edit_order())
+        self.table.merge(batch, self._boxed(edits.withColumn("layer", layer)), edit_order())
 
     def features(self, before: int | None = None) -> DataFrame:
         return self.table.read(before).where(F.col("layer") != DELETED)

@@ -119,23 +119,25 @@ def read_osm_pbf(spark: SparkSession, folder: str) -> Extracts:
     return decode_extracts(files, folder)
 
 
-def _save_files(rows: Iterator, folder: str) -> None:
+def _save_files(batches: Iterator[pa.RecordBatch], folder: str, schema: pa.Schema) -> Iterator[pa.RecordBatch]:
     file_system, path = _open_folder(folder)
-    for name, content in rows:
-        if "/" in name or name in ("", ".", ".."):
-            raise ValueError(f"{name!r} is not the name of a file")
-        # A file only appears under its name once it is whole, even if its task is lost or run twice.
-        partial_file = f"{path}/_partial/{uuid.uuid4().hex}"
-        with file_system.open_output_stream(partial_file, compression=None) as out:
-            out.write(content)
-        file_system.move(partial_file, f"{path}/{name}")
-
-
-def save_files(files: DataFrame, folder: str) -> None:
-    """Let the executors save each row's ``file_bytes`` under its ``file_name``."""
+    for batch in batches:
+        for name, content in zip(batch.column("file_name").to_pylist(), batch.column("file_bytes")):
+            if "/" in name or name in ("", ".", ".."):
+                raise ValueError(f"{name!r} is not the name of a file")
+            # A file only appears under its name once it is whole, even if its task is lost or run twice.
+            partial_file = f"{path}/_partial/{uuid.uuid4().hex}"
+            with file_system.open_output_stream(partial_file) as out:
+                out.write(content.as_buffer())
+            file_system.move(partial_file, f"{path}/{name}")
+        yield batch.select(schema.names)
+
+
+def save_files(files: DataFrame, folder: str) -> int:
+    """Let the executors save each row's ``file_bytes`` under its ``file_name``, and count the files."""
     file_system, path = _open_folder(folder)
     file_system.create_dir(f"{path}/_partial")
-    files.select("file_name", "file_bytes").foreachPartition(partial(_save_files, folder=folder))
+    return _map_files(files.select("file_name", "file_bytes"), _save_files, folder, "file_name string").count()
 
 
 def download_folder(spark: SparkSession, data_dir: str) -> str:

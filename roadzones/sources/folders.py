@@ -1,7 +1,11 @@
 """Looking at folders on any file system that Spark is set up for."""
 
+import re
+
 from pyspark.sql import SparkSession
 
+_WRITTEN_BY_SPARK = re.compile(r"\.?part-|\.?_SUCCESS|_temporary|\.spark-staging|\w+=")
+
 
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -35,3 +39,11 @@ def touch(spark: SparkSession, path: str) -> None:
     """Create an empty marker file."""
     file_system, location = _locate(spark, path)
     file_system.create(location).close()
+
+
+def require_replaceable(spark: SparkSession, path: str) -> None:
+    """Make sure that overwriting ``path`` would replace an earlier output and nothing else."""
+    if not is_complete(spark, path):
+        strangers = [name for name in children(spark, path) if not _WRITTEN_BY_SPARK.match(name)]
+        if strangers:
+            raise FileExistsError(f"{path} is not a table that could be replaced: it holds {strangers[0]}")

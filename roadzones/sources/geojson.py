@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadzones.functions import crs
+from roadzones.sources.folders import require_replaceable
 
 VERTICES_PER_COLLECTION = 50_000
 KEEP_NULLS = {"ignoreNullFields": "false"}
@@ -33,6 +34,7 @@ def collection() -> Column:
 
 def write_geojson(df: DataFrame, path: str, lines: str, geometry_type: str, properties: Sequence[str]) -> None:
     """Replace the export at ``path``. Each file is one FeatureCollection; an empty layer gives an empty one."""
+    require_replaceable(df.sparkSession, path)
     vertices = df.agg(F.expr(f"sum(size(flatten({lines})))")).first()[0]
     features = df.select("fid", feature(lines, geometry_type, properties).alias("feature"))
     if vertices:

@@ -7,7 +7,7 @@ it again after a stop therefore gives the same table, and a half-written folder
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructField, StructType
 
@@ -101,9 +101,11 @@ class UpsertTable:
             readers = (self.spark.read.schema(marked).parquet(f"{self.path}/batch-{n}") for n in batches)
             numbered = (df.withColumn("_batch", F.lit(n)) for n, df in zip(batches, readers))
             changes = reduce(DataFrame.unionByName, numbered)
-            age = F.rank().over(Window.partitionBy(*self.keys).orderBy(F.desc("_batch"))) if batches[1:] else F.lit(1)
-            newest = changes.withColumn("_age", age).where("_age = 1 AND NOT _removed").select(*self.schema.names)
-            rows = rows.join(changes.select(*self.keys), self.keys, "left_anti").unionByName(newest)
+            newest = changes.groupBy(*self.keys).agg(F.max("_batch").alias("_batch"))
+            if len(batches) > 1:
+                changes = changes.join(newest, [*self.keys, "_batch"], "left_semi")
+            upserts = changes.where("NOT _removed").select(*self.schema.names)
+            rows = rows.join(newest, self.keys, "left_anti").unionByName(upserts)
         return rows.select(*self.schema.names)
 
     def matching(self, batch: int, incoming: DataFrame) -> DataFrame:

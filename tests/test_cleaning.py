@@ -1,12 +1,13 @@
-"""Repairing areas and merging carriageways, on scenes whose right answer is plain."""
+"""Repairing areas, merging carriageways and finding odd tags, on scenes whose right answer is plain."""
 
 import numpy as np
 import pytest
 
 from roadzones.plans.carriageways import merge_dual_carriageways
 from roadzones.plans.repair import repair_broken_areas
+from roadzones.plans.tag_checks import misread_speed_limits, near_miss_triggers
 from tests.support import plane
-from tests.support.builders import ORIGIN, node, rectangle, relation, road, way, write_tables
+from tests.support.builders import ORIGIN, node, point, rectangle, relation, road, way, write_tables
 from tests.support.compare import assert_same
 from tests.support.projection import to_degrees, to_metres
 
@@ -76,3 +77,25 @@ def test_merging_keeps_every_road_and_absorbs_only_one_ways(run, world):
     rows = run(merge_dual_carriageways)
     assert_same([(row["fid"], row["old_length_m"]) for row in rows], [(r.fid, r.length) for r in world.roads])
     assert all(world.by_fid[row["fid"]].tags.get("oneway") for row in rows if row["role"] == "absorbed")
+
+
+def test_slow_limits_in_odd_spellings_are_found(run, tmp_path):
+    misread = [" 30", "30.0", "３０", "30 km/h", "15 mph", "de:zone:30", "DE:zone30", "20; 30"]
+    others = [None, "", "30", "030", "walk", "50", "30 mph", "30;50", "30d", "signals", "9" * 20]
+    roads = [road(fid, 0, 100, maxspeed=value) for fid, value in enumerate(misread + others, 1)]
+    assert {row["maxspeed"] for row in run(misread_speed_limits, write_tables(tmp_path, roads))} == set(misread)
+
+
+def test_near_misses_are_found_and_real_triggers_are_not(run, tmp_path):
+    points = [
+        point(1, 0j, amenity="School"),
+        point(2, 0j, amenity="cafe; kindergarten"),
+        point(3, 0j, amenity="school", building="house "),
+        point(4, 0j, amenity="social_facility", **{"social_facility:for": "senior;disabled"}),
+        point(5, 0j, highway="crossing", crossing="Zebra"),
+        point(6, 0j, amenity="driving_school"),
+        point(7, 0j, amenity="School", leisure="playground"),
+        point(8, 0j),
+    ]
+    found = [(row["fid"], row["rule"]) for row in run(near_miss_triggers, write_tables(tmp_path, points))]
+    assert_same(found, [(1, "facility"), (2, "facility"), (3, "dwelling"), (4, "facility"), (5, "zebra")])

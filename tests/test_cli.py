@@ -23,3 +23,9 @@ def test_queries_are_listed_and_run(spark, data_dir, capsys):
     assert main(["list"]) == main(["query", "layer_extents", data_dir]) == 0
     printed = capsys.readouterr().out
     assert "eligible_segments: All road stretches" in printed and "n_vertices" in printed
+
+
+def test_a_folder_of_other_files_is_not_overwritten(spark, data_dir, tmp_path, capsys):
+    (tmp_path / "thesis.txt").write_text("the only copy")
+    assert main(["query", "layer_extents", data_dir, str(tmp_path)]) == 1
+    assert "thesis.txt" in capsys.readouterr().err and (tmp_path / "thesis.txt").exists()

@@ -4,12 +4,13 @@ import pytest
 
 from roadzones.plans.analysis import Analysis
 from roadzones.plans.publishing import display_attributes
+from roadzones.plans.signs import speed_sign_sites
 from roadzones.rules import RULE_SETS
 from roadzones.sources.tables import Layers
 from tests.support import plane
 from tests.support.builders import ORIGIN, point, polygon, rectangle, road, write_tables, zebra
 from tests.support.compare import assert_same, rows_of
-from tests.support.projection import to_metres
+from tests.support.projection import to_mercator, to_metres
 
 
 def street(at):
@@ -108,3 +109,17 @@ def test_popup_defaults(spark):
         ("Weg", "noise", "Noise protection (residential buildings)", "#ff7f00", "Noise protection"),
     ]
     assert_same(rows_of(shown.select("title", "category", "label", "colour", "reason")), expected)
+
+
+def test_signs_stand_where_the_limit_changes(run, tmp_path):
+    features = [
+        road(1, 0, 900, 1100, 1900, 2000, name="A"),
+        road(2, 900, 900 - 700j, maxspeed=None),
+        road(3, 1100, 1100 - 700j, maxspeed="30"),
+        road(4, 1900, 1900 + 700j, highway="residential"),
+        school(0),
+    ]
+    rows = run(speed_sign_sites, write_tables(tmp_path, features))
+    spots = to_metres(to_mercator([complex(row["lon"], row["lat"]) for row in rows])) - ORIGIN
+    expected = [("mid_road", 1, 810.0), ("junction", 1, 900.0), ("mid_road", 1, 1190.0), ("junction", 4, 1900.0)]
+    assert_same([(row["site"], row["road_fid"], spot.real) for row, spot in zip(rows, spots)], expected)

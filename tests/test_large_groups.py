@@ -49,10 +49,10 @@ def test_totals_and_medians(lopsided):
 
 
 def test_salting_splits_a_hot_key_and_keeps_all_pairs(lopsided, monkeypatch):
-    monkeypatch.setattr(skew, "ROWS_PER_SALT", 100)
-    hot = skew.hot_keys(lopsided, ["key"], 1.0)
-    assert list(hot.values()) == [20]
-    partners = lopsided.select("key").distinct().selectExpr("key", "explode(array(1, 2)) AS partner")
+    monkeypatch.setattr(skew, "ROWS_PER_SALT", 200)
+    partners = lopsided.select("key").distinct().selectExpr("key", "explode(sequence(1, IF(key = 3, 2000, 2))) AS n")
+    hot = skew.hot_keys(["key"], skew.sampled(lopsided), skew.sampled(partners))
+    assert [len(keys) for keys in hot] == [1, 1]
     joined = skew.salted_join(lopsided, partners, ["key"], hot)
     assert_same(rows_of(joined), rows_of(lopsided.join(partners, "key")))
     assert joined.select("key", F.spark_partition_id()).where("key = -1").distinct().count() > 1
@@ -114,7 +114,7 @@ def test_a_crowd_is_thinned_without_changing_the_result(spark, tmp_path, monkeyp
     layers = Layers.read(spark, write_tables(tmp_path, crowd + roads))
     plain = Analysis(layers)
     expected = rows_of(plain.eligible(categorized=True))
-    assert not is_crowded(plain.triggers) and {row["fid"] for row in expected} == {1, 2}
+    assert not is_crowded(plain.roads, plain.triggers) and {row["fid"] for row in expected} == {1, 2}
 
     monkeypatch.setattr(skew, "ROWS_PER_SALT", 100)
     thinned = Analysis(layers)

@@ -29,10 +29,7 @@ def test_analysis_has_no_cross_join_and_no_single_partition(spark, data_dir, mon
     monkeypatch.setattr(frame, "checkpoint", lambda df: plans.append(plan_of(df)) or checkpoint(df))
     plans.append(plan_of(Analysis(Layers.read(spark, data_dir)).eligible(categorized=True)))
     assert len(plans) > 5
-    text = "".join(plans)
-    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", text)
-    # Spark merges the fixed-size Bloom filters that it adds to joins in one task. Nothing else may.
-    assert text.count("SinglePartition") == len(re.findall(r"Functions \[1\]: \[partial_bloom_filter_agg", text))
+    assert not re.findall(".*(?:CartesianProduct|NestedLoopJoin|SinglePartition|BatchEvalPython).*", "".join(plans))
 
 
 def test_road_filter_and_columns_reach_the_scan(spark, data_dir):
