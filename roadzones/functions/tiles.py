@@ -23,6 +23,11 @@ def tile_x(x: str, zoom: int) -> str:
     return _tile_number(f"{x} + {double(HALF_WORLD)}", zoom)
 
 
+def tile_x_of_longitude(lon: str, zoom: int) -> str:
+    """As ``tile_x``. Straight from degrees, a position exactly on a tile's edge cannot slip west of it."""
+    return f"int(least(floor(({lon} + 180) * {2**zoom} / 360), {2**zoom - 1}))"
+
+
 def tile_y(y: str, zoom: int) -> str:
     """The tile row, counted from the north; a tile includes its north edge."""
     return _tile_number(f"{double(HALF_WORLD)} - ({y})", zoom)

@@ -15,34 +15,45 @@ from roadzones.operators.shapes import EDGE, derive, emit_where, others
 _EDGES_PER_BAND = 12
 
 
-def polygon_bands(polygons: DataFrame) -> DataFrame:
-    """Replace ``rings`` by one row per band, with its ``bbox``, ``edges`` and whether it ``is_top``."""
+def _packed_bands(polygons: DataFrame) -> DataFrame:
+    """Most polygons are one band and meet nothing, so those travel as rings until ``_unpacked``."""
     keep = others(polygons, "rings", "filled")
     sliced = derive(
         polygons,
         _box=g.bbox("rings"),
-        _edges=g.edge_array("rings"),
         _bands=f"ceil(least(size(flatten(rings)) / {_EDGES_PER_BAND}, sqrt(size(flatten(rings)))))",
-    ).selectExpr(*keep, "_box", "_edges", "_bands", "explode(sequence(1, _bands)) AS _band")
+        _whole="IF(_bands = 1, rings, NULL)",
+        _edges=f"IF(_bands = 1, NULL, {g.edge_array('rings')})",
+    ).selectExpr(*keep, "_box", "_whole", "_edges", "_bands", "explode(sequence(1, _bands)) AS _band")
     low, high = (g.interpolate("_box.ymin", "_box.ymax", f"(({k}) / _bands)") for k in ("_band - 1", "_band"))
     passing = "filter(_edges, e -> least(e.y1, e.y2) <= bbox.ymax AND greatest(e.y1, e.y2) >= bbox.ymin)"
     return derive(sliced, bbox=g.box("_box.xmin", low, "_box.xmax", high)).selectExpr(
-        *keep, "bbox", f"IF(_bands = 1, _edges, {passing}) AS edges", "_band = _bands AS is_top"
+        *keep, "bbox", "_whole", f"{passing} AS edges", "_band = _bands AS is_top"
     )
 
 
+def _unpacked(bands: DataFrame) -> DataFrame:
+    return bands.selectExpr("* EXCEPT (_whole, edges)", f"coalesce(edges, {g.edge_array('_whole')}) AS edges")
+
+
+def polygon_bands(polygons: DataFrame) -> DataFrame:
+    """Replace ``rings`` by one row per band, with its ``bbox``, ``edges`` and whether it ``is_top``."""
+    return _unpacked(_packed_bands(polygons))
+
+
 def points_in_polygons(points: DataFrame, polygons: DataFrame, cell_size: float, on: Sequence[str] = ()) -> DataFrame:
     """One row per point ``x, y`` and polygon that holds it, with the attributes of both."""
     boxed = derive(points, bbox=g.box("x", "y", "x", "y"))
-    pairs = bbox_join(boxed, polygon_bands(polygons), cell_size, on)
+    pairs = _unpacked(bbox_join(boxed, _packed_bands(polygons), cell_size, on).where("y < other_bbox.ymax OR is_top"))
     inside = f"{g.encloses('edges', 'x', 'y')} OR {g.touches('edges', 'x', 'y')}"
-    return pairs.where(f"(y < other_bbox.ymax OR is_top) AND ({inside})").drop("bbox", "other_bbox", "edges", "is_top")
+    return emit_where(pairs, inside, others(pairs, "x", "y", "bbox", "other_bbox", "edges", "is_top"), x="x", y="y")
 
 
 def clip_to_polygons(edges: DataFrame, polygons: DataFrame, cell_size: float, on: Sequence[str] = ()) -> DataFrame:
     """The intervals of measured edges inside each polygon. Those of one pair may touch, but never overlap."""
     boxed = derive(edges, bbox=g.box("least(x1, x2)", "least(y1, y2)", "greatest(x1, x2)", "greatest(y1, y2)"))
-    pairs = bbox_join(boxed, polygon_bands(polygons), cell_size, on).where("bbox.ymin < other_bbox.ymax OR is_top")
+    pairs = bbox_join(boxed, _packed_bands(polygons), cell_size, on)
+    pairs = _unpacked(pairs.where("bbox.ymin < other_bbox.ymax OR is_top"))
     keep = others(pairs, "bbox", "other_bbox", "edges", "is_top")
 
     # Inside or outside can only change where the outline crosses the edge or has a corner on it.

@@ -66,7 +66,7 @@ def stitch_members(members: DataFrame) -> DataFrame:
     """
     ends = "IF(size(nodes) >= 2, struct(way, nodes[0].ref AS first, element_at(nodes, -1).ref AS last), NULL)"
     gathered = members.groupBy("id").agg(F.bool_and("whole").alias("whole"), F.expr(f"collect_list({ends}) AS ends"))
-    return gathered.withColumn("walk", F.udf(stitch, _STITCHED, useArrow=False)("ends")).select("id", "whole", "walk.*")
+    return gathered.withColumn("walk", F.udf(stitch, _STITCHED, useArrow=True)("ends")).select("id", "whole", "walk.*")
 
 
 def walked_nodes(stitched: DataFrame, members: DataFrame) -> DataFrame:

@@ -98,7 +98,7 @@ def write_tile_extracts(nodes: DataFrame, ways: DataFrame, folder: str, zoom: in
     """Store for each tile its nodes, the ways that name one, and the nodes those ways ``borrow``."""
     placed = derive(
         nodes.where(assembly.is_placed()),
-        tile_x=tiles.tile_x(crs.mercator_x("lon"), zoom),
+        tile_x=tiles.tile_x_of_longitude("lon", zoom),
         tile_y=tiles.tile_y(crs.mercator_y("lat"), zoom),
     )
     placed, ways = materialize_all(placed, ways)

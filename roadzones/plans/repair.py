@@ -84,7 +84,7 @@ def _relation_outlines(areas: DataFrame, ways: DataFrame, positions: DataFrame)
     chains = relations.walked_nodes(stitched, members).groupBy("id").agg(
         F.expr(f"sort_array(collect_list({chain})) AS chains")
     )
-    closed = chains.select("id", F.udf(_close, g.RINGS_TYPE, useArrow=False)("chains").alias("rings"))
+    closed = chains.select("id", F.udf(_close, g.RINGS_TYPE, useArrow=True)("chains").alias("rings"))
     return relations.relation_status(areas, stitched).join(closed, "id", "left").selectExpr(
         "struct('relation' AS element_type, -id AS osm_id) AS id",
         "tags",
@@ -135,7 +135,7 @@ def repair_areas(elements: Elements) -> DataFrame:
     flagged = outlines.join(crossings.selectExpr("id", "true AS was_crossing").distinct(), "id", "left").drop("rings")
     broken = materialize(flagged.fillna(False, ["was_crossing"]).where("was_incomplete OR was_open OR was_crossing"))
 
-    untangle = F.udf(_loops, g.RINGS_TYPE, useArrow=False)
+    untangle = F.udf(_loops, g.RINGS_TYPE, useArrow=True)
     loops = (
         rings.join(broken, "id", "left_semi")
         .join(crossings, ["id", "part"], "left")

@@ -92,6 +92,8 @@ def _flattened(elements: Sequence[Any], field: str) -> tuple[np.ndarray, np.ndar
 
 class _DataBlock:
     def __init__(self, block: Any) -> None:
+        if not block.HasField("stringtable"):
+            raise ValueError("a data block needs a string table")
         self.block = block
         self.strings = pa.array(list(block.stringtable.s), pa.binary()).cast(pa.string())
 

@@ -105,6 +105,7 @@ def _elements():
         node(18, 9000 + 9000j, amenity="school", name=""),
         node(19, 30 - 20j, highway="crossing", crossing="zebra", note=AWKWARD_NAME),
         {**node(20, 0j, amenity="cafe"), "lon": 0.0, "lat": 0.0},
+        *({**node(30 + n, 0j), "lon": n * 0.3515625} for n in range(10, 40)),
         node(21, 5j, amenity="cafe"),
         {**node(21, 5j, version=2, amenity="cafe"), "lat": 86.0},
     ]
