@@ -10,7 +10,6 @@ from dataclasses import fields, replace
 from pyspark.sql import SparkSession
 
 from roadzones.catalog import find_queries
-from roadzones.operators.keys import KeyViolation
 from roadzones.plans.areas import AreaResults
 from roadzones.plans.eligibility import run_analysis
 from roadzones.plans.importing import import_folder
@@ -54,7 +53,7 @@ def _build_map(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
-    result = find_queries()[args.name](spark, args.input)
+    result = find_queries()[args.name](spark, args.input, **({"folder": args.folder} if args.folder else {}))
     if args.output:
         store(result, args.output)
     else:
@@ -90,18 +89,22 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("name", choices=find_queries(), metavar="name")
     query.add_argument("input", help="a data folder")
     query.add_argument("output", nargs="?", help="a Parquet table to replace")
+    query.add_argument("--folder", help="where the query keeps its own tables; jobs that can resume do so from there")
     return parser
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    args = _parser().parse_args(argv)
+    parser = _parser()
+    args = parser.parse_args(argv)
+    if getattr(args, "folder", None) and "folder" not in inspect.signature(find_queries()[args.name]).parameters:
+        parser.error(f"{args.name} keeps no tables of its own")
     if args.command == "list":
         for name, query in find_queries().items():
             print(f"{name}: {inspect.getdoc(query).splitlines()[0]}")
         return 0
     try:
         args.run(build_session(args.master), args)
-    except (FileExistsError, FileNotFoundError, KeyViolation, StageFailed) as error:
+    except (FileExistsError, FileNotFoundError, StageFailed, ValueError) as error:
         print(f"roadzones: {error}", file=sys.stderr)
         return 1
     return 0

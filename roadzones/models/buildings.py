@@ -46,6 +46,6 @@ def score_buildings(polygons: DataFrame, folder: str) -> DataFrame:
     return train_and_score(examples, folder).toDF("fid", "subset", "is_dwelling", "p_dwelling")
 
 
-def classify_untyped_buildings(spark: SparkSession, data_dir: str) -> DataFrame:
+def classify_untyped_buildings(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """The probability that each building is a home, for the ``building=yes`` that the noise rule would miss."""
-    return score_buildings(read_table(spark, data_dir, "map_polygons"), new_folder(spark, "building-model"))
+    return score_buildings(read_table(spark, data_dir, "map_polygons"), folder or new_folder(spark, "building-model"))

@@ -29,6 +29,6 @@ def score_roads(lines: DataFrame, folder: str) -> DataFrame:
     return scored.toDF("fid", "subset", "is_slow", "p_slow")
 
 
-def predict_missing_speed_limits(spark: SparkSession, data_dir: str) -> DataFrame:
+def predict_missing_speed_limits(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """The probability that each road is slow, for the untagged roads that the analysis would drop."""
-    return score_roads(read_table(spark, data_dir, "map_lines"), new_folder(spark, "speed-model"))
+    return score_roads(read_table(spark, data_dir, "map_lines"), folder or new_folder(spark, "speed-model"))

@@ -9,8 +9,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from roadzones.functions import geometry as g
-from roadzones.operators.shapes import EDGE, MEASURED_EDGE, derive, emit_where, others
-from roadzones.operators.skew import hot_keys, salted_join, sampled
+from roadzones.operators.shapes import EDGE, MEASURED_EDGE, derive, emit_where, others, stacked
+from roadzones.operators.skew import HotKeys, hot_keys, salted_join, sampled
 
 OTHER_EDGE = ("u1", "v1", "u2", "v2")
 
@@ -102,9 +102,16 @@ def as_other_edges(edges: DataFrame) -> DataFrame:
 
 def edge_boxes_within(radius: str) -> str:
     """The cheap test before the exact one: the two edges' boxes are at most ``radius`` apart."""
-    return " AND ".join(
-        f"least({a}1, {a}2) - greatest({b}1, {b}2) <= {radius}" for a, b in ("xu", "ux", "yv", "vy")
-    )
+    return " AND ".join(f"least({a}1, {a}2) - greatest({b}1, {b}2) <= {radius}" for a, b in ("xu", "ux", "yv", "vy"))
+
+
+def _in_cells(edges: DataFrame, capsules: DataFrame, cell_size: float) -> tuple[DataFrame, DataFrame]:
+    return as_other_edges(keyed_edge_cells(capsules, cell_size, "radius")), keyed_edge_cells(edges, cell_size)
+
+
+def crowded_cells(edges: DataFrame, capsules: DataFrame, cell_size: float, on: Sequence[str] = ()) -> list[HotKeys]:
+    """The cells with thousands of capsules and those with thousands of edges, as far as samples show."""
+    return hot_keys(["cell", *on], *_in_cells(sampled(edges), sampled(capsules), cell_size))
 
 
 def edge_join(
@@ -113,15 +120,10 @@ def edge_join(
     """Pair edges with the capsules that may reach them, once for each ``cell`` they share.
 
     The capsule's edge comes back as ``u1, v1, u2, v2``. Rows only meet if they agree in ``on``.
-    Crowded cells are found from samples of both inputs, and split over several tasks.
+    Crowded cells are split over several tasks.
     """
-
-    def in_cells(edges: DataFrame, capsules: DataFrame) -> tuple[DataFrame, DataFrame]:
-        return as_other_edges(keyed_edge_cells(capsules, cell_size, "radius")), keyed_edge_cells(edges, cell_size)
-
-    keys = ["cell", *on]
-    hot = hot_keys(keys, *in_cells(sampled(edges), sampled(capsules))) if split_hot_cells else ()
-    return salted_join(*in_cells(edges, capsules), keys, hot).where(edge_boxes_within("radius"))
+    hot = crowded_cells(edges, capsules, cell_size, on) if split_hot_cells else ()
+    return salted_join(*_in_cells(edges, capsules, cell_size), ["cell", *on], hot).where(edge_boxes_within("radius"))
 
 
 def _with_level(df: DataFrame, bounds: str, name: str, cell_size: float) -> DataFrame:
@@ -144,7 +146,7 @@ def bbox_join(left: DataFrame, right: DataFrame, cell_size: float, on: Sequence[
     """
     left = _with_level(left, "bbox", "_left", cell_size)
     right = _with_level(right.withColumnRenamed("bbox", "other_bbox"), "other_bbox", "_right", cell_size)
-    in_use = left.select("_left").unionByName(right.select("_right"), allowMissingColumns=True).distinct().collect()
+    in_use = stacked(left.select("_left"), right.select("_right")).distinct().collect()
     left_levels, right_levels = ({row[side] for row in in_use} - {None} for side in ("_left", "_right"))
 
     size = f"({g.double(cell_size)} * pow({_LEVEL_STEP}, _level))"

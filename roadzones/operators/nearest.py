@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadzones.functions import geometry as g
-from roadzones.operators.grid import as_other_edges, edge_cells
+from roadzones.operators.grid import as_other_edges, crowded_cells, edge_cells
 from roadzones.operators.proximity import contacts, with_edge_distance
 from roadzones.operators.shapes import buffer_zones, derive, shape_edges
 from roadzones.runtime import materialize
@@ -59,15 +59,18 @@ def nearest_join(
     Both sides are shapes with only their key, and are read repeatedly. No lines give no rows.
     """
 
-    def per_pair(found: DataFrame) -> DataFrame:
-        return materialize(found.groupBy(key, line_key).agg(F.min("distance_m").alias("gap")))
+    def least(found: DataFrame, name: str, *more: str) -> DataFrame:
+        return found.groupBy(key, *more).agg(F.min("distance_m").alias(name))
 
-    def least(pairs: DataFrame) -> DataFrame:
-        return pairs.groupBy(key).agg(F.min("gap").alias("distance_m"))
-
-    pairs = per_pair(contacts(lines, buffer_zones(shapes, usual_m + tie_m), _CELL_M))
+    searching = buffer_zones(shapes, usual_m + tie_m)
+    if any(crowded_cells(shape_edges(lines), shape_edges(searching), _CELL_M)):
+        # In a crowd, first find how far each shape has to look. That shuffles no pairs.
+        needed = least(contacts(lines, searching, _CELL_M), "radius")
+        searching = materialize(buffer_zones(shapes.join(needed, key), tie_m))
+    pairs = materialize(least(contacts(lines, searching, _CELL_M), "gap", line_key))
     remote = materialize(shapes.join(pairs.where(F.col("gap") <= usual_m), key, "left_anti"))
     if not remote.isEmpty() and not lines.isEmpty():
-        pairs = pairs.union(per_pair(_distant_contacts(remote, lines, key, line_key, tie_m)))
-    tied = pairs.join(least(pairs), key).where(F.col("gap") <= F.col("distance_m") + tie_m)
+        pairs = pairs.union(materialize(least(_distant_contacts(remote, lines, key, line_key, tie_m), "gap", line_key)))
+    best = pairs.groupBy(key).agg(F.min("gap").alias("distance_m"))
+    tied = pairs.join(best, key).where(F.col("gap") <= F.col("distance_m") + tie_m)
     return tied.groupBy(key).agg(F.min(line_key).alias(line_key), F.min("distance_m").alias("distance_m"))

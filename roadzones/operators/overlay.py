@@ -11,10 +11,9 @@ from pyspark.sql import DataFrame
 
 from roadzones.functions import geometry as g
 from roadzones.operators.containment import clip_to_polygons
-from roadzones.operators.grid import cell_of, edge_join, keyed_edge_cells
+from roadzones.operators.grid import cell_of, crowded_cells, edge_join
 from roadzones.operators.proximity import CELL_M
 from roadzones.operators.shapes import derive, emit_where, line_edges, others, shape_edges
-from roadzones.operators.skew import hot_keys, sampled
 from roadzones.runtime import concurrently
 
 MAX_HATCH_LINES = 2000
@@ -102,9 +101,7 @@ def hatched(zones: DataFrame, max_lines: float = MAX_HATCH_LINES) -> DataFrame:
 
 def is_crowded(lines: DataFrame, zones: DataFrame, on: Sequence[str] = ()) -> bool:
     """Whether lines or zones pile up anywhere, far beyond what streets and buildings side by side could."""
-    of_lines = keyed_edge_cells(sampled(line_edges(lines)), CELL_M)
-    of_zones = keyed_edge_cells(sampled(shape_edges(zones)), CELL_M, "radius")
-    return any(hot_keys(["cell", *on], of_lines, of_zones))
+    return any(crowded_cells(line_edges(lines), shape_edges(zones), CELL_M, on))
 
 
 def clip_to_zones(

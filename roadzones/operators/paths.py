@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from roadzones.functions import batches, tiles
 from roadzones.functions import geometry as g
-from roadzones.operators.shapes import EDGE, others
+from roadzones.operators.shapes import EDGE, others, stacked
 from roadzones.runtime import materialize, materialize_all, materialize_step
 
 EDGES_PER_BLOCK = 250_000
@@ -88,9 +88,9 @@ def network_distances(
     for step in count():
         if offers.isEmpty():
             break
-        work = blocks.join(offers.select("block").distinct(), "block", "left_semi").unionByName(
+        work = stacked(
+            blocks.join(offers.select("block").distinct(), "block", "left_semi"),
             offers.selectExpr("block", "x AS x1", "y AS y1", "x AS x2", "y AS y2", "0D AS length", "distance"),
-            allowMissingColumns=True,
         )
         reached = materialize(work.groupBy("block").applyInArrow(settle, offers.schema))
         settled.append(reached)

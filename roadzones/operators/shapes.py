@@ -11,6 +11,7 @@ All other columns are attributes, which operators carry along.
 """
 
 from collections.abc import Iterable
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -32,6 +33,11 @@ def derive(df: DataFrame, **formulas: str) -> DataFrame:
     return df.selectExpr("*", *(f"{formula} AS {name}" for name, formula in formulas.items()))
 
 
+def stacked(*frames: DataFrame) -> DataFrame:
+    """All rows of frames with different columns. Aggregating them together does the work of outer joins."""
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), frames)
+
+
 def emit_where(df: DataFrame, condition: str, keep: Iterable[str], **formulas: str) -> DataFrame:
     """Keep the rows that meet ``condition``, with the columns ``keep`` and ``formulas``.
 

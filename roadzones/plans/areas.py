@@ -84,9 +84,9 @@ class AreaResults:
         return self.roads.read()
 
 
-def eligible_segments_per_area(spark: SparkSession, data_dir: str) -> DataFrame:
+def eligible_segments_per_area(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """The eligible roads of every requested area, each analysed on its own features alone."""
-    results = AreaResults(spark, new_folder(spark, "eligible-by-area"))
+    results = AreaResults(spark, folder or new_folder(spark, "eligible-by-area"))
     results.resume(Layers.read(spark, data_dir), read_table(spark, data_dir, "analysis_areas"))
     return results.read()
 
@@ -98,9 +98,9 @@ def read_areas(stored: DataFrame, areas: DataFrame) -> DataFrame:
     return select_by_areas(stored.where(g.boxes_meet("bbox", hull)), areas)
 
 
-def clustered_layer_area_reads(spark: SparkSession, data_dir: str) -> DataFrame:
+def clustered_layer_area_reads(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Store the layers by location, and read back the features of each requested area."""
-    folder = new_folder(spark, "clustered")
+    folder = folder or new_folder(spark, "clustered")
     stored, areas = concurrently(
         spark,
         lambda: write_layer(read_features(spark, data_dir), f"{folder}/layers", partition_by=("layer",)),

@@ -135,6 +135,8 @@ def merge_carriageways(lines: DataFrame) -> DataFrame:
     )
 
 
-def merge_dual_carriageways(spark: SparkSession, data_dir: str) -> DataFrame:
+def merge_dual_carriageways(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Store the roads with each divided street as one centre line, so that its length counts once."""
-    return store(merge_carriageways(read_table(spark, data_dir, "map_lines")), new_folder(spark, "centre-lines"))
+    return store(
+        merge_carriageways(read_table(spark, data_dir, "map_lines")), folder or new_folder(spark, "centre-lines")
+    )

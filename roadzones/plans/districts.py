@@ -8,7 +8,7 @@ from roadzones.functions import tags, utm
 from roadzones.operators.containment import clip_to_polygons, points_in_polygons
 from roadzones.operators.proximity import contacts
 from roadzones.operators.selection import select_dwellings, select_roads, without_copies
-from roadzones.operators.shapes import as_lines, as_shapes, buffer_zones, line_edges
+from roadzones.operators.shapes import as_lines, as_shapes, buffer_zones, line_edges, stacked
 from roadzones.plans.analysis import Analysis
 from roadzones.plans.inputs import distinct_road_shapes, read_lines, read_places, read_relevant_roads
 from roadzones.rules import DEFAULT_RULES
@@ -43,9 +43,7 @@ def eligible_length_by_district(spark: SparkSession, data_dir: str) -> DataFrame
     whole = analysis.roads.select(F.when(tags.is_residential(), "residential").otherwise("main").alias("part"), "path")
     kept = analysis.result().where(tags.is_main_road()).selectExpr("explode(geom) AS line")
     lines = materialize(whole.union(kept.select(F.lit("eligible"), utm.metric_path("line"))))
-    pieces = _inside(lines, districts).unionByName(
-        districts.select("district_fid", "district_name"), allowMissingColumns=True
-    )
+    pieces = stacked(_inside(lines, districts), districts.select("district_fid", "district_name"))
     return pieces.groupBy("district_fid").agg(
         F.max("district_name").alias("district_name"),
         _metres(F.col("part") != "eligible", "relevant_m"),

@@ -37,7 +37,7 @@ def approx_setback_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return summary.select("*", by_percentile).select("highway", "pct", "n_dwellings", "setback_m")
 
 
-def approx_exposed_dwellings(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_exposed_dwellings(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """The distinct homes within 15 m of relevant roads, estimated by class, by limit, by both and in all.
 
     A sketch per class and limit is stored; ``hll_union_agg`` over any of them counts each home once.
@@ -47,7 +47,7 @@ def approx_exposed_dwellings(spark: SparkSession, data_dir: str) -> DataFrame:
     sketches = pairs.groupBy("highway", "maxspeed").agg(
         F.sum("copies").alias("n_pairs"), F.hll_sketch_agg("fid", HLL_BITS).alias("dwellings")
     )
-    stored = store(sketches, new_folder(spark, "exposure-sketches"))
+    stored = store(sketches, folder or new_folder(spark, "exposure-sketches"))
     level = F.get(F.lit(["highway_maxspeed", "highway", "maxspeed", "all"]), F.grouping_id().cast("int"))
     estimates = stored.cube("highway", "maxspeed").agg(
         level.alias("level"),

@@ -54,7 +54,7 @@ def _problems_of_refs() -> dict[str, Column]:
     }
 
 
-def validate_way_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
+def validate_way_shapes(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """One row per way and kind of fault in its shape. The faulty ways go to a quarantine table."""
     ways = read_current(spark, data_dir, "osm_ways").select("id", "version", "refs", "tags")
     ways, positions = concurrently(spark, lambda: materialize(ways), lambda: read_positions(spark, data_dir))
@@ -66,5 +66,5 @@ def validate_way_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
     tangled = self_crossing(areas.where("n_skipped = 0").selectExpr("id", "array(nodes) AS rings"))
     badly_drawn = ways.join(tangled, "id").withColumn("problem", F.lit("self_crossing"))
 
-    faulty = store(badly_listed.unionByName(badly_drawn), f"{new_folder(spark, 'way-shapes')}/quarantine")
+    faulty = store(badly_listed.unionByName(badly_drawn), f"{folder or new_folder(spark, 'way-shapes')}/quarantine")
     return faulty.selectExpr("id AS way_id", "problem", "coalesce(array_size(refs), 0) AS n_refs")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from roadzones.functions import tags
 from roadzones.operators import assembly
-from roadzones.operators.shapes import metric_length
+from roadzones.operators.shapes import metric_length, stacked
 from roadzones.runtime import concurrently, materialize, new_folder
 from roadzones.sources.edits import by_arrival
 from roadzones.sources.quarantine import accepted
@@ -34,11 +34,7 @@ class ChangedElements:
     def load(self, nodes: DataFrame, ways: DataFrame) -> None:
         nodes = assembly.current(nodes).withColumn("element_type", F.lit("node"))
         ways = assembly.current(ways).withColumn("element_type", F.lit("way"))
-        self.table.load(
-            nodes.unionByName(ways, allowMissingColumns=True).selectExpr(
-                "*", "bigint(NULL) AS change_id", "false AS deleted"
-            )
-        )
+        self.table.load(stacked(nodes, ways).selectExpr("*", "bigint(NULL) AS change_id", "false AS deleted"))
 
     def apply(self, batches: Sequence[DataFrame]) -> None:
         """Merge the batches of a feed, starting with the first that is not finished.
@@ -62,17 +58,17 @@ class ChangedElements:
         return self.table.read().where("NOT deleted").drop("deleted").withColumn("tags", tags.tags_or_empty())
 
 
-def _changed_elements(spark: SparkSession, data_dir: str, batches: Sequence[DataFrame]) -> ChangedElements:
-    elements = ChangedElements(spark, new_folder(spark, "elements"))
+def _changed_elements(spark: SparkSession, data_dir: str, batches: Sequence[DataFrame], path: str) -> ChangedElements:
+    elements = ChangedElements(spark, path)
     elements.load(read_table(spark, data_dir, "osm_nodes"), read_table(spark, data_dir, "osm_ways"))
     elements.apply(batches)
     return elements
 
 
-def apply_element_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+def apply_element_changes(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """The nodes and ways that remain once the change feed is merged into them, batch by batch."""
     batches = by_arrival(read_table(spark, data_dir, "osm_changes"), CHANGE_BATCHES)
-    return _changed_elements(spark, data_dir, batches).read()
+    return _changed_elements(spark, data_dir, batches, folder or new_folder(spark, "elements")).read()
 
 
 def _lines(nodes: DataFrame, ways: DataFrame) -> DataFrame:
@@ -111,13 +107,14 @@ def update_lines(table: UpsertTable, batch: int, elements: DataFrame, changes: D
     return differing
 
 
-def rebuild_changed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+def rebuild_changed_lines(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Update a stored line layer from the change feed, and list the lines 'added', 'removed' or 'modified'."""
     nodes, ways, changes = (read_table(spark, data_dir, name) for name in ("osm_nodes", "osm_ways", "osm_changes"))
+    folder = folder or new_folder(spark, "changed-lines")
     lines, elements = concurrently(
         spark,
-        lambda: stored_lines(nodes, ways, new_folder(spark, "lines")),
-        lambda: _changed_elements(spark, data_dir, [changes]),
+        lambda: stored_lines(nodes, ways, f"{folder}/lines"),
+        lambda: _changed_elements(spark, data_dir, [changes], f"{folder}/elements"),
     )
     differing = update_lines(lines, 1, elements.read(), changes)
     lengths = {f"{side}_length_m": metric_length(f"{side}.vertices") for side in ("old", "new")}

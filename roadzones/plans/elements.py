@@ -7,7 +7,7 @@ from roadzones.functions import crs, tags, tiles
 from roadzones.operators import assembly
 from roadzones.operators.ordering import latest
 from roadzones.operators.relations import assemble_relations, ring_polygons
-from roadzones.operators.shapes import derive
+from roadzones.operators.shapes import derive, stacked
 from roadzones.plans.importing import store_elements
 from roadzones.runtime import concurrently, materialize, materialize_all, new_folder, store
 from roadzones.sources.quarantine import store_accepted
@@ -32,10 +32,10 @@ def _merged(elements: DataFrame) -> DataFrame:
     return latest(versions, ["id"], "version", *totals).drop("copies")
 
 
-def merge_overlapping_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
+def merge_overlapping_extracts(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Store each element once, at its highest version, and tell how often it was delivered."""
     merged = Elements(*map(_merged, Elements.read(spark, data_dir)))
-    stored = store_elements(merged, new_folder(spark, "current-elements"))
+    stored = store_elements(merged, folder or new_folder(spark, "current-elements"))
     return stored.stacked().select(
         "element_type",
         "id",
@@ -49,34 +49,34 @@ def merge_overlapping_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def build_point_layer(spark: SparkSession, data_dir: str) -> DataFrame:
+def build_point_layer(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Store tagged nodes as points, with common tags in columns. Unplaced ones are quarantined."""
     points = assembly.build_points(read_current(spark, data_dir, "osm_nodes"))
-    return store_accepted(points, new_folder(spark, "point-layer"), "points")
+    return store_accepted(points, folder or new_folder(spark, "point-layer"), "points")
 
 
-def build_line_layer(spark: SparkSession, data_dir: str) -> DataFrame:
+def build_line_layer(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Store tagged ways as lines through their placed nodes. Those left with no length are quarantined."""
     ways = read_current(spark, data_dir, "osm_ways").where(assembly.is_line_way())
     lines = assembly.build_lines(assembly.with_nodes(ways, read_positions(spark, data_dir)))
-    return store_accepted(lines, new_folder(spark, "line-layer"), "lines")
+    return store_accepted(lines, folder or new_folder(spark, "line-layer"), "lines")
 
 
-def build_way_polygons(spark: SparkSession, data_dir: str) -> DataFrame:
+def build_way_polygons(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Store closed area ways as polygons. Incomplete and flat ones are quarantined."""
     ways = read_current(spark, data_dir, "osm_ways").where(tags.is_area_way())
     polygons = assembly.build_polygons(assembly.with_nodes(ways, read_positions(spark, data_dir)))
-    return store_accepted(polygons, new_folder(spark, "way-polygons"), "polygons")
+    return store_accepted(polygons, folder or new_folder(spark, "way-polygons"), "polygons")
 
 
-def assemble_relation_polygons(spark: SparkSession, data_dir: str) -> DataFrame:
+def assemble_relation_polygons(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Store the polygons of area relations, and report each relation as 'ok', 'open' or 'incomplete'."""
     nodes, ways, relations = map(assembly.current, Elements.read(spark, data_dir))
     relations, rings = materialize_all(*assemble_relations(relations, ways, assembly.node_positions(nodes)))
     polygons = assembly.promote_tags(ring_polygons(rings).join(relations, "id"))
     store(
         polygons.selectExpr("-id AS osm_id", *tags.TAG_COLUMNS, "tags", "area_m2", "rings"),
-        new_folder(spark, "relation-polygons"),
+        folder or new_folder(spark, "relation-polygons"),
     )
     totals = rings.groupBy("id").agg(
         F.expr("int(count_if(NOT is_hole)) AS n_outer"),
@@ -124,14 +124,14 @@ def write_tile_extracts(nodes: DataFrame, ways: DataFrame, folder: str, zoom: in
     )
 
 
-def split_elements_by_tile(spark: SparkSession, data_dir: str) -> DataFrame:
+def split_elements_by_tile(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Cut the map into one extract per tile, each with complete ways, and count what each holds."""
     nodes, ways = write_tile_extracts(
         read_current(spark, data_dir, "osm_nodes"),
         read_current(spark, data_dir, "osm_ways"),
-        new_folder(spark, "tile-extracts"),
+        folder or new_folder(spark, "tile-extracts"),
     )
-    entries = nodes.select(*_TILE, "borrowed").unionByName(ways.select(*_TILE, "shared"), allowMissingColumns=True)
+    entries = stacked(nodes.select(*_TILE, "borrowed"), ways.select(*_TILE, "shared"))
     return entries.groupBy(*_TILE).agg(
         F.expr("count_if(NOT borrowed) AS n_own_nodes"),
         F.expr("count(shared) AS n_ways"),

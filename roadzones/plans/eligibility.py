@@ -43,16 +43,18 @@ def run_analysis(
     return store(numbered_result(Analysis(layers, rules).result()), result_path).select(*RESULT_COLUMNS)
 
 
-def eligible_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+def eligible_segments(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """All road stretches of the map that qualify for a 30 km/h limit, one row per road."""
-    return run_analysis(spark, data_dir, new_folder(spark, "eligible"))
+    return run_analysis(spark, data_dir, folder or new_folder(spark, "eligible"))
 
 
-def eligible_segments_default_area(spark: SparkSession, data_dir: str, area: Area = STUDY_AREA) -> DataFrame:
+def eligible_segments_default_area(
+    spark: SparkSession, data_dir: str, area: Area = STUDY_AREA, folder: str | None = None
+) -> DataFrame:
     """The qualifying stretches among the features that one box selects. Nothing is cut at the box."""
-    return run_analysis(spark, data_dir, new_folder(spark, "eligible"), area=area)
+    return run_analysis(spark, data_dir, folder or new_folder(spark, "eligible"), area=area)
 
 
-def eligible_segments_documented_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+def eligible_segments_documented_rules(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """The qualifying stretches if untagged roads count, street gaps are filled and every reason is named."""
-    return run_analysis(spark, data_dir, new_folder(spark, "eligible"), DOCUMENTED_RULES)
+    return run_analysis(spark, data_dir, folder or new_folder(spark, "eligible"), DOCUMENTED_RULES)

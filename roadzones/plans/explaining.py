@@ -50,12 +50,14 @@ def mask_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     return _listed(analysis, analysis.masked)
 
 
-def gap_fill_mask_area(spark: SparkSession, data_dir: str) -> DataFrame:
+def gap_fill_mask_area(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Store the mask, and report per square kilometre the area of the zones before and after closing."""
     analysis = Analysis(Layers.read(spark, data_dir))
     zones = analysis.extended_zones
     zone_outline, mask = concurrently(spark, lambda: dissolve_zones(zones, _ZONE_TILE_M).outline, lambda: analysis.mask)
-    closed_outline, _ = concurrently(spark, lambda: mask_outline(mask), lambda: mask.write(new_folder(spark, "mask")))
+    closed_outline, _ = concurrently(
+        spark, lambda: mask_outline(mask), lambda: mask.write(folder or new_folder(spark, "mask"))
+    )
     outlines = zone_outline.selectExpr("false AS closed", "vertices").union(
         closed_outline.selectExpr("true", "vertices")
     )

@@ -32,8 +32,8 @@ def speed_limit_periods(lines: DataFrame, edits: DataFrame) -> DataFrame:
     )
 
 
-def speed_limit_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def speed_limit_history(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Store each road's limits with their validity periods. The stored row and the present have no time."""
     edits = accepted(check_edits(read_table(spark, data_dir, "feature_edits")))
     periods = speed_limit_periods(read_table(spark, data_dir, "map_lines"), edits)
-    return store(periods, new_folder(spark, "speed-history"))
+    return store(periods, folder or new_folder(spark, "speed-history"))

@@ -33,9 +33,9 @@ def decode_folder(spark: SparkSession, input_folder: str, output_folder: str) ->
     return store_elements(Elements.split(extracts.elements), output_folder)
 
 
-def decode_extract_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def decode_extract_files(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Every node, way and relation of every undamaged extract, once per file that holds it."""
-    tables = decode_folder(spark, download_folder(spark, data_dir), new_folder(spark, "decoded"))
+    tables = decode_folder(spark, download_folder(spark, data_dir), folder or new_folder(spark, "decoded"))
     return tables.stacked().select(
         "file_name", "element_type", "id", "version", "changed_at", "lon", "lat", "refs", "members", "tags"
     )
@@ -130,9 +130,9 @@ def import_folder(spark: SparkSession, input_folder: str, output_folder: str) ->
     return dict(zip(tables, concurrently(spark, *writes)))
 
 
-def import_extract_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def import_extract_files(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Import the download folder, and list the features of the four stored layers with their boxes."""
-    layers = import_folder(spark, download_folder(spark, data_dir), new_folder(spark, "layers"))
+    layers = import_folder(spark, download_folder(spark, data_dir), folder or new_folder(spark, "layers"))
     described = (
         layer.selectExpr(f"'{name}' AS layer", "osm_id", *tags.TAG_COLUMNS, "size(geom.rings) AS n_rings", "bbox.*")
         for name, layer in layers.items()

@@ -7,7 +7,7 @@ from roadzones.functions import crs, tags
 from roadzones.functions import geometry as g
 from roadzones.operators.keys import require_key
 from roadzones.operators.ordering import assign_ids
-from roadzones.operators.shapes import derive, layer_extent, reproject
+from roadzones.operators.shapes import derive, layer_extent, reproject, stacked
 from roadzones.sources.tables import LAYER_TABLES, Layers, read_table
 
 
@@ -25,9 +25,7 @@ def layer_extents(spark: SparkSession, data_dir: str) -> DataFrame:
     counted_in = F.array("layer", F.lit("all"), F.when(is_context, "roads"))
     features = Layers.read(spark, data_dir).features().select(F.explode(counted_in).alias("layer"), "geom")
     every_layer = spark.range(1).select(F.explode(F.lit([*LAYER_TABLES, "roads", "all"])).alias("layer"))
-    return layer_extent(
-        features.where("layer IS NOT NULL").unionByName(every_layer, allowMissingColumns=True), ["layer"]
-    )
+    return layer_extent(stacked(features.where("layer IS NOT NULL"), every_layer), ["layer"])
 
 
 def check_layer_keys(spark: SparkSession, data_dir: str) -> DataFrame:

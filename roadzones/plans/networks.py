@@ -11,7 +11,7 @@ from roadzones.operators.intervals import number_stretches, thin_intervals, unio
 from roadzones.operators.paths import network_distances, network_edges
 from roadzones.operators.proximity import CELL_M
 from roadzones.operators.selection import select_facilities, select_zebra_crossings
-from roadzones.operators.shapes import as_anchors, as_lines, buffer_zones
+from roadzones.operators.shapes import as_anchors, as_lines, buffer_zones, stacked
 from roadzones.operators.skew import with_group_totals
 from roadzones.plans.analysis import Analysis
 from roadzones.plans.elements import read_current
@@ -78,12 +78,9 @@ def distance_to_zebra_crossing(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     zebras = select_zebra_crossings(layers.features()).selectExpr("inline(geom.rings[0])", "0D AS distance")
     distances = network_distances(network_edges(ways), zebras)
-    vertices = ways.selectExpr("inline(arrays_zip(stored, path))").selectExpr(
-        "stored.*", "path.x AS east", "path.y AS north"
-    )
-    vertices = vertices.unionByName(distances, allowMissingColumns=True).groupBy("x", "y").min(
-        "east", "north", "distance"
-    )
+    both_systems = ways.selectExpr("inline(arrays_zip(stored, path))")
+    every_vertex = both_systems.selectExpr("stored.*", "path.x AS east", "path.y AS north")
+    vertices = stacked(every_vertex, distances).groupBy("x", "y").min("east", "north", "distance")
     vertices = materialize(vertices.drop("x", "y").toDF("x", "y", "distance"))
 
     doors = buffer_zones(_as_dots(facilities.select("x", "y").distinct()), ACCESS_M)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from roadzones.functions import crs, utm
 from roadzones.functions import geometry as g
 from roadzones.operators.selection import major_roads
-from roadzones.operators.shapes import layer_extent
+from roadzones.operators.shapes import layer_extent, stacked
 from roadzones.plans.analysis import Analysis, lookup
 from roadzones.plans.eligibility import run_analysis
 from roadzones.plans.importing import ROADS_TABLE, import_folder
@@ -48,17 +48,17 @@ def read_published_roads(spark: SparkSession, path: str) -> DataFrame:
     return read_geojson(spark, path, "LineString", _ROAD_PROPERTIES)
 
 
-def export_eligible_geojson(spark: SparkSession, data_dir: str) -> DataFrame:
+def export_eligible_geojson(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Publish the stored result table as GeoJSON, and read the features back from the files."""
-    folder = new_folder(spark, "published")
+    folder = folder or new_folder(spark, "published")
     publish_eligible(run_analysis(spark, data_dir, f"{folder}/result"), f"{folder}/eligible")
     features = read_published_eligible(spark, f"{folder}/eligible")
     return features.select("fid", "osm_id", "name", "highway", "justification", "geometry_type", "feature")
 
 
-def export_context_roads_geojson(spark: SparkSession, data_dir: str) -> DataFrame:
+def export_context_roads_geojson(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Publish the major roads as GeoJSON, and read the features back from the files."""
-    path = new_folder(spark, "published-roads")
+    path = folder or new_folder(spark, "published-roads")
     publish_roads(read_table(spark, data_dir, "map_lines"), path)
     return read_published_roads(spark, path).selectExpr(
         *_ROAD_PROPERTIES,
@@ -93,9 +93,7 @@ def eligible_map_extent(spark: SparkSession, data_dir: str) -> DataFrame:
     """The box, in degrees, around the eligible pieces of each road class and of 'all'."""
     result = Analysis(Layers.read(spark, data_dir)).result()
     scoped = result.select("highway", "geom").selectExpr("explode(array(highway, 'all')) AS scope", "geom")
-    extents = layer_extent(
-        scoped.unionByName(spark.range(1).selectExpr("'all' AS scope"), allowMissingColumns=True), ["scope"], "geom"
-    )
+    extents = layer_extent(stacked(scoped, spark.range(1).selectExpr("'all' AS scope")), ["scope"], "geom")
     return extents.selectExpr("scope", "n_features AS n_roads", "min_lon", "min_lat", "max_lon", "max_lat")
 
 
@@ -138,9 +136,9 @@ def _with_published_length(features: DataFrame) -> DataFrame:
     return features.withColumn("metric", metric).selectExpr("* EXCEPT (coordinates, metric)", f"{length} AS length_m")
 
 
-def extracts_to_published_map(spark: SparkSession, data_dir: str) -> DataFrame:
+def extracts_to_published_map(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Go from the download folder to the two published layers, and list the features of their files."""
-    folder = new_folder(spark, "map")
+    folder = folder or new_folder(spark, "map")
     build_map(spark, download_folder(spark, data_dir), folder)
     eligible = read_published_eligible(spark, f"{folder}/map/eligible").selectExpr(
         "'eligible' AS layer", "osm_id", "name", "highway", "justification", "coordinates"

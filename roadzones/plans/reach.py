@@ -12,7 +12,7 @@ from roadzones.operators.overlay import clip_to_zones, hatched
 from roadzones.operators.pieces import cut_pieces, gathered_pieces, pieces_length, to_multi
 from roadzones.operators.proximity import distance_join
 from roadzones.operators.selection import select_roads, trigger_rules, without_copies
-from roadzones.operators.shapes import MEASURED_EDGE, as_lines, as_shapes, derive, settled
+from roadzones.operators.shapes import MEASURED_EDGE, as_lines, as_shapes, derive, settled, stacked
 from roadzones.plans.analysis import Analysis
 from roadzones.plans.inputs import read_features, read_lines, read_relevant_roads, road_shapes, trigger_shapes
 from roadzones.rules import DEFAULT_RULES
@@ -44,7 +44,7 @@ def road_trigger_distances(spark: SparkSession, data_dir: str) -> DataFrame:
     return distance_join(roads, triggers).select(*_PAIR, "trigger_layer", "distance_m")
 
 
-def road_trigger_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+def road_trigger_segments(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Store, for each relevant road and trigger in reach, the part of the road that it affects."""
     roads, triggers = materialize_all(
         as_lines(read_relevant_roads(spark, data_dir).selectExpr("fid AS road_fid", "name AS road_name", "geom")),
@@ -67,7 +67,7 @@ def road_trigger_segments(spark: SparkSession, data_dir: str) -> DataFrame:
         "last_m",
         "geom",
     )
-    return store(segments, new_folder(spark, "segments")).drop("geom")
+    return store(segments, folder or new_folder(spark, "segments")).drop("geom")
 
 
 def merged_trigger_stretches(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,44 +98,45 @@ def road_trigger_flags(spark: SparkSession, data_dir: str) -> DataFrame:
         hatched(as_shapes(without_copies(matches, "fid"))),
     )
     # Each road also comes in once without a rule, which saves joining the flags back.
-    near = clip_to_union(roads, triggers, ["rule"]).unionByName(roads, allowMissingColumns=True)
+    near = stacked(clip_to_union(roads, triggers, ["rule"]), roads)
     flags = (F.expr(f"bool_or(rule <=> '{rule}') AS near_{rule}") for rule in ("facility", "zebra", "dwelling"))
     return near.groupBy("fid", "highway").agg(*flags)
 
 
-def sole_reason_triggers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The features that alone justify some main road, with the length they reach and the length only they do."""
-    rules = DEFAULT_RULES
-    radius = F.when(tags.is_facility() | tags.is_zebra(), rules.social_radius_m).otherwise(rules.noise_radius_m)
-    features = read_features(spark, data_dir).where(tags.is_trigger())
-    shapes = without_copies(
-        features.select(F.col("fid").alias("trigger_fid"), radius.alias("radius_m"), "geom"), "trigger_fid"
-    )
-    roads, triggers = materialize_all(
-        as_lines(read_relevant_roads(spark, data_dir).where(tags.is_main_road()).select("fid", "geom")),
-        hatched(as_shapes(shapes).withColumn("radius", F.col("radius_m").cast("double"))),
-    )
-    reached = clip_to_zones(roads.select("fid", "path"), triggers.drop("radius_m")).drop(*MEASURED_EDGE)
-    reached = materialize(merge_intervals(reached, ["fid", "trigger_fid"]))
+def _reached_alone(reached: DataFrame) -> DataFrame:
+    """``trigger_fid, sole_m`` for each run of road that exactly one feature reaches.
 
-    # Walking along a road, the XOR of all features met and left names the one that is in reach alone.
+    Walking along a road, the XOR of all features met and left so far names that one.
+    """
     opens = f"struct(greatest(from_m, section * {_SECTION_M}) AS at_m, copies AS step)"
     closes = f"struct(least(to_m, (section + 1) * {_SECTION_M}) AS at_m, -copies AS step)"
-    events = by_section(reached, _SECTION_M).selectExpr(
-        "fid", "section", "trigger_fid", f"inline(array({opens}, {closes}))"
-    )
+    sections = by_section(reached, _SECTION_M)
+    events = sections.selectExpr("fid", "section", "trigger_fid", f"inline(array({opens}, {closes}))")
     along = Window.partitionBy("fid", "section").orderBy("at_m")
-    alone = events.select(
+    runs = events.select(
         F.bit_xor("trigger_fid").over(along).alias("trigger_fid"),
         F.sum("step").over(along).alias("in_reach"),
         (F.lead("at_m").over(along) - F.col("at_m")).alias("sole_m"),
-    ).where("in_reach = 1 AND sole_m > 0")
-    lengths = reached.selectExpr("trigger_fid", "to_m - from_m AS reach_m").unionByName(
-        alone.drop("in_reach"), allowMissingColumns=True
     )
-    totals = lengths.groupBy("trigger_fid").agg(F.sum("reach_m").alias("reach_m"), F.sum("sole_m").alias("sole_m"))
+    return runs.where("in_reach = 1 AND sole_m > 0").drop("in_reach")
+
+
+def sole_reason_triggers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The features that alone justify some main road, with the length they reach and the length only they do."""
+    rules = DEFAULT_RULES
+    radius = F.when(tags.is_facility() | tags.is_zebra(), rules.social_radius_m).otherwise(rules.noise_radius_m)
+    features = read_features(spark, data_dir).where(tags.is_trigger()).withColumn("radius", radius.cast("double"))
+    zones = without_copies(features.selectExpr("fid AS trigger_fid", "radius", "geom"), "trigger_fid")
+    roads, triggers = materialize_all(
+        as_lines(read_relevant_roads(spark, data_dir).where(tags.is_main_road())).select("fid", "path"),
+        hatched(as_shapes(zones)),
+    )
+    reached = materialize(merge_intervals(clip_to_zones(roads, triggers).drop(*MEASURED_EDGE), ["fid", "trigger_fid"]))
     return (
-        totals.where("sole_m > 0.01")
+        stacked(reached.selectExpr("trigger_fid", "to_m - from_m AS reach_m"), _reached_alone(reached))
+        .groupBy("trigger_fid")
+        .agg(F.sum("reach_m").alias("reach_m"), F.sum("sole_m").alias("sole_m"))
+        .where("sole_m > 0.01")
         .join(triggers, "trigger_fid")
-        .selectExpr("trigger_fid", "int(radius_m) AS radius_m", "reach_m", "least(sole_m, reach_m) AS sole_m")
+        .selectExpr("trigger_fid", "int(radius) AS radius_m", "reach_m", "least(sole_m, reach_m) AS sole_m")
     )

@@ -86,9 +86,9 @@ class RefreshedResult:
         )
 
 
-def refresh_eligible_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+def refresh_eligible_segments(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Apply the edits to a stored result in batches by arrival, and report which roads came and went."""
-    refreshed = RefreshedResult(spark, new_folder(spark, "refreshed"))
+    refreshed = RefreshedResult(spark, folder or new_folder(spark, "refreshed"))
     refreshed.load(Layers.read(spark, data_dir))
     refreshed.apply(by_arrival(read_table(spark, data_dir, "feature_edits"), EDIT_BATCHES))
     return refreshed.changes()

@@ -168,6 +168,8 @@ def repair_areas(elements: Elements) -> DataFrame:
     )
 
 
-def repair_broken_areas(spark: SparkSession, data_dir: str) -> DataFrame:
+def repair_broken_areas(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Store the polygons recovered from open, self-crossing and incomplete outlines; quarantine the rest."""
-    return store_accepted(repair_areas(Elements.read(spark, data_dir)), new_folder(spark, "repaired"), "polygons")
+    return store_accepted(
+        repair_areas(Elements.read(spark, data_dir)), folder or new_folder(spark, "repaired"), "polygons"
+    )

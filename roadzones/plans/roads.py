@@ -12,12 +12,12 @@ from roadzones.rules import RULE_SETS
 from roadzones.runtime import materialize, new_folder, store
 
 
-def relevant_roads(spark: SparkSession, data_dir: str) -> DataFrame:
+def relevant_roads(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Store, in metres, the residential and main roads that are tagged with a limit other than 30."""
     layer = as_lines(read_relevant_roads(spark, data_dir)).selectExpr(
         "fid", "osm_id", "name", "highway", "maxspeed", "length_m", "arrays_zip(path.x, path.y) AS vertices"
     )
-    return store(layer, new_folder(spark, "relevant-roads"))
+    return store(layer, folder or new_folder(spark, "relevant-roads"))
 
 
 def speed_rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

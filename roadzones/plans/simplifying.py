@@ -55,8 +55,8 @@ def simplify_lines(layer: DataFrame, max_errors_m: Sequence[int] = MAX_ERRORS_M)
     ).drop("stored", "pins", "importance")
 
 
-def simplify_context_roads(spark: SparkSession, data_dir: str) -> DataFrame:
+def simplify_context_roads(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Store the context roads thinned to within 2, 10 and 50 m, and list the vertices that remain."""
     thinned = simplify_lines(major_roads(read_table(spark, data_dir, "map_lines")))
-    stored = store(thinned, new_folder(spark, "thinned-roads"), partition_by=("max_error_m",))
+    stored = store(thinned, folder or new_folder(spark, "thinned-roads"), partition_by=("max_error_m",))
     return stored.select("fid", "max_error_m", "n_vertices", "kept")

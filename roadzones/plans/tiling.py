@@ -88,7 +88,7 @@ def write_tile_pyramid(result: DataFrame, lines: DataFrame, path: str, zooms: ra
     return summary.drop("pages")
 
 
-def map_tile_pyramid(spark: SparkSession, data_dir: str) -> DataFrame:
+def map_tile_pyramid(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Store the eligible and the context roads as GeoJSON tiles of zoom 10 to 15, and list the tiles."""
     layers = Layers.read(spark, data_dir)
-    return write_tile_pyramid(Analysis(layers).result(), layers.lines, new_folder(spark, "tiles"))
+    return write_tile_pyramid(Analysis(layers).result(), layers.lines, folder or new_folder(spark, "tiles"))

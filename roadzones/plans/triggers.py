@@ -10,7 +10,7 @@ from roadzones.operators.components import connected_components
 from roadzones.operators.dissolve import buffer_polygons, dissolve_zones
 from roadzones.operators.overlay import hatched
 from roadzones.operators.selection import distinct_triggers, trigger_rules, trigger_zones
-from roadzones.operators.shapes import as_shapes, shape_edges
+from roadzones.operators.shapes import as_shapes, shape_edges, stacked
 from roadzones.operators.skew import spread, with_group_totals
 from roadzones.plans.inputs import read_features
 from roadzones.rules import NOISE, SOCIAL
@@ -19,12 +19,12 @@ from roadzones.runtime import materialize, new_folder, store
 _TILE_M = 2000.0
 
 
-def trigger_objects(spark: SparkSession, data_dir: str) -> DataFrame:
+def trigger_objects(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Store one row per feature and rule that it matches: 'facility', 'zebra' or 'dwelling'."""
     triggers = trigger_rules(read_features(spark, data_dir)).selectExpr(
         "fid", "rule", "layer", "osm_id", "trigger_type", "int(radius) AS radius_m", "geom"
     )
-    return store(triggers, new_folder(spark, "triggers")).drop("geom")
+    return store(triggers, folder or new_folder(spark, "triggers")).drop("geom")
 
 
 def trigger_buffer_polygons(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,9 +66,7 @@ def dissolve_triggers(features: DataFrame, outline_path: str) -> DataFrame:
     paths = materialize(zoned(outline).withColumn("piece", F.monotonically_increasing_id()))
     store(_outline_rings(paths), outline_path)
 
-    shares = zoned(triggers).select("zone_id", "trigger_type", "copies").unionByName(
-        paths.select("zone_id", "area_m2"), allowMissingColumns=True
-    )
+    shares = stacked(zoned(triggers).select("zone_id", "trigger_type", "copies"), paths.select("zone_id", "area_m2"))
     return shares.groupBy("zone_id").agg(
         F.expr(f"sum(IF(trigger_type = '{SOCIAL}', copies, 0)) AS n_social"),
         F.expr(f"sum(IF(trigger_type = '{NOISE}', copies, 0)) AS n_noise"),
@@ -76,6 +74,6 @@ def dissolve_triggers(features: DataFrame, outline_path: str) -> DataFrame:
     )
 
 
-def dissolved_zones(spark: SparkSession, data_dir: str) -> DataFrame:
+def dissolved_zones(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """One row per connected protected area, named by its lowest ``fid``. Its outline is stored."""
-    return dissolve_triggers(read_features(spark, data_dir), new_folder(spark, "zone-outlines"))
+    return dissolve_triggers(read_features(spark, data_dir), folder or new_folder(spark, "zone-outlines"))

@@ -47,8 +47,8 @@ class TriggerAlerts:
         return self.alerts.read()
 
 
-def stream_trigger_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_trigger_alerts(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """One alert per edit, trigger type and relevant road within that type's radius."""
-    job = TriggerAlerts(spark, new_folder(spark, "alerts"), read_table(spark, data_dir, "map_lines"))
+    job = TriggerAlerts(spark, folder or new_folder(spark, "alerts"), read_table(spark, data_dir, "map_lines"))
     job.start(read_feed(spark, data_dir, "feature_edits")).awaitTermination()
     return job.read()

@@ -6,7 +6,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from roadzones.functions import tags
 from roadzones.runtime import materialize, new_folder
-from roadzones.sources.extracts import ELEMENT_SCHEMA, EXTRACT_SUFFIX, decode_extracts, download_folder, list_files
+from roadzones.sources.extracts import ELEMENT_SCHEMA, EXTRACT_SUFFIX, decode_extracts, list_files, save_files
+from roadzones.sources.tables import read_table
 from roadzones.sources.upserts import AppendTable, UpsertTable
 from roadzones.streaming.feeds import MAX_FILES_PER_BATCH, start_job
 
@@ -72,8 +73,10 @@ class ExtractArrivals:
         )
 
 
-def stream_extract_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_extract_arrivals(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Every element at its highest version, with the first file that holds that and the count of all its files."""
-    job = ExtractArrivals(spark, new_folder(spark, "arrivals"), download_folder(spark, data_dir))
+    folder = folder or new_folder(spark, "arrivals")
+    save_files(read_table(spark, data_dir, "extract_files"), f"{folder}/downloads")
+    job = ExtractArrivals(spark, folder, f"{folder}/downloads")
     job.start().awaitTermination()
     return job.read()

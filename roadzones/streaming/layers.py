@@ -37,8 +37,8 @@ class LayerUpserts:
         )
 
 
-def stream_layer_upserts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_layer_upserts(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Every feature that remains after all edits, with the edit that won, if any."""
-    job = LayerUpserts(spark, new_folder(spark, "layer-upserts"), Layers.read(spark, data_dir))
+    job = LayerUpserts(spark, folder or new_folder(spark, "layer-upserts"), Layers.read(spark, data_dir))
     job.start(read_feed(spark, data_dir, "feature_edits")).awaitTermination()
     return job.read()

@@ -56,8 +56,8 @@ class EditSessions:
         return self.sessions.read()
 
 
-def stream_edit_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_edit_sessions(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Each user's sessions: runs of changes with no pause of more than 30 minutes."""
-    job = EditSessions(spark, new_folder(spark, "sessions"))
+    job = EditSessions(spark, folder or new_folder(spark, "sessions"))
     job.start(read_feed(spark, data_dir, "osm_changes")).awaitTermination()
     return job.read()

@@ -6,6 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from roadzones.operators.ordering import in_slices, with_neighbour
 from roadzones.operators.selection import select_roads
+from roadzones.operators.shapes import stacked
 from roadzones.runtime import materialize, new_folder
 from roadzones.sources.edits import check_edits, describes_road
 from roadzones.sources.quarantine import accepted
@@ -58,7 +59,7 @@ class SpeedLimitChanges:
 
     def handle(self, batch: int, entries: DataFrame) -> None:
         # A repeated edit sorts beside its copy, so it is never a change.
-        known = self.journal.read(before=batch + 1).unionByName(self.stored, allowMissingColumns=True)
+        known = stacked(self.journal.read(before=batch + 1), self.stored)
         touched = materialize(entries.select("fid").distinct())
         self.counts.commit(batch, count_changes(known.join(touched, "fid", "left_semi")))
 
@@ -66,8 +67,10 @@ class SpeedLimitChanges:
         return self.counts.read()
 
 
-def stream_speed_limit_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_speed_limit_changes(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Each road whose limit was changed, with the number of changes and of reverts."""
-    job = SpeedLimitChanges(spark, new_folder(spark, "speed-changes"), read_table(spark, data_dir, "map_lines"))
+    job = SpeedLimitChanges(
+        spark, folder or new_folder(spark, "speed-changes"), read_table(spark, data_dir, "map_lines")
+    )
     job.start(read_feed(spark, data_dir, "feature_edits")).awaitTermination()
     return job.read()

@@ -85,8 +85,8 @@ class StaleTiles:
         return self.tiles.read()
 
 
-def stream_stale_tiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_stale_tiles(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Per UTC day and zoom-15 tile, the edits and features that make it stale."""
-    job = StaleTiles(spark, new_folder(spark, "stale-tiles"), Layers.read(spark, data_dir))
+    job = StaleTiles(spark, folder or new_folder(spark, "stale-tiles"), Layers.read(spark, data_dir))
     job.start(read_feed(spark, data_dir, "feature_edits")).awaitTermination()
     return job.read()

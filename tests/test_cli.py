@@ -25,6 +25,13 @@ def test_queries_are_listed_and_run(spark, data_dir, capsys):
     assert "eligible_segments: All road stretches" in printed and "n_vertices" in printed
 
 
+def test_a_query_stores_its_tables_where_it_is_told(spark, data_dir, tmp_path):
+    assert main(["query", "build_point_layer", data_dir, "--folder", str(tmp_path)]) == 0
+    reasons = {row.osm_id: row.reason for row in spark.read.parquet(f"{tmp_path}/quarantine").collect()}
+    assert (reasons[21], reasons[22]) == ("position out of range", "no position")
+    assert spark.read.parquet(f"{tmp_path}/points").where("osm_id = 20").first().x == 0
+
+
 def test_a_folder_of_other_files_is_not_overwritten(spark, data_dir, tmp_path, capsys):
     (tmp_path / "thesis.txt").write_text("the only copy")
     assert main(["query", "layer_extents", data_dir, str(tmp_path)]) == 1

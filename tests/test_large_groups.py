@@ -14,6 +14,7 @@ from roadzones.operators.ordering import assign_ids, in_slices, lower_median, wi
 from roadzones.operators.overlay import is_crowded
 from roadzones.operators.paths import network_distances
 from roadzones.plans.analysis import Analysis
+from roadzones.plans.facilities import nearest_main_road_per_facility
 from roadzones.sources.tables import Layers
 from tests.support import plane
 from tests.support.builders import point, road, write_tables
@@ -120,3 +121,11 @@ def test_a_crowd_is_thinned_without_changing_the_result(spark, tmp_path, monkeyp
     thinned = Analysis(layers)
     assert_same(rows_of(thinned.eligible(categorized=True)), expected)
     assert thinned.triggered.count() < plain.triggered.count() / 10
+
+
+def test_nearest_roads_in_a_crowd(run, tmp_path, monkeypatch):
+    monkeypatch.setattr(skew, "ROWS_PER_SALT", 10)
+    roads = [road(n + 1, 0.25j * n, 90 + 0.25j * n) for n in range(200)] + [road(900, -0.0005j, 90 - 0.0005j)]
+    schools = [point(1000 + n, 40 + 0.25j * n - 0.1j, amenity="school") for n in range(200)]
+    rows = run(nearest_main_road_per_facility, write_tables(tmp_path, roads + schools))
+    assert_same(rows, [(1000 + n, n + 1, "primary", "50", 0.1 if n else 0.0995) for n in range(200)], tolerance=1e-6)
