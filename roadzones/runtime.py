@@ -4,13 +4,14 @@ import tempfile
 import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import AbstractContextManager
 from functools import partial
 from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from roadzones.sources.folders import require_replaceable
+from roadzones.sources import folders
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -35,6 +36,11 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/roadzones/{purpose}-{uuid.uuid4().hex}"
 
 
+def scratch_folder(spark: SparkSession, purpose: str) -> AbstractContextManager[str]:
+    """A new folder in the shared one for the length of a ``with`` block. Nothing that outlives the block may read it."""
+    return folders.temporary(spark, f"{shared_folder(spark)}/roadzones/{purpose}")
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into a reliable checkpoint, which also cuts its lineage."""
     shared_folder(df.sparkSession)
@@ -50,7 +56,7 @@ def materialize_all(*frames: DataFrame) -> list[DataFrame]:
 
 def store(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> DataFrame:
     """Replace the Parquet table at ``path`` with ``df`` and return a reader of what was written."""
-    require_replaceable(df.sparkSession, path)
+    folders.require_replaceable(df.sparkSession, path)
     df.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*partition_by).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
 

@@ -1,7 +1,11 @@
 """Looking at folders on any file system that Spark is set up for."""
 
 import re
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
+from pyarrow import fs
 from pyspark.sql import SparkSession
 
 _WRITTEN_BY_SPARK = re.compile(r"\.?part-|\.?_SUCCESS|_temporary|\.spark-staging|\w+=")
@@ -12,6 +16,22 @@ def _locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path with the scheme and authority that Spark takes it to have."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
+def arrow_location(path: str) -> tuple[fs.FileSystem, str]:
+    """How a task opens a ``qualified`` path through ``pyarrow.fs``."""
+    scheme, separator, rest = path.partition(":/")
+    if not separator:
+        raise ValueError(f"{path} names no file system, so each machine would take it for its own disk")
+    if scheme == "file":
+        return fs.LocalFileSystem(), f"/{rest.lstrip('/')}"
+    return fs.FileSystem.from_uri(f"s3:/{rest}" if scheme == "s3a" else path)
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     file_system, location = _locate(spark, path)
     return file_system.exists(location)
@@ -22,6 +42,11 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return file_system.getFileStatus(location).isDirectory()
 
 
+def as_stream_source(spark: SparkSession, path: str) -> str:
+    """A file stream takes a folder or a pattern, so a single file is named by a pattern."""
+    return path if is_folder(spark, path) else f"{path[:-1]}[{path[-1]}]"
+
+
 def is_complete(spark: SparkSession, table: str) -> bool:
     """Whether a write to this folder ran to its end."""
     return exists(spark, f"{table}/_SUCCESS")
@@ -35,6 +60,23 @@ def children(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    file_system, location = _locate(spark, path)
+    file_system.mkdirs(location)
+
+
+@contextmanager
+def temporary(spark: SparkSession, prefix: str) -> Iterator[str]:
+    """Make a folder of a new name that starts with ``prefix``, and remove it again afterwards."""
+    path = f"{prefix}-{uuid.uuid4().hex}"
+    file_system, location = _locate(spark, path)
+    file_system.mkdirs(location)
+    try:
+        yield path
+    finally:
+        file_system.delete(location, True)
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty marker file."""
     file_system, location = _locate(spark, path)

@@ -20,9 +20,7 @@ MAX_FILES_PER_BATCH = 10_000
 
 def read_feed(spark: SparkSession, data_dir: str, table: str, max_files: int = MAX_FILES_PER_BATCH) -> DataFrame:
     """A table as a stream. If it is a folder, files that are added to it later are picked up."""
-    path = table_path(spark, data_dir, table)
-    # A file stream takes a folder or a pattern, so a single file is named by a pattern.
-    source = path if folders.is_folder(spark, path) else f"{path[:-1]}[{path[-1]}]"
+    source = folders.as_stream_source(spark, table_path(spark, data_dir, table))
     return spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", max_files).parquet(source)
 
 

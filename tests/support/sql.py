@@ -5,9 +5,11 @@ from pathlib import Path
 import duckdb
 
 import roadzones
+from roadzones.catalog import find_queries
 from tests.support.builders import SCHEMAS
 
-SQL_FILES = {file.stem: file for file in sorted(Path(roadzones.__file__).parent.rglob("*.sql"))}
+_QUERIES = find_queries()
+SQL_FILES = {f.stem: f for f in sorted(Path(roadzones.__file__).parent.rglob("*.sql")) if f.stem in _QUERIES}
 
 
 def sql_rows(name, folder):
