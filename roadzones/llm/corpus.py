@@ -1,17 +1,15 @@
-"""The tables of a corpus. Each lies in a data folder as ``<name>.parquet``."""
+"""The tables of a corpus. Each lies in a data folder as ``<name>.parquet``, and may have more columns than these.
+
+* ``documents``: ``doc_id bigint, text string, lang string, source string``
+* ``labels``: ``doc_id bigint, toxic int``
+* ``embeddings``: ``vec_id bigint, embedding array<float>``
+* ``conversations``: ``conv_id bigint, turn bigint, role string, text string``
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from roadzones.sources.tables import table_path
 
-SCHEMAS = {
-    "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
-    "labels": "doc_id bigint, quality int, toxic int",
-    "embeddings": "vec_id bigint, embedding array<float>, label int",
-    "conversations": "conv_id bigint, turn bigint, role string, text string",
-}
-
 
 def read_corpus(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
-    """A table as it is stored. It has the columns in ``SCHEMAS``, and may have more."""
     return spark.read.parquet(table_path(spark, data_dir, name))

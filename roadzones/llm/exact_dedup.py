@@ -142,4 +142,5 @@ def drop_copies(docs: DataFrame) -> DataFrame:
         job = ExactDeduplicator(spark, f"{folder}/inbox", f"{folder}/state")
         job.start().awaitTermination()
         dropped = finish_step(job.decisions().where("NOT kept").select("locator"))
-        return finish_step(inbox.join(dropped, _locator() == dropped["locator"], "left_anti")).toDF(*docs.columns)
+        kept = inbox.withColumn("locator", _locator()).join(dropped, "locator", "left_anti").drop("locator")
+        return finish_step(kept).toDF(*docs.columns)

@@ -203,8 +203,9 @@ def similarity_classes(
     similarity of their sets is at least ``threshold``, compared in integers, so a tie links.
 
     A NULL, empty or blank text has no shingles and no links. Texts of any length are taken whole. A row
-    with a NULL id links with nothing and has a NULL component. Rows of one id, repeated or not, are one
-    node of the graph. Other columns are not read, and no rows give no rows.
+    with a NULL id links with nothing and has a NULL component. Repeated rows are copies. Rows of one id
+    link each by its own text, but two sets whose smallest id is the same share a class. Other columns are
+    not read, and no rows give no rows.
     """
     paged = _PagedSets(docs, width, threshold, page_postings)
     crossings = paged.crossings()

@@ -52,8 +52,8 @@ def plan_mix(docs: DataFrame) -> tuple[DataFrame, Mix]:
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words that the standard mix takes of each document, beside its source's size and target."""
     sized, mix = plan_mix(read_corpus(spark, data_dir))
-    columns = ["doc_id", "size", "source_size", "target", "size * copies AS taken", "source", "copies"]
-    return mix.with_copies(sized, MIX_SHARE).selectExpr(*columns)
+    planned = mix.with_copies(sized, MIX_SHARE)
+    return planned.selectExpr("doc_id", "size", "source_size", "target", "size * copies AS taken")
 
 
 def chat_digests(turns: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:

@@ -47,7 +47,7 @@ _FAMILY_WORDS = 5
 
 # Lexicon densities count the terms whose evidence, a log likelihood ratio, reaches each of these.
 _EVIDENCE_TIERS = (3, 8, 20, 60)
-_N_FEATURES = 2 * len(_EVIDENCE_TIERS) + _STRONGEST + 9
+_N_FEATURES = 2 * len(_EVIDENCE_TIERS) + _STRONGEST + 10
 
 _TRIMMED = string.punctuation.replace("@", "").replace("$", "") + "«»“”„‘’¡¿…"
 _OBFUSCATED = r"^[^0-9]*\pL[0-9@$*]{1,2}\pL[^0-9]*$|(\pL[.*_-]){3}"
@@ -123,6 +123,7 @@ class Lexicon:
         return np.column_stack([
             *strongest[:_STRONGEST],
             *tiers,
+            aimed,
             *(count / n_words for count in tiers),
             aimed / n_words,
             disguised / n_words,
