@@ -2,7 +2,8 @@
 
 Each task collapses the links it holds onto their lowest ids. Only ids that several tasks saw leave
 links for the next level, which is far smaller (after Lulli et al., "Fast connected components
-computation in large graphs by vertex pruning", 2017). No task needs a whole component.
+computation in large graphs by vertex pruning", 2017). No task needs a whole component. The
+last level has so few links that one task finishes it.
 """
 
 from collections.abc import Iterator
@@ -13,10 +14,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadzones.functions import batches
-from roadzones.runtime import materialize, materialize_step
+from roadzones.runtime import materialize, materialize_step, stage
 
 LINKS_PER_CHUNK = 2_000_000
 
+_LAST_LEVEL_SHARE = 0.05
+
 
 def _contract(rows: Iterator[pa.RecordBatch], chunk_size: int) -> Iterator[pa.RecordBatch]:
     for table in batches.chunks(rows, chunk_size):
@@ -32,19 +35,19 @@ def _relabel(labels: DataFrame, coarser: DataFrame) -> DataFrame:
 def connected_components(links: DataFrame, chunk_size: int = LINKS_PER_CHUNK) -> DataFrame:
     """From two bigint columns of links, each linked ``node`` with its ``component``'s lowest id."""
     links = materialize(links.toDF("a", "b").where("a != b"))
-    levels = []
-    while not links.isEmpty():
+    levels, contract = [], partial(_contract, chunk_size=chunk_size)
+    while links.count() > chunk_size * _LAST_LEVEL_SHARE:
         # Ranges keep a node's links together, yet split those of a node that has very many.
         both_ways = links.selectExpr("inline(array(struct(a, b), struct(b AS a, a AS b)))")
         gathered = both_ways.repartitionByRange("a", "b").sortWithinPartitions("a")
-        roots = gathered.mapInArrow(partial(_contract, chunk_size=chunk_size), "node bigint, root bigint")
+        roots = gathered.mapInArrow(contract, "node bigint, root bigint")
         # A node has at most one root for each chunk.
         level = materialize(roots.groupBy("node").agg(F.sort_array(F.collect_set("root")).alias("roots")))
         levels.append(level.selectExpr("node", "roots[0] AS component"))
         links = level.selectExpr("roots[0] AS a", "explode(slice(roots, 2, size(roots))) AS b").distinct()
         links = materialize(links)
 
-    labels = levels.pop() if levels else links.toDF("node", "component")
+    labels = stage(links.coalesce(1).mapInArrow(contract, "node bigint, root bigint").toDF("node", "component"))
     for step, finer in enumerate(reversed(levels)):
         labels = materialize_step(_relabel(finer, labels), step)
     return labels
