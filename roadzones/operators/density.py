@@ -30,9 +30,9 @@ def _reached_cells(probes: DataFrame, sites: DataFrame, radius: float, size: str
     met = materialize(met.selectExpr("x", "y", "cell", "weight", f"{farthest} <= {reach} AS whole"))
 
     members = sites.selectExpr("cell", "x AS other_x", "y AS other_y", "weight")
-    hot = hot_keys(["cell"], sampled(members))
+    partly = met.where("NOT whole").select("x", "y", "cell")
     one_by_one = (
-        salted_join(members, met.where("NOT whole").select("x", "y", "cell"), ["cell"], hot)
+        salted_join(members, partly, ["cell"], hot_keys(["cell"], sampled(members), sampled(partly)))
         .where(f"{g.norm('x - other_x', 'y - other_y')} <= {reach}")
         .groupBy("x", "y", "cell")
         .agg(F.sum("weight").alias("weight"))

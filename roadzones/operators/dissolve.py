@@ -2,7 +2,8 @@
 
 Capsules are shuffled to the tiles they reach, and each tile traces its own part of the outline.
 A crowded tile is first dealt out to several tasks, each of which drops the capsules that add
-nothing to its share, until few enough remain.
+nothing to its share, until few enough remain. If most of them do shape the outline, the tile is
+quartered instead.
 """
 
 import math
@@ -18,18 +19,24 @@ from pyspark.sql import functions as F
 from roadzones.functions import batches
 from roadzones.functions import geometry as g
 from roadzones.operators.carving import Carving
-from roadzones.operators.grid import edge_cells
-from roadzones.operators.overlay import clip_to_zones, hatched, is_crowded
-from roadzones.operators.shapes import EDGE, others, settled, shape_edges
-from roadzones.runtime import materialize
+from roadzones.operators.grid import cell_of, edge_cells
+from roadzones.operators.overlay import clip_to_zones, hatched
+from roadzones.operators.shapes import EDGE, derive, others, settled, shape_edges
+from roadzones.runtime import materialize, stage
 
 MAX_CAPSULES_PER_TILE = 20_000
 
+# A cell is a crowd if more vertices than this start in it, far more than buildings side by side could have.
+CROWD_VERTICES = 4_000
+_CROWD_CELL_M = 128.0
+
 _CHUNK_ROWS = 2_500
 _ROWS_PER_PARTITION = 1_000_000
 _SHAPES_PER_CHUNK = 500
 _THINNING_TILE_M = 512.0
 _CAPSULES_AFTER_THINNING = 1_500
+_SAMPLED_OF_A_FULL_TILE = 400
+_SMALLEST_TILE_M = 1.0
 
 
 class Dissolved(NamedTuple):
@@ -106,25 +113,40 @@ def _tiled(capsules: DataFrame, tile_size: float, by: Sequence[str]) -> DataFram
     return edge_cells(seeded, tile_size, "radius")
 
 
-def _thin_crowds(
-    tiled: DataFrame, tile: list[str], tile_size: float, max_per_tile: int
-) -> tuple[DataFrame, int, list[DataFrame]]:
-    """The capsules that are left, their number before, and the result of each pass with its links."""
+class _Thinned(NamedTuple):
+    """The capsules of the tiles that ``fit`` a task, of those that stay ``overfull``, and ``passes`` with links."""
+
+    fit: DataFrame
+    overfull: DataFrame | None
+    rows_before: int
+    passes: list[DataFrame]
+
+
+def _thin_crowds(tiled: DataFrame, sizes: DataFrame, tile: list[str], tile_size: float, max_per_tile: float) -> _Thinned:
+    """Thin the tiles whose ``count`` in ``sizes`` is too high. The counts may be estimates."""
     calm, passes, all_rows, crowd_before = [], [], 0, math.inf
     while True:
-        sizes = tiled.groupBy(*tile).count()
-        rows, crowd = (value or 0 for value in sizes.agg(F.sum("count"), F.max("count")).first())
+        rows, crowd = (int(value or 0) for value in sizes.agg(F.sum("count"), F.max("count")).first())
         all_rows = max(all_rows, rows)
-        # Thinning stops paying once nearly every capsule that is left shapes the outline.
-        if crowd <= max_per_tile or crowd > 0.75 * crowd_before:
-            return reduce(DataFrame.unionByName, calm, tiled), all_rows, passes
-        shares = materialize(sizes.where(F.col("count") > max_per_tile))
+        if crowd <= max_per_tile:
+            return _Thinned(reduce(DataFrame.unionByName, calm, tiled), None, all_rows, passes)
+        shares = stage(sizes.where(F.col("count") > max_per_tile))
         calm.append(tiled.join(shares, tile, "left_anti"))
+        # Thinning stops paying once nearly every capsule that is left shapes the outline.
+        if crowd > 0.75 * crowd_before:
+            return _Thinned(reduce(DataFrame.unionByName, calm), tiled.join(shares, tile, "left_semi"), all_rows, passes)
         share = F.pmod(F.xxhash64("seed"), F.ceil(F.col("count") / max_per_tile))
         crowded = tiled.join(shares, tile).withColumn("share", share).drop("count").distinct()
         thin = partial(_thin_tiles, keys=[*tile, "share"], tile_size=tile_size)
         passes.append(materialize(_gathered(crowded, [*tile, "share"], rows).mapInArrow(thin, _schema(crowded))))
         tiled, crowd_before = passes[-1].where("partner IS NULL").drop("share", "partner"), crowd
+        sizes = tiled.groupBy(*tile).count()
+
+
+def _quartered(tiled: DataFrame, tile_size: float) -> DataFrame:
+    """Each tile's capsules in those of its four quarters that they reach."""
+    quarters = edge_cells(tiled.withColumnsRenamed({"cell_x": "_x", "cell_y": "_y"}), tile_size / 2, "radius")
+    return stage(quarters.where("shiftright(cell_x, 1) = _x AND shiftright(cell_y, 1) = _y").select(*tiled.columns))
 
 
 def dissolve_zones(
@@ -137,27 +159,52 @@ def dissolve_zones(
     """Unite capsules, separately for each value of ``by``. They may have a bigint ``owner``.
 
     Corners of the outline are exact. Arcs between them become chords, or tangents if ``outside``,
-    which stray by 0.12% of the radius at most. ``capsules`` is read twice.
+    which stray by 0.12% of the radius at most. ``capsules`` is read twice, once for a sample.
     """
-    tile = [*by, "cell_x", "cell_y"]
-    tiled, rows, passes = _thin_crowds(_tiled(capsules, tile_size, by), tile, tile_size, max_per_tile)
-    trace = partial(_trace_tiles, keys=tile, tile_size=tile_size, outside=outside)
-    schema = _schema(tiled.select(*tile, "owner"), f"vertices {g.RING_TYPE}", "area_m2 double")
-    distinct = _gathered(tiled, tile, rows).distinct().sortWithinPartitions(*tile)
-    traced = materialize(distinct.mapInArrow(trace, schema))
-    links = (found.where("partner IS NOT NULL").select("owner", "partner") for found in [*passes, traced])
-    outline = traced.where("partner IS NULL").select(*by, "owner", "vertices", "area_m2")
+    tile, share = [*by, "cell_x", "cell_y"], min(1.0, _SAMPLED_OF_A_FULL_TILE / max_per_tile)
+    tiled, passes, traces = _tiled(capsules, tile_size, by), [], []
+    sizes = _tiled(capsules.sample(share, seed=0), tile_size, by).groupBy(*tile).agg((F.count("*") / share).alias("count"))
+    while True:
+        # A tile of the smallest size is traced whatever it holds.
+        limit = max_per_tile if tile_size > _SMALLEST_TILE_M else math.inf
+        thinned = _thin_crowds(tiled, sizes, tile, tile_size, limit)
+        trace = partial(_trace_tiles, keys=tile, tile_size=tile_size, outside=outside)
+        schema = _schema(tiled.select(*tile, "owner"), f"vertices {g.RING_TYPE}", "area_m2 double")
+        distinct = _gathered(thinned.fit, tile, thinned.rows_before).distinct().sortWithinPartitions(*tile)
+        traces.append(materialize(distinct.mapInArrow(trace, schema)))
+        passes += thinned.passes
+        if thinned.overfull is None:
+            break
+        tiled, tile_size = _quartered(thinned.overfull, tile_size), tile_size / 2
+        sizes = tiled.groupBy(*tile).count()
+
+    links = (found.where("partner IS NOT NULL").select("owner", "partner") for found in [*passes, *traces])
+    outline = reduce(DataFrame.union, traces).where("partner IS NULL").select(*by, "owner", "vertices", "area_m2")
     return Dissolved(outline, reduce(DataFrame.union, links))
 
 
+def split_off_crowds(zones: DataFrame, by: Sequence[str] = ()) -> tuple[DataFrame, DataFrame | None]:
+    """The zones of ordinary places, and those of the cells where they pile up; None if they do so nowhere."""
+    cell = ["_home", *by]
+    placed = derive(zones, _home=cell_of("rings[0][0].x", "rings[0][0].y", g.double(_CROWD_CELL_M)))
+    sizes = placed.groupBy(*cell).agg(F.expr("sum(size(flatten(rings))) AS vertices"))
+    crowds = sizes.where(F.col("vertices") > CROWD_VERTICES).select(*cell)
+    if crowds.isEmpty():
+        return zones, None
+    crowds = stage(crowds)
+    ordinary, crowded = (placed.join(crowds, cell, how).select(*zones.columns) for how in ("left_anti", "left_semi"))
+    return ordinary, materialize(crowded)
+
+
 def thin_zones(zones: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Fewer zones that cover the same ground for each value of ``by``, which is all that they keep.
 
     Where only the union matters, this spares pairing every road in a crowd with every zone in it.
     """
-    zones = zones.select(*by, "radius", "rings", "filled")
+    zones, tile = zones.select(*by, "radius", "rings", "filled"), [*by, "cell_x", "cell_y"]
     tiled = _tiled(shape_edges(zones), _THINNING_TILE_M, by)
-    left, _, _ = _thin_crowds(tiled, [*by, "cell_x", "cell_y"], _THINNING_TILE_M, _CAPSULES_AFTER_THINNING)
+    fit, overfull, *_ = _thin_crowds(tiled, tiled.groupBy(*tile).count(), tile, _THINNING_TILE_M, _CAPSULES_AFTER_THINNING)
+    left = fit if overfull is None else fit.unionByName(overfull)
     rings = f"array(array({g.point('x1', 'y1')}, {g.point('x2', 'y2')}))"
     edges = left.select(*by, "radius", *EDGE).distinct().selectExpr(*by, "radius", rings, "false")
     return materialize(zones.where("filled").union(edges))
@@ -165,9 +212,8 @@ def thin_zones(zones: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 def clip_to_union(lines: DataFrame, zones: DataFrame, by: Sequence[str]) -> DataFrame:
     """As ``clip_to_zones``, where all that matters is what the zones of each value of ``by`` reach together."""
-    crowded = is_crowded(lines, zones)
-    needed = thin_zones(zones, by) if crowded else zones.select(*by, "radius", "rings", "filled")
-    return clip_to_zones(lines, needed, split_hot_cells=crowded)
+    ordinary, crowded = split_off_crowds(zones.select(*by, "radius", "rings", "filled"), by)
+    return clip_to_zones(lines, ordinary if crowded is None else ordinary.union(thin_zones(crowded, by)))
 
 
 def _trace_shapes(shapes: pa.ListArray, radii: np.ndarray) -> pa.StructArray:

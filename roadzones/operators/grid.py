@@ -4,18 +4,19 @@ After Patel and DeWitt, "Partition based spatial-merge join" (1996). A pair that
 cells is reported by only one of them (Dittrich and Seeger, 2000), so no ``distinct`` is needed.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from roadzones.functions import geometry as g
 from roadzones.operators.shapes import EDGE, MEASURED_EDGE, derive, emit_where, others, stacked
-from roadzones.operators.skew import HotKeys, hot_keys, salted_join, sampled
+from roadzones.operators.skew import hot_keys, salted, salted_join, sampled
 
 OTHER_EDGE = ("u1", "v1", "u2", "v2")
 
 # A box more than _MAX_SPAN cells wide moves to a grid whose cells are _LEVEL_STEP times as wide.
-_MAX_SPAN = 64
+_MAX_SPAN = 32
 _LEVEL_STEP = 16
 
 
@@ -109,63 +110,91 @@ def _in_cells(edges: DataFrame, capsules: DataFrame, cell_size: float) -> tuple[
     return as_other_edges(keyed_edge_cells(capsules, cell_size, "radius")), keyed_edge_cells(edges, cell_size)
 
 
-def crowded_cells(edges: DataFrame, capsules: DataFrame, cell_size: float, on: Sequence[str] = ()) -> list[HotKeys]:
-    """The cells with thousands of capsules and those with thousands of edges, as far as samples show."""
-    return hot_keys(["cell", *on], *_in_cells(sampled(edges), sampled(capsules), cell_size))
-
-
-def edge_join(
-    edges: DataFrame, capsules: DataFrame, cell_size: float, on: Sequence[str] = (), split_hot_cells: bool = True
-) -> DataFrame:
+def edge_join(edges: DataFrame, capsules: DataFrame, cell_size: float, on: Sequence[str] = ()) -> DataFrame:
     """Pair edges with the capsules that may reach them, once for each ``cell`` they share.
 
     The capsule's edge comes back as ``u1, v1, u2, v2``. Rows only meet if they agree in ``on``.
     Crowded cells are split over several tasks.
     """
-    hot = crowded_cells(edges, capsules, cell_size, on) if split_hot_cells else ()
-    return salted_join(*_in_cells(edges, capsules, cell_size), ["cell", *on], hot).where(edge_boxes_within("radius"))
+    keys = ["cell", *on]
+    hot = hot_keys(keys, *_in_cells(sampled(edges), sampled(capsules), cell_size))
+    return salted_join(*_in_cells(edges, capsules, cell_size), keys, hot).where(edge_boxes_within("radius"))
+
+
+class _Grids:
+    """Two sets of boxes of any size. A pair meets in the one grid that suits its larger box.
+
+    Both inputs are first scanned for the grids they need, so they should be cheap to read again.
+    """
 
+    # Whether two rows of one ``_level`` and ``cell`` are in the grid that is meant for them.
+    OWN_GRID = "_level = greatest(_left, _right)"
 
-def _with_level(df: DataFrame, bounds: str, name: str, cell_size: float) -> DataFrame:
-    extent = f"greatest({bounds}.xmax - {bounds}.xmin, {bounds}.ymax - {bounds}.ymin)"
-    level = f"int(ceil(log({_LEVEL_STEP}, greatest({extent} / {g.double(cell_size * _MAX_SPAN)}, 1D))))"
-    return emit_where(df, f"{extent} < double('inf')", df.columns, **{name: level})
+    def __init__(self, left: DataFrame, right: DataFrame, cell_size: float, on: Sequence[str] = ()) -> None:
+        extent = "greatest(bbox.xmax - bbox.xmin, bbox.ymax - bbox.ymin)"
+        level = f"int(ceil(log({_LEVEL_STEP}, greatest({extent} / {g.double(cell_size * _MAX_SPAN)}, 1D))))"
+        self._left = emit_where(left, f"{extent} < double('inf')", left.columns, _left=level)
+        self._right = emit_where(right, f"{extent} < double('inf')", right.columns, _right=level)
+        self._in_use = stacked(self._left.select("_left"), self._right.select("_right")).distinct().collect()
+        self.size = f"({g.double(cell_size)} * pow({_LEVEL_STEP}, _level))"
+        self.keys = ["cell", "_level", *on]
 
+    def _entered(self, df: DataFrame, own: str, other: str) -> DataFrame:
+        """Enter each box in its own grid, and in every coarser one that the other side uses."""
+        partners = sorted({row[other] for row in self._in_use} - {None}) or [0]
+        levels = ", ".join(f"greatest({own}, {level})" for level in partners)
+        return box_cells(df.selectExpr("*", f"explode(array_distinct(array({levels}))) AS _level"), self.size)
 
-def _level_cells(df: DataFrame, bounds: str, own: str, partners: set[int], size: str) -> DataFrame:
-    """Enter each box in its own grid, and in every coarser one that the other side uses."""
-    levels = ", ".join(f"greatest({own}, {level})" for level in sorted(partners) or [0])
-    return box_cells(df.selectExpr("*", f"explode(array_distinct(array({levels}))) AS _level"), size, bounds)
+    def cells(self, choose: Callable[[DataFrame], DataFrame] = lambda df: df) -> tuple[DataFrame, DataFrame]:
+        return self._entered(choose(self._left), "_left", "_right"), self._entered(choose(self._right), "_right", "_left")
+
+    def hot_cells(self) -> DataFrame | None:
+        return hot_keys(self.keys, *self.cells(sampled))
 
 
 def bbox_join(left: DataFrame, right: DataFrame, cell_size: float, on: Sequence[str] = ()) -> DataFrame:
     """Pair rows whose ``bbox`` overlap or touch, exactly once. The right box becomes ``other_bbox``.
 
-    Boxes may be of any size: a pair meets in the grid that suits its larger box. Both inputs are
-    first scanned for the grids they need, so they should be cheap to read again.
+    Boxes may be of any size, and crowded cells are split over several tasks. Both inputs are read repeatedly.
     """
-    left = _with_level(left, "bbox", "_left", cell_size)
-    right = _with_level(right.withColumnRenamed("bbox", "other_bbox"), "other_bbox", "_right", cell_size)
-    in_use = stacked(left.select("_left"), right.select("_right")).distinct().collect()
-    left_levels, right_levels = ({row[side] for row in in_use} - {None} for side in ("_left", "_right"))
-
-    size = f"({g.double(cell_size)} * pow({_LEVEL_STEP}, _level))"
-    left = _level_cells(left, "bbox", "_left", right_levels, size)
-    right = _level_cells(right, "other_bbox", "_right", left_levels, size)
-    corner = cell_of("greatest(bbox.xmin, other_bbox.xmin)", "greatest(bbox.ymin, other_bbox.ymin)", size)
+    grids = _Grids(left, right, cell_size, on)
+    left, right = grids.cells()
+    corner = cell_of("greatest(bbox.xmin, other_bbox.xmin)", "greatest(bbox.ymin, other_bbox.ymin)", grids.size)
     return (
-        salted_join(left, right, ["cell", "_level", *on])
-        .where(f"{g.boxes_meet('bbox', 'other_bbox')} AND _level = greatest(_left, _right) AND cell = {corner}")
+        salted_join(left, right.withColumnRenamed("bbox", "other_bbox"), grids.keys, grids.hot_cells())
+        .where(f"{g.boxes_meet('bbox', 'other_bbox')} AND {grids.OWN_GRID} AND cell = {corner}")
         .drop("cell", "_level", "_left", "_right")
     )
 
 
-def keep_near(df: DataFrame, key: str, places: DataFrame, pad: float, cell_size: float) -> DataFrame:
-    """The rows whose ``bbox`` may lie within ``pad`` of that of some place: all that do, and a few more.
+def with_partner(left: DataFrame, right: DataFrame, where: str, cell_size: float, on: Sequence[str] = ()) -> DataFrame:
+    """The left rows whose ``bbox`` meets that of some right row for which ``where`` holds.
 
-    The places shrink to the set of cells they touch, so no pairs are formed.
+    ``where`` sees the right row as the struct ``other``. This semi join stops at the first partner, so
+    crowds do not multiply rows; but a row comes back once for each cell, or part of a crowded cell, in
+    which it finds one. Boxes may be of any size. Both inputs are read repeatedly.
     """
-    size = g.double(cell_size)
-    cells = box_cells(places.selectExpr(f"{g.padded('bbox', g.double(pad))} AS bbox"), size).select("cell").distinct()
-    near = box_cells(df.select(key, "bbox"), size).join(cells, "cell", "left_semi")
-    return df.join(near.select(key), key, "left_semi")
+    grids = _Grids(left, right, cell_size, on)
+    asking, partners, keys = salted(*grids.cells(), grids.keys, grids.hot_cells())
+    other = f"struct({', '.join(right.columns)}) AS other"
+    partners = partners.selectExpr(*(f"{key} AS _other_{key}" for key in keys), "_right", other)
+    tests = [*(f"{key} = _other_{key}" for key in keys), grids.OWN_GRID, g.boxes_meet("bbox", "other.bbox"), f"({where})"]
+    return asking.join(partners.hint("merge"), F.expr(" AND ".join(tests)), "left_semi").select(*left.columns)
+
+
+def keys_near(df: DataFrame, keys: Sequence[str], places: DataFrame, pad: float, cell_size: float) -> DataFrame:
+    """The ``keys`` of the rows whose ``bbox`` may lie within ``pad`` of that of some place: all that do, and a few more.
+
+    The places shrink to the set of cells they touch, so no pairs are formed. A key may come back several times.
+    """
+    around = places.selectExpr(f"{g.padded('bbox', g.double(pad))} AS bbox")
+    grids = _Grids(df.select(*keys, "bbox"), around, cell_size)
+    rows, touched = grids.cells()
+    touched = touched.selectExpr("cell AS _cell", "_level AS _place_level", "_right").distinct()
+    near = rows.join(touched, F.expr(f"cell = _cell AND _level = _place_level AND {grids.OWN_GRID}"), "left_semi")
+    return near.select(*keys)
+
+
+def keep_near(df: DataFrame, key: str, places: DataFrame, pad: float, cell_size: float) -> DataFrame:
+    """The rows that ``keys_near`` finds."""
+    return df.join(keys_near(df, [key], places, pad, cell_size), key, "left_semi")

@@ -88,7 +88,7 @@ def close_gaps(zones: DataFrame, closing_m: float, by: Sequence[str] = ()) -> Ma
 def clip_to_mask(lines: DataFrame, mask: Mask) -> DataFrame:
     """The stretches of lines inside the mask. The lines' attributes must identify them."""
     keys = others(lines, "path")
-    near_rim = clip_to_capsules(line_edges(lines), mask.margin(), 2 * mask.closing_m, mask.by, split_hot_cells=False)
+    near_rim = clip_to_capsules(line_edges(lines), mask.margin(), 2 * mask.closing_m, mask.by)
     end = "named_struct('from_m', {0}.m, 'to_m', {0}.m, 'x1', {0}.x, 'y1', {0}.y)"
     ends = lines.selectExpr(*keys, f"inline(array({end.format('path[0]')}, {end.format('element_at(path, -1)')}))")
     # What is left between the parts near the rim lies wholly inside or wholly outside.

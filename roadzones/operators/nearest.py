@@ -9,9 +9,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadzones.functions import geometry as g
-from roadzones.operators.grid import as_other_edges, crowded_cells, edge_cells
+from roadzones.operators.grid import as_other_edges, edge_cells
 from roadzones.operators.proximity import contacts, with_edge_distance
 from roadzones.operators.shapes import buffer_zones, derive, shape_edges
+from roadzones.operators.skew import hot_keys, salted_join, sampled
 from roadzones.runtime import materialize
 
 _CELL_M = 256.0
@@ -46,8 +47,9 @@ def _distant_contacts(shapes: DataFrame, lines: DataFrame, key: str, line_key: s
         cells = parents.join(children, ["parent_x", "parent_y"]).drop("parent_x", "parent_y")
         cells = _promising(cells, key, _CELL_M * 2**bits, tie_m)
 
-    searching = shape_edges(shapes).join(cells.select(key, "cell_x", "cell_y"), key)
-    pairs = searching.join(as_other_edges(edges).hint("merge"), ["cell_x", "cell_y"])
+    cell = ["cell_x", "cell_y"]
+    searching = materialize(shape_edges(shapes).join(cells.select(key, *cell), key))
+    pairs = salted_join(searching, as_other_edges(edges), cell, hot_keys(cell, sampled(searching), sampled(edges)))
     return with_edge_distance(pairs).selectExpr(key, line_key, "gap AS distance_m")
 
 
@@ -62,11 +64,9 @@ def nearest_join(
     def least(found: DataFrame, name: str, *more: str) -> DataFrame:
         return found.groupBy(key, *more).agg(F.min("distance_m").alias(name))
 
-    searching = buffer_zones(shapes, usual_m + tie_m)
-    if any(crowded_cells(shape_edges(lines), shape_edges(searching), _CELL_M)):
-        # In a crowd, first find how far each shape has to look. That shuffles no pairs.
-        needed = least(contacts(lines, searching, _CELL_M), "radius")
-        searching = materialize(buffer_zones(shapes.join(needed, key), tie_m))
+    # Finding first how far each shape has to look shuffles no pairs, however crowded the place.
+    needed = least(contacts(lines, buffer_zones(shapes, usual_m + tie_m), _CELL_M), "radius")
+    searching = materialize(buffer_zones(shapes.join(needed, key), tie_m))
     pairs = materialize(least(contacts(lines, searching, _CELL_M), "gap", line_key))
     remote = materialize(shapes.join(pairs.where(F.col("gap") <= usual_m), key, "left_anti"))
     if not remote.isEmpty() and not lines.isEmpty():

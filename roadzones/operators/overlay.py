@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 
 from roadzones.functions import geometry as g
 from roadzones.operators.containment import clip_to_polygons
-from roadzones.operators.grid import cell_of, crowded_cells, edge_join
+from roadzones.operators.grid import cell_of, edge_join
 from roadzones.operators.proximity import CELL_M
 from roadzones.operators.shapes import derive, emit_where, line_edges, others, shape_edges
 from roadzones.runtime import concurrently
@@ -39,14 +39,10 @@ def _side_crossing(name: str, sign: str) -> dict[str, str]:
 
 
 def clip_to_capsules(
-    edges: DataFrame,
-    capsules: DataFrame,
-    cell_size: float = CELL_M,
-    on: Sequence[str] = (),
-    split_hot_cells: bool = True,
+    edges: DataFrame, capsules: DataFrame, cell_size: float = CELL_M, on: Sequence[str] = ()
 ) -> DataFrame:
     """One row per measured edge and capsule that reaches it, with the interval that is reached."""
-    pairs = edge_join(edges, capsules, cell_size, on, split_hot_cells)
+    pairs = edge_join(edges, capsules, cell_size, on)
     keep = others(pairs, "cell", "u1", "v1", "u2", "v2")
     crossed = derive(
         pairs,
@@ -99,14 +95,7 @@ def hatched(zones: DataFrame, max_lines: float = MAX_HATCH_LINES) -> DataFrame:
     )
 
 
-def is_crowded(lines: DataFrame, zones: DataFrame, on: Sequence[str] = ()) -> bool:
-    """Whether lines or zones pile up anywhere, far beyond what streets and buildings side by side could."""
-    return any(crowded_cells(line_edges(lines), shape_edges(zones), CELL_M, on))
-
-
-def clip_to_zones(
-    lines: DataFrame, zones: DataFrame, cell_size: float = CELL_M, on: Sequence[str] = (), split_hot_cells: bool = True
-) -> DataFrame:
+def clip_to_zones(lines: DataFrame, zones: DataFrame, cell_size: float = CELL_M, on: Sequence[str] = ()) -> DataFrame:
     """The parts of lines within ``radius`` of each shape, the inside of polygons included.
 
     Returns measured edges with an interval and the attributes of both sides. A pair's intervals
@@ -116,7 +105,7 @@ def clip_to_zones(
     edges, polygons = line_edges(lines), zones.where("filled")
     reached, all_hatched = concurrently(
         lines.sparkSession,
-        lambda: clip_to_capsules(edges, shape_edges(zones), cell_size, on, split_hot_cells),
+        lambda: clip_to_capsules(edges, shape_edges(zones), cell_size, on),
         polygons.isEmpty,
     )
     if not all_hatched:

@@ -6,49 +6,62 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from roadzones.runtime import stage
+
 ROWS_PER_SALT = 2000
 SAMPLE_FRACTION = 0.02
 
-# The hottest keys are named in the plan itself. Any beyond them are left to adaptive skew handling.
-_MAX_HOT_KEYS = 200
-_MAX_SALTS = 1024
 _TOTAL_SALTS = 256
 
-# For each hash of an overfull key, the number of parts to split its rows into.
-HotKeys = dict[int, int]
-
 
 def sampled(df: DataFrame) -> DataFrame:
     return df.sample(SAMPLE_FRACTION, seed=0)
 
 
-def hot_keys(keys: Sequence[str], *samples: DataFrame) -> list[HotKeys]:
-    """The overfull keys of some ``sampled`` frames. Samples only steer the layout, never the result."""
-    hashed = (df.select(F.lit(n).alias("side"), F.xxhash64(*keys).alias("key")) for n, df in enumerate(samples))
-    counts = reduce(DataFrame.union, hashed).groupBy("side", "key").count()
-    salts = counts.withColumn("salts", F.ceil(F.col("count") / (SAMPLE_FRACTION * ROWS_PER_SALT)))
-    hottest = salts.where("salts > 2").orderBy(F.desc("salts")).take(_MAX_HOT_KEYS)
-    return [{row.key: min(row.salts, _MAX_SALTS) for row in hottest if row.side == n} for n in range(len(samples))]
+def hot_keys(keys: Sequence[str], left: DataFrame, right: DataFrame) -> DataFrame | None:
+    """The keys that are overfull on either ``sampled`` side of a join, however many; None if there are none.
+
+    Each has its hash ``_hot``, and the ``_parts0`` and ``_parts1`` to split the two sides into. The table is
+    stored, so Spark knows its size and broadcasts it only while it is small. Samples only steer the
+    layout, never the result.
+    """
+    hashed = (df.select(F.lit(n).alias("side"), F.xxhash64(*keys).alias("_hot")) for n, df in enumerate((left, right)))
+    parts = (F.ceil(F.count_if(F.col("side") == n) / (SAMPLE_FRACTION * ROWS_PER_SALT)) for n in (0, 1))
+    counts = reduce(DataFrame.union, hashed).groupBy("_hot").agg(*(p.alias(f"_parts{n}") for n, p in enumerate(parts)))
+    hot = counts.where("_parts0 > 2 OR _parts1 > 2")
+    return None if hot.isEmpty() else stage(hot)
+
+
+def salted(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], hot: DataFrame | None
+) -> tuple[DataFrame, DataFrame, list[str]]:
+    """Both sides and the keys to join them on. A side's ``hot`` keys are dealt out, and copied to each part of the other."""
+    if hot is None:
+        return left, right, list(keys)
+    salted_keys = [*keys, "_salt0", "_salt1"]
+
+    def dealt(df: DataFrame, own: int) -> DataFrame:
+        rows = df.withColumn("_hot", F.xxhash64(*keys)).join(hot, "_hot", "left")
+        part = f"pmod(xxhash64({', '.join(hashable(df))}), greatest(_parts{own}, 1)) AS _salt{own}"
+        copies = f"explode(sequence(0L, greatest(_parts{1 - own}, 1) - 1)) AS _salt{1 - own}"
+        return spread(rows.selectExpr(*df.columns, part, copies), *salted_keys)
+
+    return dealt(left, 0), dealt(right, 1), salted_keys
+
+
+def hashable(df: DataFrame) -> list[str]:
+    """The columns that Spark can hash, which are those without a map."""
+    return [name for name, kind in df.dtypes if "map<" not in kind]
 
 
-def salted_join(left: DataFrame, right: DataFrame, keys: Sequence[str], hot: Sequence[HotKeys] = ()) -> DataFrame:
-    """Inner join in which each side's ``hot`` keys are dealt out, and their partners copied to every part.
+def salted_join(left: DataFrame, right: DataFrame, keys: Sequence[str], hot: DataFrame | None) -> DataFrame:
+    """Inner join in which the pairs of each ``hot`` key are spread over many tasks.
 
     It is always a sort-merge join, which spills. Size estimates do not see through ``explode``, so
     they could not be trusted to choose a broadcast.
     """
-    sides, salts = [left, right], []
-    key_hash = f"xxhash64({', '.join(keys)})"
-    for n, parts in enumerate(hot):
-        if parts:
-            entries = ", ".join(f"{key}L, {count}" for key, count in parts.items())
-            count = f"IF({key_hash} IN ({', '.join(f'{key}L' for key in parts)}), map({entries})[{key_hash}], 1)"
-            salts.append(f"_salt{n}")
-            sides[n] = sides[n].selectExpr("*", f"int(pmod(xxhash64(*), {count})) AS {salts[-1]}")
-            sides[1 - n] = sides[1 - n].selectExpr("*", f"explode(sequence(0, {count} - 1)) AS {salts[-1]}")
-    if salts:
-        sides = [spread(side, *keys, *salts) for side in sides]
-    return sides[0].join(sides[1].hint("merge"), [*keys, *salts]).drop(*salts)
+    left, right, keys = salted(left, right, keys, hot)
+    return left.join(right.hint("merge"), keys).drop("_salt0", "_salt1")
 
 
 def spread(df: DataFrame, *keys: str) -> DataFrame:

@@ -6,6 +6,9 @@ A *segment* is all of one road within one trigger's radius. *Zones* are the segm
 straight line, and the residential roads. The *mask* closes the gaps between zones. A *candidate* is
 all of one main road inside the mask. It is kept if it is related to a segment, which keeps out
 roads that merely run parallel to a protected one. Residential roads are always kept whole.
+
+Where triggers pile up, those of that cell alone are thinned to the few that cover the same ground.
+Their single segments are only cut for the roads whose verdict could depend on them.
 """
 
 from collections.abc import Sequence
@@ -16,12 +19,13 @@ from pyspark.sql import functions as F
 
 from roadzones.functions import geometry as g
 from roadzones.functions import tags
-from roadzones.operators.dissolve import thin_zones
+from roadzones.operators.dissolve import split_off_crowds, thin_zones
+from roadzones.operators.grid import keys_near, with_partner
 from roadzones.operators.intervals import thin_intervals, union_intervals
 from roadzones.operators.morphology import Mask, clip_to_mask, close_gaps
-from roadzones.operators.overlay import clip_to_zones, hatched, is_crowded
+from roadzones.operators.overlay import clip_to_zones, hatched
 from roadzones.operators.pieces import cut_pieces, gathered_pieces, pieces_length, to_multi
-from roadzones.operators.proximity import edges_within, with_partner
+from roadzones.operators.proximity import edges_within
 from roadzones.operators.selection import distinct_triggers, select_relevant_roads
 from roadzones.operators.shapes import (
     EDGE,
@@ -32,6 +36,7 @@ from roadzones.operators.shapes import (
     line_edges,
     others,
     trim_edges,
+    with_bbox,
 )
 from roadzones.operators.streets import Streets
 from roadzones.rules import DEFAULT_RULES, NOISE, SOCIAL, Rules
@@ -85,24 +90,48 @@ class Analysis:
         if not self.rules.residential_roads_trigger:
             roads = roads.where(~tags.is_residential(self.rules))
         lines = roads.select(*self.key, "name", "path")
-        return clip_to_zones(lines, zones.drop("copies"), on=self.by, split_hot_cells=self._crowded)
+        return clip_to_zones(lines, zones.drop("copies"), on=self.by)
+
+    def _near(self, rows: DataFrame, places: DataFrame, pad: float = 0) -> DataFrame:
+        """The rows whose road may come within ``pad`` of the ``bbox`` of some place."""
+        boxes = with_bbox(self.roads.select(*self.key, "path"), "array(path)")
+        return rows.join(keys_near(boxes, self.key, places, pad, _BOX_CELL_M), self.key, "left_semi")
+
+    @cached_property
+    def _by_density(self) -> tuple[DataFrame, DataFrame | None]:
+        return split_off_crowds(self.triggers, self.by)
+
+    @property
+    def _crowds(self) -> DataFrame | None:
+        return self._by_density[1]
+
+    @cached_property
+    def _reached_outside_crowds(self) -> DataFrame:
+        return materialize(self._clip(self.roads, self._by_density[0]))
 
     @cached_property
-    def _crowded(self) -> bool:
-        return is_crowded(self.roads, self.triggers, self.by)
+    def _roads_at_crowds(self) -> DataFrame:
+        reach = max(self.rules.social_radius_m, self.rules.noise_radius_m)
+        return materialize(self._near(self.roads, with_bbox(self._crowds, "rings"), reach + g.EPSILON))
+
+    @cached_property
+    def _covered_by_crowds(self) -> DataFrame:
+        reached = self._clip(self._roads_at_crowds, thin_zones(self._crowds, [*self.by, "trigger_type"]))
+        return materialize(thin_intervals(reached, others(reached, "from_m", "to_m")))
 
     @cached_property
     def reached(self) -> DataFrame:
         """All segments, as overlapping intervals on the edges of their roads."""
-        return materialize(self._clip(self.roads, self.triggers))
+        found = self._reached_outside_crowds
+        if self._crowds is not None:
+            found = found.unionByName(materialize(self._clip(self._roads_at_crowds, self._crowds)))
+        return found
 
     @cached_property
     def triggered(self) -> DataFrame:
         """Intervals that cover the same road for each type. In a crowd, that takes far fewer triggers."""
-        if not self._crowded:
-            return self.reached.drop("trigger_fid")
-        reached = self._clip(self.roads, thin_zones(self.triggers, [*self.by, "trigger_type"]))
-        return materialize(thin_intervals(reached, others(reached, "from_m", "to_m")))
+        found = self._reached_outside_crowds.drop("trigger_fid")
+        return found if self._crowds is None else found.unionByName(self._covered_by_crowds)
 
     def _as_shapes(self, intervals: DataFrame) -> DataFrame:
         """Gather the intervals that agree in all attributes into ``edges`` with a ``bbox``."""
@@ -115,11 +144,6 @@ class Analysis:
         shapes = derive(self._as_shapes(reached).drop("fid", "trigger_fid"), shape=g.fingerprint("array(edges)"))
         return materialize(shapes.dropDuplicates(others(shapes, "edges", "bbox")).drop("shape"))
 
-    @cached_property
-    def _segments(self) -> DataFrame | None:
-        """All segments as shapes, unless a crowd would make too many."""
-        return None if self._crowded else self._distinct_segments(self.reached)
-
     @cached_property
     def extended_zones(self) -> DataFrame:
         """The capsules around all triggered road. Roads stored twice give theirs once."""
@@ -170,13 +194,13 @@ class Analysis:
         attributes = dict.fromkeys([*self.key, "name", *on])
         asking = candidates.selectExpr(*attributes, f"{edges} AS edges", f"{around} AS bbox")
         matching = partial(with_partner, where=where, cell_size=_BOX_CELL_M, on=[*self.by, *on])
-        segments = self._segments
-        if segments is None:
-            # Only a road whose triggered part passes the test as a whole can have a segment that does.
-            suspects = matching(self._as_shapes(self.triggered), asking)
-            roads = materialize(self.roads.join(suspects, self.key, "left_semi"))
-            segments = self._distinct_segments(self._clip(roads, self.triggers))
-        return matching(asking, segments).select(*self.key, *on)
+        reached = self._near(self._reached_outside_crowds, asking)
+        if self._crowds is not None:
+            # Only a road whose covered part passes the test as a whole can have a segment that does.
+            suspects = matching(materialize(self._as_shapes(self._covered_by_crowds)), asking)
+            roads = materialize(self._roads_at_crowds.join(suspects, self.key, "left_semi"))
+            reached = reached.unionByName(self._clip(roads, self._crowds))
+        return matching(asking, self._distinct_segments(reached)).select(*self.key, *on)
 
     def with_namesake(self, candidates: DataFrame, within_m: float) -> DataFrame:
         """The keys of the candidates with a segment on a road of their own name within some distance."""
@@ -185,9 +209,7 @@ class Analysis:
     @cached_property
     def _related(self) -> DataFrame:
         """The keys of the candidates that have no segment of their own, but are related to another's."""
-        spark = self.triggered.sparkSession
-        candidates, _ = concurrently(spark, lambda: self.candidates, lambda: self._segments)
-        doubtful, touching = candidates.where("own_types IS NULL"), _within(g.double(self.rules.contact_m))
+        doubtful, touching = self.candidates.where("own_types IS NULL"), _within(g.double(self.rules.contact_m))
         if self.rules.same_name_m is None:
             return self.near_segments(doubtful, f"name = other.name OR {touching}", 0)
         namesakes = self.with_namesake(doubtful, self.rules.same_name_m)
@@ -234,8 +256,10 @@ class Analysis:
         )
         return whole.union(main).withColumn("reason", lookup(REASONS, F.col("category")))
 
-    def result(self) -> DataFrame:
-        """One row per kept road: ``fid, osm_id, name, highway, justification, length_m, geom``."""
-        return self.eligible(self.rules.name_every_reason).selectExpr(
-            *self.by, "fid", "osm_id", "name", "highway", "reason AS justification", "length_m", "geom"
+    def result(self, with_category: bool = False) -> DataFrame:
+        """One row per kept road: ``fid, osm_id, name, highway, justification, length_m, geom``, and its ``category``."""
+        named = F.lit(self.rules.name_every_reason) | (F.col("category") == "residential")
+        justification = F.when(named, F.col("reason")).otherwise(REASONS["gapfill"]).alias("justification")
+        return self.eligible(with_category or self.rules.name_every_reason).select(
+            *self.by, "fid", "osm_id", "name", "highway", justification, "length_m", "geom", *["category"] * with_category
         )

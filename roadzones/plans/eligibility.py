@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from roadzones.operators.keys import require_key
 from roadzones.operators.ordering import assign_ids
-from roadzones.operators.shapes import with_bbox
+from roadzones.operators.shapes import others, with_bbox
 from roadzones.plans.analysis import Analysis
 from roadzones.rules import DEFAULT_RULES, DOCUMENTED_RULES, Rules
-from roadzones.runtime import materialize, new_folder, store
+from roadzones.runtime import new_folder, store
 from roadzones.sources.layers import Area, read_layer, with_location
 from roadzones.sources.tables import LAYER_TABLES, Layers, table_path
 
@@ -21,26 +21,31 @@ RESULT_COLUMNS = ("fid", "id", "osm_id", "name", "highway", "justification", "le
 
 def numbered_result(result: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """Sort kept roads by location, number them in that order, and make sure that ``id`` is a key."""
-    located = materialize(with_location(with_bbox(result, "geom")))
-    numbered = assign_ids(located, ["location", "fid"], within)
+    numbered = assign_ids(with_location(with_bbox(result, "geom")), ["location", "fid"], within)
     require_key(numbered, "id", within)
-    return numbered.select(*within, *RESULT_COLUMNS, "bbox")
+    return numbered.select(*within, *RESULT_COLUMNS, *others(result, *within, *RESULT_COLUMNS), "bbox")
 
 
 def run_analysis(
-    spark: SparkSession, data_dir: str, result_path: str, rules: Rules = DEFAULT_RULES, area: Area | None = None
+    spark: SparkSession,
+    data_dir: str,
+    result_path: str,
+    rules: Rules = DEFAULT_RULES,
+    area: Area | None = None,
+    with_category: bool = False,
 ) -> DataFrame:
     """Analyse the layers in ``data_dir``, replace the table at ``result_path``, and return a reader of it.
 
     With ``area``, only the features that it selects take part. The table is stored by location, so
-    ``read_layer(spark, result_path, area)`` reads little more than that area.
+    ``read_layer(spark, result_path, area)`` reads little more than that area. If ``with_category``, it
+    also holds each road's ``category``.
     """
     if area is None:
         layers = Layers.read(spark, data_dir)
     else:
         paths = [table_path(spark, data_dir, name) for name in LAYER_TABLES.values()]
         layers = Layers(*(read_layer(spark, path, area) for path in paths))
-    return store(numbered_result(Analysis(layers, rules).result()), result_path).select(*RESULT_COLUMNS)
+    return store(numbered_result(Analysis(layers, rules).result(with_category)), result_path).select(*RESULT_COLUMNS)
 
 
 def eligible_segments(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:

@@ -1,5 +1,8 @@
 """What-if scenarios: planners' own trigger tags and radii."""
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,13 +18,26 @@ from roadzones.sources.tables import Layers, read_table
 
 MAX_RADIUS_M = 1000
 
+# Up to this many different tags are written into the plan, where they filter at the scan.
+_TAGS_IN_PLAN = 1000
 
-def _scenario_zones(features: DataFrame, rules: DataFrame) -> DataFrame:
-    """Each shape once per scenario that it matches, with the widest radius of those rules."""
+
+def _tags_of_interest(features: DataFrame, rules: DataFrame) -> DataFrame:
+    """``geom, tag_key, tag_value`` for at least those tags that some rule names."""
+    named = rules.select("tag_key", "tag_value").distinct().take(_TAGS_IN_PLAN + 1)
+    if len(named) <= _TAGS_IN_PLAN:
+        values = {key: [value for other, value in named if other == key] for key, _ in sorted(named)}
+        tests = ((F.col(key) if key in tags.TAG_COLUMNS else tags.tag(key)).isin(values[key]) for key in values)
+        features = features.where(reduce(or_, tests, F.lit(False)))
     in_columns = F.create_map(*(part for key in tags.TAG_COLUMNS for part in (F.lit(key), F.col(key))))
     in_tags = F.map_filter(tags.tags_or_empty(), lambda key, _: ~key.isin(*tags.TAG_COLUMNS))
-    tagged = features.select("geom", F.explode(F.map_concat(in_columns, in_tags)).alias("tag_key", "tag_value"))
-    matched = tagged.join(rules.where(f"radius_m > 0 AND radius_m <= {MAX_RADIUS_M}"), ["tag_key", "tag_value"])
+    return features.select("geom", F.explode(F.map_concat(in_columns, in_tags)).alias("tag_key", "tag_value"))
+
+
+def _scenario_zones(features: DataFrame, rules: DataFrame) -> DataFrame:
+    """Each shape once per scenario that it matches, with the widest radius of those rules."""
+    rules = rules.where(f"radius_m > 0 AND radius_m <= {MAX_RADIUS_M}")
+    matched = _tags_of_interest(features, rules).join(rules, ["tag_key", "tag_value"])
     return as_shapes(matched.groupBy("scenario", "geom").agg(F.max("radius_m").alias("radius")))
 
 

@@ -7,18 +7,22 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from roadzones.operators import skew
+from roadzones.functions import geometry as g
+from roadzones.operators import dissolve, grid, skew
 from roadzones.operators.chains import order_chains, pair_ends
 from roadzones.operators.components import connected_components
+from roadzones.operators.grid import bbox_join, keep_near, with_partner
 from roadzones.operators.ordering import assign_ids, in_slices, lower_median, with_neighbour, with_row_number
-from roadzones.operators.overlay import is_crowded
 from roadzones.operators.paths import network_distances
+from roadzones.operators.shapes import EDGE
 from roadzones.plans.analysis import Analysis
 from roadzones.plans.facilities import nearest_main_road_per_facility
+from roadzones.rules import RULE_SETS
 from roadzones.sources.tables import Layers
 from tests.support import plane
 from tests.support.builders import point, road, write_tables
-from tests.support.compare import assert_same, rows_of
+from tests.support.compare import assert_result_between, assert_same, rows_of
+from tests.support.world import World
 
 
 @pytest.fixture
@@ -49,14 +53,56 @@ def test_totals_and_medians(lopsided):
     assert_same(rows_of(medians), [(key, statistics.median_low(values) >> 21) for key, values in groups.items()])
 
 
+def tasks_per(df, *keys):
+    return [row[-1] for row in df.select(*keys, F.spark_partition_id()).distinct().groupBy(*keys).count().collect()]
+
+
 def test_salting_splits_a_hot_key_and_keeps_all_pairs(lopsided, monkeypatch):
     monkeypatch.setattr(skew, "ROWS_PER_SALT", 200)
     partners = lopsided.select("key").distinct().selectExpr("key", "explode(sequence(1, IF(key = 3, 2000, 2))) AS n")
     hot = skew.hot_keys(["key"], skew.sampled(lopsided), skew.sampled(partners))
-    assert [len(keys) for keys in hot] == [1, 1]
+    assert sorted((row["_parts0"] > 2, row["_parts1"] > 2) for row in hot.collect()) == [(False, True), (True, False)]
     joined = skew.salted_join(lopsided, partners, ["key"], hot)
     assert_same(rows_of(joined), rows_of(lopsided.join(partners, "key")))
-    assert joined.select("key", F.spark_partition_id()).where("key = -1").distinct().count() > 1
+    assert tasks_per(joined.select("key", F.spark_partition_id().alias("task")).where("key = -1"))[0] > 1
+
+
+def test_hundreds_of_hot_keys_are_all_split(spark, monkeypatch):
+    monkeypatch.setattr(skew, "ROWS_PER_SALT", 100)
+    rows, partners = spark.range(900_000).selectExpr("id % 300 AS key", "id"), spark.range(300).toDF("key")
+    joined = skew.salted_join(rows, partners, ["key"], skew.hot_keys(["key"], skew.sampled(rows), skew.sampled(partners)))
+    tasks = tasks_per(joined, "key")
+    assert len(tasks) == 300 and min(tasks) > 1 and joined.count() == 900_000
+
+
+def boxes(spark, name, count, corner, size):
+    return spark.range(count).selectExpr(f"id AS {name}", f"{g.box(corner, corner, *[f'{corner} + {size}'] * 2)} AS bbox")
+
+
+def test_box_joins_within_one_cell_run_in_several_tasks(spark, monkeypatch):
+    monkeypatch.setattr(skew, "ROWS_PER_SALT", 100)
+    left, right = boxes(spark, "a", 1000, "id / 100D", 20), boxes(spark, "b", 1000, "id / 100D", 20)
+    pairs, partnered = bbox_join(left, right, 512), with_partner(left, right, "a = 2 * other.b", 512)
+    assert tasks_per(pairs) == tasks_per(partnered) == [4]
+    assert pairs.count() == 1000**2 and partnered.select("a").distinct().count() == 500
+
+
+def test_a_huge_box_makes_few_rows_and_still_finds_its_partners(spark):
+    huge, small = boxes(spark, "a", 1, "0D", 100_000), boxes(spark, "b", 30, "id * 9000D", 10)
+    assert all(side.count() < 200 for side in grid._Grids(huge, small, 512).cells())
+    assert {row.b for row in with_partner(small, huge, "true", 512).collect()} == set(range(12))
+    assert {row.b for row in keep_near(small, "b", huge, 50, 512).collect()} == set(range(12))
+    assert keep_near(huge, "a", small, 50, 512).count() == 1
+
+
+def test_a_tile_whose_capsules_all_shape_the_outline_is_quartered(spark, monkeypatch):
+    spots = [(9.0 + 18 * (n % 25), 9.0 + 18 * (n // 25)) for n in range(625)]
+    discs = spark.createDataFrame([(n, *spot, *spot, 10.0) for n, spot in enumerate(spots)], ["owner", *EDGE, "radius"])
+    sizes, quartered = [], dissolve._quartered
+    monkeypatch.setattr(dissolve, "_quartered", lambda tiled, size: sizes.append(size) or quartered(tiled, size))
+    whole, split = (dissolve.dissolve_zones(discs, 500, max_per_tile=limit) for limit in (1000, 300))
+    assert sizes == [500] and connected_components(split.links).where("component = 0").count() == 625
+    assert split.outline.agg(F.sum("area_m2")).first()[0] == pytest.approx(whole.outline.agg(F.sum("area_m2")).first()[0], 1e-4)
 
 
 def test_components_of_a_long_path_a_star_and_strays(spark, many_partitions):
@@ -104,23 +150,34 @@ def test_distances_cross_many_blocks(spark):
     assert_same(rows_of(found.where("x < 1200 AND y < 1200")), [row for row in expected if row[2] <= 12])
 
 
-def test_a_crowd_is_thinned_without_changing_the_result(spark, tmp_path, monkeypatch):
+@pytest.mark.parametrize("rule_set", RULE_SETS)
+def test_a_crowd_and_a_village_match_brute_force(spark, tmp_path, monkeypatch, rule_set):
     spots = np.random.default_rng(7).uniform(0, 40, (1800, 2)) @ [1, 1j] + 1000
-    crowd = [point(100 + n, spot, building="house") for n, spot in enumerate(spots.tolist())]
+    homes = [point(100 + n, spot, building="house") for n, spot in enumerate([*spots.tolist(), 1020 + 9020j])]
     roads = [
-        road(1, 0, 2000 + 30j, name="A"),
-        road(2, 900 + 100j, 1100 + 100j, 1100 - 60j, name="A"),
-        road(3, 900 + 110j, 1110 + 110j, 1110 - 60j, name="B"),
+        row
+        for first, at in ((1, 0j), (11, 9000j))
+        for row in (
+            road(first, at, at + 2000 + 30j, name="A"),
+            road(first + 1, at + 900 + 100j, at + 1100 + 100j, at + 1100 - 60j, name="A"),
+            road(first + 2, at + 900 + 110j, at + 1110 + 110j, at + 1110 - 60j, name="B"),
+        )
     ]
-    layers = Layers.read(spark, write_tables(tmp_path, crowd + roads))
-    plain = Analysis(layers)
+    folder = write_tables(tmp_path, homes + roads)
+    layers, rules = Layers.read(spark, folder), RULE_SETS[rule_set]
+    plain = Analysis(layers, rules)
     expected = rows_of(plain.eligible(categorized=True))
-    assert not is_crowded(plain.roads, plain.triggers) and {row["fid"] for row in expected} == {1, 2}
+    assert {row["fid"] for row in expected} == {1, 2, 11, 12}
 
+    monkeypatch.setattr(dissolve, "CROWD_VERTICES", 100)
     monkeypatch.setattr(skew, "ROWS_PER_SALT", 100)
-    thinned = Analysis(layers)
-    assert_same(rows_of(thinned.eligible(categorized=True)), expected)
+    thinned, world = Analysis(layers, rules), World.read(folder)
+    rows = rows_of(thinned.eligible(categorized=True))
+    assert_same(rows, expected)
+    bounds = world.bounds if rule_set == "default" else world.documented_bounds
+    assert_result_between([{**row, "id": n} for n, row in enumerate(rows, 1)], world, bounds)
     assert thinned.triggered.count() < plain.triggered.count() / 10
+    assert dissolve.split_off_crowds(thinned.triggers)[0].count() == 1
 
 
 def test_nearest_roads_in_a_crowd(run, tmp_path, monkeypatch):
