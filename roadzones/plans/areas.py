@@ -19,7 +19,7 @@ from roadzones.runtime import concurrently, materialize, materialize_all, new_fo
 from roadzones.sources.layers import boxed, mercator_box, write_layer
 from roadzones.sources.quarantine import accepted, quarantine
 from roadzones.sources.tables import Layers, read_table
-from roadzones.sources.upserts import AppendTable, UpsertTable
+from roadzones.sources.upserts import UpsertTable
 
 AREAS_PER_WAVE = 100_000
 
@@ -54,34 +54,53 @@ class AreaResults:
     """The analysis results of many areas, stored in ``folder`` and sorted by area.
 
     Areas are analysed in waves. One wave is a single run over all its areas, and is recorded as
-    finished only after its rows are stored.
+    ``finished`` only after its rows are stored. The record holds each area's box and the ``basis`` of its
+    result, a digest of the rules and of the features that take part.
     """
 
     def __init__(self, spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> None:
         self.folder, self.rules = folder, rules
         self.roads = UpsertTable(spark, f"{folder}/roads", _RESULT_SCHEMA, ["area_id"])
         corners = ", ".join(f"{corner} double" for corner in _CORNERS)
-        self.finished = AppendTable(spark, f"{folder}/finished", f"area_id bigint, {corners}")
+        self.finished = UpsertTable(spark, f"{folder}/finished", f"area_id bigint, {corners}, basis string", ["area_id"])
 
-    def rerun(self, layers: Layers, areas: DataFrame) -> None:
-        """Analyse some valid areas, replacing their rows and no others."""
-        wave = self.finished.next_batch()
+    def _basis(self, layers: Layers) -> str:
+        row = F.xxhash64("fid", "osm_id", F.to_json(F.struct(*tags.TAG_COLUMNS, "tags")), "geom")
+        total = layers.features().where(takes_part(self.rules)).agg(F.sum(row.cast("decimal(20)"))).first()[0]
+        return f"{self.rules.digest}/{total}"
+
+    def _analyse(self, layers: Layers, areas: DataFrame) -> None:
+        wave = self.finished.last_batch() + 1
         features = select_by_areas(layers.features().where(takes_part(self.rules)), areas)
         selected = Layers.split(materialize(features.drop("bbox", "area_box")))
         result = numbered_result(Analysis(selected, self.rules, by=["area_id"]).result(), within=["area_id"])
         self.roads.commit(wave, result, removed=areas)
-        self.finished.append(wave, areas)
+        self.finished.commit(wave, areas)
+
+    def rerun(self, layers: Layers, areas: DataFrame) -> None:
+        """Analyse some valid areas, replacing their rows and no others."""
+        self._analyse(layers, areas.withColumn("basis", F.lit(self._basis(layers))))
 
     def resume(self, layers: Layers, areas: DataFrame, areas_per_wave: int = AREAS_PER_WAVE) -> None:
-        """Quarantine the invalid areas, and analyse those that are not finished or whose box has changed."""
-        valid = quarantine(check_areas(areas), self.folder)
-        pending = materialize(valid.join(self.finished.read(), ["area_id", *_CORNERS], "left_anti"))
+        """Make the stored rows those of ``areas``, analysing only what is not finished for this box and basis.
+
+        Invalid areas are quarantined. They lose their rows, as do areas that are no longer listed.
+        """
+        valid = quarantine(check_areas(areas), self.folder).withColumn("basis", F.lit(self._basis(layers)))
+        finished = self.finished.read()
+        gone, pending = materialize_all(
+            finished.join(valid, "area_id", "left_anti"), valid.join(finished, finished.columns, "left_anti")
+        )
+        if not gone.isEmpty():
+            wave = self.finished.last_batch() + 1
+            self.roads.remove(wave, gone)
+            self.finished.remove(wave, gone)
         waves = math.ceil(pending.count() / areas_per_wave)
         for wave in range(waves):
-            self.rerun(layers, pending.where(F.pmod(F.xxhash64("area_id"), F.lit(waves)) == wave))
+            self._analyse(layers, pending.where(F.pmod(F.xxhash64("area_id"), F.lit(waves)) == wave))
 
     def read(self) -> DataFrame:
-        return self.roads.read()
+        return self.roads.read(before=self.finished.last_batch() + 1)
 
 
 def eligible_segments_per_area(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:

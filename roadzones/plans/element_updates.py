@@ -1,7 +1,5 @@
 """Merging the change feed into stored nodes and ways, and into the lines built from them."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,10 +7,9 @@ from roadzones.functions import tags
 from roadzones.operators import assembly
 from roadzones.operators.shapes import metric_length, stacked
 from roadzones.runtime import concurrently, materialize, new_folder
-from roadzones.sources.edits import by_arrival
 from roadzones.sources.quarantine import accepted
-from roadzones.sources.tables import TAGS, Elements, read_table
-from roadzones.sources.upserts import UpsertTable
+from roadzones.sources.tables import SCHEMAS, TAGS, Elements, read_table
+from roadzones.sources.upserts import Intake, UpsertTable
 
 CHANGE_BATCHES = 2
 
@@ -30,20 +27,20 @@ class ChangedElements:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.table = UpsertTable(spark, path, _ELEMENT_SCHEMA, ["id", "element_type"], partition_by=("element_type",))
+        self.intake = Intake(spark, f"{path}/changes", SCHEMAS["osm_changes"], "change_id")
 
     def load(self, nodes: DataFrame, ways: DataFrame) -> None:
         nodes = assembly.current(nodes).withColumn("element_type", F.lit("node"))
         ways = assembly.current(ways).withColumn("element_type", F.lit("way"))
         self.table.load(stacked(nodes, ways).selectExpr("*", "bigint(NULL) AS change_id", "false AS deleted"))
 
-    def apply(self, batches: Sequence[DataFrame]) -> None:
-        """Merge the batches of a feed, starting with the first that is not finished.
+    def apply(self, feed: DataFrame, batches: int = CHANGE_BATCHES) -> None:
+        """Finish a batch that was begun, then merge all changes of the feed that are new, in ``batches`` by arrival.
 
         The highest version wins. On a tie the stored row does, and then the lowest ``change_id``.
         """
         rank = F.expr("struct(version, change_id IS NULL, ~change_id)")
-        finished = self.table.last_batch()
-        for number, changes in enumerate(batches[finished:], finished + 1):
+        for number, changes in self.intake.batches(feed, self.table.last_batch(), batches):
             known = changes.where("element_type IN ('node', 'way') AND op IN ('create', 'modify', 'delete')")
             states = known.selectExpr(
                 "* EXCEPT (lon, lat, refs)",
@@ -54,21 +51,20 @@ class ChangedElements:
             )
             self.table.merge(number, states, rank)
 
-    def read(self) -> DataFrame:
-        return self.table.read().where("NOT deleted").drop("deleted").withColumn("tags", tags.tags_or_empty())
+    def read(self, before: int | None = None) -> DataFrame:
+        return self.table.read(before).where("NOT deleted").drop("deleted").withColumn("tags", tags.tags_or_empty())
 
 
-def _changed_elements(spark: SparkSession, data_dir: str, batches: Sequence[DataFrame], path: str) -> ChangedElements:
+def _changed_elements(spark: SparkSession, data_dir: str, batches: int, path: str) -> ChangedElements:
     elements = ChangedElements(spark, path)
     elements.load(read_table(spark, data_dir, "osm_nodes"), read_table(spark, data_dir, "osm_ways"))
-    elements.apply(batches)
+    elements.apply(read_table(spark, data_dir, "osm_changes"), batches)
     return elements
 
 
 def apply_element_changes(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """The nodes and ways that remain once the change feed is merged into them, batch by batch."""
-    batches = by_arrival(read_table(spark, data_dir, "osm_changes"), CHANGE_BATCHES)
-    return _changed_elements(spark, data_dir, batches, folder or new_folder(spark, "elements")).read()
+    return _changed_elements(spark, data_dir, CHANGE_BATCHES, folder or new_folder(spark, "elements")).read()
 
 
 def _lines(nodes: DataFrame, ways: DataFrame) -> DataFrame:
@@ -80,43 +76,46 @@ def stored_lines(nodes: DataFrame, ways: DataFrame, path: str) -> UpsertTable:
     """The line layer at ``path``, built from delivered elements unless it is there already."""
     lines = _lines(assembly.current(nodes), assembly.current(ways))
     table = UpsertTable(nodes.sparkSession, path, lines.schema, ["osm_id"])
-    table.load(lines)
+    if not table.is_loaded():
+        table.load(materialize(lines))
     return table
 
 
-def update_lines(table: UpsertTable, batch: int, elements: DataFrame, changes: DataFrame) -> DataFrame:
-    """Rebuild only the ways that ``changes`` touch, from the ``elements`` after them, and merge what differs.
+def _differing(old: DataFrame, new: DataFrame) -> DataFrame:
+    """``osm_id, old, new`` for the lines that differ; a side without a line is NULL."""
 
-    Returns ``osm_id, old, new`` for those lines; a side without a line is NULL.
-    """
+    def whole(lines: DataFrame, name: str) -> DataFrame:
+        comparable = lines.withColumn("tags", F.sort_array(F.map_entries("tags")))
+        return comparable.select("osm_id", F.struct("*").alias(name))
+
+    return whole(old, "old").join(whole(new, "new"), "osm_id", "full").where("old IS DISTINCT FROM new")
+
+
+def update_lines(table: UpsertTable, batch: int, elements: DataFrame, changes: DataFrame) -> None:
+    """Rebuild only the ways that ``changes`` touch, from the ``elements`` after them, and merge what differs."""
     nodes, ways, _ = Elements.split(elements)
     changed_nodes, changed_ways, _ = Elements.split(changes.select("element_type", "id").distinct())
     moved = ways.selectExpr("id", "explode(refs) AS ref").join(changed_nodes.toDF("ref"), "ref", "left_semi")
     touched = materialize(moved.select("id").union(changed_ways).distinct())
     ways = materialize(ways.join(touched, "id", "left_semi"))
     needed = nodes.join(ways.selectExpr("explode(refs) AS id").distinct(), "id", "left_semi")
-
-    def whole(lines: DataFrame, name: str) -> DataFrame:
-        comparable = lines.withColumn("tags", F.sort_array(F.map_entries("tags")))
-        return comparable.select("osm_id", F.struct("*").alias(name))
-
-    old, new = whole(table.matching(batch, touched.toDF("osm_id")), "old"), whole(_lines(needed, ways), "new")
-    differing = materialize(old.join(new, "osm_id", "full").where("old IS DISTINCT FROM new"))
+    differing = materialize(_differing(table.matching(batch, touched.toDF("osm_id")), _lines(needed, ways)))
     upserts = differing.where("new IS NOT NULL").select("new.*").withColumn("tags", F.map_from_entries("tags"))
     table.commit(batch, upserts, removed=differing.where("new IS NULL"))
-    return differing
 
 
 def rebuild_changed_lines(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Update a stored line layer from the change feed, and list the lines 'added', 'removed' or 'modified'."""
-    nodes, ways, changes = (read_table(spark, data_dir, name) for name in ("osm_nodes", "osm_ways", "osm_changes"))
+    nodes, ways = (read_table(spark, data_dir, name) for name in ("osm_nodes", "osm_ways"))
     folder = folder or new_folder(spark, "changed-lines")
     lines, elements = concurrently(
         spark,
         lambda: stored_lines(nodes, ways, f"{folder}/lines"),
-        lambda: _changed_elements(spark, data_dir, [changes], f"{folder}/elements"),
+        lambda: _changed_elements(spark, data_dir, 1, f"{folder}/elements"),
     )
-    differing = update_lines(lines, 1, elements.read(), changes)
+    for batch in range(lines.last_batch() + 1, elements.table.last_batch() + 1):
+        update_lines(lines, batch, elements.read(before=batch + 1), elements.intake.taken.read_batch(batch))
+    differing = _differing(*(lines.matching(batch, lines.changed_keys()) for batch in (1, None)))
     lengths = {f"{side}_length_m": metric_length(f"{side}.vertices") for side in ("old", "new")}
     retagged = " OR ".join(f"old.{name} IS DISTINCT FROM new.{name}" for name in (*tags.TAG_COLUMNS, "tags"))
     return differing.withColumns(lengths).selectExpr(

@@ -13,7 +13,7 @@ from roadzones.plans.importing import ROADS_TABLE, import_folder
 from roadzones.rules import DEFAULT_RULES, Rules
 from roadzones.runtime import concurrently, new_folder
 from roadzones.sources import folders
-from roadzones.sources.extracts import download_folder
+from roadzones.sources.extracts import download_folder, list_extracts
 from roadzones.sources.geojson import read_geojson, write_geojson
 from roadzones.sources.layers import read_layer
 from roadzones.sources.tables import Layers, read_table
@@ -28,24 +28,24 @@ LABELS = {
     "gapfill": "Gap filling (distance < 500 m)",
 }
 
-_ROAD_PROPERTIES = {"fid": "bigint", "osm_id": "bigint", "name": "string", "highway": "string"}
-_ELIGIBLE_PROPERTIES = {"id": "bigint", **_ROAD_PROPERTIES, "justification": "string"}
+ROAD_PROPERTIES = {"fid": "bigint", "osm_id": "bigint", "name": "string", "highway": "string"}
+ELIGIBLE_PROPERTIES = {"id": "bigint", **ROAD_PROPERTIES, "justification": "string"}
 
 
 def publish_eligible(result: DataFrame, path: str) -> None:
-    write_geojson(result, path, "geom", "MultiLineString", list(_ELIGIBLE_PROPERTIES))
+    write_geojson(result, path, "geom", "MultiLineString", list(ELIGIBLE_PROPERTIES))
 
 
 def publish_roads(lines: DataFrame, path: str) -> None:
-    write_geojson(major_roads(lines), path, "geom.rings", "LineString", list(_ROAD_PROPERTIES))
+    write_geojson(major_roads(lines), path, "geom.rings", "LineString", list(ROAD_PROPERTIES))
 
 
 def read_published_eligible(spark: SparkSession, path: str) -> DataFrame:
-    return read_geojson(spark, path, "MultiLineString", _ELIGIBLE_PROPERTIES)
+    return read_geojson(spark, path, "MultiLineString", ELIGIBLE_PROPERTIES)
 
 
 def read_published_roads(spark: SparkSession, path: str) -> DataFrame:
-    return read_geojson(spark, path, "LineString", _ROAD_PROPERTIES)
+    return read_geojson(spark, path, "LineString", ROAD_PROPERTIES)
 
 
 def export_eligible_geojson(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
@@ -61,7 +61,7 @@ def export_context_roads_geojson(spark: SparkSession, data_dir: str, folder: str
     path = folder or new_folder(spark, "published-roads")
     publish_roads(read_table(spark, data_dir, "map_lines"), path)
     return read_published_roads(spark, path).selectExpr(
-        *_ROAD_PROPERTIES,
+        *ROAD_PROPERTIES,
         "size(coordinates) AS n_vertices",
         "coordinates[0][0] AS first_lon",
         "coordinates[0][1] AS first_lat",
@@ -104,8 +104,9 @@ class StageFailed(RuntimeError):
 def build_map(spark: SparkSession, input_folder: str, output_folder: str, rules: Rules = DEFAULT_RULES) -> None:
     """Import, analyse and publish, into ``layers``, ``result`` and ``map`` under ``output_folder``.
 
-    Each finished stage leaves a marker. A call after a stop continues with the first unfinished
-    stage; a call after a complete run starts a new one.
+    The file ``progress`` lists the finished stages, each with what it went by. A call after a stop continues
+    with the first stage that is unfinished, or was done for other extracts, going by their names and sizes,
+    or for other rules. A call after a complete run starts a new one.
     """
     layers, result, published = (f"{output_folder}/{name}" for name in ("layers", "result", "map"))
     stages = {
@@ -117,16 +118,18 @@ def build_map(spark: SparkSession, input_folder: str, output_folder: str, rules:
             lambda: publish_roads(read_layer(spark, f"{layers}/{ROADS_TABLE}.parquet"), f"{published}/roads"),
         ),
     }
-    markers = folders.children(spark, f"{output_folder}/finished")
-    run = sum(marker.endswith("-publish") for marker in markers) + 1
-    for name, work in stages.items():
-        if f"{run}-{name}" in markers:
+    extracts = list_extracts(spark, input_folder).agg(F.bit_xor(F.xxhash64("file_name", "n_bytes"))).first()[0]
+    marks, progress = [f"import {extracts}\n", f"analyse {rules.digest}\n", "publish\n"], f"{output_folder}/progress"
+    done = folders.read_text(spark, progress)
+    for number, (name, work) in enumerate(stages.items()):
+        if done.startswith("".join(marks[: number + 1])) and not done.endswith(marks[-1]):
             continue
+        folders.write_text(spark, progress, done := "".join(marks[:number]))
         try:
             work()
         except Exception as error:
             raise StageFailed(f"The stage '{name}' failed: {error}") from error
-        folders.touch(spark, f"{output_folder}/finished/{run}-{name}")
+    folders.write_text(spark, progress, "".join(marks))
 
 
 def _with_published_length(features: DataFrame) -> DataFrame:

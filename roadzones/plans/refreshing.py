@@ -4,8 +4,6 @@ An edit can only change the roads within ``Rules.influence_m`` of it, and those
 features within that distance of them. Each batch analyses just that part of the map again.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 
 from roadzones.functions import geometry as g
@@ -14,10 +12,10 @@ from roadzones.operators.selection import select_relevant_roads
 from roadzones.plans.analysis import Analysis, takes_part
 from roadzones.rules import DEFAULT_RULES, Rules
 from roadzones.runtime import concurrently, materialize, new_folder
-from roadzones.sources.edits import EditedLayers, by_arrival, check_edits
+from roadzones.sources.edits import EditedLayers, check_edits
 from roadzones.sources.quarantine import accepted, rejected
 from roadzones.sources.tables import SCHEMAS, Layers, read_table
-from roadzones.sources.upserts import AppendTable, UpsertTable
+from roadzones.sources.upserts import AppendTable, Intake, UpsertTable
 
 EDIT_BATCHES = 2
 
@@ -33,13 +31,14 @@ def _side_by_side(old: DataFrame, new: DataFrame) -> DataFrame:
 
 
 class RefreshedResult:
-    """The layers, the result and the quarantined edits, stored side by side in ``folder``."""
+    """The layers, the result, the edits taken so far and the quarantined ones, stored side by side in ``folder``."""
 
     def __init__(self, spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> None:
         self.spark, self.rules = spark, rules
         self.layers = EditedLayers(spark, f"{folder}/layers", rules.metric_srid)
         self.result = UpsertTable(spark, f"{folder}/result", _RESULT_SCHEMA, ["fid"])
         self.quarantine = AppendTable(spark, f"{folder}/quarantine", f"{SCHEMAS['feature_edits']}, reason string")
+        self.intake = Intake(spark, f"{folder}/edits", SCHEMAS["feature_edits"], "edit_id")
 
     def load(self, layers: Layers) -> None:
         """Store the layers and their first result, unless an earlier run has."""
@@ -50,10 +49,9 @@ class RefreshedResult:
 
         concurrently(self.spark, lambda: self.layers.load(layers), analyse)
 
-    def apply(self, batches: Sequence[DataFrame]) -> None:
-        """Apply the batches of a feed, starting with the first whose result is not stored."""
-        finished = self.result.last_batch()
-        for number, edits in enumerate(batches[finished:], finished + 1):
+    def apply(self, feed: DataFrame, batches: int = EDIT_BATCHES) -> None:
+        """Finish a batch that was begun, then apply all edits of the feed that are new, in ``batches`` by arrival."""
+        for number, edits in self.intake.batches(feed, self.result.last_batch(), batches):
             self._apply(number, check_edits(edits))
 
     def _apply(self, number: int, edits: DataFrame) -> None:
@@ -67,7 +65,7 @@ class RefreshedResult:
         changes = materialize(before.union(features).join(edited, "fid", "left_semi").select("bbox"))
         reach = self.rules.influence_m + self.rules.contact_m
         roads = select_relevant_roads(Layers.split(features).lines, self.rules).select("fid", "bbox")
-        affected = materialize(keep_near(roads, "fid", changes, reach, _CELL_M))
+        affected = materialize(keep_near(materialize(roads), "fid", changes, reach, _CELL_M))
         context = materialize(keep_near(features, "fid", affected, reach, _CELL_M))
 
         fresh = Analysis(Layers.split(context), self.rules).result().join(affected, "fid", "left_semi")
@@ -90,5 +88,5 @@ def refresh_eligible_segments(spark: SparkSession, data_dir: str, folder: str |
     """Apply the edits to a stored result in batches by arrival, and report which roads came and went."""
     refreshed = RefreshedResult(spark, folder or new_folder(spark, "refreshed"))
     refreshed.load(Layers.read(spark, data_dir))
-    refreshed.apply(by_arrival(read_table(spark, data_dir, "feature_edits"), EDIT_BATCHES))
+    refreshed.apply(read_table(spark, data_dir, "feature_edits"))
     return refreshed.changes()

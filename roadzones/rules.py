@@ -1,5 +1,6 @@
 """The tag lists and distances that decide which roads qualify for 30 km/h."""
 
+import hashlib
 from dataclasses import dataclass
 
 SOCIAL = "social_facilities"
@@ -48,6 +49,11 @@ class Rules:
             if not getattr(self, name) > 0:
                 raise ValueError(f"{name} must be above 0")
 
+    @property
+    def digest(self) -> str:
+        """A short text that differs between rule sets, for telling which one a stored result follows."""
+        return hashlib.sha256(repr(self).encode()).hexdigest()[:16]
+
     @property
     def road_classes(self) -> tuple[str, ...]:
         return (*self.residential_classes, *self.main_classes)

@@ -1,6 +1,6 @@
 """Intermediate results that outlive any executor, and running independent jobs side by side."""
 
-import tempfile
+import os
 import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
@@ -17,7 +17,8 @@ from roadzones.sources import folders
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 
-    Only a single-machine session may leave the setting out; it then gets a temporary folder.
+    Only a single-machine session may leave the setting out. It then uses the folder that the variable
+    ROADZONES_SCRATCH names, or else its warehouse.
     """
     context = spark.sparkContext
     in_use = context.getCheckpointDir()
@@ -25,7 +26,7 @@ def shared_folder(spark: SparkSession) -> str:
     if folder is None:
         if context.master != "local" and not context.master.startswith("local["):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
-        folder = tempfile.mkdtemp(prefix="roadzones-")
+        folder = os.environ.get("ROADZONES_SCRATCH") or f"{spark.conf.get('spark.sql.warehouse.dir')}/_scratch"
     if in_use is None:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")

@@ -1,7 +1,5 @@
 """Edits to the features of the layers: which are valid, and in which order they count."""
 
-from itertools import pairwise
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,17 +33,6 @@ def edit_order() -> Column:
     return F.struct("edited_at", "edit_id")
 
 
-def by_arrival(feed: DataFrame, count: int) -> list[DataFrame]:
-    """Split a feed into ``count`` batches that each cover an equal span of ``received_at``."""
-    arrival = F.unix_micros("received_at")
-    first, last = feed.agg(F.min(arrival), F.max(arrival)).first()
-    if first is None:
-        return []
-    span = (last - first) // count + 1
-    starts = [F.timestamp_micros(F.lit(first + n * span)) for n in range(count + 1)]
-    return [feed.where((feed.received_at >= start) & (feed.received_at < end)) for start, end in pairwise(starts)]
-
-
 class EditedLayers:
     """The three layers as one stored table, partitioned by ``layer``, that takes edits in any order.
 

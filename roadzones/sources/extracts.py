@@ -17,11 +17,13 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from roadzones.runtime import materialize, new_folder, stage
+from roadzones.sources import folders
 from roadzones.sources.pbf import BlockReader, DamagedExtract
 from roadzones.sources.tables import MEMBERS, TAGS, read_table
 
 EXTRACT_SUFFIX = ".osm.pbf"
 
+FILE_SCHEMA = "file_name string, n_bytes bigint, modified_at timestamp"
 ELEMENT_SCHEMA = (
     "file_name string, element_type string, id bigint, version int, changed_at timestamp, user_id bigint, "
     f"lon double, lat double, refs array<bigint>, {MEMBERS}, {TAGS}"
@@ -32,6 +34,7 @@ _BLOCK_SCHEMA = "file_name string, block_type string, start bigint, size bigint,
 # A block unpacks to many times its size, so a decoding task gets little input.
 _BYTES_PER_TASK = 64 * 1024 * 1024
 _MAX_TASKS = 200_000
+_NAMES_PER_BATCH = 10_000
 
 
 class Extracts(NamedTuple):
@@ -44,24 +47,27 @@ class Extracts(NamedTuple):
         return self.files.where("reason IS NOT NULL").select("file_name", "reason")
 
 
-def _open_folder(folder: str) -> tuple[fs.FileSystem, str]:
-    scheme, separator, rest = folder.partition(":/")
-    if not separator or scheme == "file":
-        return fs.LocalFileSystem(), f"/{rest.lstrip('/')}" if separator else folder
-    return fs.FileSystem.from_uri(f"s3:/{rest}" if scheme == "s3a" else folder)
+def _list(tasks: Iterator[pa.RecordBatch], folder: str, schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    file_system, path = folders.arrow_location(folder)
+    for _ in tasks:
+        files = [info for info in file_system.get_file_info(fs.FileSelector(path)) if info.is_file]
+        columns = [[getattr(info, name) for info in files] for name in ("base_name", "size", "mtime")]
+        yield from pa.table(columns, schema=schema).to_batches(_NAMES_PER_BATCH)
 
 
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
-    """``file_name, n_bytes`` of every file directly in a folder, empty and hidden ones too."""
-    file_system, path = _open_folder(folder)
-    files = [info for info in file_system.get_file_info(fs.FileSelector(path, allow_not_found=True)) if info.is_file]
-    names, sizes = pa.array([f.base_name for f in files], pa.string()), pa.array([f.size for f in files], pa.int64())
-    return spark.createDataFrame(pa.table({"file_name": names, "n_bytes": sizes}))
+    """``file_name, n_bytes, modified_at`` of every file directly in a folder, empty and hidden ones too.
+
+    A task takes the listing, once.
+    """
+    if not folders.exists(spark, folder):
+        raise FileNotFoundError(f"There is no folder {folder}")
+    return materialize(_map_files(spark.range(1, numPartitions=1), _list, folder, FILE_SCHEMA))
 
 
 def _locate_blocks(files: Iterator[pa.RecordBatch], folder: str, schema: pa.Schema) -> Iterator[pa.RecordBatch]:
     reader = BlockReader()
-    file_system, path = _open_folder(folder)
+    file_system, path = folders.arrow_location(folder)
     for batch in files:
         for name in batch.column("file_name").to_pylist():
             with file_system.open_input_file(f"{path}/{name}") as file:
@@ -75,7 +81,7 @@ def _locate_blocks(files: Iterator[pa.RecordBatch], folder: str, schema: pa.Sche
 def _decode_blocks(blocks: Iterator[pa.RecordBatch], folder: str, schema: pa.Schema) -> Iterator[pa.RecordBatch]:
     """Yields the elements, and for each block one row without an element that may carry a ``reason``."""
     reader = BlockReader()
-    file_system, path = _open_folder(folder)
+    file_system, path = folders.arrow_location(folder)
     for batch in blocks:
         outcomes = batch.to_pylist()
         for block in (block for block in outcomes if block["reason"] is None):
@@ -92,7 +98,7 @@ def _decode_blocks(blocks: Iterator[pa.RecordBatch], folder: str, schema: pa.Sch
 
 
 def _map_files(df: DataFrame, function, folder: str, ddl: str) -> DataFrame:
-    schema = StructType.fromDDL(ddl)
+    schema, folder = StructType.fromDDL(ddl), folders.qualified(df.sparkSession, folder)
     return df.mapInArrow(partial(function, folder=folder, schema=to_arrow_schema(schema)), schema)
 
 
@@ -111,16 +117,21 @@ def decode_extracts(files: DataFrame, folder: str) -> Extracts:
     return Extracts(elements.join(states.where("reason IS NOT NULL"), "file_name", "left_anti"), states)
 
 
-def read_osm_pbf(spark: SparkSession, folder: str) -> Extracts:
-    """Decode all ``*.osm.pbf`` files of a folder. ``Elements.split`` makes three tables of the result."""
-    files = list_files(spark, folder)
-    if files.where(F.col("file_name").endswith(EXTRACT_SUFFIX)).isEmpty():
+def list_extracts(spark: SparkSession, folder: str) -> DataFrame:
+    """As ``list_files`` for the ``*.osm.pbf`` files, of which there must be one at least."""
+    files = list_files(spark, folder).where(F.col("file_name").endswith(EXTRACT_SUFFIX))
+    if files.isEmpty():
         raise FileNotFoundError(f"The folder {folder} holds no extract (*{EXTRACT_SUFFIX})")
-    return decode_extracts(files, folder)
+    return files
+
+
+def read_osm_pbf(spark: SparkSession, folder: str) -> Extracts:
+    """Decode all extracts of a folder. ``Elements.split`` makes three tables of the result."""
+    return decode_extracts(list_extracts(spark, folder), folder)
 
 
 def _save_files(batches: Iterator[pa.RecordBatch], folder: str, schema: pa.Schema) -> Iterator[pa.RecordBatch]:
-    file_system, path = _open_folder(folder)
+    file_system, path = folders.arrow_location(folder)
     for batch in batches:
         for name, content in zip(batch.column("file_name").to_pylist(), batch.column("file_bytes")):
             if "/" in name or name in ("", ".", ".."):
@@ -135,8 +146,7 @@ def _save_files(batches: Iterator[pa.RecordBatch], folder: str, schema: pa.Schem
 
 def save_files(files: DataFrame, folder: str) -> int:
     """Let the executors save each row's ``file_bytes`` under its ``file_name``, and count the files."""
-    file_system, path = _open_folder(folder)
-    file_system.create_dir(f"{path}/_partial")
+    folders.make_folder(files.sparkSession, f"{folder}/_partial")
     return _map_files(files.select("file_name", "file_bytes"), _save_files, folder, "file_name string").count()
 
 

@@ -77,10 +77,26 @@ def temporary(spark: SparkSession, prefix: str) -> Iterator[str]:
         file_system.delete(location, True)
 
 
-def touch(spark: SparkSession, path: str) -> None:
-    """Create an empty marker file."""
+def write_text(spark: SparkSession, path: str, text: str = "") -> None:
+    """Create or replace a small file."""
     file_system, location = _locate(spark, path)
-    file_system.create(location).close()
+    stream = file_system.create(location)
+    try:
+        stream.write(text.encode())
+    finally:
+        stream.close()
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small file, which is empty if there is none."""
+    file_system, location = _locate(spark, path)
+    if not file_system.exists(location):
+        return ""
+    stream = file_system.open(location)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()
 
 
 def require_replaceable(spark: SparkSession, path: str) -> None:

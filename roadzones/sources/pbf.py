@@ -126,22 +126,23 @@ class _DataBlock:
         return nest(members, counts)
 
     def _batch(self, kind: str, ids: np.ndarray, info: Sequence[np.ndarray], **columns: Any) -> pa.RecordBatch:
-        """Anonymised extracts leave ``info`` out or set it to 0."""
-        version, time, user = (values if len(values) else np.zeros_like(ids) for values in info)
+        """``info`` is the version, time, user and whether there is a time. Anonymised extracts have user 0 or none."""
+        version, time, user, timed = (values if len(values) else np.zeros_like(ids) for values in info)
         microseconds = time * (self.block.date_granularity or 1000) * 1000
         return pa.record_batch(
             {
                 "element_type": pa.repeat(kind, len(ids)),
                 "id": ids,
                 "version": version.astype(np.int32),
-                "changed_at": pa.array(microseconds, pa.timestamp("us", "UTC"), mask=time == 0),
+                "changed_at": pa.array(microseconds, pa.timestamp("us", "UTC"), mask=timed == 0),
                 "user_id": pa.array(user, mask=user == 0),
                 **columns,
             }
         )
 
     def _listed(self, kind: str, elements: list[Any], **columns: Any) -> pa.RecordBatch:
-        ids, *info = np.array([(e.id, e.info.version, e.info.timestamp, e.info.uid) for e in elements], np.int64).T
+        fields = [(e.id, (i := e.info).version, i.timestamp, i.uid, i.HasField("timestamp")) for e in elements]
+        ids, *info = np.array(fields, np.int64).T
         (keys, counts), (values, _) = _flattened(elements, "keys"), _flattened(elements, "vals")
         return self._batch(kind, ids, info, tags=self._tags(keys, values, counts), **columns)
 
@@ -157,7 +158,7 @@ class _DataBlock:
         ends = zeros[np.diff(zeros, prepend=-1) % 2 == 1]
         entries = np.delete(packed, ends)
         tags = self._tags(entries[::2], entries[1::2], np.diff(ends, prepend=-1) // 2)
-        info = _integers(dense.denseinfo.version), time, user
+        info = _integers(dense.denseinfo.version), time, user, np.ones_like(time)
         return self._batch("node", ids, info, tags=tags, **self._degrees(lon, lat))
 
 

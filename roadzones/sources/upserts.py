@@ -4,15 +4,20 @@ Batch n only ever writes its own folder, and only reads what the batches before
 it again after a stop therefore gives the same table, and a half-written folder is never read.
 """
 
-from collections.abc import Sequence
+import json
+from collections.abc import Iterator, Sequence
 from functools import reduce
+from itertools import pairwise
+from typing import NamedTuple
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructField, StructType
 
 from roadzones.operators.ordering import latest
-from roadzones.runtime import store
+from roadzones.operators.skew import hashable
+from roadzones.runtime import stage, store
 from roadzones.sources import folders
 
 BATCHES_PER_SNAPSHOT = 16
@@ -45,6 +50,9 @@ class AppendTable:
     def append(self, batch: int, rows: DataFrame) -> DataFrame:
         """Store one batch and return a reader of it."""
         store(rows.select(*self.schema.names), f"{self.path}/batch-{batch}")
+        return self.read_batch(batch)
+
+    def read_batch(self, batch: int) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(f"{self.path}/batch-{batch}")
 
     def read(self, before: int | None = None) -> DataFrame:
@@ -55,11 +63,58 @@ class AppendTable:
         return max(_finished(self.spark, self.path, "batch"), default=0) + 1
 
 
+def by_arrival(feed: DataFrame, count: int) -> list[DataFrame]:
+    """Split a feed into at most ``count`` batches that each cover an equal span of ``received_at``."""
+    arrival = F.coalesce(F.unix_micros("received_at"), F.lit(0))
+    first, last = feed.agg(F.min(arrival), F.max(arrival)).first()
+    if first is None:
+        return []
+    starts = [*range(first, last + 1, (last - first) // count + 1), last + 1]
+    return [feed.where((arrival >= start) & (arrival < end)) for start, end in pairwise(starts)]
+
+
+class Intake:
+    """Hands a job the rows of a growing feed once each, by recording what every batch took.
+
+    Rows that are equal in ``key`` must be copies. When a row was received does not matter: whatever is
+    not yet recorded is new.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType | str, key: str) -> None:
+        self.taken, self.key = AppendTable(spark, path, schema), key
+
+    def batches(self, feed: DataFrame, finished: int, count: int) -> Iterator[tuple[int, DataFrame]]:
+        """The recorded batches after the last ``finished`` one, then all new rows in up to ``count`` more, by arrival."""
+        following = self.taken.next_batch()
+        for number in range(finished + 1, following):
+            yield number, self.taken.read_batch(number)
+        new = stage(feed.join(self.taken.read().select(self.key), self.key, "left_anti")) if following > 1 else feed
+        for number, rows in enumerate(by_arrival(new, count), following):
+            yield number, self.taken.append(number, rows)
+
+
+class Part(NamedTuple):
+    """A folder of a snapshot, whose rows have positions from ``low`` to ``high``."""
+
+    low: int
+    high: int
+    folder: str
+
+
+def _part_number(parts: Sequence[Part], position: Column) -> Column:
+    """By binary search, the last of the sorted parts that starts at or before a position, or else the first."""
+    lows = F.lit(np.array([part.low for part in parts] or [0], np.int64))
+    steps = F.lit([1 << bit for bit in range(len(parts).bit_length(), -1, -1)])
+    return F.aggregate(steps, F.lit(0), lambda at, step: F.when(F.get(lows, at + step) <= position, at + step).otherwise(at))
+
+
 class UpsertTable:
     """A snapshot and the batches since. A batch replaces all rows of the keys that it names.
 
-    Batches count from 1. Each writes only what it changes; now and then they are folded into a new
-    snapshot, which is a plain Parquet table. Older folders stay for the owner to expire.
+    Batches count from 1, and each writes only what it changes. A snapshot is a list of *parts*, folders
+    that each hold one range of ``position``, a whole number that follows from the keys and is by default
+    the first. Looking up keys reads only their parts. Now and then the batches are folded into a new
+    snapshot, which rewrites only the parts that they touch. Older folders stay for the owner to expire.
     """
 
     def __init__(
@@ -69,38 +124,66 @@ class UpsertTable:
         schema: StructType | str,
         keys: Sequence[str],
         partition_by: tuple[str, ...] = (),
+        position: str | None = None,
     ) -> None:
         self.spark, self.path, self.schema = spark, path, _as_struct(schema)
         self.keys, self.partition_by = list(keys), partition_by
+        self._position = F.expr(f"coalesce(bigint({position or keys[0]}), 0L)")
 
     def is_loaded(self) -> bool:
         return bool(_finished(self.spark, self.path, "snapshot"))
 
     def load(self, rows: DataFrame) -> None:
-        """Store the first content, unless an earlier run has."""
+        """Store the first content, unless an earlier run has. ``rows`` are read twice."""
         if not self.is_loaded():
-            store(rows.select(*self.schema.names), f"{self.path}/snapshot-0", self.partition_by)
+            self._write_snapshot(0, rows.select(*self.schema.names), [], [])
 
     def last_batch(self) -> int:
         """The number of the last finished batch, or 0."""
         return max((n for kind in ("snapshot", "batch") for n in _finished(self.spark, self.path, kind)), default=0)
 
-    def _parts(self, before: int | None) -> tuple[int | None, list[int]]:
+    def _write_snapshot(self, number: int, rows: DataFrame, before: list[Part], kept: list[Part]) -> None:
+        """Each task's range becomes a part. Ranges are also cut where the parts ``before`` began, so none overlap."""
+        # The hash lets a position with very many rows span several parts.
+        folder, ranged = f"snapshot={number}", rows.repartitionByRange(self._position, F.xxhash64(*hashable(rows)))
+        name = F.format_string("p%d_%d", _part_number(before, self._position), F.spark_partition_id())
+        layout = ("_part", *self.partition_by)
+        ordered = ranged.withColumn("_part", name).sortWithinPartitions(*layout, self._position)
+        written = store(ordered, f"{self.path}/parts/{folder}", layout).groupBy("_part")
+        ranges = written.agg(F.min(self._position), F.max(self._position)).collect()
+        parts = sorted([*kept, *(Part(low, high, f"{folder}/_part={part}") for part, low, high in ranges)])
+        folders.write_text(self.spark, f"{self.path}/snapshot-{number}/parts.json", json.dumps(parts))
+        folders.write_text(self.spark, f"{self.path}/snapshot-{number}/_SUCCESS")
+
+    def _state(self, before: int | None) -> tuple[list[Part], list[int]]:
+        """The parts of the last snapshot before a batch, and the batches between the two."""
         snapshot = max(_finished(self.spark, self.path, "snapshot", before), default=None)
-        return snapshot, [n for n in _finished(self.spark, self.path, "batch", before) if n > (snapshot or 0)]
-
-    def read(self, before: int | None = None) -> DataFrame:
-        """The current rows, or those that the batch ``before`` started from."""
-        snapshot, batches = self._parts(before)
-        if snapshot is None:
-            rows = _empty(self.spark, self.schema)
-        else:
-            rows = self.spark.read.schema(self.schema).parquet(f"{self.path}/snapshot-{snapshot}")
+        listed = "[]" if snapshot is None else folders.read_text(self.spark, f"{self.path}/snapshot-{snapshot}/parts.json")
+        batches = [n for n in _finished(self.spark, self.path, "batch", before) if n > (snapshot or 0)]
+        return [Part(*part) for part in json.loads(listed)], batches
+
+    def _touched(self, parts: list[Part], keys: DataFrame) -> list[Part]:
+        """The parts that hold some of the keys, or would if they were stored."""
+        if len(parts) < 2:
+            return parts
+        numbers = {number for (number,) in keys.select(_part_number(parts, self._position)).distinct().collect()}
+        for number in range(len(parts) - 1, 0, -1):
+            if number in numbers and parts[number - 1].high == parts[number].low:
+                numbers.add(number - 1)
+        return [parts[number] for number in sorted(numbers)]
+
+    def _changes(self, batches: list[int]) -> DataFrame:
+        marked = StructType([*self.schema, StructField("_removed", BooleanType())])
+        readers = (self.spark.read.schema(marked).parquet(f"{self.path}/batch-{n}") for n in batches)
+        return reduce(DataFrame.unionByName, (df.withColumn("_batch", F.lit(n)) for n, df in zip(batches, readers)))
+
+    def _rows(self, parts: list[Part], batches: list[int]) -> DataFrame:
+        rows = _empty(self.spark, self.schema)
+        if parts:
+            reader = self.spark.read.schema(self.schema).option("basePath", f"{self.path}/parts")
+            rows = reader.parquet(*(f"{self.path}/parts/{part.folder}" for part in parts)).select(*self.schema.names)
         if batches:
-            marked = StructType([*self.schema, StructField("_removed", BooleanType())])
-            readers = (self.spark.read.schema(marked).parquet(f"{self.path}/batch-{n}") for n in batches)
-            numbered = (df.withColumn("_batch", F.lit(n)) for n, df in zip(batches, readers))
-            changes = reduce(DataFrame.unionByName, numbered)
+            changes = self._changes(batches)
             newest = changes.groupBy(*self.keys).agg(F.max("_batch").alias("_batch"))
             if len(batches) > 1:
                 changes = changes.join(newest, [*self.keys, "_batch"], "left_semi")
@@ -108,9 +191,19 @@ class UpsertTable:
             rows = rows.join(newest, self.keys, "left_anti").unionByName(upserts)
         return rows.select(*self.schema.names)
 
-    def matching(self, batch: int, incoming: DataFrame) -> DataFrame:
-        """The rows, as they were before ``batch``, of the keys in ``incoming``."""
-        return self.read(before=batch).join(incoming.select(*self.keys).distinct(), self.keys, "left_semi")
+    def read(self, before: int | None = None) -> DataFrame:
+        """The current rows, or those that the batch ``before`` started from."""
+        return self._rows(*self._state(before))
+
+    def matching(self, batch: int | None, incoming: DataFrame) -> DataFrame:
+        """The rows, as they were before ``batch``, of the keys in ``incoming``, which is read twice."""
+        (parts, batches), keys = self._state(batch), incoming.select(*self.keys)
+        return self._rows(self._touched(parts, keys), batches).join(keys.distinct(), self.keys, "left_semi")
+
+    def changed_keys(self) -> DataFrame:
+        """The keys that any batch has named."""
+        batches = _finished(self.spark, self.path, "batch")
+        return (self._changes(batches) if batches else _empty(self.spark, self.schema)).select(*self.keys)
 
     def commit(self, batch: int, rows: DataFrame, removed: DataFrame | None = None) -> None:
         """Upsert ``rows``, and delete those keys of ``removed`` that are not among them."""
@@ -119,19 +212,22 @@ class UpsertTable:
             deletes = removed.select(*self.keys, F.lit(True).alias("_removed"))
             changes = changes.unionByName(deletes, allowMissingColumns=True)
         store(changes, f"{self.path}/batch-{batch}", self.partition_by)
-        if len(self._parts(None)[1]) > BATCHES_PER_SNAPSHOT:
+        if len(self._state(None)[1]) > BATCHES_PER_SNAPSHOT:
             # The newest batch stays out, because a stop before the caller is done will repeat it.
             self.compact(through=batch - 1)
 
+    def remove(self, batch: int, keys: DataFrame) -> None:
+        self.commit(batch, _empty(self.spark, self.schema), keys)
+
     def merge(self, batch: int, incoming: DataFrame, rank: Column) -> None:
         """For each key of ``incoming``, keep the row of the highest ``rank``, stored or new."""
         incoming = incoming.select(*self.schema.names)
         self.commit(batch, latest(self.matching(batch, incoming).unionByName(incoming), self.keys, rank))
 
-    def compact(self, through: int | None = None) -> str:
-        """Fold finished batches into a snapshot and return its path."""
+    def compact(self, through: int | None = None) -> None:
+        """Fold finished batches into a snapshot."""
         through = self.last_batch() if through is None else through
-        path = f"{self.path}/snapshot-{through}"
-        if not folders.is_complete(self.spark, path):
-            store(self.read(before=through + 1), path, self.partition_by)
-        return path
+        parts, batches = self._state(through + 1)
+        if batches:
+            touched = self._touched(parts, self._changes(batches))
+            self._write_snapshot(through, self._rows(touched, batches), parts, list(set(parts) - set(touched)))

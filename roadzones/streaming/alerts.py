@@ -4,18 +4,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from roadzones.functions import geometry as g
 from roadzones.functions import tags
-from roadzones.operators.grid import keep_near
+from roadzones.operators.grid import box_cells, keyed_edge_cells
 from roadzones.operators.proximity import distance_join
 from roadzones.operators.selection import select_relevant_roads
-from roadzones.operators.shapes import with_bbox
+from roadzones.operators.shapes import shape_edges, with_bbox
 from roadzones.plans.inputs import road_shapes, trigger_shapes
-from roadzones.rules import DEFAULT_RULES
 from roadzones.runtime import materialize, new_folder
 from roadzones.sources.edits import check_edits
 from roadzones.sources.quarantine import accepted
 from roadzones.sources.tables import read_table
-from roadzones.sources.upserts import AppendTable
+from roadzones.sources.upserts import AppendTable, UpsertTable
 from roadzones.streaming.feeds import read_feed, start_job
 
 _CELL_M = 1024.0
@@ -26,12 +26,20 @@ _ALERT_SCHEMA = (
 
 
 class TriggerAlerts:
-    """Appends an alert to ``folder`` for each edit and relevant road in its reach. Edits to roads are not applied."""
+    """Appends an alert to ``folder`` for each edit and relevant road in its reach. Edits to roads are not applied.
+
+    At the first start the roads are stored by id, along with a table of the cells that each passes through.
+    A batch looks up only the cells around its edits.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, lines: DataFrame) -> None:
         self.folder = folder
         self.alerts = AppendTable(spark, f"{folder}/alerts", _ALERT_SCHEMA)
-        self.roads = materialize(with_bbox(road_shapes(select_relevant_roads(lines), "name AS road_name"), "rings"))
+        roads = road_shapes(select_relevant_roads(lines), "name AS road_name")
+        self.roads = UpsertTable(spark, f"{folder}/roads", roads.schema, ["road_fid"])
+        self.cells = UpsertTable(spark, f"{folder}/cells", "cell bigint, road_fid bigint", ["cell"])
+        self.roads.load(roads)
+        self.cells.load(keyed_edge_cells(shape_edges(self.roads.read()), _CELL_M).select("cell", "road_fid").distinct())
 
     def start(self, edits: DataFrame, every: str | None = None) -> StreamingQuery:
         triggers = accepted(check_edits(edits)).where((F.col("op") == "upsert") & tags.is_trigger())
@@ -39,9 +47,9 @@ class TriggerAlerts:
 
     def handle(self, batch: int, edits: DataFrame) -> None:
         triggers = materialize(trigger_shapes(edits, "edit_id", "edited_at"))
-        # Only the roads around this batch's edits are broken into edges and shuffled.
-        nearby = keep_near(self.roads, "road_fid", with_bbox(triggers, "rings"), DEFAULT_RULES.social_radius_m, _CELL_M)
-        self.alerts.append(batch, distance_join(materialize(nearby.drop("bbox")), triggers))
+        around = with_bbox(triggers, "rings").selectExpr(f"{g.padded('bbox', 'radius')} AS bbox")
+        passing = materialize(self.cells.matching(None, box_cells(around, g.double(_CELL_M))))
+        self.alerts.append(batch, distance_join(materialize(self.roads.matching(None, passing)), triggers))
 
     def read(self) -> DataFrame:
         return self.alerts.read()

@@ -6,58 +6,78 @@ from pyspark.sql.streaming import StreamingQuery
 
 from roadzones.functions import tags
 from roadzones.runtime import materialize, new_folder
-from roadzones.sources.extracts import ELEMENT_SCHEMA, EXTRACT_SUFFIX, decode_extracts, list_files, save_files
+from roadzones.sources.extracts import (
+    ELEMENT_SCHEMA,
+    EXTRACT_SUFFIX,
+    FILE_SCHEMA,
+    decode_extracts,
+    list_files,
+    save_files,
+)
 from roadzones.sources.tables import read_table
 from roadzones.sources.upserts import AppendTable, UpsertTable
 from roadzones.streaming.feeds import MAX_FILES_PER_BATCH, start_job
 
 _KEY = ["id", "element_type"]
-_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+_STREAM_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
 class ExtractArrivals:
     """Keeps the newest version of every element in ``folder``, with one partition per kind of element.
 
-    A batch is finished once its files are entered in ``files``. Files listed there are never read
-    again, so none is counted twice. Move a file into the watched folder only when it is complete.
+    A batch is finished once its files are entered in ``files``. One that was imported is never read again,
+    so none is counted twice. One that was damaged, such as a download under way, stays in ``quarantine``
+    until its size or time changes, and is then tried again.
     """
 
     def __init__(self, spark: SparkSession, folder: str, watched: str) -> None:
         self.spark, self.folder, self.watched = spark, folder, watched
         schema = f"{ELEMENT_SCHEMA}, n_files bigint"
         self.elements = UpsertTable(spark, f"{folder}/elements", schema, _KEY, partition_by=("element_type",))
-        self.files = AppendTable(spark, f"{folder}/files", "file_name string")
-        self.quarantine = AppendTable(spark, f"{folder}/quarantine", "file_name string, reason string")
+        self.files = AppendTable(spark, f"{folder}/files", f"{FILE_SCHEMA}, reason string")
+        self.quarantine = UpsertTable(
+            spark, f"{folder}/quarantine", "file_name string, reason string", ["file_name"], position="xxhash64(file_name)"
+        )
 
     def start(self, every: str | None = None, max_files: int = MAX_FILES_PER_BATCH) -> StreamingQuery:
-        """Watch the folder. The stream carries only names; the files are decoded block by block."""
-        self._import(self._overlooked())
-        reader = self.spark.readStream.format("binaryFile").schema(_FILE_SCHEMA)
+        """Watch the folder. The stream carries only names; the files are decoded block by block.
+
+        Quarantined files are looked at again now, and whenever another file arrives.
+        """
+        self.handle(0, self.files.read().limit(0))
+        reader = self.spark.readStream.format("binaryFile").schema(_STREAM_SCHEMA)
         arrivals = reader.load(self.watched, pathGlobFilter=f"*{EXTRACT_SUFFIX}", maxFilesPerTrigger=max_files)
-        names = arrivals.selectExpr("substring_index(path, '/', -1) AS file_name", "length AS n_bytes")
-        return start_job(names, self.folder, self.handle, every)
+        return start_job(arrivals.selectExpr("substring_index(path, '/', -1) AS file_name"), self.folder, self.handle, every)
+
+    def handle(self, batch: int, arrived: DataFrame) -> None:
+        # Spark's file stream tells of each name only once, and passes over empty files and hidden names.
+        named = arrived.select("file_name").union(self.files.read().where("reason IS NOT NULL").select("file_name"))
+        files = self._outstanding().join(named.distinct().withColumn("named", F.lit(True)), "file_name", "left")
+        self._import(files.where("named OR n_bytes = 0 OR left(file_name, 1) IN ('.', '_')").drop("named"))
 
-    def handle(self, batch: int, files: DataFrame) -> None:
-        self._import(files.union(self._overlooked()))
+    def sweep(self) -> None:
+        """Import all that is outstanding, whether or not the stream has told of it. The stream must not be running."""
+        self._import(self._outstanding())
 
-    def _overlooked(self) -> DataFrame:
-        """Spark's file stream passes over empty files and names that it takes for hidden."""
-        files = list_files(self.spark, self.watched).where(F.col("file_name").endswith(EXTRACT_SUFFIX))
-        return files.where("n_bytes = 0 OR left(file_name, 1) IN ('.', '_')")
+    def _outstanding(self) -> DataFrame:
+        """The extracts that have been neither imported, nor tried as they are now."""
+        files, tried = list_files(self.spark, self.watched), self.files.read()
+        untried = files.where(F.col("file_name").endswith(EXTRACT_SUFFIX)).join(tried, files.columns, "left_anti")
+        return untried.join(tried.where("reason IS NULL"), "file_name", "left_anti")
 
     def _import(self, files: DataFrame) -> None:
-        new = materialize(files.distinct().join(self.files.read(), "file_name", "left_anti"))
-        if new.isEmpty():
+        files = materialize(files)
+        if files.isEmpty():
             return
         number = self.files.next_batch()
-        extracts = decode_extracts(new, self.watched)
+        extracts = decode_extracts(files, self.watched)
         known = self.elements.matching(number, extracts.elements)
         versions = known.unionByName(extracts.elements.withColumn("n_files", F.lit(1)))
         newest_first = F.expr("struct(~version, file_name)")
         winners = (F.min_by(name, newest_first).alias(name) for name in versions.drop(*_KEY, "n_files").columns)
         self.elements.commit(number, versions.groupBy(*_KEY).agg(*winners, F.sum("n_files").alias("n_files")))
-        self.quarantine.append(number, extracts.damaged())
-        self.files.append(number, new)
+        self.quarantine.commit(number, extracts.damaged(), removed=files)
+        self.files.append(number, files.join(extracts.damaged(), "file_name", "left"))
 
     def read(self) -> DataFrame:
         return self.elements.read().select(
@@ -79,4 +99,5 @@ def stream_extract_arrivals(spark: SparkSession, data_dir: str, folder: str | No
     save_files(read_table(spark, data_dir, "extract_files"), f"{folder}/downloads")
     job = ExtractArrivals(spark, folder, f"{folder}/downloads")
     job.start().awaitTermination()
+    job.sweep()
     return job.read()

@@ -8,7 +8,6 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
 
 from roadzones.runtime import shared_folder
 from roadzones.sources import folders
@@ -24,11 +23,6 @@ def read_feed(spark: SparkSession, data_dir: str, table: str, max_files: int = M
     return spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", max_files).parquet(source)
 
 
-def open_journal(spark: SparkSession, folder: str, schema: StructType | str) -> AppendTable:
-    """All rows that the job in ``folder`` has taken from its stream."""
-    return AppendTable(spark, f"{folder}/journal", schema)
-
-
 def start_job(
     stream: DataFrame, folder: str, handle: Callable[[int, DataFrame], None], every: str | None = None
 ) -> StreamingQuery:
@@ -39,7 +33,7 @@ def start_job(
     """
     spark = stream.sparkSession
     shared_folder(spark)
-    journal = open_journal(spark, folder, stream.schema)
+    journal = AppendTable(spark, f"{folder}/journal", stream.schema)
 
     def on_batch(rows: DataFrame, batch_id: int) -> None:
         handle(batch_id + 1, journal.append(batch_id + 1, rows))

@@ -6,13 +6,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from roadzones.operators.ordering import in_slices, with_neighbour
 from roadzones.operators.selection import select_roads
-from roadzones.operators.shapes import stacked
-from roadzones.runtime import materialize, new_folder
+from roadzones.runtime import concurrently, materialize, new_folder
 from roadzones.sources.edits import check_edits, describes_road
 from roadzones.sources.quarantine import accepted
 from roadzones.sources.tables import read_table
 from roadzones.sources.upserts import UpsertTable
-from roadzones.streaming.feeds import open_journal, read_feed, start_job
+from roadzones.streaming.feeds import read_feed, start_job
 
 _ENTRY_SCHEMA = "fid bigint, edited_at timestamp, edit_id bigint, maxspeed string"
 _COUNT_SCHEMA = (
@@ -42,15 +41,16 @@ def count_changes(entries: DataFrame) -> DataFrame:
 class SpeedLimitChanges:
     """Keeps the counts in ``folder`` current.
 
-    A late edit can fall anywhere in a road's list, so each batch recounts the roads that it touches
-    from the journal.
+    A late edit can fall anywhere in a road's list, so each batch recounts the roads that it touches from
+    their stored ``histories``, which begin with the limits that ``lines`` have at the first start.
     """
 
     def __init__(self, spark: SparkSession, folder: str, lines: DataFrame) -> None:
-        self.folder = folder
-        self.journal = open_journal(spark, folder, _ENTRY_SCHEMA)
+        self.spark, self.folder = spark, folder
         self.counts = UpsertTable(spark, f"{folder}/counts", _COUNT_SCHEMA, ["fid"])
-        self.stored = select_roads(lines).selectExpr("fid", "tags['maxspeed'] AS maxspeed")
+        self.histories = UpsertTable(spark, f"{folder}/histories", _ENTRY_SCHEMA, ["fid"])
+        unedited = "timestamp(NULL) AS edited_at", "bigint(NULL) AS edit_id"
+        self.histories.load(select_roads(lines).selectExpr("fid", *unedited, "tags['maxspeed'] AS maxspeed"))
 
     def start(self, edits: DataFrame, every: str | None = None) -> StreamingQuery:
         roads = accepted(check_edits(edits)).where(describes_road())
@@ -58,10 +58,10 @@ class SpeedLimitChanges:
         return start_job(entries, self.folder, self.handle, every)
 
     def handle(self, batch: int, entries: DataFrame) -> None:
-        # A repeated edit sorts beside its copy, so it is never a change.
-        known = stacked(self.journal.read(before=batch + 1), self.stored)
-        touched = materialize(entries.select("fid").distinct())
-        self.counts.commit(batch, count_changes(known.join(touched, "fid", "left_semi")))
+        known = materialize(self.histories.matching(batch, entries).unionByName(entries).distinct())
+        concurrently(
+            self.spark, lambda: self.histories.commit(batch, known), lambda: self.counts.commit(batch, count_changes(known))
+        )
 
     def read(self) -> DataFrame:
         return self.counts.read()

@@ -11,13 +11,14 @@ from roadzones.runtime import concurrently, materialize, new_folder
 from roadzones.sources.edits import check_edits
 from roadzones.sources.quarantine import accepted
 from roadzones.sources.tables import Layers
-from roadzones.sources.upserts import AppendTable, UpsertTable
+from roadzones.sources.upserts import UpsertTable
 from roadzones.streaming.feeds import read_feed, start_job
 
 ZOOM = 15
 
 _KEY = ["edit_day", "tile_x", "tile_y"]
 _KEY_SCHEMA = "edit_day date, tile_x int, tile_y int"
+_BY_DAY_AND_TILE = f"shiftleft(shiftleft(bigint(unix_date(edit_day)), {ZOOM}) + tile_x, {ZOOM}) + tile_y"
 
 
 def _with_tile_range(features: DataFrame) -> DataFrame:
@@ -37,9 +38,13 @@ class StaleTiles:
     def __init__(self, spark: SparkSession, folder: str, layers: Layers) -> None:
         self.spark, self.folder = spark, folder
         totals = "n_edits bigint, n_features bigint, last_edited_at timestamp"
-        self.tiles = UpsertTable(spark, f"{folder}/tiles", f"{_KEY_SCHEMA}, {totals}", _KEY)
-        self.counted = AppendTable(spark, f"{folder}/counted", f"{_KEY_SCHEMA}, fid bigint")
-        self.stored = materialize(_with_tile_range(layers.features()).selectExpr("fid", "tiles AS stored"))
+        self.tiles = UpsertTable(spark, f"{folder}/tiles", f"{_KEY_SCHEMA}, {totals}", _KEY, position=_BY_DAY_AND_TILE)
+        self.counted = UpsertTable(
+            spark, f"{folder}/counted", f"{_KEY_SCHEMA}, fid bigint", [*_KEY, "fid"], position=_BY_DAY_AND_TILE
+        )
+        stored = _with_tile_range(layers.features()).selectExpr("fid", "tiles AS stored")
+        self.stored = UpsertTable(spark, f"{folder}/stored", stored.schema, ["fid"])
+        self.stored.load(stored)
 
     def start(self, edits: DataFrame, every: str | None = None) -> StreamingQuery:
         placed = _with_tile_range(accepted(check_edits(edits))).selectExpr(
@@ -57,7 +62,7 @@ class StaleTiles:
         summed = edits.groupBy("fid", "edit_day", "own").agg(F.count("*").alias("n_edits"), last)
         in_own = g.boxes_meet("own", g.box("tile_x", "tile_y", "tile_x", "tile_y"))
         return (
-            summed.join(self.stored, "fid", "left")
+            summed.join(self.stored.matching(None, edits), "fid", "left")
             .selectExpr("*", "posexplode(array(own, stored)) AS (second, box)")
             .selectExpr("*", "explode(sequence(box.xmin, box.xmax)) AS tile_x")
             .selectExpr("*", "explode(sequence(box.ymin, box.ymax)) AS tile_y")
@@ -67,8 +72,9 @@ class StaleTiles:
         )
 
     def handle(self, batch: int, edits: DataFrame) -> None:
-        known = self.counted.read(before=batch).withColumn("known", F.lit(True))
-        touches = materialize(self._touches(edits).join(known, [*_KEY, "fid"], "left"))
+        touches = materialize(self._touches(edits))
+        known = self.counted.matching(batch, touches).withColumn("known", F.lit(True))
+        touches = materialize(touches.join(known, [*_KEY, "fid"], "left"))
         added = touches.selectExpr(*_KEY, "n_edits", "IF(known, 0L, 1L) AS n_features", "edited_at AS last_edited_at")
         totals = self.tiles.matching(batch, touches).unionByName(added).groupBy(*_KEY).agg(
             F.sum("n_edits").alias("n_edits"),
@@ -77,7 +83,7 @@ class StaleTiles:
         )
         concurrently(
             self.spark,
-            lambda: self.counted.append(batch, touches.where("known IS NULL")),
+            lambda: self.counted.commit(batch, touches.where("known IS NULL")),
             lambda: self.tiles.commit(batch, totals),
         )
 

@@ -1,21 +1,23 @@
 """Jobs that are stopped in the middle of a batch or stage, and started again."""
 
 import os
+from dataclasses import replace
 from itertools import count
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from roadzones.plans import publishing
 from roadzones.plans.analysis import Analysis
 from roadzones.plans.areas import AreaResults
 from roadzones.plans.element_updates import ChangedElements, stored_lines, update_lines
 from roadzones.plans.refreshing import RefreshedResult
+from roadzones.rules import DEFAULT_RULES
 from roadzones.sources import upserts
-from roadzones.sources.edits import by_arrival
 from roadzones.sources.tables import Elements, Layers, read_table
-from roadzones.sources.upserts import AppendTable, UpsertTable
+from roadzones.sources.upserts import AppendTable, UpsertTable, by_arrival
 from roadzones.streaming.alerts import TriggerAlerts
 from roadzones.streaming.arrivals import ExtractArrivals
 from roadzones.streaming.feeds import read_feed
@@ -121,6 +123,16 @@ def test_no_extract_is_counted_twice(spark, tmp_path, monkeypatch):
     assert_same(rows_of(job.quarantine.read()), [("c.osm.pbf", "the file ends inside a block")])
 
 
+def test_a_download_under_way_is_imported_once_it_is_whole(spark, tmp_path):
+    os.makedirs(tmp_path / "downloads")
+    whole = pbf.encode([node(1, 0j)])
+    for size, imported, quarantined in ((0, [], 1), (len(whole) - 2, [], 1), (len(whole), [1], 0), (len(whole), [1], 0)):
+        (tmp_path / "downloads/slow.osm.pbf").write_bytes(whole[:size])
+        job = ExtractArrivals(spark, f"{tmp_path}/job", f"{tmp_path}/downloads")
+        job.start().awaitTermination()
+        assert ([row.n_files for row in job.read().collect()], job.quarantine.read().count()) == (imported, quarantined)
+
+
 def test_unfinished_batches_are_not_read_and_snapshots_change_nothing(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(upserts, "BATCHES_PER_SNAPSHOT", 2)
     table = UpsertTable(spark, str(tmp_path), "id bigint, batch int", ["id"])
@@ -135,18 +147,45 @@ def test_unfinished_batches_are_not_read_and_snapshots_change_nothing(spark, tmp
         "mapreduce.fileoutputcommitter.marksuccessfuljobs", "false"
     ).parquet(f"{tmp_path}/batch-4")
     assert table.last_batch() == 3 and AppendTable(spark, str(tmp_path), "id bigint").next_batch() == 4
-    assert_same(rows_of(spark.read.parquet(table.compact())), rows_of(table.read()))
+    table.compact()
+    assert_same(rows_of(table.read()), [(0, 0), (1, 1), (2, 2), (3, 3)])
+    assert not any("batch-" in file for file in table.read().inputFiles())
+
+
+def test_a_small_batch_reads_and_rewrites_only_its_own_part(spark, tmp_path, many_partitions):
+    table = UpsertTable(spark, str(tmp_path), "id bigint, n bigint", ["id"])
+    table.load(spark.range(4000).selectExpr("id * id AS id", "id AS n"))
+    before, edit = set(table.read().inputFiles()), spark.sql("SELECT 2500L * 2500 AS id, -1L AS n")
+    own = set(table.matching(1, edit).inputFiles())
+    assert len(before) == 4 and len(own) == 1 and rows_of(table.matching(1, edit)) == [{"id": 2500**2, "n": 2500}]
+
+    table.merge(1, edit, -F.col("n"))
+    table.compact()
+    after = set(table.read().inputFiles())
+    assert before - after == own and all("snapshot=1" in file for file in after - before)
+    assert_same(rows_of(table.read()), [(n * n, -1 if n == 2500 else n) for n in range(4000)])
+
+
+def test_a_key_with_most_of_the_rows_spans_parts_and_is_replaced_whole(spark, tmp_path, many_partitions):
+    table = UpsertTable(spark, str(tmp_path), "id bigint, n bigint", ["id"])
+    table.load(spark.range(3000).selectExpr("IF(id % 3 = 0, id, 1500) AS id", "id AS n"))
+    edit = spark.sql("SELECT explode(array(-7L, 1500L, 9999L)) AS id, 0L AS n")
+    assert len(table.matching(1, edit.where("id = 1500")).inputFiles()) > 2 and table.matching(1, edit).count() == 2001
+    table.commit(1, edit)
+    table.compact()
+    assert_same(rows_of(table.read()), [(-7, 0), (9999, 0), *((n, n * (n != 1500)) for n in range(0, 3000, 3))])
 
 
 def test_merged_lines_equal_a_full_rebuild(spark, data_dir, tmp_path, monkeypatch):
     nodes, ways, changes = (read_table(spark, data_dir, name) for name in ("osm_nodes", "osm_ways", "osm_changes"))
     elements = ChangedElements(spark, f"{tmp_path}/elements")
     elements.load(nodes, ways)
-    batches = [*reversed(by_arrival(changes, 2)), changes]
+    deliveries = [*reversed(by_arrival(changes, 2)), changes]
     stop_after(monkeypatch, UpsertTable, "commit", 1)
     with pytest.raises(Stopped):
-        elements.apply(batches)
-    elements.apply(batches)
+        elements.apply(deliveries[0], 1)
+    for delivery in deliveries:
+        elements.apply(delivery, 1)
     assert_same(rows_of(elements.read()), sql_rows("apply_element_changes", data_dir))
 
     merged = stored_lines(nodes, ways, f"{tmp_path}/merged")
@@ -175,7 +214,7 @@ def test_refresh_resumes_and_touches_only_what_changed(spark, villages, tmp_path
     def refresh():
         job = RefreshedResult(spark, f"{tmp_path}/job")
         job.load(Layers.read(spark, villages))
-        job.apply(by_arrival(read_table(spark, villages, "feature_edits"), 2))
+        job.apply(read_table(spark, villages, "feature_edits"))
         return job
 
     stop_after(monkeypatch, UpsertTable, "merge", 2)
@@ -209,6 +248,22 @@ def test_finished_areas_are_not_redone_and_a_rerun_replaces_only_its_own(spark,
     assert_same(rows_of(results.read().select("area_id", "fid")), [(0, 1), (2, 3)])
 
 
+def test_areas_follow_their_table_the_rules_and_the_map(spark, villages, tmp_path):
+    layers, areas = Layers.read(spark, villages), read_table(spark, villages, "analysis_areas")
+
+    def lengths(layers, areas, **rules):
+        results = AreaResults(spark, f"{tmp_path}/job", replace(DEFAULT_RULES, **rules))
+        results.resume(layers, areas)
+        return rows_of(results.read().select("area_id", "length_m"))
+
+    assert_same(lengths(layers, areas), [(0, 400.0), (1, 400.0), (2, 400.0)])
+    fewer = areas.where("area_id != 1").withColumn("max_lat", F.expr("IF(area_id = 2, NULL, max_lat)"))
+    assert_same(lengths(layers, fewer), [(0, 400.0)])
+    assert_same(lengths(layers, areas, social_radius_m=200), [(0, 700.0), (1, 700.0), (2, 700.0)])
+    edited = layers._replace(points=layers.points.where("fid != 11"))
+    assert_same(lengths(edited, areas, social_radius_m=200), [(1, 700.0), (2, 700.0)])
+
+
 def test_building_the_map_resumes_after_the_last_finished_stage(spark, tmp_path, monkeypatch):
     nodes = [node(1, 0j), node(2, 2000 + 0j), node(3, 1000 + 0j, amenity="school")]
     (tmp_path / "town.osm.pbf").write_bytes(pbf.encode(nodes, [way(5, [1, 2], highway="tertiary", maxspeed="50")]))
@@ -223,3 +278,14 @@ def test_building_the_map_resumes_after_the_last_finished_stage(spark, tmp_path,
     ] == [5]
     (no_roads,) = (tmp_path / "out/map/roads").glob("*.json")
     assert no_roads.read_text() == '{"type":"FeatureCollection","features":[]}\n'
+
+
+def test_building_the_map_analyses_again_if_the_rules_have_changed(spark, tmp_path, monkeypatch):
+    nodes = [node(1, 0j), node(2, 2000 + 0j), node(3, 1000 + 0j, amenity="school")]
+    (tmp_path / "town.osm.pbf").write_bytes(pbf.encode(nodes, [way(5, [1, 2], highway="tertiary", maxspeed="50")]))
+    stop_after(monkeypatch, publishing, "publish_roads", 1)
+    with pytest.raises(publishing.StageFailed, match="publish"):
+        publishing.build_map(spark, str(tmp_path), f"{tmp_path}/out")
+    monkeypatch.setattr(publishing, "import_folder", lambda *_: pytest.fail("the import ran again"))
+    publishing.build_map(spark, str(tmp_path), f"{tmp_path}/out", replace(DEFAULT_RULES, social_radius_m=200))
+    assert spark.read.parquet(f"{tmp_path}/out/result").first().length_m == pytest.approx(700, abs=0.1)
