@@ -30,13 +30,18 @@ def promote_tags(df: DataFrame, keys: Sequence[str] = tags.TAG_COLUMNS) -> DataF
     return df.withColumns({**{key: tags.tag(key) for key in keys}, "tags": rest})
 
 
+def placed_nodes(nodes: DataFrame) -> DataFrame:
+    """``ref, x, y`` in degrees for the placed ones among current nodes."""
+    return nodes.where(is_placed()).selectExpr("id AS ref", "lon AS x", "lat AS y")
+
+
 def node_positions(nodes: DataFrame) -> DataFrame:
-    """``ref, x, y`` in degrees for the placed ones among current nodes.
+    """The ``placed_nodes`` as a checkpoint.
 
-    They are checkpointed, because Spark only splits a skewed join, such as on a node that very many
-    ways name, if neither side comes straight from an aggregation.
+    Spark only splits a skewed join, such as on a node that very many ways name, if neither side comes
+    straight from an aggregation.
     """
-    return materialize(nodes.where(is_placed()).selectExpr("id AS ref", "lon AS x", "lat AS y"))
+    return materialize(placed_nodes(nodes))
 
 
 def with_nodes(ways: DataFrame, positions: DataFrame) -> DataFrame:
@@ -95,3 +100,22 @@ def build_polygons(ways: DataFrame) -> DataFrame:
         _vertices().alias("ring"),
         F.when(F.col("n_skipped") > 0, "a node is absent or has no position").when(~has_corners, FLAT).alias("reason"),
     )
+
+
+def as_layer(df: DataFrame, source: str, kind: str, rings: str, *more: str, number: str = "osm_id") -> DataFrame:
+    """Built features in the form of a layer. The last two bits of ``fid`` tell the ``source``, since kinds share ids."""
+    geom = f"named_struct('kind', '{kind}', 'srid', {crs.MERCATOR}, 'rings', {rings})"
+    fid = f"shiftleft({number}, 2) + {('node', 'way', 'relation').index(source)}"
+    return df.selectExpr(f"{fid} AS fid", "osm_id", *tags.TAG_COLUMNS, "tags", f"{geom} AS geom", *more)
+
+
+def point_layer(points: DataFrame) -> DataFrame:
+    return as_layer(points, "node", "Point", "array(array(struct(x, y)))")
+
+
+def line_layer(lines: DataFrame, *more: str) -> DataFrame:
+    return as_layer(lines, "way", "LineString", "array(vertices)", *more)
+
+
+def polygon_layer(polygons: DataFrame) -> DataFrame:
+    return as_layer(polygons, "way", "Polygon", "array(ring)")

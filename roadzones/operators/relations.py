@@ -1,6 +1,5 @@
 """From area relations to polygons with holes."""
 
-from collections import defaultdict
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
@@ -11,12 +10,13 @@ from roadzones.functions import geometry as g
 from roadzones.operators.assembly import with_nodes
 from roadzones.operators.containment import points_in_polygons
 from roadzones.operators.shapes import derive
+from roadzones.operators.stitching import stitch
 from roadzones.runtime import materialize
 
 AREA_TYPES = ("multipolygon", "boundary")
 
 _RING_CELL_M = 4096.0
-_STITCHED = "struct<closed boolean, steps array<struct<way bigint, ring_no int, seq_no int, reversed boolean>>>"
+_STITCHED = "struct<closed boolean, steps array<struct<way bigint, ring_no bigint, seq_no bigint, reversed boolean>>>"
 
 
 class Assembled(NamedTuple):
@@ -30,26 +30,6 @@ def is_area_relation() -> Column:
     return tags.tag("type").isin(*AREA_TYPES)
 
 
-def stitch(ways: list[tuple[int, int, int]]) -> tuple[bool, list[tuple[int, int, int, bool]]]:
-    """Walk ways ``(id, first node, last node)`` end to end, starting at loose ends if there are any.
-
-    Returns whether exactly two ends meet at every end node, and each way's place in its walk.
-    """
-    leaving = defaultdict(list)
-    for way, first, last in sorted(ways):
-        leaving[first].append((way, False, last))
-        leaving[last].append((way, True, first))
-    closed = all(len(ends) == 2 for ends in leaving.values())
-    unused = {node: iter(ends) for node, ends in leaving.items()}
-    steps, ring_no = {}, 0
-    for start in sorted(leaving, key=lambda node: len(leaving[node]) % 2 == 0):
-        node, ring_no = start, ring_no + 1
-        while onward := next((end for end in unused[node] if end[0] not in steps), None):
-            way, backwards, node = onward
-            steps[way] = (way, ring_no, len(steps), backwards)
-    return closed, list(steps.values())
-
-
 def member_ways(relations: DataFrame, ways: DataFrame, positions: DataFrame) -> DataFrame:
     """``id, way, nodes, whole`` for each distinct way member of each relation."""
     named = relations.selectExpr("id", "explode(array_distinct(filter(members, m -> m.type = 'way').ref)) AS way")
@@ -59,14 +39,17 @@ def member_ways(relations: DataFrame, ways: DataFrame, positions: DataFrame) ->
     return named.join(materialize(resolved), "way", "left").selectExpr("id", "way", "nodes", whole)
 
 
-def stitch_members(members: DataFrame) -> DataFrame:
+def stitch_members(members: DataFrame, bridge_gaps: bool = False) -> DataFrame:
     """Per relation ``id``: whether its members are ``whole`` and ``closed``, and the ``steps`` to walk them.
 
-    Only three numbers per member are gathered, which is less than the relation's own row holds.
+    With ``bridge_gaps``, loose ends are joined to their nearest. Only the two ends of each member are
+    gathered, which is about what the relation's own row holds.
     """
-    ends = "IF(size(nodes) >= 2, struct(way, nodes[0].ref AS first, element_at(nodes, -1).ref AS last), NULL)"
-    gathered = members.groupBy("id").agg(F.bool_and("whole").alias("whole"), F.expr(f"collect_list({ends}) AS ends"))
-    return gathered.withColumn("walk", F.udf(stitch, _STITCHED, useArrow=True)("ends")).select("id", "whole", "walk.*")
+    way = "struct(way, size(nodes) = 2 AS is_segment, array(nodes[0], element_at(nodes, -1)) AS ends)"
+    ways = F.expr(f"sort_array(collect_list(IF(size(nodes) >= 2, {way}, NULL))) AS ways")
+    walk = F.arrow_udf(lambda gathered: stitch(gathered, bridge_gaps), _STITCHED)
+    gathered = members.groupBy("id").agg(F.bool_and("whole").alias("whole"), ways)
+    return gathered.withColumn("walk", walk("ways")).select("id", "whole", "walk.*")
 
 
 def walked_nodes(stitched: DataFrame, members: DataFrame) -> DataFrame:

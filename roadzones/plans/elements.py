@@ -1,5 +1,7 @@
 """The steps of an import as jobs of their own, on element tables that are already decoded."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,11 +12,13 @@ from roadzones.operators.relations import assemble_relations, ring_polygons
 from roadzones.operators.shapes import derive, stacked
 from roadzones.plans.importing import store_elements
 from roadzones.runtime import concurrently, materialize, materialize_all, new_folder, store
-from roadzones.sources.quarantine import store_accepted
+from roadzones.sources.layers import write_layer
+from roadzones.sources.quarantine import accepted, quarantine
 from roadzones.sources.tables import Elements, read_table
 
 EXTRACT_ZOOM = 13
 
+_ATTRIBUTES = ["osm_id", *tags.TAG_COLUMNS, "tags"]
 _TILE = ["tile_x", "tile_y"]
 
 
@@ -49,24 +53,42 @@ def merge_overlapping_extracts(spark: SparkSession, data_dir: str, folder: str |
     )
 
 
+def _store_layer(built: DataFrame, as_layer: Callable[[DataFrame], DataFrame], folder: str, name: str) -> DataFrame:
+    """Quarantine the bad rows, and store the others as the layer ``folder/name``.
+
+    The rows are computed once, for the quarantine, for choosing ranges of locations and for the layer.
+    """
+    built = materialize(built)
+    stored, _ = concurrently(
+        built.sparkSession,
+        lambda: write_layer(as_layer(accepted(built)), f"{folder}/{name}"),
+        lambda: quarantine(built, folder),
+    )
+    return stored
+
+
 def build_point_layer(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
-    """Store tagged nodes as points, with common tags in columns. Unplaced ones are quarantined."""
+    """Store tagged nodes as the layer ``points``, with common tags in columns. Unplaced ones are quarantined."""
     points = assembly.build_points(read_current(spark, data_dir, "osm_nodes"))
-    return store_accepted(points, folder or new_folder(spark, "point-layer"), "points")
+    stored = _store_layer(points, assembly.point_layer, folder or new_folder(spark, "point-layer"), "points")
+    return stored.selectExpr(*_ATTRIBUTES, "geom.rings[0][0].x AS x", "geom.rings[0][0].y AS y")
 
 
 def build_line_layer(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
-    """Store tagged ways as lines through their placed nodes. Those left with no length are quarantined."""
+    """Store tagged ways as the layer ``lines``, through their placed nodes. Those with no length are quarantined."""
     ways = read_current(spark, data_dir, "osm_ways").where(assembly.is_line_way())
     lines = assembly.build_lines(assembly.with_nodes(ways, read_positions(spark, data_dir)))
-    return store_accepted(lines, folder or new_folder(spark, "line-layer"), "lines")
+    folder = folder or new_folder(spark, "line-layer")
+    stored = _store_layer(lines, lambda good: assembly.line_layer(good, "n_skipped"), folder, "lines")
+    return stored.selectExpr(*_ATTRIBUTES, "n_skipped", "geom.rings[0] AS vertices")
 
 
 def build_way_polygons(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
-    """Store closed area ways as polygons. Incomplete and flat ones are quarantined."""
+    """Store closed area ways as the layer ``polygons``. Incomplete and flat ones are quarantined."""
     ways = read_current(spark, data_dir, "osm_ways").where(tags.is_area_way())
     polygons = assembly.build_polygons(assembly.with_nodes(ways, read_positions(spark, data_dir)))
-    return store_accepted(polygons, folder or new_folder(spark, "way-polygons"), "polygons")
+    stored = _store_layer(polygons, assembly.polygon_layer, folder or new_folder(spark, "way-polygons"), "polygons")
+    return stored.selectExpr(*_ATTRIBUTES, "geom.rings[0] AS ring")
 
 
 def assemble_relation_polygons(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:

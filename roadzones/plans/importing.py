@@ -1,6 +1,6 @@
 """From a folder of encoded extracts to element tables and to map layers."""
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +10,8 @@ from roadzones.operators import assembly
 from roadzones.operators.ordering import assign_ids
 from roadzones.operators.relations import assemble_relations, ring_polygons
 from roadzones.operators.selection import major_roads
-from roadzones.runtime import concurrently, materialize, new_folder, store
+from roadzones.operators.shapes import with_bbox
+from roadzones.runtime import concurrently, materialize, materialize_all, new_folder, stage, store
 from roadzones.sources.extracts import decode_extracts, download_folder, list_files, read_osm_pbf
 from roadzones.sources.layers import write_layer
 from roadzones.sources.quarantine import accepted, quarantine
@@ -27,8 +28,11 @@ def store_elements(elements: Elements, folder: str) -> Elements:
 
 
 def decode_folder(spark: SparkSession, input_folder: str, output_folder: str) -> Elements:
-    """Write the elements of all sound extracts, once for each ``file_name``, and quarantine the rest."""
-    extracts = decode_extracts(list_files(spark, input_folder), input_folder)
+    """Write the elements of all sound extracts, once for each ``file_name``, and quarantine the rest.
+
+    If the folder is missing or holds no extract, nothing is written.
+    """
+    extracts = read_osm_pbf(spark, input_folder)
     quarantine(extracts.damaged(), output_folder)
     return store_elements(Elements.split(extracts.elements), output_folder)
 
@@ -78,40 +82,34 @@ def audit_extract_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit_folder(spark, download_folder(spark, data_dir))
 
 
-def _as_layer(df: DataFrame, number: str, source: int, kind: str, rings: str) -> DataFrame:
-    """The last two bits of ``fid`` tell the ``source``, since nodes, ways and relations share ids."""
-    geom = f"named_struct('kind', '{kind}', 'srid', {crs.MERCATOR}, 'rings', {rings})"
-    fid = f"shiftleft({number}, 2) + {source}"
-    return df.selectExpr(f"{fid} AS fid", "osm_id", *tags.TAG_COLUMNS, "tags", f"{geom} AS geom")
-
-
 def _relation_layer(relations: DataFrame, ways: DataFrame, positions: DataFrame) -> DataFrame:
     assembled = assemble_relations(relations, ways, positions)
     polygons = materialize(ring_polygons(assembled.rings).join(assembled.relations, "id"))
     numbered = assign_ids(polygons, ["id", "outer_no"], name="serial").withColumn("osm_id", -F.col("id"))
-    return _as_layer(assembly.promote_tags(numbered), "serial", 2, "Polygon", "rings")
+    return assembly.as_layer(assembly.promote_tags(numbered), "relation", "Polygon", "rings", number="serial")
+
+
+def _way_layers(ways: DataFrame, positions: DataFrame) -> list[DataFrame]:
+    drawn = materialize(assembly.with_nodes(ways.where(tags.tag_count() > 0), positions))
+    lines = assembly.line_layer(accepted(assembly.build_lines(drawn)))
+    # A school drawn with no area still stands where it was drawn, so flat rings are imported.
+    areas = assembly.build_polygons(drawn).where(F.isnull("reason") | (F.col("reason") == assembly.FLAT))
+    return materialize_all(with_bbox(lines), with_bbox(assembly.polygon_layer(areas)))
 
 
 def build_layers(elements: Elements) -> Layers:
-    """The point, line and polygon layers of delivered elements. The highest version of each counts."""
+    """The point, line and polygon layers of delivered elements, with boxes. The highest version of each counts."""
     spark = elements.nodes.sparkSession
     nodes, ways, relations = map(assembly.current, elements)
-    points = _as_layer(accepted(assembly.build_points(nodes)), "osm_id", 0, "Point", "array(array(struct(x, y)))")
-    points, positions, ways = concurrently(
-        spark,
-        lambda: materialize(points),
-        lambda: assembly.node_positions(nodes),
-        lambda: materialize(ways.select("id", "refs", "tags")),
+    nodes, ways = concurrently(
+        spark, lambda: stage(nodes.select("id", "lon", "lat", "tags")), lambda: materialize(ways.select("id", "refs", "tags"))
     )
-    drawn, multipolygons = concurrently(
-        spark,
-        lambda: materialize(assembly.with_nodes(ways.where(tags.tag_count() > 0), positions)),
-        lambda: _relation_layer(relations, ways, positions),
+    positions = assembly.placed_nodes(nodes)
+    (lines, areas), multipolygons = concurrently(
+        spark, lambda: _way_layers(ways, positions), lambda: _relation_layer(relations, ways, positions)
     )
-    lines = _as_layer(accepted(assembly.build_lines(drawn)), "osm_id", 1, "LineString", "array(vertices)")
-    # A school drawn with no area still stands where it was drawn, so flat rings are imported.
-    areas = assembly.build_polygons(drawn).where(F.isnull("reason") | (F.col("reason") == assembly.FLAT))
-    return Layers(points, lines, _as_layer(areas, "osm_id", 1, "Polygon", "array(ring)").union(multipolygons))
+    points = assembly.point_layer(accepted(assembly.build_points(nodes)))
+    return Layers(with_bbox(points), lines, areas.union(with_bbox(multipolygons)))
 
 
 def import_folder(spark: SparkSession, input_folder: str, output_folder: str) -> dict[str, DataFrame]:
@@ -120,14 +118,20 @@ def import_folder(spark: SparkSession, input_folder: str, output_folder: str) ->
     Damaged extracts are listed in ``output_folder/quarantine``. Returns a reader for each layer.
     """
     extracts = read_osm_pbf(spark, input_folder)
-    quarantine(extracts.damaged(), output_folder)
-    layers = build_layers(Elements.split(extracts.elements.drop("file_name")))
-    tables = {**LAYER_TABLES, "roads": ROADS_TABLE}
-    writes = (
-        lambda layer=layer, name=name: write_layer(layer, f"{output_folder}/{name}.parquet")
-        for layer, name in zip([*layers, major_roads(layers.lines)], tables.values())
+    layers, _ = concurrently(
+        spark,
+        lambda: build_layers(Elements.split(extracts.elements.drop("file_name"))),
+        lambda: quarantine(extracts.damaged(), output_folder),
     )
-    return dict(zip(tables, concurrently(spark, *writes)))
+
+    def write(name: str, layer: DataFrame) -> dict[str, DataFrame]:
+        stored = {name: write_layer(layer, f"{output_folder}/{LAYER_TABLES[name]}.parquet")}
+        if name == "line":
+            # Cut from the stored lines, the roads are in order of location as they are.
+            stored["roads"] = store(major_roads(stored[name]), f"{output_folder}/{ROADS_TABLE}.parquet")
+        return stored
+
+    return reduce(dict.__or__, concurrently(spark, *(partial(write, *named) for named in zip(LAYER_TABLES, layers))))
 
 
 def import_extract_files(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:

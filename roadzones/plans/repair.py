@@ -5,8 +5,6 @@ that crosses or touches itself is split there into simple loops. Loops are then
 even-odd rule, as the rings of a sound relation are.
 """
 
-from itertools import pairwise
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -14,88 +12,45 @@ from roadzones.functions import crs, tags
 from roadzones.functions import geometry as g
 from roadzones.operators import assembly, relations
 from roadzones.operators.containment import polygon_bands
-from roadzones.operators.shapes import EDGE
+from roadzones.operators.shapes import EDGE, derive, settled, stacked
+from roadzones.operators.stitching import split_loops
 from roadzones.runtime import concurrently, materialize, new_folder
 from roadzones.sources.quarantine import store_accepted
 from roadzones.sources.tables import Elements
 
-# A smaller loop is a slip of the mouse, not part of a building.
+# A smaller loop is a slip of the mouse, not part of a building, and goes to the quarantine.
 MIN_AREA_M2 = 1.0
 
-Position = tuple[float, float]
-
 _METRES_PER_DEGREE = 111_320
+_CLOSED_RING = f"transform(concat(nodes, slice(nodes, 1, 1)), v -> {g.point('v.x', 'v.y')})"
 
 
-def _close(chains: list[list[Position]]) -> list[list[Position]]:
-    """Extend each chain by the chain with the nearest end, until its own start is nearest."""
-    rings = [chain for chain in chains if chain[0] == chain[-1]]
-    loose = sorted((chain for chain in chains if chain[0] != chain[-1]), key=len)
-    while loose:
-        ring = loose.pop()
-        while loose:
-            tip = complex(*ring[-1])
-            gap, i, end = min(
-                (abs(complex(*chain[end]) - tip), i, end) for i, chain in enumerate(loose) for end in (0, -1)
-            )
-            if len(ring) > 2 and abs(complex(*ring[0]) - tip) < gap:
-                break
-            ring = ring + loose.pop(i)[:: end or 1]
-        rings.append([*ring, ring[0]])
-    return rings
-
-
-def _loops(ring: list[Position], crossings: list[tuple[tuple[float, ...], Position]] | None) -> list[list[Position]]:
-    """Put the ``(edge, position)`` crossings into a ring, and cut off a loop wherever it meets itself."""
-    on_edge: dict[tuple[float, ...], list[Position]] = {}
-    for edge, spot in crossings or []:
-        on_edge.setdefault(tuple(edge), []).append(tuple(spot))
-    loops, trail = [], {tuple(ring[0]): 0}
-    for start, end in pairwise(map(tuple, ring)):
-        for spot in [*sorted(on_edge.get(start + end, []), reverse=start > end), end]:
-            if spot in trail:
-                loop = [trail.popitem()[0] for _ in range(len(trail) - 1 - trail[spot])]
-                loops.append([spot, *reversed(loop), spot])
-            else:
-                trail[spot] = len(trail)
-    return [loop for loop in loops if len(loop) > 3]
-
-
-def _way_outlines(ways: DataFrame, positions: DataFrame) -> DataFrame:
-    """Open ways only count if they are a building or facility: a coast or a running track is a line."""
+def _way_outlines(ways: DataFrame, positions: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The faults of each way, and its ring. An open way only counts if it is solid: a coast or a running track is a line."""
     closed = "refs[0] <=> element_at(refs, -1)"
     solid = F.expr("coalesce(tags['building'], tags['amenity'], tags['landuse']) IS NOT NULL")
     solid = solid | (tags.tag("leisure") == "playground") | (tags.tag("area") == "yes")
-    drawn = ways.where("array_size(refs) > 0").where(tags.has_area_tags() & (F.expr(closed) | solid))
-    ring = f"transform(concat(nodes, slice(nodes, 1, 1)), v -> {g.point('v.x', 'v.y')})"
-    return assembly.with_nodes(drawn, positions).selectExpr(
-        "struct('way' AS element_type, id AS osm_id) AS id",
-        "tags",
-        "n_skipped > 0 AS was_incomplete",
-        f"NOT {closed} AS was_open",
-        f"IF(size(nodes) > 2, array({ring}), array()) AS rings",
+    areas = ways.where("array_size(refs) > 0").where(tags.has_area_tags() & (F.expr(closed) | solid))
+    drawn, name = materialize(assembly.with_nodes(areas, positions)), "struct('way' AS element_type, id AS osm_id) AS id"
+    return (
+        drawn.selectExpr(name, "tags", "n_skipped > 0 AS was_incomplete", f"NOT {closed} AS was_open"),
+        drawn.where("size(nodes) > 2").selectExpr(name, "0L AS part", f"{_CLOSED_RING} AS ring"),
     )
 
 
-def _relation_outlines(areas: DataFrame, ways: DataFrame, positions: DataFrame) -> DataFrame:
+def _relation_outlines(areas: DataFrame, ways: DataFrame, positions: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The faults of each relation, and one row for each of its rings."""
     members = materialize(relations.member_ways(areas, ways, positions))
-    stitched = materialize(relations.stitch_members(members))
-    chain = f"transform(nodes, v -> {g.point('v.x', 'v.y')})"
-    chains = relations.walked_nodes(stitched, members).groupBy("id").agg(
-        F.expr(f"sort_array(collect_list({chain})) AS chains")
-    )
-    closed = chains.select("id", F.udf(_close, g.RINGS_TYPE, useArrow=True)("chains").alias("rings"))
-    return relations.relation_status(areas, stitched).join(closed, "id", "left").selectExpr(
-        "struct('relation' AS element_type, -id AS osm_id) AS id",
-        "tags",
-        "status = 'incomplete' AS was_incomplete",
-        "status = 'open' AS was_open",
-        "coalesce(rings, array()) AS rings",
+    stitched = materialize(relations.stitch_members(members, bridge_gaps=True))
+    name = "struct('relation' AS element_type, -id AS osm_id)"
+    return (
+        relations.relation_status(areas, stitched).selectExpr(name, "tags", "status = 'incomplete'", "status = 'open'"),
+        materialize(relations.walked_nodes(stitched, members).selectExpr(name, "ring_no", _CLOSED_RING)),
     )
 
 
 def _crossings(rings: DataFrame) -> DataFrame:
-    """Per ring, each edge with the position where another crosses it. Both get the very same position."""
+    """Each ``edge`` of a ring with the ``spots`` where others cross it. Both edges get the very same position."""
     a, b = (tuple(f"{edge}.{name}" for name in EDGE) for edge in "ab")
     share = f"({g.turn(*b, *a[:2])} / ({g.turn(*b, *a[:2])} - {g.turn(*b, *a[2:])}))"
     spot = g.point(g.interpolate("a.x1", "a.x2", share), g.interpolate("a.y1", "a.y2", share))
@@ -105,13 +60,28 @@ def _crossings(rings: DataFrame) -> DataFrame:
         polygon_bands(rings.where("size(ring) > 4").selectExpr("id", "part", "array(ring) AS rings"))
         .selectExpr("id", "part", f"inline({pairs})")
         .selectExpr("id", "part", "explode(array(a, b)) AS edge", f"{spot} AS spot")
+        .groupBy("id", "part", "edge")
+        .agg(F.expr("sort_array(collect_set(spot)) AS spots"))
+    )
+
+
+def _simple_loops(rings: DataFrame, crossings: DataFrame) -> DataFrame:
+    """Make the crossings vertices of their rings, and cut off a loop wherever a ring meets itself."""
+    start, end = g.point("edge.x1", "edge.y1"), g.point("edge.x2", "edge.y2")
+    stops = f"concat(array({start}), coalesce(IF({start} > {end}, reverse(spots), spots), array()))"
+    noded = (
+        rings.selectExpr("id", "part", f"posexplode({g.edge_array('array(ring)')}) AS (edge_no, edge)")
+        .join(crossings, ["id", "part", "edge"], "left")
         .groupBy("id", "part")
-        .agg(F.expr("collect_set(struct(edge, spot)) AS crossings"))
+        .agg(F.expr(f"flatten(sort_array(collect_list(struct(edge_no, {stops} AS stops))).stops) AS nodes"))
     )
+    loops = F.arrow_udf(split_loops, g.RINGS_TYPE)("ring")
+    closed = settled(noded.selectExpr("id", "part", f"{_CLOSED_RING} AS ring"), "ring")
+    return closed.select("id", "part", F.posexplode(loops).alias("loop_no", "ring"))
 
 
 def repair_areas(elements: Elements) -> DataFrame:
-    """One row per polygon recovered from a broken way or relation, or one with a ``reason`` if none was.
+    """One row per polygon recovered from a broken way or relation, and one with a ``reason`` for all that is lost.
 
     ``was_incomplete``, ``was_open`` and ``was_crossing`` say what was wrong, ``is_trigger`` whether the
     analysis needs the polygon. The layer columns let it be added to the polygon layer as it is.
@@ -124,34 +94,26 @@ def repair_areas(elements: Elements) -> DataFrame:
         lambda: materialize(ways.select("id", "refs", "tags")),
         lambda: materialize(areas.where(relations.is_area_relation())),
     )
-    of_ways, of_relations = concurrently(
-        spark,
-        lambda: materialize(_way_outlines(ways, positions)),
-        lambda: materialize(_relation_outlines(areas, ways, positions)),
-    )
-    outlines = of_ways.union(of_relations)
-    rings = outlines.selectExpr("id", f"posexplode(transform(rings, r -> {g.without_repeats('r')})) AS (part, ring)")
+    outlines = concurrently(spark, lambda: _way_outlines(ways, positions), lambda: _relation_outlines(areas, ways, positions))
+    faults, rings = (of_ways.union(of_relations) for of_ways, of_relations in zip(*outlines))
+    rings = rings.withColumn("ring", F.expr(g.without_repeats("ring")))
     crossings = materialize(_crossings(rings))
-    flagged = outlines.join(crossings.selectExpr("id", "true AS was_crossing").distinct(), "id", "left").drop("rings")
+    flagged = faults.join(crossings.selectExpr("id", "true AS was_crossing").distinct(), "id", "left")
     broken = materialize(flagged.fillna(False, ["was_crossing"]).where("was_incomplete OR was_open OR was_crossing"))
 
-    untangle = F.udf(_loops, g.RINGS_TYPE, useArrow=True)
-    loops = (
-        rings.join(broken, "id", "left_semi")
-        .join(crossings, ["id", "part"], "left")
-        .select("id", "part", F.posexplode(untangle("ring", "crossings")).alias("loop_no", "ring"))
-    )
+    size_m2 = f"abs({g.signed_area('ring')}) * cos(radians(ring[0].y)) * {g.double(_METRES_PER_DEGREE**2)}"
+    loops = materialize(derive(_simple_loops(rings.join(broken, "id", "left_semi"), crossings), size_m2=size_m2))
     # Loops touch at their vertices, so the middle of an edge tells where one lies.
     probe = g.point("(ring[0].x + ring[1].x) / 2", "(ring[0].y + ring[1].y) / 2")
-    size_m2 = f"abs({g.signed_area('ring')}) * cos(radians(ring[0].y)) * {g.double(_METRES_PER_DEGREE**2)}"
-    loops = loops.where(f"{size_m2} >= {MIN_AREA_M2}").selectExpr(
-        "id", "struct(part, loop_no) AS ring_no", "ring", f"{probe} AS probe"
+    large = loops.where(f"size_m2 >= {MIN_AREA_M2}")
+    large = large.selectExpr("id", "struct(part, loop_no) AS ring_no", "ring", f"{probe} AS probe")
+    part_no = F.row_number().over(Window.partitionBy("id").orderBy("outer_no")).alias("part_no")
+    slivers = loops.where(f"size_m2 < {MIN_AREA_M2}").selectExpr(
+        "id", "size_m2 AS area_m2", f"array({crs.ring_to_mercator('ring')}) AS rings", "'a loop is too small' AS reason"
     )
-    polygons = relations.ring_polygons(relations.nest_rings(loops)).select(
-        "id",
-        F.row_number().over(Window.partitionBy("id").orderBy("outer_no")).alias("part_no"),
-        "area_m2",
-        F.expr(f"named_struct('kind', 'Polygon', 'srid', {crs.MERCATOR}, 'rings', rings) AS geom"),
+    polygons = derive(
+        stacked(relations.ring_polygons(relations.nest_rings(large)).select("id", part_no, "area_m2", "rings"), slivers),
+        geom=f"named_struct('kind', 'Polygon', 'srid', {crs.MERCATOR}, 'rings', rings)",
     )
     return assembly.promote_tags(broken.join(polygons, "id", "left")).select(
         "id.*",
@@ -164,7 +126,7 @@ def repair_areas(elements: Elements) -> DataFrame:
         *tags.TAG_COLUMNS,
         "tags",
         "geom",
-        F.when(F.isnull("geom"), "too little is left to enclose an area").alias("reason"),
+        F.when(F.isnull("geom"), "too little is left to enclose an area").otherwise(F.col("reason")).alias("reason"),
     )
 
 

@@ -3,21 +3,23 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadzones.functions import tags
+from roadzones.functions import tags, utm
 from roadzones.operators.selection import select_roads
-from roadzones.operators.shapes import as_lines, metric_length
+from roadzones.operators.shapes import as_lines, derive, metric_length
 from roadzones.operators.streets import link_streets
 from roadzones.plans.inputs import read_lines, read_relevant_roads
 from roadzones.rules import RULE_SETS
 from roadzones.runtime import materialize, new_folder, store
+from roadzones.sources.layers import cluster_layer
 
 
 def relevant_roads(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
-    """Store, in metres, the residential and main roads that are tagged with a limit other than 30."""
-    layer = as_lines(read_relevant_roads(spark, data_dir)).selectExpr(
-        "fid", "osm_id", "name", "highway", "maxspeed", "length_m", "arrays_zip(path.x, path.y) AS vertices"
-    )
-    return store(layer, folder or new_folder(spark, "relevant-roads"))
+    """Store as a layer, with their vertices in metres, the roads that are tagged with a limit other than 30."""
+    # Sorted by location first, so that choosing the ranges does not project the roads too.
+    layer = cluster_layer(read_relevant_roads(spark, data_dir)).withColumn("path", utm.metric_path(F.expr("geom.rings[0]")))
+    layer = derive(layer, length_m="element_at(path, -1).m", vertices="arrays_zip(path.x, path.y)").drop("path")
+    stored = store(layer, folder or new_folder(spark, "relevant-roads"))
+    return stored.select("fid", "osm_id", "name", "highway", "maxspeed", "length_m", "vertices")
 
 
 def speed_rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

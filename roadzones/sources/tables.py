@@ -32,6 +32,7 @@ SCHEMAS = {
         f"refs array<bigint>, {TAGS}, {_EDITED}, received_at timestamp"
     ),
     **dict.fromkeys(LAYER_TABLES.values(), LAYER_SCHEMA),
+    "avenue_lines": LAYER_SCHEMA,
     "feature_edits": (
         f"edit_id bigint, fid bigint, op string, edited_at timestamp, received_at timestamp, user_id bigint, {_FEATURE}"
     ),
@@ -72,7 +73,7 @@ class Layers(NamedTuple):
     def features(self) -> DataFrame:
         """All features in one frame, each with the name of its ``layer``."""
         named = (layer.withColumn("layer", F.lit(name)) for name, layer in zip(LAYER_TABLES, self))
-        return reduce(DataFrame.unionByName, named)
+        return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), named)
 
 
 ELEMENT_TABLES = {"node": "osm_nodes", "way": "osm_ways", "relation": "osm_relations"}

@@ -23,7 +23,7 @@ _NODE = {"id": _LONG, "lon": _REAL, "lat": _REAL, **_EDITED}
 _REFS = {"refs": pa.list_(_LONG)}
 _DELIVERY = {"op": _TEXT, "received_at": _TIME}
 SCHEMAS = {
-    **dict.fromkeys(LAYERS.values(), _FEATURE),
+    **dict.fromkeys([*LAYERS.values(), "avenue_lines"], _FEATURE),
     "osm_nodes": _NODE,
     "osm_ways": {"id": _LONG, **_REFS, **_EDITED},
     "osm_relations": {

@@ -29,7 +29,7 @@ def test_a_query_stores_its_tables_where_it_is_told(spark, data_dir, tmp_path):
     assert main(["query", "build_point_layer", data_dir, "--folder", str(tmp_path)]) == 0
     reasons = {row.osm_id: row.reason for row in spark.read.parquet(f"{tmp_path}/quarantine").collect()}
     assert (reasons[21], reasons[22]) == ("position out of range", "no position")
-    assert spark.read.parquet(f"{tmp_path}/points").where("osm_id = 20").first().x == 0
+    assert spark.read.parquet(f"{tmp_path}/points").where("osm_id = 20").first().geom.rings[0][0].x == 0
 
 
 def test_a_folder_of_other_files_is_not_overwritten(spark, data_dir, tmp_path, capsys):

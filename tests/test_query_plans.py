@@ -7,12 +7,18 @@ from types import SimpleNamespace
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.util import PythonEvalType
 
 from roadzones.operators.keys import KeyViolation, require_key
 from roadzones.operators.selection import select_relevant_roads
+from roadzones.plans import scenarios
 from roadzones.plans.analysis import Analysis
+from roadzones.plans.carriageways import merge_dual_carriageways
 from roadzones.plans.eligibility import STUDY_AREA
+from roadzones.plans.importing import import_extract_files
+from roadzones.plans.repair import repair_broken_areas
 from roadzones.runtime import shared_folder
+from roadzones.sources import folders
 from roadzones.sources.layers import filter_bbox, read_layer, write_layer
 from roadzones.sources.tables import Layers, read_table
 
@@ -23,13 +29,27 @@ def plan_of(df):
     return text.getvalue()
 
 
-def test_analysis_has_no_cross_join_and_no_single_partition(spark, data_dir, monkeypatch):
+def categorized_analysis(spark, data_dir):
+    return Analysis(Layers.read(spark, data_dir)).eligible(categorized=True)
+
+
+@pytest.mark.parametrize("query", [categorized_analysis, import_extract_files, repair_broken_areas, merge_dual_carriageways])
+def test_no_cross_join_no_single_partition_and_no_python_per_row(query, spark, data_dir, monkeypatch):
     plans, frame = [], type(spark.range(1))
-    checkpoint = frame.checkpoint
+    checkpoint, write = frame.checkpoint, frame.write
     monkeypatch.setattr(frame, "checkpoint", lambda df: plans.append(plan_of(df)) or checkpoint(df))
-    plans.append(plan_of(Analysis(Layers.read(spark, data_dir)).eligible(categorized=True)))
+    monkeypatch.setattr(frame, "write", property(lambda df: plans.append(plan_of(df)) or write.fget(df)))
+    plans.append(plan_of(query(spark, data_dir)))
     assert len(plans) > 5
-    assert not re.findall(".*(?:CartesianProduct|NestedLoopJoin|SinglePartition|BatchEvalPython).*", "".join(plans))
+    assert not re.findall(".*(?:CartesianProduct|NestedLoopJoin|Arguments: SinglePartition|BatchEvalPython).*", "".join(plans))
+    kinds = re.findall(r"\) ArrowEvalPython\nInput.*\nArguments: .*, (\d+)\n", "".join(plans))
+    assert set(map(int, kinds)) == {PythonEvalType.SQL_SCALAR_ARROW_UDF}
+
+
+def test_scenario_tags_filter_at_the_scan(spark, data_dir):
+    rules = spark.sql("SELECT 'amenity' AS tag_key, explode(array('school', 'cafe')) AS tag_value")
+    plan = plan_of(scenarios._tags_of_interest(read_table(spark, data_dir, "map_points"), rules))
+    assert re.search(r"PushedFilters: .*In\(amenity", plan)
 
 
 def test_road_filter_and_columns_reach_the_scan(spark, data_dir):
@@ -63,6 +83,19 @@ def test_a_cluster_has_to_name_its_shared_folder():
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
 
 
+def test_a_path_without_a_scheme_lies_where_hadoop_says(spark, tmp_path):
+    settings = spark._jsc.hadoopConfiguration()
+    before = settings.get("fs.defaultFS")
+    settings.set("fs.viewfs.mounttable.cluster.link./user", tmp_path.as_uri())
+    settings.set("fs.defaultFS", "viewfs://cluster/")
+    try:
+        assert folders.qualified(spark, "/user/x") == "viewfs://cluster/user/x"
+    finally:
+        settings.set("fs.defaultFS", before)
+    with pytest.raises(ValueError, match="no file system"):
+        folders.arrow_location("/user/x")
+
+
 @pytest.mark.parametrize("ids", [[1, None], [1, 2, 2]])
 def test_bad_keys_are_refused(spark, ids):
     with pytest.raises(KeyViolation):
