@@ -1,8 +1,10 @@
 """Replacing the two carriageways of a divided street by one centre line.
 
-A one-way road is *absorbed* if, for at least half its length, it runs beside roads of its own name
-and class that carry the opposite traffic. Those roads are pulled halfway towards it and become the
-centre line. Moves apply to positions, so every side road that ends on a moved vertex follows it.
+Roads are cut into short *steps*. A step is paired if a road of the same name and class runs beside it
+with the opposite traffic, and that road has nothing nearer of the kind. Both sides of a pair are pulled
+halfway towards each other, and the step of one side is *absorbed*: that of the one-way with the higher
+``fid``. So road only ever goes where another stays, and what has no partner is kept. Moves apply to
+positions, so every side road that ends on a moved vertex follows it.
 """
 
 import math
@@ -12,7 +14,9 @@ from pyspark.sql import functions as F
 
 from roadzones.functions import geometry as g
 from roadzones.functions import tags, utm
-from roadzones.operators.grid import OTHER_EDGE, edge_join
+from roadzones.operators.grid import edge_join
+from roadzones.operators.intervals import gaps_between
+from roadzones.operators.pieces import gathered_pieces
 from roadzones.operators.proximity import CELL_M
 from roadzones.operators.selection import select_roads
 from roadzones.operators.shapes import as_lines, buffer_zones, derive, line_edges
@@ -22,105 +26,132 @@ from roadzones.sources.tables import read_table
 MIN_SEPARATION_M = 2
 MAX_SEPARATION_M = 70
 MAX_ANGLE_DEGREES = 25
-MIN_PAIRED_SHARE = 0.5
+STEP_M = 20
 
-_STATION_M = 20
+# Two steps face each other if their offsets cancel out to within this, or half their distance.
+_SLACK_M = 5
 
 
-def _stations(roads: DataFrame, share: float) -> DataFrame:
-    """Points along each edge as edges of no length, each ``share`` into the ``step_m`` that it stands for."""
-    edges = derive(line_edges(roads), steps=f"ceil((m2 - m1) / {_STATION_M})")
-    x, y, m = (g.interpolate(f"{axis}1", f"{axis}2", f"((step + {g.double(share)}) / steps)") for axis in "xym")
-    return edges.selectExpr("*", "explode(sequence(0, steps - 1)) AS step").selectExpr(
+def _points(roads: DataFrame, share: float) -> DataFrame:
+    """For each ``step``, the point ``share`` into it as an edge of no length, with its ``m`` and its direction."""
+    first, last = f"ceil(m1 / step_m - {g.double(share)})", f"ceil(m2 / step_m - {g.double(share)}) - 1"
+    steps = line_edges(roads).selectExpr("*", f"explode(IF({first} <= {last}, sequence({first}, {last}), NULL)) AS step")
+    x, y = (g.interpolate(f"{axis}1", f"{axis}2", "((m - m1) / (m2 - m1))") for axis in "xy")
+    return derive(steps, m=f"(step + {g.double(share)}) * step_m").selectExpr(
         *roads.drop("path").columns,
-        f"{m} AS m",
-        "(m2 - m1) / steps AS step_m",
+        "step",
+        "m",
+        "least(m - m1, m2 - m) AS to_vertex",
         "(x2 - x1) / (m2 - m1) AS east",
         "(y2 - y1) / (m2 - m1) AS north",
         *(f"{value} AS {axis}{end}" for end in (1, 2) for axis, value in (("x", x), ("y", y))),
     )
 
 
-def _partner_edges(roads: DataFrame) -> DataFrame:
-    return buffer_zones(line_edges(roads), MAX_SEPARATION_M)
+def _across(points: DataFrame, partners: DataFrame, on: str) -> DataFrame:
+    """Each point with the edges of ``partners`` near it, and the offset ``dx, dy`` of length ``gap`` to each."""
+    edges = buffer_zones(line_edges(derive(partners, end_m="element_at(path, -1).m")), MAX_SEPARATION_M)
+    return derive(
+        edge_join(points, edges, CELL_M, [on]),
+        along="((x1 - u1) * (u2 - u1) + (y1 - v1) * (v2 - v1)) / (m2 - m1)",
+        share=g.clamp("along / (m2 - m1)"),
+        dx="u1 + share * (u2 - u1) - x1",
+        dy="v1 + share * (v2 - v1) - y1",
+        gap=g.norm("dx", "dy"),
+        past_end="(m1 = 0 AND along < -1) OR (m2 = end_m AND m1 + along > end_m + 1)",
+    ).where(f"gap <= {MAX_SEPARATION_M}")
 
 
-def _absorbed(roads: DataFrame) -> DataFrame:
-    """``fid, partners, separation_m`` of the absorbed roads. Of two one-ways, the eastbound one stays."""
-    stations = _stations(roads.where("flow != 0").select("fid", "street", "flow", "eastbound", "length_m", "path"), 0.5)
-    staying = roads.where("flow = 0 OR eastbound").groupBy("street", F.col("flow").alias("other_flow"), "path")
-    partners = _partner_edges(materialize(staying.agg(F.min("fid").alias("partner"))))
-    pairs = derive(
-        edge_join(stations, partners, CELL_M, ["street"]),
-        alignment="(east * (u2 - u1) + north * (v2 - v1)) / (m2 - m1)",
-        gap=g.distance_to_edge("x1", "y1", *OTHER_EDGE),
-        sideways=f"abs({g.turn(*OTHER_EDGE, 'x1', 'y1')}) / (m2 - m1)",
-    )
+def _paired_steps(roads: DataFrame) -> DataFrame:
+    """``fid, from_m, to_m, partner, gap, absorbed`` for the steps that have a partner."""
+    own = roads.select("fid", "street", "flow", "step_m", "path")
+    others = own.toDF("partner", "street", "other_flow", "other_step_m", "path")
     parallel = g.double(math.cos(math.radians(MAX_ANGLE_DEGREES)))
-    opposite = f"IF(other_flow = 0, abs(alignment), IF(eastbound, 0, -alignment * flow * other_flow)) >= {parallel}"
-    abreast = f"gap BETWEEN {MIN_SEPARATION_M} AND radius AND sideways >= gap * {parallel}"
-    nearest = (
-        pairs.where(f"{opposite} AND {abreast}")
-        .groupBy("fid", "length_m", "m", "step_m")
-        .agg(F.expr("min(struct(gap, partner)) AS best"))
+    alignment = "(east * (u2 - u1) + north * (v2 - v1)) / (m2 - m1)"
+    opposite = f"IF(flow * other_flow = 0, abs({alignment}), -{alignment} * flow * other_flow) >= {parallel}"
+    abreast = f"gap >= {MIN_SEPARATION_M} AND abs(east * dy - north * dx) >= gap * {parallel} AND NOT past_end"
+    facing = "least(floor((m1 + share * (m2 - m1)) / other_step_m), round(end_m / other_step_m) - 1)"
+    gives_way = "flow != 0 AND (other_flow = 0 OR partner < fid)"
+    nearest = materialize(
+        _across(_points(own, 0.5), others, "street")
+        .where(f"fid != partner AND (flow != 0 OR other_flow != 0) AND {opposite} AND {abreast}")
+        .groupBy("fid", "step", "step_m")
+        .agg(F.expr(f"min(struct(gap, partner, bigint({facing}) AS facing, dx, dy, {gives_way} AS absorbed)) AS best"))
+        .select("fid", "step", "step_m", "best.*")
     )
-    paired = nearest.groupBy("fid", "length_m").agg(
-        F.sum("step_m").alias("paired_m"),
-        F.expr("sort_array(collect_set(best.partner)) AS partners"),
-        F.expr("sum(best.gap * step_m) / sum(step_m) AS separation_m"),
+    back = nearest.selectExpr("fid AS partner", "step AS facing", "dx AS back_x", "dy AS back_y")
+    mutual = nearest.join(back, ["partner", "facing"])
+    return mutual.where(f"{g.norm('dx + back_x', 'dy + back_y')} <= greatest({_SLACK_M}, gap / 2)").selectExpr(
+        "fid", "step * step_m AS from_m", "(step + 1) * step_m AS to_m", "partner", "gap", "absorbed"
     )
-    return paired.where(f"paired_m >= {MIN_PAIRED_SHARE} * length_m").select("fid", "partners", "separation_m")
 
 
-def _moves(roads: DataFrame, mates: DataFrame) -> DataFrame:
-    """``fid, m, x, y, target``: points of paired roads, and the place halfway to the other carriageway."""
-    paired = roads.join(mates, "fid", "left_semi").select("fid", "path")
-    last = paired.selectExpr("fid", "inline(slice(path, -1, 1))").selectExpr("fid", "m", "x", "y", "x", "y")
-    points = _stations(paired, 0).select("fid", "m", "x1", "y1", "x2", "y2").union(last)
-    across = materialize(mates.join(roads.selectExpr("fid AS mate", "path"), "mate").drop("mate").distinct())
-    pairs = derive(
-        edge_join(points, _partner_edges(derive(across, end_m="element_at(path, -1).m")), CELL_M, ["fid"]),
-        along="((x1 - u1) * (u2 - u1) + (y1 - v1) * (v2 - v1)) / (m2 - m1)",
-        share=g.clamp("along / (m2 - m1)"),
-        dx="u1 + share * (u2 - u1) - x1",
-        dy="v1 + share * (v2 - v1) - y1",
-        past_end="(m1 = 0 AND along < -1) OR (m2 = end_m AND m1 + along > end_m + 1)",
-        option=f"struct({g.norm('dx', 'dy')} AS gap, past_end, {g.point('x1 + dx / 2', 'y1 + dy / 2')} AS target)",
-    )
-    nearest = pairs.groupBy("fid", "m", "x1", "y1").agg(F.min("option").alias("best"))
-    return nearest.where(f"best.gap BETWEEN {g.EPSILON} AND {MAX_SEPARATION_M} AND NOT best.past_end").selectExpr(
+def _moves(roads: DataFrame, steps: DataFrame) -> DataFrame:
+    """``fid, m, x, y, target``: the vertices and step borders of paired road, and the place halfway across."""
+    paired = roads.join(steps, "fid", "left_semi").select("fid", "step_m", "path")
+    borders = _points(paired, 0).where("to_vertex > 1").selectExpr("fid", "step_m", "x1 AS x", "y1 AS y", "m")
+    beside = "explode(array_distinct(array(floor((m - 1) / step_m), floor((m + 1) / step_m)))) AS step"
+    points = paired.selectExpr("fid", "step_m", "inline(path)").unionByName(borders).selectExpr("*", beside)
+    points = derive(points, from_m="step * step_m").join(steps, ["fid", "from_m"])
+    points = materialize(points.selectExpr("fid", "m", "partner", "x AS x1", "y AS y1", "x AS x2", "y AS y2"))
+
+    target = g.point("x1 + dx / 2", "y1 + dy / 2")
+    # Past the partner's end there is no other side, so such a point stays where it is.
+    nearest = _across(points, paired.selectExpr("fid AS partner", "path"), "partner").groupBy("fid", "m", "x1", "y1")
+    nearest = nearest.agg(F.expr(f"min(struct(gap, past_end, {target} AS target)) AS best"))
+    return nearest.where(f"best.gap > {g.EPSILON} AND NOT best.past_end").selectExpr(
         "fid", "m", "x1 AS x", "y1 AS y", "best.target"
     )
 
 
+def _remaining(roads: DataFrame, steps: DataFrame) -> DataFrame:
+    """For each paired road, the ``pieces`` that are not absorbed."""
+    ends = roads.join(steps, "fid", "left_semi").selectExpr("fid", "explode(array(0D, length_m)) AS from_m")
+    taken = steps.where("absorbed").select("fid", "from_m", "to_m").union(ends.selectExpr("*", "from_m"))
+    return gaps_between(taken, ["fid"]).groupBy("fid").agg(gathered_pieces())
+
+
 def merge_carriageways(lines: DataFrame) -> DataFrame:
-    """Every road with its ``role``, its lowest ``partner_fid``, its old and new length and its new ``vertices``.
+    """Every road with its ``role``, its lowest ``partner_fid``, its old and new length, and the ``lines`` left of it.
 
-    The role is 'centre_line', 'absorbed' (no vertices and no length are left) or 'single'.
+    The role is 'single', 'centre_line', 'partly_absorbed' or 'absorbed'. Roads without a name are never
+    paired. Roads that are stored twice are worked out once, and fare alike.
     """
     flow = F.when(tags.tag("oneway").isin("yes", "true", "1"), 1).when(tags.tag("oneway") == "-1", -1).otherwise(0)
     roads = as_lines(select_roads(lines).select("fid", "osm_id", "name", "highway", flow.alias("flow"), "geom"))
-    heading = "(element_at(stored, -1) > stored[0]) = (flow > 0)"
-    roads = materialize(derive(roads, street="struct(name, highway)", eastbound=heading))
-    absorbed = materialize(_absorbed(roads))
-    pairs = absorbed.selectExpr("fid", "explode(partners) AS mate")
-    mates = pairs.union(pairs.select("mate", "fid"))
-    moves = materialize(_moves(roads, mates))
+    shape = f"struct(name, highway, flow, {g.fingerprint('array(stored)')})"
+    roads = materialize(derive(roads, shape=shape, step_m=f"length_m / greatest(ceil(length_m / {STEP_M} - 1e-6), 1)"))
+    originals = materialize(roads.groupBy("shape").agg(F.min("fid").alias("original")))
+    named = derive(roads.where("name != ''").join(originals.selectExpr("original AS fid"), "fid"), street="struct(name, highway)")
+    divided = materialize(named.join(named.where("flow != 0").select("street").distinct(), "street", "left_semi"))
+    steps = materialize(_paired_steps(divided))
+    moves = materialize(_moves(divided, steps))
 
     targets = moves.groupBy("x", "y").agg(F.min("target").alias("metric"))
     by_position = materialize(targets.withColumn("stored", utm.rings_to_mercator(F.expr("array(array(metric))"))[0][0]))
     movable = roads.selectExpr("fid", "inline(path)").unionByName(moves.drop("target"))
-    moved = movable.join(by_position, ["x", "y"]).groupBy("fid").agg(
-        F.expr("collect_set(struct(m, metric, stored)) AS moved")
+    moved = movable.join(by_position, ["x", "y"]).groupBy("fid").agg(F.expr("collect_set(struct(m, metric, stored)) moved"))
+    totals = steps.groupBy("fid").agg(
+        F.min("partner").alias("partner_fid"),
+        F.avg("gap").alias("separation_m"),
+        F.expr("sum(IF(absorbed, to_m - from_m, 0D)) AS absorbed_m"),
     )
-    partners = mates.groupBy("fid").agg(F.min("mate").alias("partner_fid"))
+    outcomes = totals.join(_remaining(divided, steps), "fid", "left").join(moved, "fid", "full")
+
+    def cut(form: str) -> str:
+        path = f"transform(redrawn, v -> struct(v.{form}.x, v.{form}.y, v.m))"
+        return f"transform(array({path}), line -> transform(kept, s -> {g.cut('line', 's.from_m', 's.to_m')}))[0]"
 
     unmoved = f"zip_with(path, stored, (v, s) -> struct(v.m AS m, {g.point('v.x', 'v.y')} AS metric, s AS stored))"
     merged = derive(
-        roads.join(absorbed, "fid", "left").join(partners, "fid", "left").join(moved, "fid", "left"),
-        role="IF(partners IS NOT NULL, 'absorbed', IF(partner_fid IS NULL, 'single', 'centre_line'))",
-        redrawn=f"sort_array(concat(moved, filter({unmoved}, v -> NOT array_contains(moved.m, v.m))))",
+        roads.join(originals, "shape").join(outcomes.withColumnRenamed("fid", "original"), "original", "left"),
+        role="""CASE WHEN partner_fid IS NULL THEN 'single' WHEN pieces IS NULL THEN 'absorbed'
+                     WHEN absorbed_m > 0 THEN 'partly_absorbed' ELSE 'centre_line' END""",
+        untouched="role = 'single' AND moved IS NULL",
+        kept="IF(role = 'single', array(struct(0D AS from_m, length_m AS to_m)), coalesce(pieces, array()))",
+        redrawn=f"sort_array(coalesce(concat(moved, filter({unmoved}, v -> NOT array_contains(moved.m, v.m))), {unmoved}))",
     )
+    length = f"aggregate({cut('metric')}, 0D, (metres, ring) -> metres + {g.ring_length('ring')})"
     return merged.selectExpr(
         "fid",
         "osm_id",
@@ -130,13 +161,19 @@ def merge_carriageways(lines: DataFrame) -> DataFrame:
         "partner_fid",
         "separation_m",
         "length_m AS old_length_m",
-        f"IF(role = 'absorbed', 0D, IF(moved IS NULL, length_m, {g.ring_length('redrawn.metric')})) AS length_m",
-        "IF(role = 'absorbed', array(), coalesce(redrawn.stored, stored)) AS vertices",
+        "coalesce(absorbed_m, 0D) AS absorbed_m",
+        f"IF(untouched, length_m, {length}) AS length_m",
+        f"IF(untouched, array(stored), {cut('stored')}) AS lines",
     )
 
 
 def merge_dual_carriageways(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Store the roads with each divided street as one centre line, so that its length counts once."""
-    return store(
-        merge_carriageways(read_table(spark, data_dir, "map_lines")), folder or new_folder(spark, "centre-lines")
-    )
+    merged = merge_carriageways(read_table(spark, data_dir, "map_lines"))
+    return store(merged, folder or new_folder(spark, "centre-lines"))
+
+
+def merge_surveyed_avenues(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Store the centre lines of the survey of divided streets, ``avenue_lines``."""
+    merged = merge_carriageways(read_table(spark, data_dir, "avenue_lines"))
+    return store(merged, folder or new_folder(spark, "avenue-centre-lines"))

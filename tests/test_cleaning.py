@@ -3,12 +3,13 @@
 import numpy as np
 import pytest
 
-from roadzones.plans.carriageways import merge_dual_carriageways
+from roadzones.plans.carriageways import merge_dual_carriageways, merge_surveyed_avenues
+from roadzones.plans.elements import assemble_relation_polygons
 from roadzones.plans.repair import repair_broken_areas
 from roadzones.plans.tag_checks import misread_speed_limits, near_miss_triggers
 from tests.support import plane
-from tests.support.builders import ORIGIN, node, point, rectangle, relation, road, way, write_tables
-from tests.support.compare import assert_same
+from tests.support.builders import ORIGIN, node, point, read_rows, rectangle, relation, road, way, write_tables
+from tests.support.compare import assert_same, rows_of
 from tests.support.projection import to_degrees, to_metres
 
 
@@ -40,6 +41,27 @@ def test_each_kind_of_damage_is_repaired(run, tmp_path):
     assert_same([(*map(row.get, columns), len(row["geom"]["rings"])) for row in rows], expected, tolerance=2)
 
 
+def test_a_tiny_loop_is_quarantined_beside_the_polygon_that_is_kept(spark, tmp_path):
+    nodes = [node(n, corner) for n, corner in enumerate([0j, 100.5 + 0j, 100 - 0.5j, 100 + 100j, 100j], 1)]
+    folder = write_tables(tmp_path / "tables", osm_nodes=nodes, osm_ways=[way(1, [1, 2, 3, 4, 5, 1], building="house")])
+    assert_same(rows_of(repair_broken_areas(spark, folder, f"{tmp_path}/out").select("area_m2")), [(10_000.0,)], 2)
+    set_aside = spark.read.parquet(f"{tmp_path}/out/quarantine").select("osm_id", "reason", "area_m2")
+    assert_same(rows_of(set_aside), [(1, "a loop is too small", 0.125)], 0.02)
+
+
+def test_relations_of_thousands_of_members_are_stitched_and_mended(run, tmp_path):
+    count, random = 6000, np.random.default_rng(0)
+    nodes = [node(n, 9000 * np.exp(2j * np.pi * n / count)) for n in range(count)]
+    ways = [way(n, [n, n + 1, (n + 2) % count][:: random.choice([1, -1])]) for n in range(0, count, 2)]
+    ways += [way(count + n, [n, n + 1, n + 2][:: random.choice([1, -1])]) for n in range(0, count, 3)]
+    ids = random.permutation([row["id"] for row in ways]).tolist()
+    relations = [relation(1, [n for n in ids if n < count]), relation(2, [n for n in ids if n >= count])]
+    folder, disc = write_tables(tmp_path, osm_nodes=nodes, osm_ways=ways, osm_relations=relations), np.pi * 9000**2
+    expected = [(-1, None, "ok", 1, 0, disc), (-2, None, "open", None, None, None)]
+    assert_same(run(assemble_relation_polygons, folder), expected, tolerance=100)
+    assert_same([(row["osm_id"], row["area_m2"]) for row in run(repair_broken_areas, folder)], [(-2, disc)], tolerance=100)
+
+
 def test_repaired_rings_are_closed_and_simple(run):
     rows = run(repair_broken_areas)
     assert all(any(row[fault] for row in rows) for fault in ("was_incomplete", "was_open", "was_crossing"))
@@ -68,9 +90,59 @@ def test_carriageways_become_one_line_and_side_roads_follow(run, tmp_path):
     ]
     assert_same([[row[name] for name in ("fid", "role", "partner_fid", "length_m")] for row in rows.values()], expected)
     assert rows[3]["separation_m"] == pytest.approx(20)
-    assert np.allclose((to_metres(plane.as_complex(rows[1]["vertices"] + rows[2]["vertices"])) - ORIGIN).imag, 10)
-    assert rows[1]["vertices"][-1] == rows[2]["vertices"][0]
-    assert rows[5]["vertices"] == roads[4]["geom"]["rings"][0]
+    assert np.allclose((to_metres(plane.as_complex(rows[1]["lines"][0] + rows[2]["lines"][0])) - ORIGIN).imag, 10)
+    assert rows[1]["lines"][0][-1] == rows[2]["lines"][0][0]
+    assert rows[5]["lines"] == roads[4]["geom"]["rings"]
+
+
+def one_ways(*lines, name="Allee"):
+    return [(vertices, {"name": name, "oneway": "yes"}) for vertices in lines]
+
+
+def circle(radius, turn):
+    return (radius * np.exp(turn * 2j * np.pi * (np.arange(73) % 72) / 72)).tolist()
+
+
+# For each scene: its roads in the order of their ids, and the metres of street that they are.
+STREETS = {
+    "the short side has the lower id": (one_ways([0, 520], [1000 + 20j, 20j]), 1000),
+    "the long side has the lower id": (one_ways([1000 + 20j, 20j], [0, 520]), 1000),
+    "a partner only in the middle": (one_ways([300, 700], [1000 + 20j, 20j]), 1000),
+    "two streets without a name": (one_ways([0, 1000], [1000 + 60j, 60j], name=None), 2000),
+    "two streets with an empty name": (one_ways([0, 1000], [1000 + 60j, 60j], name=""), 2000),
+    "both sides drift east": (one_ways([0, 12 + 1000j], [20 + 1000j, 32]), 1000),
+    "the lower id changes sides": (one_ways([0, 400], [1000 + 20j, 20j], [400, 1000]), 1000),
+    "a side lane is not swallowed": (one_ways([1000 + 10j, 10j], [0, 1000], [40j, 1000 + 40j]), 2000),
+    "a ring road": (one_ways(circle(300, 1), circle(320, -1)), 2 * np.pi * 310),
+}
+
+
+@pytest.fixture(scope="module")
+def merged_streets(spark, tmp_path_factory):
+    roads = [
+        road(10 * scene + n, *(vertex + 5000j * scene for vertex in vertices), **tags)
+        for scene, (drawn, _) in enumerate(STREETS.values())
+        for n, (vertices, tags) in enumerate(drawn, 1)
+    ]
+    return rows_of(merge_surveyed_avenues(spark, write_tables(tmp_path_factory.mktemp("streets"), avenue_lines=roads)))
+
+
+@pytest.mark.parametrize("scene", STREETS)
+def test_a_street_counts_once_and_no_road_is_lost(merged_streets, scene):
+    rows = [row for row in merged_streets if row["fid"] // 10 == list(STREETS).index(scene)]
+    drawn = sum(plane.length_of(to_metres(plane.as_complex(line))) for row in rows for line in row["lines"])
+    assert sum(row["length_m"] for row in rows) == pytest.approx(drawn, abs=0.01)
+    assert drawn == pytest.approx(STREETS[scene][1], abs=12)
+
+
+def test_all_surveyed_road_stays_near_a_line_of_its_name(run, data_dir):
+    rows, stored = run(merge_surveyed_avenues), {row["fid"]: row for row in read_rows(data_dir, "avenue_lines")}
+    assert 0.5 < sum(row["length_m"] for row in rows) / sum(row["old_length_m"] for row in rows) < 0.8
+    for row in (row for row in rows if row["absorbed_m"]):
+        left = [to_metres(plane.as_complex(line)) for r in rows if r["name"] == row["name"] for line in r["lines"]]
+        starts, ends = np.concatenate([line[:-1] for line in left]), np.concatenate([line[1:] for line in left])
+        vertices = to_metres(plane.as_complex(stored[row["fid"]]["geom"]["rings"][0]))
+        assert max(plane.gap(vertex, starts, ends).min() for vertex in vertices) < 40
 
 
 def test_merging_keeps_every_road_and_absorbs_only_one_ways(run, world):
