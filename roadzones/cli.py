@@ -13,6 +13,7 @@ from roadzones.catalog import find_queries
 from roadzones.plans.areas import AreaResults
 from roadzones.plans.eligibility import run_analysis
 from roadzones.plans.importing import import_folder
+from roadzones.plans.indexed_map import IndexedMap
 from roadzones.plans.publishing import StageFailed, build_map
 from roadzones.rules import RULE_SETS, Rules
 from roadzones.runtime import store
@@ -39,10 +40,16 @@ def _import(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _analyse(spark: SparkSession, args: argparse.Namespace) -> None:
-    result = run_analysis(spark, args.input, args.output, _rules(args), args.box and Area(*args.box))
+    result = run_analysis(spark, args.input, args.output, _rules(args), args.box and Area(*args.box), args.categories)
     print(f"{result.count()} roads qualify")
 
 
+def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
+    published = IndexedMap(spark, args.output)
+    published.publish(args.input, args.roads)
+    print(f"{published.index().count()} files published")
+
+
 def _analyse_areas(spark: SparkSession, args: argparse.Namespace) -> None:
     areas = read_table(spark, args.input, "analysis_areas")
     AreaResults(spark, args.output, _rules(args)).resume(Layers.read(spark, args.input), areas)
@@ -63,6 +70,7 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> None:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="roadzones", description="Find the roads that qualify for 30 km/h.")
     parser.add_argument("--master", help="the Spark master; by default the one that Spark is set up with")
+    parser.add_argument("--scratch", help="a shared folder for intermediate results; by default spark.checkpoint.dir")
     commands = parser.add_subparsers(dest="command", required=True)
 
     def job(name: str, run, source: str, summary: str, with_rules: bool = True) -> argparse.ArgumentParser:
@@ -80,6 +88,9 @@ def _parser() -> argparse.ArgumentParser:
     job("import", _import, extracts, "import extracts into map layers", with_rules=False)
     analyse = job("analyse", _analyse, layers, "find the eligible roads and store the result table")
     analyse.add_argument("--box", type=float, nargs=4, metavar=("WEST", "SOUTH", "EAST", "NORTH"), help="in degrees")
+    analyse.add_argument("--categories", action="store_true", help="also store each road's category, for publish")
+    publish = job("publish", _publish, "a result table with categories", "publish indexed GeoJSON", with_rules=False)
+    publish.add_argument("--roads", required=True, help="a stored layer with the context roads")
     job("analyse-areas", _analyse_areas, layers, "analyse each of the table analysis_areas; resumes after a stop")
     job("build-map", _build_map, extracts, "import, analyse and publish GeoJSON; resumes after a stop")
 
@@ -103,7 +114,7 @@ def main(argv: Sequence[str] | None = None) -> int:
             print(f"{name}: {inspect.getdoc(query).splitlines()[0]}")
         return 0
     try:
-        args.run(build_session(args.master), args)
+        args.run(build_session(args.master, args.scratch and {"spark.checkpoint.dir": args.scratch}), args)
     except (FileExistsError, FileNotFoundError, StageFailed, ValueError) as error:
         print(f"roadzones: {error}", file=sys.stderr)
         return 1

@@ -9,7 +9,7 @@ from roadzones.operators.grid import cut_at_cells
 from roadzones.operators.selection import major_roads
 from roadzones.operators.shapes import derive
 from roadzones.plans.analysis import Analysis
-from roadzones.runtime import materialize, new_folder, store
+from roadzones.runtime import materialize, new_folder
 from roadzones.sources import geojson
 from roadzones.sources.tables import Layers
 
@@ -62,30 +62,17 @@ def cut_to_tiles(features: DataFrame, zooms: range = ZOOMS) -> DataFrame:
 
 
 def write_tile_pyramid(result: DataFrame, lines: DataFrame, path: str, zooms: range = ZOOMS) -> DataFrame:
-    """Store ``layer, zoom, tile_x, tile_y, page, geojson`` and return each tile's features and length.
+    """Write one FeatureCollection file for each tile, and return each tile's number of features and their length.
 
-    A tile is one FeatureCollection. Only one too large for a browser has more than page 0.
+    The file lies in the folder ``layer=.../zoom=.../tile_x=.../tile_y=...`` under ``path``.
     """
     eligible = result.selectExpr("'eligible' AS layer", *_PROPERTIES, "geom AS lines")
     roads = major_roads(lines).selectExpr("'roads'", *_PROPERTIES[:-1], "NULL", "geom.rings")
     features = materialize(eligible.union(roads))
     cut = materialize(cut_to_tiles(features, zooms))
-    summary = materialize(
-        cut.groupBy(*_TILE).agg(
-            F.count("*").alias("n_features"),
-            F.sum("map_length").alias("map_length"),
-            F.expr(f"ceil(sum(size(flatten(lines))) / {geojson.VERTICES_PER_COLLECTION}) AS pages"),
-        )
-    )
-    collections = (
-        cut.join(features.drop("lines"), ["layer", "fid"])
-        .join(summary.where("pages > 1").select(*_TILE, "pages"), _TILE, "left")
-        .withColumn("feature", geojson.feature("lines", "MultiLineString", _PROPERTIES))
-        .groupBy(*_TILE, F.expr("int(pmod(xxhash64(fid), coalesce(pages, 1))) AS page"))
-        .agg(F.to_json(geojson.collection(), geojson.KEEP_NULLS).alias("geojson"))
-    )
-    store(materialize(collections).orderBy(*_TILE, "page"), path, partition_by=("layer", "zoom"))
-    return summary.drop("pages")
+    feature = F.to_json(geojson.feature("lines", "MultiLineString", _PROPERTIES), geojson.KEEP_NULLS).alias("feature")
+    geojson.write_collections(cut.join(features.drop("lines"), ["layer", "fid"]).select(*_TILE, "fid", feature), path, _TILE)
+    return cut.groupBy(*_TILE).agg(F.count("*").alias("n_features"), F.sum("map_length").alias("map_length"))
 
 
 def map_tile_pyramid(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:

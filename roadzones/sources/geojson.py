@@ -3,7 +3,7 @@
 import math
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from roadzones.functions import crs
@@ -13,6 +13,7 @@ VERTICES_PER_COLLECTION = 50_000
 KEEP_NULLS = {"ignoreNullFields": "false"}
 
 _DECIMALS = 9
+_OPENING, _CLOSING = '{"type":"FeatureCollection","features":[', "]}"
 _COORDINATE_TYPES = {"LineString": "array<array<double>>", "MultiLineString": "array<array<array<double>>>"}
 
 
@@ -27,11 +28,6 @@ def feature(lines: str, geometry_type: str, properties: Sequence[str]) -> Column
     return F.expr(f"named_struct({members})")
 
 
-def collection() -> Column:
-    """Aggregate a page of ``feature`` values into a FeatureCollection."""
-    return F.expr("named_struct('type', 'FeatureCollection', 'features', collect_list(feature))")
-
-
 def write_geojson(df: DataFrame, path: str, lines: str, geometry_type: str, properties: Sequence[str]) -> None:
     """Replace the export at ``path``. Each file is one FeatureCollection; an empty layer gives an empty one."""
     require_replaceable(df.sparkSession, path)
@@ -41,7 +37,7 @@ def write_geojson(df: DataFrame, path: str, lines: str, geometry_type: str, prop
         pages = features.groupBy(F.pmod(F.xxhash64("fid"), F.lit(math.ceil(vertices / VERTICES_PER_COLLECTION))))
     else:
         pages = features.groupBy()
-    collections = pages.agg(collection().alias("collection")).select("collection.*")
+    collections = pages.agg(F.collect_list("feature").alias("features")).selectExpr("'FeatureCollection' type", "features")
     collections.write.mode("overwrite").options(maxRecordsPerFile=1, **KEEP_NULLS).json(path)
 
 
@@ -55,3 +51,24 @@ def read_geojson(spark: SparkSession, path: str, geometry_type: str, properties:
     return parsed.selectExpr(
         "parsed.properties.*", "parsed.geometry.type AS geometry_type", "parsed.geometry.coordinates", "feature"
     )
+
+
+def write_collections(features: DataFrame, path: str, keys: Sequence[str]) -> None:
+    """Replace ``path`` with a folder for each value of ``keys``, which holds one FeatureCollection file.
+
+    ``features`` have a ``fid`` and their JSON text ``feature``. They are sorted and written one to a line, so
+    a collection of any size streams through its task.
+    """
+    require_replaceable(features.sparkSession, path)
+    in_file = Window.partitionBy(*keys).orderBy("fid")
+    before = F.when(F.lag("fid").over(in_file).isNull(), f"{_OPENING}\n").otherwise(",")
+    after = F.when(F.lead("fid").over(in_file).isNull(), f"\n{_CLOSING}").otherwise("")
+    lines = features.withColumn("line", F.concat(before, "feature", after)).sortWithinPartitions(*keys, "fid")
+    writer = lines.select(*keys, "line").write.mode("overwrite").partitionBy(*keys)
+    writer.options(maxRecordsPerFile=0, partitionOverwriteMode="static").text(path)
+
+
+def read_collections(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """The ``file_path`` and ``feature`` text of all that ``write_collections`` wrote in some files or folders."""
+    lines = spark.read.text(list(paths), recursiveFileLookup=True).where(~F.col("value").isin(_OPENING, _CLOSING))
+    return lines.selectExpr("_metadata.file_path", "trim(LEADING ',' FROM value) AS feature")

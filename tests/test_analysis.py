@@ -202,8 +202,10 @@ def test_tiles_hold_exactly_the_lines_that_cross_them(spark, world, data_dir, tm
     summary = tiling.write_tile_pyramid(result, layers.lines, f"{tmp_path}/tiles")
     assert_same(rows_of(summary), [(*tile, len(held), sum(held.values())) for tile, held in tiles.items()])
     written = []
-    for row in rows_of(spark.read.parquet(f"{tmp_path}/tiles")):
-        for feature in json.loads(row["geojson"])["features"]:
+    files = rows_of(spark.read.text(f"{tmp_path}/tiles", wholetext=True))
+    assert len(files) == len(tiles)
+    for row in files:
+        for feature in json.loads(row["value"])["features"]:
             length = sum(
                 plane.length_of(to_mercator(np.array(line) @ [1, 1j])) for line in feature["geometry"]["coordinates"]
             )
