@@ -103,7 +103,7 @@ def build_polygons(ways: DataFrame) -> DataFrame:
 
 
 def as_layer(df: DataFrame, source: str, kind: str, rings: str, *more: str, number: str = "osm_id") -> DataFrame:
-    """Built features in the form of a layer. The last two bits of ``fid`` tell the ``source``, since kinds share ids."""
+    """Built features as a layer. The last two bits of ``fid`` tell the ``source``, since the kinds share ids."""
     geom = f"named_struct('kind', '{kind}', 'srid', {crs.MERCATOR}, 'rings', {rings})"
     fid = f"shiftleft({number}, 2) + {('node', 'way', 'relation').index(source)}"
     return df.selectExpr(f"{fid} AS fid", "osm_id", *tags.TAG_COLUMNS, "tags", f"{geom} AS geom", *more)

@@ -122,7 +122,9 @@ class _Thinned(NamedTuple):
     passes: list[DataFrame]
 
 
-def _thin_crowds(tiled: DataFrame, sizes: DataFrame, tile: list[str], tile_size: float, max_per_tile: float) -> _Thinned:
+def _thin_crowds(
+    tiled: DataFrame, sizes: DataFrame, tile: list[str], tile_size: float, max_per_tile: float
+) -> _Thinned:
     """Thin the tiles whose ``count`` in ``sizes`` is too high. The counts may be estimates."""
     calm, passes, all_rows, crowd_before = [], [], 0, math.inf
     while True:
@@ -134,7 +136,8 @@ def _thin_crowds(tiled: DataFrame, sizes: DataFrame, tile: list[str], tile_size:
         calm.append(tiled.join(shares, tile, "left_anti"))
         # Thinning stops paying once nearly every capsule that is left shapes the outline.
         if crowd > 0.75 * crowd_before:
-            return _Thinned(reduce(DataFrame.unionByName, calm), tiled.join(shares, tile, "left_semi"), all_rows, passes)
+            overfull = tiled.join(shares, tile, "left_semi")
+            return _Thinned(reduce(DataFrame.unionByName, calm), overfull, all_rows, passes)
         share = F.pmod(F.xxhash64("seed"), F.ceil(F.col("count") / max_per_tile))
         crowded = tiled.join(shares, tile).withColumn("share", share).drop("count").distinct()
         thin = partial(_thin_tiles, keys=[*tile, "share"], tile_size=tile_size)
@@ -163,7 +166,8 @@ def dissolve_zones(
     """
     tile, share = [*by, "cell_x", "cell_y"], min(1.0, _SAMPLED_OF_A_FULL_TILE / max_per_tile)
     tiled, passes, traces = _tiled(capsules, tile_size, by), [], []
-    sizes = _tiled(capsules.sample(share, seed=0), tile_size, by).groupBy(*tile).agg((F.count("*") / share).alias("count"))
+    sample = _tiled(capsules.sample(share, seed=0), tile_size, by)
+    sizes = sample.groupBy(*tile).agg((F.count("*") / share).alias("count"))
     while True:
         # A tile of the smallest size is traced whatever it holds.
         limit = max_per_tile if tile_size > _SMALLEST_TILE_M else math.inf
@@ -203,7 +207,8 @@ def thin_zones(zones: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """
     zones, tile = zones.select(*by, "radius", "rings", "filled"), [*by, "cell_x", "cell_y"]
     tiled = _tiled(shape_edges(zones), _THINNING_TILE_M, by)
-    fit, overfull, *_ = _thin_crowds(tiled, tiled.groupBy(*tile).count(), tile, _THINNING_TILE_M, _CAPSULES_AFTER_THINNING)
+    sizes = tiled.groupBy(*tile).count()
+    fit, overfull, *_ = _thin_crowds(tiled, sizes, tile, _THINNING_TILE_M, _CAPSULES_AFTER_THINNING)
     left = fit if overfull is None else fit.unionByName(overfull)
     rings = f"array(array({g.point('x1', 'y1')}, {g.point('x2', 'y2')}))"
     edges = left.select(*by, "radius", *EDGE).distinct().selectExpr(*by, "radius", rings, "false")

@@ -146,7 +146,8 @@ class _Grids:
         return box_cells(df.selectExpr("*", f"explode(array_distinct(array({levels}))) AS _level"), self.size)
 
     def cells(self, choose: Callable[[DataFrame], DataFrame] = lambda df: df) -> tuple[DataFrame, DataFrame]:
-        return self._entered(choose(self._left), "_left", "_right"), self._entered(choose(self._right), "_right", "_left")
+        left, right = choose(self._left), choose(self._right)
+        return self._entered(left, "_left", "_right"), self._entered(right, "_right", "_left")
 
     def hot_cells(self) -> DataFrame | None:
         return hot_keys(self.keys, *self.cells(sampled))
@@ -178,12 +179,13 @@ def with_partner(left: DataFrame, right: DataFrame, where: str, cell_size: float
     asking, partners, keys = salted(*grids.cells(), grids.keys, grids.hot_cells())
     other = f"struct({', '.join(right.columns)}) AS other"
     partners = partners.selectExpr(*(f"{key} AS _other_{key}" for key in keys), "_right", other)
-    tests = [*(f"{key} = _other_{key}" for key in keys), grids.OWN_GRID, g.boxes_meet("bbox", "other.bbox"), f"({where})"]
+    tests = [f"{key} = _other_{key}" for key in keys]
+    tests += [grids.OWN_GRID, g.boxes_meet("bbox", "other.bbox"), f"({where})"]
     return asking.join(partners.hint("merge"), F.expr(" AND ".join(tests)), "left_semi").select(*left.columns)
 
 
 def keys_near(df: DataFrame, keys: Sequence[str], places: DataFrame, pad: float, cell_size: float) -> DataFrame:
-    """The ``keys`` of the rows whose ``bbox`` may lie within ``pad`` of that of some place: all that do, and a few more.
+    """The ``keys`` of the rows whose ``bbox`` may lie within ``pad`` of a place's: all that do, and a few more.
 
     The places shrink to the set of cells they touch, so no pairs are formed. A key may come back several times.
     """

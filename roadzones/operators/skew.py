@@ -35,7 +35,7 @@ def hot_keys(keys: Sequence[str], left: DataFrame, right: DataFrame) -> DataFram
 def salted(
     left: DataFrame, right: DataFrame, keys: Sequence[str], hot: DataFrame | None
 ) -> tuple[DataFrame, DataFrame, list[str]]:
-    """Both sides and the keys to join them on. A side's ``hot`` keys are dealt out, and copied to each part of the other."""
+    """Both sides and their join keys. A side's ``hot`` keys are dealt out, and the other's copied to each part."""
     if hot is None:
         return left, right, list(keys)
     salted_keys = [*keys, "_salt0", "_salt1"]

@@ -77,7 +77,8 @@ def stitch(members: pa.ListArray, bridge_gaps: bool) -> pa.StructArray:
         narrowing = np.cos(np.radians(np.bincount(relation, lat) / np.bincount(relation).clip(1)))[relation]
         _bridge_gaps(mates, relation, lon * narrowing + 1j * lat, np.repeat(np.asarray(is_segment), 2))
     chain, place, backwards = _walk(mates)
-    steps = pa.StructArray.from_arrays([ways, number[chain], place, backwards], ["way", "ring_no", "seq_no", "reversed"])
+    fields = {"way": ways, "ring_no": number[chain], "seq_no": place, "reversed": backwards}
+    steps = pa.StructArray.from_arrays(fields.values(), list(fields))
     closed = np.bincount(relation, degrees != 2, len(counts)) == 0
     return pa.StructArray.from_arrays([closed, batches.nest(steps, counts)], ["closed", "steps"])
 

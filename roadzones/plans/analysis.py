@@ -257,9 +257,10 @@ class Analysis:
         return whole.union(main).withColumn("reason", lookup(REASONS, F.col("category")))
 
     def result(self, with_category: bool = False) -> DataFrame:
-        """One row per kept road: ``fid, osm_id, name, highway, justification, length_m, geom``, and its ``category``."""
+        """One row per kept road: ``fid, osm_id, name, highway, justification, length_m, geom`` and any ``category``."""
         named = F.lit(self.rules.name_every_reason) | (F.col("category") == "residential")
         justification = F.when(named, F.col("reason")).otherwise(REASONS["gapfill"]).alias("justification")
-        return self.eligible(with_category or self.rules.name_every_reason).select(
-            *self.by, "fid", "osm_id", "name", "highway", justification, "length_m", "geom", *["category"] * with_category
+        roads = self.eligible(with_category or self.rules.name_every_reason).select(
+            *self.by, "fid", "osm_id", "name", "highway", justification, "length_m", "geom", "category"
         )
+        return roads if with_category else roads.drop("category")

@@ -62,7 +62,8 @@ class AreaResults:
         self.folder, self.rules = folder, rules
         self.roads = UpsertTable(spark, f"{folder}/roads", _RESULT_SCHEMA, ["area_id"])
         corners = ", ".join(f"{corner} double" for corner in _CORNERS)
-        self.finished = UpsertTable(spark, f"{folder}/finished", f"area_id bigint, {corners}, basis string", ["area_id"])
+        record = f"area_id bigint, {corners}, basis string"
+        self.finished = UpsertTable(spark, f"{folder}/finished", record, ["area_id"])
 
     def _basis(self, layers: Layers) -> str:
         row = F.xxhash64("fid", "osm_id", F.to_json(F.struct(*tags.TAG_COLUMNS, "tags")), "geom")

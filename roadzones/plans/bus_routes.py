@@ -25,7 +25,9 @@ def route_delays(relations: DataFrame, lines: DataFrame, eligible: DataFrame) ->
     """
     ways = "array_distinct(array_compact(filter(members, m -> m.type = 'way').ref))"
     routes = relations.where((tags.tag("type") == "route") & (tags.tag("route") == "bus"))
-    members = materialize(routes.selectExpr("id AS route_id", "tags['ref'] AS route_ref", f"explode_outer({ways}) AS osm_id"))
+    members = materialize(
+        routes.selectExpr("id AS route_id", "tags['ref'] AS route_ref", f"explode_outer({ways}) AS osm_id")
+    )
 
     maxspeed, kept_m = tags.tag("maxspeed"), F.col("length_m")
     speed = F.when(maxspeed.rlike(r"\A[0-9]{1,3}\z"), maxspeed.try_cast("int"))

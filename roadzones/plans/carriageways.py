@@ -35,7 +35,8 @@ _SLACK_M = 5
 def _points(roads: DataFrame, share: float) -> DataFrame:
     """For each ``step``, the point ``share`` into it as an edge of no length, with its ``m`` and its direction."""
     first, last = f"ceil(m1 / step_m - {g.double(share)})", f"ceil(m2 / step_m - {g.double(share)}) - 1"
-    steps = line_edges(roads).selectExpr("*", f"explode(IF({first} <= {last}, sequence({first}, {last}), NULL)) AS step")
+    on_edge = f"IF({first} <= {last}, sequence({first}, {last}), NULL)"
+    steps = line_edges(roads).selectExpr("*", f"explode({on_edge}) AS step")
     x, y = (g.interpolate(f"{axis}1", f"{axis}2", "((m - m1) / (m2 - m1))") for axis in "xy")
     return derive(steps, m=f"(step + {g.double(share)}) * step_m").selectExpr(
         *roads.drop("path").columns,
@@ -122,7 +123,8 @@ def merge_carriageways(lines: DataFrame) -> DataFrame:
     shape = f"struct(name, highway, flow, {g.fingerprint('array(stored)')})"
     roads = materialize(derive(roads, shape=shape, step_m=f"length_m / greatest(ceil(length_m / {STEP_M} - 1e-6), 1)"))
     originals = materialize(roads.groupBy("shape").agg(F.min("fid").alias("original")))
-    named = derive(roads.where("name != ''").join(originals.selectExpr("original AS fid"), "fid"), street="struct(name, highway)")
+    named = derive(roads.where("name != ''"), street="struct(name, highway)")
+    named = named.join(originals.selectExpr("original AS fid"), "fid")
     divided = materialize(named.join(named.where("flow != 0").select("street").distinct(), "street", "left_semi"))
     steps = materialize(_paired_steps(divided))
     moves = materialize(_moves(divided, steps))
@@ -130,7 +132,9 @@ def merge_carriageways(lines: DataFrame) -> DataFrame:
     targets = moves.groupBy("x", "y").agg(F.min("target").alias("metric"))
     by_position = materialize(targets.withColumn("stored", utm.rings_to_mercator(F.expr("array(array(metric))"))[0][0]))
     movable = roads.selectExpr("fid", "inline(path)").unionByName(moves.drop("target"))
-    moved = movable.join(by_position, ["x", "y"]).groupBy("fid").agg(F.expr("collect_set(struct(m, metric, stored)) moved"))
+    moved = movable.join(by_position, ["x", "y"]).groupBy("fid").agg(
+        F.expr("collect_set(struct(m, metric, stored)) AS moved")
+    )
     totals = steps.groupBy("fid").agg(
         F.min("partner").alias("partner_fid"),
         F.avg("gap").alias("separation_m"),
@@ -149,7 +153,8 @@ def merge_carriageways(lines: DataFrame) -> DataFrame:
                      WHEN absorbed_m > 0 THEN 'partly_absorbed' ELSE 'centre_line' END""",
         untouched="role = 'single' AND moved IS NULL",
         kept="IF(role = 'single', array(struct(0D AS from_m, length_m AS to_m)), coalesce(pieces, array()))",
-        redrawn=f"sort_array(coalesce(concat(moved, filter({unmoved}, v -> NOT array_contains(moved.m, v.m))), {unmoved}))",
+        drawn=unmoved,
+        redrawn="sort_array(coalesce(concat(moved, filter(drawn, v -> NOT array_contains(moved.m, v.m))), drawn))",
     )
     length = f"aggregate({cut('metric')}, 0D, (metres, ring) -> metres + {g.ring_length('ring')})"
     return merged.selectExpr(

@@ -5,7 +5,7 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadzones.functions import crs, tags
+from roadzones.functions import tags
 from roadzones.operators import assembly
 from roadzones.operators.ordering import assign_ids
 from roadzones.operators.relations import assemble_relations, ring_polygons
@@ -102,7 +102,9 @@ def build_layers(elements: Elements) -> Layers:
     spark = elements.nodes.sparkSession
     nodes, ways, relations = map(assembly.current, elements)
     nodes, ways = concurrently(
-        spark, lambda: stage(nodes.select("id", "lon", "lat", "tags")), lambda: materialize(ways.select("id", "refs", "tags"))
+        spark,
+        lambda: stage(nodes.select("id", "lon", "lat", "tags")),
+        lambda: materialize(ways.select("id", "refs", "tags")),
     )
     positions = assembly.placed_nodes(nodes)
     (lines, areas), multipolygons = concurrently(

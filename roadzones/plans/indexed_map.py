@@ -20,13 +20,17 @@ LAYERS = ("eligible", "roads")
 
 _FILE = ["layer", "tile_x", "tile_y"]
 _BOX = ["min_lon", "min_lat", "max_lon", "max_lat"]
-_INDEX_SCHEMA = f"layer string, tile_x int, tile_y int, file_name string, n_features bigint, {' double, '.join(_BOX)} double"
+_INDEX_SCHEMA = (
+    "layer string, tile_x int, tile_y int, file_name string, n_features bigint, "
+    "min_lon double, min_lat double, max_lon double, max_lat double"
+)
 _FILE_NAME = "substring_index(file_path, '/', -5)"
 
 
 def _placed(stored: DataFrame, layer: str, lines: str, geometry_type: str, properties: list[str]) -> DataFrame:
     """Each feature's JSON text, the box of its published positions, and the tile that holds that box's centre."""
-    features = stored.select(F.lit(layer).alias("layer"), "fid", geojson.feature(lines, geometry_type, properties).alias("f"))
+    feature = geojson.feature(lines, geometry_type, properties)
+    features = stored.select(F.lit(layer).alias("layer"), "fid", feature.alias("f"))
     positions = "f.geometry.coordinates" if geometry_type == "LineString" else "flatten(f.geometry.coordinates)"
     extremes = {name: f"array_{name[:3]}(transform({positions}, p -> p[{n % 2}]))" for n, name in enumerate(_BOX)}
     return derive(
@@ -66,7 +70,7 @@ class IndexedMap:
         features = materialize(eligible.union(context))
         geojson.write_collections(features, files, _FILE)
 
-        written = self.spark.read.format("binaryFile").load(files, recursiveFileLookup=True).selectExpr("path AS file_path")
+        written = self.spark.read.load(files, "binaryFile", recursiveFileLookup=True).selectExpr("path AS file_path")
         names = written.selectExpr(f"{_FILE_NAME} AS file_name", "substring_index(file_name, '/', 4) AS place")
         extremes = (F.expr(f"{name[:3]}({name}) AS {name}") for name in _BOX)
         entries = features.groupBy(*_FILE).agg(F.count("*").alias("n_features"), *extremes)

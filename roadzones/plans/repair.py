@@ -26,12 +26,13 @@ _CLOSED_RING = f"transform(concat(nodes, slice(nodes, 1, 1)), v -> {g.point('v.x
 
 
 def _way_outlines(ways: DataFrame, positions: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The faults of each way, and its ring. An open way only counts if it is solid: a coast or a running track is a line."""
+    """Each way's faults and ring. An open way only counts if it is solid: a coast or a running track is a line."""
     closed = "refs[0] <=> element_at(refs, -1)"
     solid = F.expr("coalesce(tags['building'], tags['amenity'], tags['landuse']) IS NOT NULL")
     solid = solid | (tags.tag("leisure") == "playground") | (tags.tag("area") == "yes")
     areas = ways.where("array_size(refs) > 0").where(tags.has_area_tags() & (F.expr(closed) | solid))
-    drawn, name = materialize(assembly.with_nodes(areas, positions)), "struct('way' AS element_type, id AS osm_id) AS id"
+    drawn = materialize(assembly.with_nodes(areas, positions))
+    name = "struct('way' AS element_type, id AS osm_id) AS id"
     return (
         drawn.selectExpr(name, "tags", "n_skipped > 0 AS was_incomplete", f"NOT {closed} AS was_open"),
         drawn.where("size(nodes) > 2").selectExpr(name, "0L AS part", f"{_CLOSED_RING} AS ring"),
@@ -94,7 +95,9 @@ def repair_areas(elements: Elements) -> DataFrame:
         lambda: materialize(ways.select("id", "refs", "tags")),
         lambda: materialize(areas.where(relations.is_area_relation())),
     )
-    outlines = concurrently(spark, lambda: _way_outlines(ways, positions), lambda: _relation_outlines(areas, ways, positions))
+    outlines = concurrently(
+        spark, lambda: _way_outlines(ways, positions), lambda: _relation_outlines(areas, ways, positions)
+    )
     faults, rings = (of_ways.union(of_relations) for of_ways, of_relations in zip(*outlines))
     rings = rings.withColumn("ring", F.expr(g.without_repeats("ring")))
     crossings = materialize(_crossings(rings))
@@ -111,10 +114,9 @@ def repair_areas(elements: Elements) -> DataFrame:
     slivers = loops.where(f"size_m2 < {MIN_AREA_M2}").selectExpr(
         "id", "size_m2 AS area_m2", f"array({crs.ring_to_mercator('ring')}) AS rings", "'a loop is too small' AS reason"
     )
-    polygons = derive(
-        stacked(relations.ring_polygons(relations.nest_rings(large)).select("id", part_no, "area_m2", "rings"), slivers),
-        geom=f"named_struct('kind', 'Polygon', 'srid', {crs.MERCATOR}, 'rings', rings)",
-    )
+    nested = relations.ring_polygons(relations.nest_rings(large)).select("id", part_no, "area_m2", "rings")
+    geom = f"named_struct('kind', 'Polygon', 'srid', {crs.MERCATOR}, 'rings', rings)"
+    polygons = derive(stacked(nested, slivers), geom=geom)
     return assembly.promote_tags(broken.join(polygons, "id", "left")).select(
         "id.*",
         "part_no",

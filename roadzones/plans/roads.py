@@ -16,7 +16,8 @@ from roadzones.sources.layers import cluster_layer
 def relevant_roads(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Store as a layer, with their vertices in metres, the roads that are tagged with a limit other than 30."""
     # Sorted by location first, so that choosing the ranges does not project the roads too.
-    layer = cluster_layer(read_relevant_roads(spark, data_dir)).withColumn("path", utm.metric_path(F.expr("geom.rings[0]")))
+    layer = cluster_layer(read_relevant_roads(spark, data_dir))
+    layer = layer.withColumn("path", utm.metric_path(F.expr("geom.rings[0]")))
     layer = derive(layer, length_m="element_at(path, -1).m", vertices="arrays_zip(path.x, path.y)").drop("path")
     stored = store(layer, folder or new_folder(spark, "relevant-roads"))
     return stored.select("fid", "osm_id", "name", "highway", "maxspeed", "length_m", "vertices")

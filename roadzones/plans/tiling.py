@@ -71,7 +71,8 @@ def write_tile_pyramid(result: DataFrame, lines: DataFrame, path: str, zooms: ra
     features = materialize(eligible.union(roads))
     cut = materialize(cut_to_tiles(features, zooms))
     feature = F.to_json(geojson.feature("lines", "MultiLineString", _PROPERTIES), geojson.KEEP_NULLS).alias("feature")
-    geojson.write_collections(cut.join(features.drop("lines"), ["layer", "fid"]).select(*_TILE, "fid", feature), path, _TILE)
+    described = cut.join(features.drop("lines"), ["layer", "fid"])
+    geojson.write_collections(described.select(*_TILE, "fid", feature), path, _TILE)
     return cut.groupBy(*_TILE).agg(F.count("*").alias("n_features"), F.sum("map_length").alias("map_length"))
 
 

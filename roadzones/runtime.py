@@ -38,7 +38,7 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> AbstractContextManager[str]:
-    """A new folder in the shared one for the length of a ``with`` block. Nothing that outlives the block may read it."""
+    """A new folder in the shared one for the length of a ``with`` block. No later job may read it."""
     return folders.temporary(spark, f"{shared_folder(spark)}/roadzones/{purpose}")
 
 

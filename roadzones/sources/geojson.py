@@ -37,7 +37,8 @@ def write_geojson(df: DataFrame, path: str, lines: str, geometry_type: str, prop
         pages = features.groupBy(F.pmod(F.xxhash64("fid"), F.lit(math.ceil(vertices / VERTICES_PER_COLLECTION))))
     else:
         pages = features.groupBy()
-    collections = pages.agg(F.collect_list("feature").alias("features")).selectExpr("'FeatureCollection' type", "features")
+    gathered = pages.agg(F.collect_list("feature").alias("features"))
+    collections = gathered.selectExpr("'FeatureCollection' AS type", "features")
     collections.write.mode("overwrite").options(maxRecordsPerFile=1, **KEEP_NULLS).json(path)
 
 

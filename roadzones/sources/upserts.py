@@ -84,7 +84,7 @@ class Intake:
         self.taken, self.key = AppendTable(spark, path, schema), key
 
     def batches(self, feed: DataFrame, finished: int, count: int) -> Iterator[tuple[int, DataFrame]]:
-        """The recorded batches after the last ``finished`` one, then all new rows in up to ``count`` more, by arrival."""
+        """The recorded batches after the last ``finished`` one, then all new rows in up to ``count`` more."""
         following = self.taken.next_batch()
         for number in range(finished + 1, following):
             yield number, self.taken.read_batch(number)
@@ -105,7 +105,11 @@ def _part_number(parts: Sequence[Part], position: Column) -> Column:
     """By binary search, the last of the sorted parts that starts at or before a position, or else the first."""
     lows = F.lit(np.array([part.low for part in parts] or [0], np.int64))
     steps = F.lit([1 << bit for bit in range(len(parts).bit_length(), -1, -1)])
-    return F.aggregate(steps, F.lit(0), lambda at, step: F.when(F.get(lows, at + step) <= position, at + step).otherwise(at))
+
+    def advance(at: Column, step: Column) -> Column:
+        return F.when(F.get(lows, at + step) <= position, at + step).otherwise(at)
+
+    return F.aggregate(steps, F.lit(0), advance)
 
 
 class UpsertTable:
@@ -157,9 +161,9 @@ class UpsertTable:
 
     def _state(self, before: int | None) -> tuple[list[Part], list[int]]:
         """The parts of the last snapshot before a batch, and the batches between the two."""
-        snapshot = max(_finished(self.spark, self.path, "snapshot", before), default=None)
-        listed = "[]" if snapshot is None else folders.read_text(self.spark, f"{self.path}/snapshot-{snapshot}/parts.json")
-        batches = [n for n in _finished(self.spark, self.path, "batch", before) if n > (snapshot or 0)]
+        snapshot = max(_finished(self.spark, self.path, "snapshot", before), default=-1)
+        listed = folders.read_text(self.spark, f"{self.path}/snapshot-{snapshot}/parts.json") or "[]"
+        batches = [n for n in _finished(self.spark, self.path, "batch", before) if n > snapshot]
         return [Part(*part) for part in json.loads(listed)], batches
 
     def _touched(self, parts: list[Part], keys: DataFrame) -> list[Part]:

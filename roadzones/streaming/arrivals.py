@@ -35,9 +35,8 @@ class ExtractArrivals:
         schema = f"{ELEMENT_SCHEMA}, n_files bigint"
         self.elements = UpsertTable(spark, f"{folder}/elements", schema, _KEY, partition_by=("element_type",))
         self.files = AppendTable(spark, f"{folder}/files", f"{FILE_SCHEMA}, reason string")
-        self.quarantine = UpsertTable(
-            spark, f"{folder}/quarantine", "file_name string, reason string", ["file_name"], position="xxhash64(file_name)"
-        )
+        damaged, by_name = "file_name string, reason string", "xxhash64(file_name)"
+        self.quarantine = UpsertTable(spark, f"{folder}/quarantine", damaged, ["file_name"], position=by_name)
 
     def start(self, every: str | None = None, max_files: int = MAX_FILES_PER_BATCH) -> StreamingQuery:
         """Watch the folder. The stream carries only names; the files are decoded block by block.
@@ -47,7 +46,8 @@ class ExtractArrivals:
         self.handle(0, self.files.read().limit(0))
         reader = self.spark.readStream.format("binaryFile").schema(_STREAM_SCHEMA)
         arrivals = reader.load(self.watched, pathGlobFilter=f"*{EXTRACT_SUFFIX}", maxFilesPerTrigger=max_files)
-        return start_job(arrivals.selectExpr("substring_index(path, '/', -1) AS file_name"), self.folder, self.handle, every)
+        names = arrivals.selectExpr("substring_index(path, '/', -1) AS file_name")
+        return start_job(names, self.folder, self.handle, every)
 
     def handle(self, batch: int, arrived: DataFrame) -> None:
         # Spark's file stream tells of each name only once, and passes over empty files and hidden names.

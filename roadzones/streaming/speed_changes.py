@@ -60,7 +60,9 @@ class SpeedLimitChanges:
     def handle(self, batch: int, entries: DataFrame) -> None:
         known = materialize(self.histories.matching(batch, entries).unionByName(entries).distinct())
         concurrently(
-            self.spark, lambda: self.histories.commit(batch, known), lambda: self.counts.commit(batch, count_changes(known))
+            self.spark,
+            lambda: self.histories.commit(batch, known),
+            lambda: self.counts.commit(batch, count_changes(known)),
         )
 
     def read(self) -> DataFrame:

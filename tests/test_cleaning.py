@@ -59,7 +59,8 @@ def test_relations_of_thousands_of_members_are_stitched_and_mended(run, tmp_path
     folder, disc = write_tables(tmp_path, osm_nodes=nodes, osm_ways=ways, osm_relations=relations), np.pi * 9000**2
     expected = [(-1, None, "ok", 1, 0, disc), (-2, None, "open", None, None, None)]
     assert_same(run(assemble_relation_polygons, folder), expected, tolerance=100)
-    assert_same([(row["osm_id"], row["area_m2"]) for row in run(repair_broken_areas, folder)], [(-2, disc)], tolerance=100)
+    mended = run(repair_broken_areas, folder)
+    assert_same([(row["osm_id"], row["area_m2"]) for row in mended], [(-2, disc)], tolerance=100)
 
 
 def test_repaired_rings_are_closed_and_simple(run):

@@ -104,12 +104,13 @@ def test_popup_defaults(spark):
     rows = [(None, None, None), ("", "", ""), (" ", "scenic", "View"), ("Weg", "noise", "Noise protection")]
     rows += [("Weg", category, "") for category in ("residential", "social", "gapfill")]
     shown = display_attributes(spark.createDataFrame(rows, "name string, category string, reason string"))
+    social = "Social facilities (school / kindergarten / hospital / playground / crossing)"
     expected = [
         *[("Unnamed road", "unknown", "unknown", "#ef4444", "")] * 2,
         (" ", "scenic", "scenic", "#ef4444", "View"),
         ("Weg", "noise", "Noise protection (residential buildings)", "#ff7f00", "Noise protection"),
         ("Weg", "residential", "Residential (automatic candidate)", "#1f78b4", ""),
-        ("Weg", "social", "Social facilities (school / kindergarten / hospital / playground / crossing)", "#33a02c", ""),
+        ("Weg", "social", social, "#33a02c", ""),
         ("Weg", "gapfill", "Gap filling (distance < 500 m)", "#6a3d9a", ""),
     ]
     assert_same(rows_of(shown.select("title", "category", "label", "colour", "reason")), expected)

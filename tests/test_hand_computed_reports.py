@@ -14,7 +14,20 @@ from roadzones.sources.layers import Area, read_layer
 from roadzones.sources.tables import Layers
 from roadzones.streaming.alerts import stream_trigger_alerts
 from tests.support import pbf
-from tests.support.builders import area, edit, minutes, node, point, polygon, rectangle, relation, road, way, write_tables, zebra
+from tests.support.builders import (
+    area,
+    edit,
+    minutes,
+    node,
+    point,
+    polygon,
+    rectangle,
+    relation,
+    road,
+    way,
+    write_tables,
+    zebra,
+)
 from tests.support.compare import assert_same, rows_of
 from tests.support.projection import to_mercator
 
@@ -69,7 +82,10 @@ EXPECTED = {
         *(("node", n, n, minutes(n), 7, 0, 0, 1, 1) for n in (3, 4)),
         ("node", 5, 1, minutes(1), 8, 1, 0, 1, 1),
         ("node", 6, 1, None, None, 0, 0, 1, 1),
-        *(("way", n, 1, minutes(1), 7, *sizes, 1, 1) for n, sizes in enumerate([(2, 6), (2, 5), (1, 5), (1, 3), (0, 3), (0, 0)], 1)),
+        *(
+            ("way", n, 1, minutes(1), 7, n_tags, n_refs, 1, 1)
+            for n, (n_tags, n_refs) in enumerate([(2, 6), (2, 5), (1, 5), (1, 3), (0, 3), (0, 0)], 1)
+        ),
         ("relation", 1, 1, minutes(1), 7, 1, 2, 1, 1),
     ],
     elements.build_line_layer: [
@@ -81,14 +97,22 @@ EXPECTED = {
         (3, None, None, None, None, None, {"landuse": "grass"}, at(1, 3, 2, 4, 1)),
     ],
     element_checks.dangling_references: [
-        ("way", 1, 4, "node", 6, "unplaced"), ("way", 1, 5, "node", 99, "absent"), ("relation", 1, 2, "way", 77, "absent")
+        ("way", 1, 4, "node", 6, "unplaced"),
+        ("way", 1, 5, "node", 99, "absent"),
+        ("relation", 1, 2, "way", 77, "absent"),
     ],
     element_checks.validate_way_shapes: [
-        (1, "repeated_node", 6), (3, "self_crossing", 5), (4, "open_building", 3), (5, "flat_ring", 3), (6, "too_short", 0)
+        (1, "repeated_node", 6),
+        (3, "self_crossing", 5),
+        (4, "open_building", 3),
+        (5, "flat_ring", 3),
+        (6, "too_short", 0),
     ],
     elements.split_elements_by_tile: [(4283, 2679, 4, 5, 1, 1), (4290, 2679, 1, 1, 2, 1)],
     element_profiles.mapper_contributions: [
-        (7, 4, 0, 1, minutes(1), minutes(2), minutes(4)), (8, 1, 1, 1, *[minutes(1)] * 3), (None, 1, 0, 1, None, None, None)
+        (7, 4, 0, 1, minutes(1), minutes(2), minutes(4)),
+        (8, 1, 1, 1, *[minutes(1)] * 3),
+        (None, 1, 0, 1, None, None, None),
     ],
     triggers.trigger_objects: [
         (1, "facility", "point", 7, "social_facilities", 50),
@@ -96,9 +120,15 @@ EXPECTED = {
         (3, "zebra", "point", -4, "social_facilities", 50),
     ],
     areas.clustered_layer_area_reads: [
-        (1, 1, "point", 7, 1), (1, 2, "point", 7, 1), (1, 11, "line", 7, 2), (2, 21, "polygon", 8, 5), (2, 23, "polygon", 8, 5)
+        (1, 1, "point", 7, 1),
+        (1, 2, "point", 7, 1),
+        (1, 11, "line", 7, 2),
+        (2, 21, "polygon", 8, 5),
+        (2, 23, "polygon", 8, 5),
+    ],
+    layer_upkeep.check_layer_keys: [
+        ("point", 7, 2, 1, 1, "copy"), ("line", 7, 2, 2, 11, "split"), ("polygon", 8, 3, 2, 21, "mixed")
     ],
-    layer_upkeep.check_layer_keys: [("point", 7, 2, 1, 1, "copy"), ("line", 7, 2, 2, 11, "split"), ("polygon", 8, 3, 2, 21, "mixed")],
     layer_upkeep.number_features: [
         (3, "point", -4, 1), (1, "point", 7, 2), (2, "point", 7, 3), (11, "line", 7, 1), (12, "line", 7, 2),
         (21, "polygon", 8, 1), (22, "polygon", 8, 2), (23, "polygon", 8, 3),
@@ -112,7 +142,9 @@ EXPECTED = {
         (11, 3, "30", minutes(40), None),
         (12, 1, None, None, None),
     ],
-    stream_trigger_alerts: [(6, kind, 11, 31, minutes(50), "A", 12.0) for kind in ("social_facilities", "noise_protection")],
+    stream_trigger_alerts: [
+        (6, kind, 11, 31, minutes(50), "A", 12.0) for kind in ("social_facilities", "noise_protection")
+    ],
 }
 
 
@@ -134,7 +166,11 @@ def test_dissolved_zones(run, tiny_map):
 
 def test_built_layers_can_be_read_by_area_and_analysed(spark, tiny_map, tmp_path):
     around_school = Area(*list(area(0, 19_000 - 500j, 21_000 + 500j).values())[1:])
-    builders = {"points": elements.build_point_layer, "lines": elements.build_line_layer, "polygons": elements.build_way_polygons}
+    builders = {
+        "points": elements.build_point_layer,
+        "lines": elements.build_line_layer,
+        "polygons": elements.build_way_polygons,
+    }
     for name, build in builders.items():
         build(spark, tiny_map, f"{tmp_path}/{name}")
     layers = Layers(*(read_layer(spark, f"{tmp_path}/{name}/{name}", around_school) for name in builders))
@@ -142,7 +178,8 @@ def test_built_layers_can_be_read_by_area_and_analysed(spark, tiny_map, tmp_path
     assert_same(rows_of(Analysis(layers).result().select("osm_id", "length_m")), [(1, 200.0)])
 
     relevant_roads(spark, tiny_map, f"{tmp_path}/roads")
-    assert [read_layer(spark, f"{tmp_path}/roads", box).count() for box in (around_school, Area(8, 52, 9, 53))] == [0, 1]
+    boxes = around_school, Area(8, 52, 9, 53)
+    assert [read_layer(spark, f"{tmp_path}/roads", box).count() for box in boxes] == [0, 1]
 
 
 def test_bus_route_delays(run, tmp_path):
@@ -150,7 +187,8 @@ def test_bus_route_delays(run, tmp_path):
     limits = ["50", "060", "20", "signals", "1000", "30"]
     nodes = [node(2 * n + end, 1000 * end + 5000j * n) for n in range(6) for end in (0, 1)]
     nodes.append(node(50, 500 + 0j, highway="crossing", crossing="zebra"))
-    ways = [way(n, [2 * n, 2 * n + 1], highway="residential" if n else "primary", maxspeed=v) for n, v in enumerate(limits)]
+    classes = ["primary", *["residential"] * 5]
+    ways = [way(n, [2 * n, 2 * n + 1], highway=classes[n], maxspeed=limits[n]) for n in range(6)]
     routes = [
         relation(1, [0, 0, 1, 2, 3, 4, 5, 6, 77, None], type="route", route="bus", ref="N 1"),
         relation(2, [0], 2, type="route", route="bus"),
@@ -159,7 +197,11 @@ def test_bus_route_delays(run, tmp_path):
         relation(4, [0], type="route", route="tram"),
     ]
     folder = write_tables(tmp_path, osm_nodes=nodes, osm_ways=[*ways, way(6, [0, 1])] * 2, osm_relations=routes)
-    expected = [(1, "N 1", 2, 6000.0, 4400.0, 79.2, 2000.0), (2, None, 0, 1000.0, 400.0, 19.2, 0.0), (3, None, 0, *[0.0] * 4)]
+    expected = [
+        (1, "N 1", 2, 6000.0, 4400.0, 79.2, 2000.0),
+        (2, None, 0, 1000.0, 400.0, 19.2, 0.0),
+        (3, None, 0, 0.0, 0.0, 0.0, 0.0),
+    ]
     assert_same(run(bus_route_delays, folder), expected, tolerance=0.05)
 
 

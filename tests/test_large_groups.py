@@ -70,13 +70,15 @@ def test_salting_splits_a_hot_key_and_keeps_all_pairs(lopsided, monkeypatch):
 def test_hundreds_of_hot_keys_are_all_split(spark, monkeypatch):
     monkeypatch.setattr(skew, "ROWS_PER_SALT", 100)
     rows, partners = spark.range(900_000).selectExpr("id % 300 AS key", "id"), spark.range(300).toDF("key")
-    joined = skew.salted_join(rows, partners, ["key"], skew.hot_keys(["key"], skew.sampled(rows), skew.sampled(partners)))
+    hot = skew.hot_keys(["key"], skew.sampled(rows), skew.sampled(partners))
+    joined = skew.salted_join(rows, partners, ["key"], hot)
     tasks = tasks_per(joined, "key")
     assert len(tasks) == 300 and min(tasks) > 1 and joined.count() == 900_000
 
 
 def boxes(spark, name, count, corner, size):
-    return spark.range(count).selectExpr(f"id AS {name}", f"{g.box(corner, corner, *[f'{corner} + {size}'] * 2)} AS bbox")
+    far = f"{corner} + {size}"
+    return spark.range(count).selectExpr(f"id AS {name}", f"{g.box(corner, corner, far, far)} AS bbox")
 
 
 def test_box_joins_within_one_cell_run_in_several_tasks(spark, monkeypatch):
@@ -102,7 +104,8 @@ def test_a_tile_whose_capsules_all_shape_the_outline_is_quartered(spark, monkeyp
     monkeypatch.setattr(dissolve, "_quartered", lambda tiled, size: sizes.append(size) or quartered(tiled, size))
     whole, split = (dissolve.dissolve_zones(discs, 500, max_per_tile=limit) for limit in (1000, 300))
     assert sizes == [500] and connected_components(split.links).where("component = 0").count() == 625
-    assert split.outline.agg(F.sum("area_m2")).first()[0] == pytest.approx(whole.outline.agg(F.sum("area_m2")).first()[0], 1e-4)
+    areas = [found.outline.agg(F.sum("area_m2")).first()[0] for found in (whole, split)]
+    assert areas[1] == pytest.approx(areas[0], rel=1e-4)
 
 
 def test_components_of_a_long_path_a_star_and_strays(spark, many_partitions):

@@ -34,29 +34,33 @@ def published(spark, tmp_path_factory):
         road(5, 50_000j, 2000 + 50_000j, highway="tertiary"),
         point(10, 500 + 50_010j, building="house"),
     ]
-    return folder / "out", rows_of(publish_indexed_map(spark, write_tables(folder / "tables", features), f"{folder}/out"))
+    data_dir = write_tables(folder / "tables", features)
+    return folder / "out", rows_of(publish_indexed_map(spark, data_dir, f"{folder}/out"))
 
 
 def test_features_have_categories_and_lie_in_the_tile_of_their_centre(published):
     _, rows = published
     expected = [("eligible", *pair) for pair in ((1, "social"), (2, "social"), (3, "residential"), (5, "noise"))]
-    assert_same([(row["layer"], row["fid"], row["category"]) for row in rows], expected + [("roads", n, None) for n in (1, 2, 4)])
+    expected += [("roads", fid, None) for fid in (1, 2, 4)]
+    assert_same([(row["layer"], row["fid"], row["category"]) for row in rows], expected)
     for row, feature in ((row, json.loads(row["feature"])) for row in rows):
         lon, lat = (positions(feature).min(axis=0) + positions(feature).max(axis=0)) / 2
         tile = (lon + 180) / 360 * 4096, (1 - math.asinh(math.tan(math.radians(lat))) / math.pi) * 2048
         assert (row["tile_x"], row["tile_y"]) == tuple(map(int, tile))
-    first = json.loads(next(row["feature"] for row in rows if (row["layer"], row["fid"]) == ("eligible", 1)))["properties"]
+    first = json.loads(min(rows, key=lambda row: (row["layer"], row["fid"]))["feature"])["properties"]
     assert (first["name"], first["justification"]) == (AWKWARD_NAME, "Gap filling / Zone expansion")
 
 
 def test_the_index_describes_each_file(published):
     folder, rows = published
-    assert len({row["file_name"] for row in rows}) == len({(row["layer"], row["tile_x"], row["tile_y"]) for row in rows})
+    places = {(row["layer"], row["tile_x"], row["tile_y"]) for row in rows}
+    assert len({row["file_name"] for row in rows}) == len(places)
     for row in rows:
         collection = json.loads((folder / "map" / row["file_name"]).read_text())
         spots = np.vstack([positions(feature) for feature in collection["features"]])
         assert (collection["type"], len(collection["features"])) == ("FeatureCollection", row["n_features"])
-        assert [*spots.min(axis=0), *spots.max(axis=0)] == [row[name] for name in ("min_lon", "min_lat", "max_lon", "max_lat")]
+        box = [row[name] for name in ("min_lon", "min_lat", "max_lon", "max_lat")]
+        assert [*spots.min(axis=0), *spots.max(axis=0)] == box
 
 
 def test_a_box_opens_only_the_files_that_meet_it(spark, published):
@@ -85,6 +89,7 @@ def test_publishing_needs_its_tables_and_leaves_nothing_stale(spark, published,
 def test_a_tile_of_many_vertices_is_one_collection(spark, tmp_path):
     roads = [road(n + 1, *(0.01 * k + 1j * (k % 2) for k in range(2000))) for n in range(30)]
     tiles = rows_of(map_tile_pyramid(spark, write_tables(tmp_path / "tables", roads), f"{tmp_path}/tiles"))
-    assert_same([(row["layer"], row["zoom"], row["n_features"]) for row in tiles], [("roads", z, 30) for z in range(10, 16)])
+    expected = [("roads", zoom, 30) for zoom in range(10, 16)]
+    assert_same([(row["layer"], row["zoom"], row["n_features"]) for row in tiles], expected)
     collections = [json.loads(file.read_text()) for file in (tmp_path / "tiles").rglob("*.txt")]
     assert [sum(len(positions(feature)) for feature in tile["features"]) for tile in collections] == [60_000] * 6

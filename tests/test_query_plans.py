@@ -33,7 +33,9 @@ def categorized_analysis(spark, data_dir):
     return Analysis(Layers.read(spark, data_dir)).eligible(categorized=True)
 
 
-@pytest.mark.parametrize("query", [categorized_analysis, import_extract_files, repair_broken_areas, merge_dual_carriageways])
+@pytest.mark.parametrize(
+    "query", [categorized_analysis, import_extract_files, repair_broken_areas, merge_dual_carriageways]
+)
 def test_no_cross_join_no_single_partition_and_no_python_per_row(query, spark, data_dir, monkeypatch):
     plans, frame = [], type(spark.range(1))
     checkpoint, write = frame.checkpoint, frame.write
@@ -41,7 +43,8 @@ def test_no_cross_join_no_single_partition_and_no_python_per_row(query, spark, d
     monkeypatch.setattr(frame, "write", property(lambda df: plans.append(plan_of(df)) or write.fget(df)))
     plans.append(plan_of(query(spark, data_dir)))
     assert len(plans) > 5
-    assert not re.findall(".*(?:CartesianProduct|NestedLoopJoin|Arguments: SinglePartition|BatchEvalPython).*", "".join(plans))
+    unwanted = "CartesianProduct|NestedLoopJoin|Arguments: SinglePartition|BatchEvalPython"
+    assert not re.findall(f".*(?:{unwanted}).*", "".join(plans))
     kinds = re.findall(r"\) ArrowEvalPython\nInput.*\nArguments: .*, (\d+)\n", "".join(plans))
     assert set(map(int, kinds)) == {PythonEvalType.SQL_SCALAR_ARROW_UDF}
 

@@ -126,7 +126,7 @@ def test_no_extract_is_counted_twice(spark, tmp_path, monkeypatch):
 def test_a_download_under_way_is_imported_once_it_is_whole(spark, tmp_path):
     os.makedirs(tmp_path / "downloads")
     whole = pbf.encode([node(1, 0j)])
-    for size, imported, quarantined in ((0, [], 1), (len(whole) - 2, [], 1), (len(whole), [1], 0), (len(whole), [1], 0)):
+    for size, imported, quarantined in ((0, [], 1), (-2, [], 1), (None, [1], 0), (None, [1], 0)):
         (tmp_path / "downloads/slow.osm.pbf").write_bytes(whole[:size])
         job = ExtractArrivals(spark, f"{tmp_path}/job", f"{tmp_path}/downloads")
         job.start().awaitTermination()
