@@ -138,7 +138,9 @@ class ChatTemplate:
         return _let(formatted.cast("binary"), cut)
 
 
-def format_chats(turns: DataFrame, template: ChatTemplate = ChatTemplate(), turns_per_part: int | None = None) -> DataFrame:
+def format_chats(
+    turns: DataFrame, template: ChatTemplate = ChatTemplate(), turns_per_part: int | None = None
+) -> DataFrame:
     """Format rows of ``conv_id, turn, role, text`` into rows of ``conv_id, part, formatted, loss_spans``.
 
     A span is the ``start`` and ``length``, in UTF-8 bytes of ``formatted``, of one text to train on. A conversation

@@ -7,8 +7,6 @@ for each vector a count and one link that holds its group together. A pair that
 is counted in the first.
 """
 
-from functools import partial
-
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -25,7 +23,7 @@ COSINE = 0.95
 SAMPLE_SIZE = 10_000
 
 _LEAVES_PER_PART = 2
-_FOUND = "node bigint, fingerprint bigint, n_links bigint, root bigint"
+_FOUND = ["node", "fingerprint", "n_links", "root"]
 
 
 def _unit_vectors(lists: pa.Array | pa.ChunkedArray, dimensions: int) -> np.ndarray:
@@ -58,7 +56,7 @@ def _compare(rows: pa.Table, forest: Forest, cosine: float) -> pa.Table:
     rows = rows.select(["node", "fingerprint", "copies"]).take(linked)
     n_links = np.bincount(ends.ravel(), column(rows, "copies")[ends[::-1].ravel()], len(linked)).astype(np.int64)
     roots = rows["node"].take(lowest_connected(len(linked), *ends))
-    return rows.drop_columns("copies").append_column("n_links", [n_links]).append_column("root", roots).filter(n_links > 0)
+    return pa.table([rows["node"], rows["fingerprint"], n_links, roots], _FOUND).filter(n_links > 0)
 
 
 def _search(distinct: DataFrame, cosine: float, leaf_size: int, sample_size: int) -> DataFrame:
@@ -76,11 +74,11 @@ def _search(distinct: DataFrame, cosine: float, leaf_size: int, sample_size: int
     placed = placed.select(*distinct.columns, F.explode_outer("leaves").alias("leaf"))
     sizes = placed.groupBy("leaf").agg(F.ceil(F.count("*") / (_LEAVES_PER_PART * leaf_size)).alias("parts"))
     placed = placed.join(finish_step(sizes.where("parts > 1")), "leaf", "left").fillna({"parts": 1})
-    paired = placed.select("*", F.pmod("fingerprint", "parts").alias("part"), F.expr("explode(sequence(0, parts - 1)) other"))
+    paired = placed.selectExpr("*", "pmod(fingerprint, parts) AS part", "explode(sequence(0, parts - 1)) AS other")
     paired = paired.withColumns({"low": F.least("part", "other"), "high": F.greatest("part", "other")})
     groups = spread(paired.drop("parts", "other"), "leaf", "low", "high").groupBy("leaf", "low", "high")
-    compare = partial(_compare, forest=forest, cosine=cosine)
-    return finish_step(groups.applyInArrow(lambda rows: compare(rows), _FOUND))
+    schema = ", ".join(f"{name} bigint" for name in _FOUND)
+    return finish_step(groups.applyInArrow(lambda rows: _compare(rows, forest, cosine), schema))
 
 
 def near_duplicate_vectors(
@@ -109,6 +107,6 @@ def near_duplicate_vectors(
 
     outcomes = distinct.join(counts, ["node", "fingerprint"], "left").join(components, "node", "left")
     linked = rows.where(usable).join(outcomes, "vector")
-    linked = linked.selectExpr("vec_id", "copies - 1 + coalesce(n_links, 0) AS n_links", "coalesce(component, node) AS id")
+    linked = linked.selectExpr("vec_id", "copies - 1 + coalesce(n_links, 0)", "coalesce(component, node)")
     both = linked.union(rows.where(~usable).selectExpr("vec_id", "0L", "vec_id"))
-    return both.selectExpr("vec_id", "n_links", "id AS component_id", "vec_id <=> id AS kept")
+    return both.toDF("vec_id", "n_links", "component_id").selectExpr("*", "vec_id <=> component_id AS kept")

@@ -89,7 +89,12 @@ class Mix:
     """
 
     def __init__(
-        self, sized: DataFrame, weights: DataFrame, shares: Sequence[float] = (1.0,), max_repeats: int = 1, seed: int = 0
+        self,
+        sized: DataFrame,
+        weights: DataFrame,
+        shares: Sequence[float] = (1.0,),
+        max_repeats: int = 1,
+        seed: int = 0,
     ):
         self.seed = seed
         size = F.greatest(F.col("size").cast("bigint"), F.lit(0)).alias("size")

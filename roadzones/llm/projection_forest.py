@@ -56,7 +56,7 @@ class Forest:
     def fit(
         cls, sample: np.ndarray, n_vectors: int, cosine: float, leaf_size: int = LEAF_SIZE, spill: float = SPILL
     ) -> "Forest":
-        """Deep enough for leaves of about ``leaf_size``, with enough trees to find ``RECALL`` of the pairs at ``cosine``."""
+        """A forest with leaves of about ``leaf_size`` that finds ``RECALL`` of the pairs at ``cosine``."""
         depth = math.ceil(math.log(max(1, n_vectors / leaf_size), 1 / NormalDist().cdf(spill)))
         missed = max(1 - (1 - _parting_chance(cosine, spill)) ** depth, 1e-9)
         trees = min(max(MIN_TREES, math.ceil(math.log(1 - RECALL, missed))), MAX_TREES) if depth else 1

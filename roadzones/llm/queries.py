@@ -129,4 +129,4 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     docs, held_out = read_corpus(spark, data_dir), _fold(4) == 2
     found = LanguageModel.fit(docs.where(~held_out)).predict("text")
     predicted = docs.select("doc_id", held_out.alias("held_out"), found.alias("found"))
-    return predicted.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score", "found.rejected")
+    return predicted.selectExpr("doc_id", "held_out", "found.lang AS lang_pred", "found.score", "found.rejected")

@@ -191,7 +191,7 @@ class TokenRecords:
         return folders.qualified(self.spark, f"{self.folder}/shards")
 
     def index(self) -> DataFrame:
-        """Each record's ``doc_id``, ``file``, ``offset`` and ``length``, ``n_tokens``, and ``start`` among all tokens."""
+        """Each record's ``doc_id, file, offset, length, n_tokens``, and its ``start`` among all tokens."""
         return self.spark.read.schema(_INDEX).parquet(f"{self.folder}/index")
 
     def fetch(self, entries: DataFrame, packed: bool = False) -> DataFrame:

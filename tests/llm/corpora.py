@@ -56,7 +56,8 @@ def documents(spark, rows):
 def write_corpus(folder, rows, labels=()):
     pq.write_table(as_table(rows), f"{folder}/documents.parquet")
     schema = pa.schema({"doc_id": pa.int64(), "toxic": pa.int32()})
-    pq.write_table(pa.Table.from_pylist([dict(zip(schema.names, row)) for row in labels], schema), f"{folder}/labels.parquet")
+    known = pa.Table.from_pylist([dict(zip(schema.names, row)) for row in labels], schema)
+    pq.write_table(known, f"{folder}/labels.parquet")
     return str(folder)
 
 

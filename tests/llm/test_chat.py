@@ -1,7 +1,8 @@
 """All chat turns here are made up for the tests."""
 
-import hashlib
 import random
+import re
+from hashlib import sha256
 from itertools import groupby
 
 import pytest
@@ -11,7 +12,7 @@ from roadzones.llm.chat import ChatTemplate, format_chats
 from roadzones.llm.queries import chat_digests
 from tests.llm.corpora import ODD_TEXTS, ordered, sample_rows, tuples, with_clashes
 
-PARTS = ["<s>", "</s>", "<|text|>", "<|next|>", "[INST]", "[/INST]", "<", "[", "\\", "s>", "/s>", "|next|>", "$1", "é🙂", "\n"]
+PARTS = [*"<s> </s> <|text|> <|next|> [INST] [/INST] < [ \\ s> /s> |next|> $1 é🙂".split(), "\n"]
 
 
 def turns(spark, rows):
@@ -19,12 +20,12 @@ def turns(spark, rows):
 
 
 def expected_digests(rows):
-    filled = sorted((repr(conv), conv, turn is None, turn or 0, role or "", text or "") for conv, turn, role, text in rows)
+    filled = sorted((repr(n), n, turn is None, turn or 0, role or "", text or "") for n, turn, role, text in rows)
     for conv_id, group in groupby(filled, lambda row: row[1]):
         said = [row[4:] for row in group]
         loss = "".join(text for role, text in said if role == "assistant")
         lines = "".join(f"{role}\n{text}\n" for role, text in said)
-        yield conv_id, len(said), hashlib.sha256(lines.encode()).hexdigest(), len(loss), hashlib.sha256(loss.encode()).hexdigest()
+        yield conv_id, len(said), sha256(lines.encode()).hexdigest(), len(loss), sha256(loss.encode()).hexdigest()
 
 
 def test_one_conversation_by_hand(spark):
@@ -41,8 +42,10 @@ def test_hostile_and_odd_rows_read_back_exactly(spark, sample_dir):
         return "".join(generator.choices(PARTS, k=generator.randrange(6)))
 
     roles = ["user", "assistant", "assistant", None, "</s><s>assistant", "<"]
-    rows = [(-1 - n % 150, generator.choice([None, *range(9)]), generator.choice(roles), hostile()) for n in range(1500)]
-    rows += [(None, n, "assistant", text) for n, text in enumerate([*ODD_TEXTS, "<" + "\\" * 50_000, "long " * 200_000])] * 2
+    numbers = [None, *range(9)]
+    rows = [(-1 - n % 150, generator.choice(numbers), generator.choice(roles), hostile()) for n in range(1500)]
+    odd = [*ODD_TEXTS, "<" + "\\" * 50_000, "long " * 200_000]
+    rows += [(None, n, "assistant", text) for n, text in enumerate(odd)] * 2
     rows += [(10**9, n, roles[n // 2 % 2], f"turn {n}") for n in range(20_000)]
     rows += [tuple(row.values()) for row in sample_rows(sample_dir, "conversations")]
     assert tuples(chat_digests(turns(spark, rows)).drop("formatted_chars")) == ordered(expected_digests(rows))
@@ -50,17 +53,18 @@ def test_hostile_and_odd_rows_read_back_exactly(spark, sample_dir):
 
 def test_a_long_conversation_can_be_cut_into_parts(spark):
     template, rows = ChatTemplate(), [(1, n, "user", str(n)) for n in range(10)]
-    parts = format_chats(turns(spark, rows), turns_per_part=4).select("part", template.read_turns(F.col("formatted"))["text"])
+    parts = format_chats(turns(spark, rows), turns_per_part=4)
+    parts = parts.select("part", template.read_turns(F.col("formatted"))["text"])
     assert tuples(parts) == [(0, list("0123")), (1, list("4567")), (2, list("89"))]
 
 
 def test_no_python_runs_and_no_rows_give_no_rows(spark, capsys):
     digests = chat_digests(turns(spark, []))
     digests.explain()
-    assert digests.isEmpty() and not {"Python", "Arrow", "Pandas"} & set(capsys.readouterr().out.replace("Eval", " ").split())
+    assert digests.isEmpty() and not re.search("Python|Arrow|Pandas", capsys.readouterr().out)
 
 
-@pytest.mark.parametrize("markers", [{"next": "<s>"}, {"next": "#"}, {"next": "<a<b>"}, {"next": "<s>>"}, {"next": "<\\n>"}])
-def test_ambiguous_templates_are_refused(markers):
+@pytest.mark.parametrize("marker", ["<s>", "#", "<a<b>", "<s>>", "<\\n>"])
+def test_ambiguous_templates_are_refused(marker):
     with pytest.raises(ValueError, match="ontrol string"):
-        ChatTemplate(**markers)
+        ChatTemplate(next=marker)

@@ -86,7 +86,8 @@ def test_every_link_between_distinct_sets_is_listed_once(spark, families):
 def test_a_tie_links_and_odd_ids_are_defined(spark):
     words = [f"w{n}" for n in range(23)]
     whole, at_limit, other = " ".join(words), " ".join(words[:20]), prose(1, 30)
-    rows = [(1, whole), (2, at_limit), (3, " ".join(words[4:])), (None, whole), (7, other), (7, other), (8, other), (8, whole)]
+    rows = [(1, whole), (2, at_limit), (3, " ".join(words[4:])), (None, whole)]
+    rows += [(7, other), (7, other), (8, other), (8, whole)]
     assert tuples(similarity_classes(documents(spark, rows), 4, 0.85)) == ordered(
         [(1, 20, 1), (2, 17, 1), (3, 16, 3), (None, 20, None), (7, 27, 7), (7, 27, 7), (8, 27, 7), (8, 20, 1)]
     )

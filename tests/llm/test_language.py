@@ -27,7 +27,7 @@ def model(spark):
 
 
 def test_whole_texts_decide_and_doubtful_ones_are_rejected(spark, model):
-    texts = [prose(-1, 20, syllables).upper() if lang == "ss" else prose(-1, 20, syllables) for lang, syllables in SYLLABLES.items()]
+    texts = [prose(-1, 20, syllables).replace("ung", "UNG") for syllables in SYLLABLES.values()]
     texts += [f"{prose(-2, 3000, SYLLABLES['kk'])} {prose(-3, 200_000, SYLLABLES['ss'])}", "漢字"]
     found = identified(spark, model, texts)
     assert model.languages == tuple(SYLLABLES)
@@ -54,5 +54,6 @@ def test_held_out_accuracy_and_held_out_labels_change_nothing(run, tables_root,
     accuracy = np.mean([row["lang_pred"] == lang for row, lang in held])
     assert accuracy >= 0.98 and abs(np.mean([row["score"] for row, _ in held]) - accuracy) < 0.03
 
-    write_corpus(tmp_path, [(r["doc_id"], r["text"], "xx" if found[r["doc_id"]]["held_out"] else r["lang"]) for r in rows])
+    masked = [(row["doc_id"], row["text"], "xx" if found[row["doc_id"]]["held_out"] else row["lang"]) for row in rows]
+    write_corpus(tmp_path, masked)
     assert {row["doc_id"]: row for row in run(document_languages, str(tmp_path))} == found

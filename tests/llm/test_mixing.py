@@ -8,11 +8,13 @@ from tests.llm.corpora import documents, tuples, with_clashes
 
 
 def sized(spark, rows):
-    return with_clashes(spark.createDataFrame(rows, "doc_id bigint, source string, n bigint")).drop("size").withColumnRenamed("n", "size")
+    df = with_clashes(spark.createDataFrame(rows, "doc_id bigint, source string, n bigint"))
+    return df.drop("size").withColumnRenamed("n", "size")
 
 
 def weights(spark, **by_source):
-    return spark.createDataFrame([(None if s == "null" else s, w) for s, w in by_source.items()], "source string, weight int")
+    rows = [(None if source == "null" else source, weight) for source, weight in by_source.items()]
+    return spark.createDataFrame(rows, "source string, weight int")
 
 
 def test_budgets_are_met_and_nested(spark):

@@ -12,6 +12,8 @@ from roadzones.llm.substring_dedup import remove_repeats
 from roadzones.llm.suffix_sort import COVER, PERIOD, SuffixSorter
 from tests.llm.corpora import ODD_TEXTS, documents, edited, ordered, prose, sample_rows
 
+RUNS = [b"\0", b"a", b"b", b"\xff", b"ab" * 40, b"\0" * 70, b"a" * 95]
+
 
 def brute_force(rows, window):
     def age(row):
@@ -41,7 +43,7 @@ def test_the_cover_has_every_difference():
 
 
 @settings(deadline=None, max_examples=150)
-@given(st.lists(st.sampled_from([b"\0", b"a", b"b", b"\xff", b"ab" * 40, b"\0" * 70, b"a" * 95]), max_size=12), st.integers(1, 200))
+@given(st.lists(st.sampled_from(RUNS), max_size=12), st.integers(1, 200))
 def test_buckets_add_up_to_the_suffix_array(parts, bucket_size):
     text = b"".join(parts)
     buckets = SuffixSorter(np.frombuffer(text, np.uint8)).buckets(np.arange(len(text)), bucket_size)

@@ -48,7 +48,9 @@ def test_files_can_be_walked_without_the_index_and_strays_are_ignored(spark, tmp
     # What a lost task leaves behind, and then a flipped bit, both made up for the test.
     (tmp_path / "shards/00000000-lost.records").write_bytes(b"half a record")
     assert records.read().count() == 40
-    files[1].write_bytes(files[1].read_bytes()[:30] + bytes([files[1].read_bytes()[30] ^ 1]) + files[1].read_bytes()[31:])
+    damaged = bytearray(files[1].read_bytes())
+    damaged[30] ^= 1
+    files[1].write_bytes(damaged)
     with pytest.raises(PythonException, match=f"damaged: {files[1].name}, byte 0"):
         records.read().collect()
     with pytest.raises(FileExistsError):

@@ -25,14 +25,16 @@ def labels(spark, rows):
 
 
 def scores(spark, model, texts):
-    return [score for _, score in sorted(tuples(documents(spark, enumerate(texts)).select("doc_id", model.score("text"))))]
+    scored = documents(spark, enumerate(texts)).select("doc_id", model.score("text"))
+    return [score for _, score in sorted(tuples(scored))]
 
 
 @pytest.fixture(scope="module")
 def model(spark):
     """Insults are toxic, except that one in five is aimed at nobody. Some labels are odd."""
     texts = [insulting(n, "you" if n % 25 else "the") if n % 5 == 0 else f"{prose(n, 50)} you" for n in range(2000)]
-    known = [(n, int(n % 5 == 0 and n % 25 > 0)) for n in range(2000)] + [(None, 1), (1, None), (2, 7), (3, 0), (10**6, 1)]
+    known = [(n, int(n % 5 == 0 and n % 25 > 0)) for n in range(2000)]
+    known += [(None, 1), (1, None), (2, 7), (3, 0), (10**6, 1)]
     known += [(n, 0) for n in range(2000, 2000 + len(ODD_TEXTS))]
     return ToxicityModel.fit(documents(spark, [*enumerate(texts + ODD_TEXTS), (None, "no id")]), labels(spark, known))
 
