@@ -40,7 +40,7 @@ SECOND_PERSON = (
 LOOK_ALIKES = (b"013457@$", b"oieastas")
 
 _FOLDS = 5
-_STEM_LENGTHS = (4, 5, 6)
+_STEM_LENGTHS = range(3, 9)
 _NEAR_WORDS = 5
 _STRONGEST = 3
 _FAMILY_WORDS = 5
@@ -112,7 +112,7 @@ class Lexicon:
         strongest[place.clip(max=_STRONGEST), text] = evidence[order]
 
         you = words.positions(pc.is_in(words.plain, pa.array(SECOND_PERSON)))
-        first, last = np.maximum(hits - _NEAR_WORDS, offsets[text]), np.minimum(hits + _NEAR_WORDS + 1, offsets[text + 1])
+        first, last = (hits - _NEAR_WORDS).clip(offsets[text]), (hits + _NEAR_WORDS + 1).clip(max=offsets[text + 1])
         aimed = _counts(hits[(np.searchsorted(you, last) > np.searchsorted(you, first)) & (evidence > 0)], offsets)
         obfuscated = np.asarray(pc.match_substring_regex(words.spellings, _OBFUSCATED))
         disguised = _counts(hits[obfuscated[words.spelling[hits]] & (evidence > 0)], offsets)
@@ -185,7 +185,7 @@ def _family(texts: pa.Array) -> pa.Array:
 
 
 def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
-    """``text`` and ``cell`` of the sample. A family of near copies counts once, or all its rare words would be terms."""
+    """The sample's ``text`` and ``cell``. Near copies count once, or all their rare words would become terms."""
     labels = labels.where("doc_id IS NOT NULL AND toxic IN (0, 1)").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     chosen = labels.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples)
     labelled = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
