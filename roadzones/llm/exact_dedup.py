@@ -10,6 +10,7 @@ The state is that of a streaming aggregation, so copies are combined before they
 
 import re
 from collections.abc import Callable
+from itertools import count
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -23,15 +24,19 @@ from roadzones.sources import folders
 from roadzones.sources.upserts import AppendTable
 
 MAX_FILES_PER_BATCH = 10_000
+LOCATORS_PER_WAVE = 1_000_000
 
 _DOCUMENTS = "doc_id bigint, text string"
-_LEDGER = "doc_id bigint, locator struct<file:string,row:bigint>, digest binary, first_id bigint, variant string"
+_LOCATOR = "locator struct<file:string,row:bigint>"
+_LEDGER = f"doc_id bigint, {_LOCATOR}, digest binary, first_id bigint, variant string"
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
+    # Otherwise every partition's store reserves megabytes of disk, however little it holds.
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
 }
 
 
@@ -69,27 +74,43 @@ class ExactDeduplicator:
         source = folders.as_stream_source(self.spark, self.source)
         docs = self.spark.readStream.schema(_DOCUMENTS).option("maxFilesPerTrigger", max_files).parquet(source)
         arrivals = docs.select("doc_id", _locator().alias("locator"), self.digest(normalised("text")).alias("digest"))
+        # Both branches read this one shuffle, so each text is hashed once.
+        arrivals = arrivals.repartition("locator")
         # In a stream the current time is that of the batch, and is the same when the batch is repeated.
         arrival = F.struct(F.current_timestamp().alias("at"), F.isnull("doc_id").alias("no_id"), "doc_id", "locator")
         keyed = arrivals.withColumn("arrival", arrival).groupBy("digest")
         state = keyed.agg(F.min("arrival").alias("first"), F.count("*").alias("n_seen"))
         return arrivals.unionByName(state, allowMissingColumns=True)
 
-    def _with_texts(self, wanted: DataFrame) -> DataFrame:
-        """Add the ``text`` at each ``locator``, reading only the files that they name."""
-        files = [_as_pattern(unquote(row.file)) for row in wanted.select("locator.file").distinct().collect()]
-        if not files:
-            return wanted.withColumn("text", F.lit(""))
-        stored = self.spark.read.schema(_DOCUMENTS).parquet(*files).select(_locator().alias("locator"), "text")
-        return wanted.join(stored, "locator")
+    def _texts_at(self, locators: DataFrame, folder: str) -> DataFrame:
+        """``locator, text`` for at least the given locators, stored in ``folder``. No other text is shuffled.
 
-    def _collisions(self, rows: DataFrame) -> DataFrame:
+        The files are read in waves. Each wave filters its scan by a broadcast of fewer than twice
+        ``LOCATORS_PER_WAVE`` hashes.
+        """
+        stretch = ["file", "stretch"]
+        places = locators.distinct().selectExpr(
+            "locator.file", f"locator.row DIV {LOCATORS_PER_WAVE} AS stretch", "xxhash64(locator) AS hash"
+        )
+        # About one row for each file passes through this window.
+        before = F.sum("count").over(Window.orderBy(*stretch)) - F.col("count")
+        waves = finish_step(places.groupBy(*stretch).count().withColumn("wave", F.floor(before / LOCATORS_PER_WAVE)))
+        fetched = AppendTable(self.spark, folder, f"{_LOCATOR}, text string")
+        for number in count():
+            own = waves.where(F.col("wave") == number)
+            if not (files := {_as_pattern(unquote(row.file)) for row in own.collect()}):
+                return fetched.read()
+            stored = self.spark.read.schema(_DOCUMENTS).parquet(*files).select(_locator().alias("locator"), "text")
+            hashes = F.broadcast(places.join(F.broadcast(own), stretch).select("hash"))
+            fetched.append(number, stored.withColumn("hash", F.xxhash64("locator")).join(hashes, "hash", "left_semi"))
+
+    def _collisions(self, rows: DataFrame, folder: str) -> DataFrame:
         """The ``locator`` of each hit whose bytes are not those of its digest's first text, and its own ``variant``."""
         salt = F.pmod(F.xxhash64("locator"), F.floor(F.sqrt(F.col("n_seen") / 4)) + 1).alias("salt")
         hits = rows.where("locator != first.locator")
         firsts = hits.select("digest", salt, "first.locator", F.lit(True).alias("is_first")).distinct()
         wanted = finish_step(hits.select("digest", salt, "locator", F.lit(False).alias("is_first")).union(firsts))
-        texts = self._with_texts(wanted).withColumn("text", normalised("text"))
+        texts = wanted.join(self._texts_at(wanted, folder), "locator").withColumn("text", normalised("text"))
         original = F.first("text").over(Window.partitionBy("digest", "salt").orderBy(F.desc("is_first")))
         differing = texts.withColumn("original", original).where("text != original")
         return differing.select("locator", F.concat(F.lit("="), "text").alias("variant"))
@@ -98,8 +119,9 @@ class ExactDeduplicator:
         updates = self._updates.append(batch_id + 1, updates).withColumnsRenamed({"first": "entry", "n_seen": "count"})
         rows = with_group_totals(updates, ["digest"], "locator", first=(F.max, "entry"), n_seen=(F.max, "count"))
         rows = finish_step(rows.where("entry IS NULL").drop("entry", "count"))
-        checked = rows.join(self._collisions(rows), "locator", "left").fillna({"variant": ""})
-        self._ledger.append(batch_id + 1, checked.withColumn("first_id", F.col("first.doc_id")))
+        with scratch_folder(self.spark, "fetched-texts") as folder:
+            checked = rows.join(self._collisions(rows, folder), "locator", "left").fillna({"variant": ""})
+            self._ledger.append(batch_id + 1, checked.withColumn("first_id", F.col("first.doc_id")))
 
     def start(self, every: str | None = None, max_files: int = MAX_FILES_PER_BATCH) -> StreamingQuery:
         """Catch up and end, or keep running if ``every`` gives an interval such as '1 minute'."""
@@ -118,9 +140,9 @@ class ExactDeduplicator:
         and of rows with one id and text exactly one is kept. A NULL id ranks after all others. Other columns
         are not read, and no rows give no rows.
         """
-        ledger = self._ledger.read().withColumn("rank", F.struct(F.isnull("doc_id").alias("no_id"), "doc_id", "locator"))
-        totals = {"best": (F.min, "rank"), "group_size": (F.sum, F.lit(1))}
-        return with_group_totals(ledger, ["digest", "variant"], "locator", **totals).select(
+        rank = F.struct(F.isnull("doc_id").alias("no_id"), "doc_id", "locator")
+        totals = {"best": (F.min, rank), "group_size": (F.sum, F.lit(1))}
+        return with_group_totals(self._ledger.read(), ["digest", "variant"], "locator", **totals).select(
             "doc_id",
             F.col("best.doc_id").alias("keep_id"),
             "group_size",

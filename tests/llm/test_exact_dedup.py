@@ -3,6 +3,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from roadzones.llm import exact_dedup
 from roadzones.llm.exact_dedup import ExactDeduplicator, drop_copies
 from tests.llm.corpora import as_table, documents, ordered, prose, tuples
 
@@ -52,7 +53,9 @@ def test_the_state_outlives_a_stop_and_holds_no_text(spark, deliver, tmp_path, m
     assert b"locator" in stored and b"text" not in stored
 
 
-def test_colliding_digests_never_merge_different_texts(deliver):
+def test_colliding_digests_never_merge_different_texts(deliver, monkeypatch):
+    monkeypatch.setattr(exact_dedup, "LOCATORS_PER_WAVE", 25)
+
     def by_length(text):
         return F.length(text).cast("string").cast("binary")
 
@@ -65,5 +68,6 @@ def test_dropping_copies_keeps_all_columns_and_handles_no_rows(spark):
     docs = documents(spark, [(2, "a b"), (1, "a\nb"), (3, "c"), (3, "c"), (None, None)])
     kept = drop_copies(docs)
     assert kept.columns == docs.columns
-    assert tuples(kept.select("doc_id", "text", "locator")) == [(1, "a\nb", "clash"), (3, "c", "clash"), (None, None, "clash")]
+    expected = [(1, "a\nb", "clash"), (3, "c", "clash"), (None, None, "clash")]
+    assert tuples(kept.select("doc_id", "text", "locator")) == expected
     assert drop_copies(documents(spark, [])).isEmpty()
