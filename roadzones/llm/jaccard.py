@@ -172,20 +172,28 @@ class _PagedSets:
         held = self.sets.select("set_id", "page", oddness.alias("oddness"), F.explode("prefix").alias("token"))
         best = [F.min_by("set_id", "oddness").alias("pilot"), F.min("oddness").alias("oddness")]
         token = Window.partitionBy("token")
-        directory = held.groupBy("token", "page").agg(*best).select(
-            "token", "page", F.min_by("pilot", "oddness").over(token).alias("pilot"), F.count("*").over(token).alias("n")
-        )
+        overall = [F.min_by("pilot", "oddness").over(token).alias("pilot"), F.count("*").over(token).alias("n")]
+        directory = held.groupBy("token", "page").agg(*best).select("token", "page", *overall)
         return finish_step(held.join(directory.where("n > 1"), ["token", "page"]).drop("oddness", "n"))
 
-    def search(self, sets: DataFrame, visits: DataFrame, every_link: bool, own_sets_too: bool) -> DataFrame:
-        """Links between the ``label`` of the sets that ``visits`` sends to a ``page``, and of that page's sets."""
-        sets = sets.select("set_id", "page", "label", "n_shingles", "shared")
-        visitors = sets.drop("page").join(visits, "set_id").withColumn("visitor", F.lit(True))
-        hosts = sets if own_sets_too else sets.join(visits.select("page").distinct(), "page", "left_semi")
-        rows = spread(hosts.withColumn("visitor", F.lit(False)).unionByName(visitors), "page")
+    def _search(self, placed: DataFrame, every_link: bool, own_sets_too: bool) -> DataFrame:
+        rows = spread(placed.select("page", "visitor", "label", "n_shingles", "shared"), "page")
         search = partial(_search_pages, threshold=self.threshold, every_link=every_link, own_sets_too=own_sets_too)
         return finish_step(rows.sortWithinPartitions("page", "visitor", "label").mapInArrow(search, _LINKS))
 
+    def link_sets(self, visits: DataFrame, every_link: bool) -> DataFrame:
+        """Links among the sets of each page, and between those and the sets that ``visits`` sends to the ``page``."""
+        sets = self.sets.withColumns({"label": F.col("set_id"), "visitor": F.lit(False)})
+        visitors = sets.drop("page").join(visits, "set_id").withColumn("visitor", F.lit(True))
+        return self._search(sets.unionByName(visitors), every_link, own_sets_too=True)
+
+    def link_classes(self, visits: DataFrame, labels: DataFrame) -> DataFrame:
+        """Links between the ``label`` of each visitor and those of its page's sets. Unvisited pages take no part."""
+        hosts = self.sets.select("set_id", "page").join(visits.select("page").distinct(), "page", "left_semi")
+        places = hosts.withColumn("visitor", F.lit(False)).unionByName(visits.withColumn("visitor", F.lit(True)))
+        placed = places.join(labels, "set_id").join(self.sets.withColumnRenamed("page", "own_page"), "set_id")
+        return self._search(placed.where("visitor OR page = own_page"), every_link=False, own_sets_too=False)
+
     def per_document(self, labels: DataFrame, name: str) -> DataFrame:
         """One row for each document, with the ``label`` of its ``digest`` as ``name``, or else its own id."""
         columns = ["doc_id", "n_shingles"]
@@ -211,18 +219,16 @@ def similarity_classes(
     crossings = paged.crossings()
     pilots = crossings.select(F.col("pilot").alias("set_id"), "page").distinct()
     labels = paged.sets.select("set_id", F.col("set_id").alias("label")).distinct()
-    links = paged.search(paged.sets.withColumn("label", F.col("set_id")), pilots, every_link=False, own_sets_too=True)
+    labels = finish_step(_relabel(labels, paged.link_sets(pilots, every_link=False)))
 
-    labels = finish_step(_relabel(labels, links))
-    ranks = labels.join(labels.groupBy("label").count(), "label").select("set_id", F.struct("count", "label").alias("rank"))
+    ranks = labels.join(labels.groupBy("label").count(), "label").selectExpr("set_id", "struct(count, label) AS rank")
     ranked = finish_step(crossings.drop("pilot").join(ranks, "set_id"))
     strongest = ranked.groupBy("token", "page").agg(F.max("rank").alias("strongest")).withColumnRenamed("page", "host")
     # The largest class of a shingle is left out first, so that its sets never meet the list of pages.
     tops = ranked.groupBy("token").agg(F.max("rank").alias("rank"))
     outranked = ranked.join(tops, ["token", "rank"], "left_anti").join(strongest, "token")
     visits = outranked.where("strongest > rank AND host != page").select("set_id", F.col("host").alias("page"))
-    visits = finish_step(visits.distinct())
-    links = paged.search(paged.sets.join(labels, "set_id"), visits, every_link=False, own_sets_too=False)
+    links = paged.link_classes(finish_step(visits.distinct()), labels)
     return paged.per_document(paged.sets.join(_relabel(labels, links), "set_id"), "component_id")
 
 
@@ -245,6 +251,5 @@ def similar_pairs(
     crossings = paged.crossings()
     hosts = crossings.select("token", F.col("page").alias("host")).distinct()
     visits = crossings.join(hosts, "token").where("host > page").select("set_id", F.col("host").alias("page"))
-    sets = paged.sets.withColumn("label", F.col("set_id"))
-    links = paged.search(sets, visits.distinct(), every_link=True, own_sets_too=True)
-    return SimilarPairs(paged.per_document(sets, "set_id"), links)
+    members = paged.per_document(paged.sets.withColumn("label", F.col("set_id")), "set_id")
+    return SimilarPairs(members, paged.link_sets(visits.distinct(), every_link=True))
