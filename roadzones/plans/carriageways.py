@@ -178,7 +178,7 @@ def merge_dual_carriageways(spark: SparkSession, data_dir: str, folder: str | No
     return store(merged, folder or new_folder(spark, "centre-lines"))
 
 
-def merge_surveyed_avenues(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
-    """Store the centre lines of the survey of divided streets, ``avenue_lines``."""
+def merge_avenue_carriageways(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Store the centre lines of the divided streets in the table ``avenue_lines``."""
     merged = merge_carriageways(read_table(spark, data_dir, "avenue_lines"))
     return store(merged, folder or new_folder(spark, "avenue-centre-lines"))

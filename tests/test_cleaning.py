@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from roadzones.plans.carriageways import merge_dual_carriageways, merge_surveyed_avenues
+from roadzones.plans.carriageways import merge_dual_carriageways, merge_avenue_carriageways
 from roadzones.plans.elements import assemble_relation_polygons
 from roadzones.plans.repair import repair_broken_areas
 from roadzones.plans.tag_checks import misread_speed_limits, near_miss_triggers
@@ -125,7 +125,8 @@ def merged_streets(spark, tmp_path_factory):
         for scene, (drawn, _) in enumerate(STREETS.values())
         for n, (vertices, tags) in enumerate(drawn, 1)
     ]
-    return rows_of(merge_surveyed_avenues(spark, write_tables(tmp_path_factory.mktemp("streets"), avenue_lines=roads)))
+    folder = write_tables(tmp_path_factory.mktemp("streets"), avenue_lines=roads)
+    return rows_of(merge_avenue_carriageways(spark, folder))
 
 
 @pytest.mark.parametrize("scene", STREETS)
@@ -136,8 +137,8 @@ def test_a_street_counts_once_and_no_road_is_lost(merged_streets, scene):
     assert drawn == pytest.approx(STREETS[scene][1], abs=12)
 
 
-def test_all_surveyed_road_stays_near_a_line_of_its_name(run, data_dir):
-    rows, stored = run(merge_surveyed_avenues), {row["fid"]: row for row in read_rows(data_dir, "avenue_lines")}
+def test_all_absorbed_road_stays_near_a_line_of_its_name(run, data_dir):
+    rows, stored = run(merge_avenue_carriageways), {row["fid"]: row for row in read_rows(data_dir, "avenue_lines")}
     assert 0.5 < sum(row["length_m"] for row in rows) / sum(row["old_length_m"] for row in rows) < 0.8
     for row in (row for row in rows if row["absorbed_m"]):
         left = [to_metres(plane.as_complex(line)) for r in rows if r["name"] == row["name"] for line in r["lines"]]
