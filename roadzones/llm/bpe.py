@@ -68,7 +68,7 @@ class Vocabulary:
     def encode_pieces(self, pieces: pa.Array, memory: PieceMemory) -> pa.Array:
         found = self._whole.find(pieces)
         missed = np.flatnonzero(found < 0)
-        merged = memory.encode(pieces.take(missed), lambda new: (self.merge(piece).tobytes() for piece in new))
+        merged = memory.encode(pieces.take(missed), lambda new: [self.merge(piece).tobytes() for piece in new])
         found[missed] = len(self._packed_ids) + np.arange(len(missed))
         return pa.concat_arrays([self._packed_ids, merged]).take(found)
 

@@ -2,22 +2,27 @@
 
 import os
 import sys
-from collections.abc import Callable, Iterable
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import SparkSession
 
-from roadzones.functions.batches import nest
+from roadzones.functions.batches import expand, nest
 from roadzones.llm import arrays
 
 # What ``Splitter`` computes: the split pattern of the common byte-level vocabularies.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 CONTRACTIONS = (b"s", b"t", b"re", b"ve", b"m", b"ll", b"d")
 
-MAX_REMEMBERED = 1 << 20
-_LONGEST_REMEMBERED = 32
+REMEMBERED_PIECES = 1 << 20
+
+# A remembered piece takes 64 bytes: up to 23 of its own, one for its length, and up to ten ids.
+_KEY_WORDS = np.array([0, 8, 16])
+_LONGEST_REMEMBERED = 23
+_MOST_IDS = 10
+_NEW_AT_ONCE = 4096
 _OTHER, _LETTER, _NUMBER, _BLANK = range(4)
 
 
@@ -79,24 +84,48 @@ class Splitter:
 
 
 class PieceMemory:
-    """The ids of the pieces that a Python worker has encoded so far, up to a fixed number.
+    """The ids of pieces that a Python worker has encoded lately, in a hash table of fixed size.
 
-    It is a broadcast of an empty dict, which is how a worker keeps a value from one task to the next.
-    Losing it only costs time.
+    A piece can lie in two slots, and a new one pushes out an old one. The table hangs on the broadcast of
+    an empty list, which is how a worker keeps a value from one task to the next. Losing it only costs time.
     """
 
     def __init__(self, spark: SparkSession):
-        self._known = spark.sparkContext.broadcast({})
-
-    def encode(self, pieces: pa.Array, encode_new: Callable[[list[bytes]], Iterable[bytes]]) -> pa.Array:
-        known = self._known.value
-        if len(known) > MAX_REMEMBERED:
-            known.clear()
-        wanted = pieces.to_numpy(zero_copy_only=False).tolist()
-        found = list(map(known.get, wanted))
-        new = [at for at, ids in enumerate(found) if ids is None]
-        for at, ids in zip(new, encode_new([wanted[at] for at in new])):
-            found[at] = ids
-            if len(wanted[at]) <= _LONGEST_REMEMBERED:
-                known[wanted[at]] = ids
-        return pa.array(found, pa.binary())
+        self._kept = spark.sparkContext.broadcast([])
+
+    def _table(self) -> list[np.ndarray]:
+        """The key of each slot, and its ids plus one, so that 0 can mean none."""
+        if not (table := self._kept.value):
+            table.append(np.zeros((REMEMBERED_PIECES, len(_KEY_WORDS)), np.uint64))
+            table.append(np.zeros((REMEMBERED_PIECES, _MOST_IDS), np.int32))
+        return table
+
+    def encode(self, pieces: pa.Array, encode_new: Callable[[list[bytes]], list[bytes]]) -> pa.Array:
+        """Each piece's ids packed as int32, asking ``encode_new`` only for those that are not remembered."""
+        known_keys, known_ids = self._table()
+        data, offsets = arrays.flat(pieces)
+        lengths = np.diff(offsets)
+        keys = arrays.octets(data, spare=_KEY_WORDS[-1])[offsets[:-1, None] + _KEY_WORDS]
+        keys &= arrays.LOW_BYTES[(lengths[:, None] - _KEY_WORDS).clip(0, 8)]
+        keys[:, -1] |= lengths.astype(np.uint64) << 56
+        short = lengths <= _LONGEST_REMEMBERED
+
+        slots = (arrays.hash_spans(data, offsets[:-1], lengths) % len(known_keys)).astype(np.int64)
+        other = known_keys[slots ^ 1]
+        at_first = (known_keys[slots] == keys).all(axis=1)
+        at_other = (other == keys).all(axis=1)
+        slots ^= at_other | (~at_first & (other[:, -1] == 0))
+        found = (at_first | at_other) & short
+        hits, misses = np.flatnonzero(found), np.flatnonzero(~found)
+        rows = known_ids[slots[hits]]
+        remembered = arrays.pack(rows[rows > 0] - 1, arrays.offsets_of(np.count_nonzero(rows, axis=1)))
+
+        parts = (pieces.take(misses[at : at + _NEW_AT_ONCE]) for at in range(0, len(misses), _NEW_AT_ONCE))
+        encoded = [pa.array(encode_new(part.to_numpy(zero_copy_only=False).tolist()), pa.binary()) for part in parts]
+        ids, starts = arrays.unpack(pa.chunked_array(encoded, pa.binary()), np.int32)
+        fitting = np.flatnonzero(short[misses] & (np.diff(starts) <= _MOST_IDS))
+        taken, first = np.unique(slots[misses[fitting]], return_index=True)
+        entry, place = expand(np.diff(starts)[fitting[first]])
+        known_keys[taken], known_ids[taken] = keys[misses[fitting[first]]], 0
+        known_ids[taken[entry], place] = ids[starts[fitting[first]][entry] + place] + 1
+        return pa.concat_arrays([remembered, *encoded]).take(np.argsort(np.concatenate([hits, misses])))

@@ -56,7 +56,7 @@ def test_of_equal_ranks_the_leftmost_pair_merges_first():
 
 
 def test_odd_rows_encode_as_the_library_does_and_decode_exactly(spark, vocabulary, library, monkeypatch):
-    monkeypatch.setattr(pretokens, "MAX_REMEMBERED", 10)
+    monkeypatch.setattr(pretokens, "REMEMBERED_PIECES", 4096)
     rows = [*enumerate(ODD_TEXTS), (None, "no id"), (3, "same id"), (3, "same id"), (99, prose(0, 600_000))]
     found = bpe.decode(bpe.encode(documents(spark, rows), vocabulary), vocabulary)
     assert tuples(found) == ordered((n, library.encode_ordinary(text or ""), (text or "").encode()) for n, text in rows)
