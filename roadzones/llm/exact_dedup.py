@@ -74,8 +74,6 @@ class ExactDeduplicator:
         source = folders.as_stream_source(self.spark, self.source)
         docs = self.spark.readStream.schema(_DOCUMENTS).option("maxFilesPerTrigger", max_files).parquet(source)
         arrivals = docs.select("doc_id", _locator().alias("locator"), self.digest(normalised("text")).alias("digest"))
-        # Both branches read this one shuffle, so each text is hashed once.
-        arrivals = arrivals.repartition("locator")
         # In a stream the current time is that of the batch, and is the same when the batch is repeated.
         arrival = F.struct(F.current_timestamp().alias("at"), F.isnull("doc_id").alias("no_id"), "doc_id", "locator")
         keyed = arrivals.withColumn("arrival", arrival).groupBy("digest")
