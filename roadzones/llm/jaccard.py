@@ -36,7 +36,7 @@ from roadzones.llm.divide_skip import InvertedIndex
 from roadzones.llm.jobs import finish_step, shuffle_partitions
 from roadzones.llm.shingles import shingle_sets
 from roadzones.operators.components import connected_components
-from roadzones.operators.skew import spread
+from roadzones.operators.skew import spread, with_group_totals
 
 SHINGLE_WORDS = 5
 THRESHOLD = 0.8
@@ -221,7 +221,8 @@ def similarity_classes(
     labels = paged.sets.select("set_id", F.col("set_id").alias("label")).distinct()
     labels = finish_step(_relabel(labels, paged.link_sets(pilots, every_link=False)))
 
-    ranks = labels.join(labels.groupBy("label").count(), "label").selectExpr("set_id", "struct(count, label) AS rank")
+    sized = with_group_totals(labels, ["label"], "set_id", n_sets=(F.sum, F.lit(1)))
+    ranks = sized.selectExpr("set_id", "struct(n_sets, label) AS rank")
     ranked = finish_step(crossings.drop("pilot").join(ranks, "set_id"))
     strongest = ranked.groupBy("token", "page").agg(F.max("rank").alias("strongest")).withColumnRenamed("page", "host")
     # The largest class of a shingle is left out first, so that its sets never meet the list of pages.
