@@ -27,7 +27,9 @@ def _best_splits(bins: np.ndarray, node: np.ndarray, nodes: int, slope: np.ndarr
     )
     gain = slopes**2 / (bends + _RIDGE) + (slopes[..., -1:] - slopes) ** 2 / (bends[..., -1:] - bends + _RIDGE)
     gain[..., :-1][np.minimum(rows, rows[..., -1:] - rows)[..., :-1] < _LEAST_ROWS] = -1
-    return np.array(np.divmod(gain.reshape(nodes, -1).argmax(axis=1), _BINS))
+    # Of equally good features the first wins, whatever the rounding errors of their sums.
+    best = gain >= gain.max(axis=(1, 2), keepdims=True) * (1 - 1e-9)
+    return np.array(np.divmod(best.reshape(nodes, -1).argmax(axis=1), _BINS))
 
 
 def _bin_limits(values: np.ndarray) -> np.ndarray:

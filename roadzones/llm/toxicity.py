@@ -120,6 +120,7 @@ class Lexicon:
 
         kinds_of_word = (you, words.positions(shouted), words.positions(obfuscated))
         kinds_of_byte = (string.ascii_uppercase, string.punctuation, "!?")
+        # Counts come before densities, so that where both serve equally, a long text does not dilute its insults.
         return np.column_stack([
             *strongest[:_STRONGEST],
             *tiers,
