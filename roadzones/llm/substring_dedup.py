@@ -36,9 +36,9 @@ _FRAGMENTS_PER_FOLD = 1 << 17
 _CACHED_BYTES = 1 << 15
 _LAST_ID = np.iinfo(np.int64).max
 
-# ``start`` and ``end`` count through the texts of a block. A row without ``fragment`` is known to repeat.
-_MARK = ["doc_id", "start", "end"]
-_MARK_SCHEMA = "doc_id bigint, start bigint, end bigint"
+# ``start`` counts through the texts of a block. A row with a ``length`` in place of a ``fragment`` is known to repeat.
+_MARK = ["doc_id", "start", "length"]
+_MARK_SCHEMA = "doc_id bigint, start bigint, length bigint"
 _RESULT_SCHEMA = "doc_id bigint, n_bytes bigint, removed array<struct<start:bigint,end:bigint>>, kept binary"
 
 
@@ -101,6 +101,18 @@ def _has_earlier_copy(rows: pa.Table) -> np.ndarray:
     return ages > earliest[kind]
 
 
+def _fused(starts: np.ndarray, ends: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The start, end and text of each maximal run that some ranges cover within one text."""
+    starts, ends = np.sort(starts), np.sort(ends)
+    owner = np.searchsorted(offsets, starts, "right") - 1
+    opens = arrays.run_starts(owner) | (starts > np.roll(ends, 1))
+    return starts[opens], ends[np.roll(opens, -1)], owner[opens]
+
+
+def _lengths(rows: pa.Table) -> np.ndarray:
+    return pc.binary_length(rows["fragment"]).to_numpy().astype(np.int64)
+
+
 def _candidates(docs: pa.Table, answers: pa.Table, window: int, shards: int, hot_documents: int) -> pa.Table:
     """The fragments of one block that may repeat, each with its ``shard``."""
     docs = _in_order(docs)
@@ -114,16 +126,10 @@ def _candidates(docs: pa.Table, answers: pa.Table, window: int, shards: int, hot
             "shard": (routes % shards).astype(np.int64),
             "doc_id": docs["doc_id"].take(np.searchsorted(offsets, starts, "right") - 1),
             "start": starts,
-            "end": starts + lengths,
+            "length": pa.nulls(len(starts), pa.int64()),
             "fragment": arrays.pack(texts, arrays.offsets_of(lengths)),
         })
 
-    def settled(table: pa.Table, copies: np.ndarray) -> pa.Table:
-        """Copies need no bytes, and no particular shard."""
-        anywhere = (arrays.mix(column(table, "start")) % shards).astype(np.int64)
-        table = table.set_column(0, "shard", [np.where(copies, anywhere, column(table, "shard"))])
-        return table.set_column(4, "fragment", pc.if_else(copies, None, table["fragment"]))
-
     starts, windows, anchors = _fragments(data, offsets, window)
     holders = document_counts(answers, anchors)
     whole, part = expand(-(-windows // _WINDOWS_PER_FRAGMENT) * (holders > 1))
@@ -135,7 +141,14 @@ def _candidates(docs: pa.Table, answers: pa.Table, window: int, shards: int, hot
     hot = (holders[whole] > hot_documents) & ~copies
     singles = arrays.ranges(starts[hot], windows[hot])
     loose = rows(singles, np.ones_like(singles), arrays.hash_spans(data, singles, np.full_like(singles, window)))
-    return pa.concat_tables([settled(fragments, copies).filter(~hot), settled(loose, _has_earlier_copy(loose))])
+    loose_copies = _has_earlier_copy(loose)
+
+    # Copies within the block need no bytes, and no particular shard.
+    settled = pa.concat_tables([fragments.filter(copies), loose.filter(loose_copies)])
+    starts, ends, owner = _fused(column(settled, "start"), column(settled, "start") + _lengths(settled), offsets)
+    marks = [starts % shards, docs["doc_id"].take(owner), starts, ends - starts, pa.nulls(len(starts), pa.binary())]
+    unsettled = [fragments.filter(~hot & ~copies), loose.filter(~loose_copies)]
+    return pa.concat_tables([*unsettled, pa.table(marks, loose.schema.names)])
 
 
 def _repeated_windows(fragments: pa.Table, window: int) -> pa.Table:
@@ -152,7 +165,7 @@ def _repeated_windows(fragments: pa.Table, window: int) -> pa.Table:
 
     starts, ends = np.flatnonzero(np.diff(repeated, prepend=False)).reshape(-1, 2).T
     shift = (column(fragments, "start") - offsets[:-1])[owner[starts]]
-    return pa.table([fragments["doc_id"].take(owner[starts]), starts + shift, ends + shift + window - 1], _MARK)
+    return pa.table([fragments["doc_id"].take(owner[starts]), starts + shift, ends - starts + window - 1], _MARK)
 
 
 def _mark_shards(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
@@ -160,7 +173,7 @@ def _mark_shards(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.
         table = pa.Table.from_batches(held)
         copies = _has_earlier_copy(table)
         held[:] = table.filter(~copies).to_batches()
-        yield from table.filter(copies).select(_MARK).to_batches()
+        yield from pa.table([table["doc_id"], table["start"], _lengths(table)], _MARK).filter(copies).to_batches()
 
     for shard in arrays.runs(batches, "shard"):
         held, limit = [], _FRAGMENTS_PER_FOLD
@@ -178,10 +191,7 @@ def _mark_shards(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.
 def _cut(docs: pa.Table, marks: pa.Table) -> pa.Table:
     docs = _in_order(docs)
     data, offsets = arrays.flat(docs["text"])
-    starts, ends = np.sort(column(marks, "start")), np.sort(column(marks, "end"))
-    owner = np.searchsorted(offsets, starts, "right") - 1
-    opens = arrays.run_starts(owner) | (starts > np.roll(ends, 1))
-    starts, ends, owner = starts[opens], ends[np.roll(opens, -1)], owner[opens]
+    starts, ends, owner = _fused(column(marks, "start"), column(marks, "start") + column(marks, "length"), offsets)
 
     stretches = np.diff(np.concatenate([[0], np.column_stack([starts, ends]).ravel(), [len(data)]]))
     kept = np.repeat(np.arange(len(stretches)) % 2 == 0, stretches)
@@ -218,5 +228,5 @@ def remove_repeats(
     select = partial(_candidates, window=min_bytes, shards=blocks.count, hot_documents=hot_documents)
     fragments = blocks.apply(shared, select, f"shard bigint, {_MARK_SCHEMA}, fragment binary")
     shards = spread(fragments, "shard").sortWithinPartitions("shard")
-    marks = finish_step(shards.mapInArrow(partial(_mark_shards, window=min_bytes), _MARK_SCHEMA))
-    return blocks.apply(marks.select(blocks.block_of("doc_id"), "start", "end"), _cut, _RESULT_SCHEMA)
+    marks = shards.mapInArrow(partial(_mark_shards, window=min_bytes), _MARK_SCHEMA)
+    return blocks.apply(finish_step(marks.select(blocks.block_of("doc_id"), "start", "length")), _cut, _RESULT_SCHEMA)
