@@ -149,6 +149,7 @@ class _PagedSets:
         if width < 1 or not 0 < threshold <= 1:
             raise ValueError("A shingle needs a word at least, and the threshold must be above 0 and at most 1")
         self.threshold = Fraction(threshold).limit_denominator(1_000_000)
+        self._sets_per_page = max(1, page_postings // _LEAST_WEIGHT)
         blocks = Blocks.deal(docs)
         shared = blocks.shared_keys(lambda texts: shingle_sets(texts, width)[0], _SHINGLES_PER_BYTE)
         profile = partial(_profile, width=width, threshold=self.threshold)
@@ -188,11 +189,18 @@ class _PagedSets:
         return self._search(sets.unionByName(visitors), every_link, own_sets_too=True)
 
     def link_classes(self, visits: DataFrame, labels: DataFrame) -> DataFrame:
-        """Links between the ``label`` of each visitor and those of its page's sets. Unvisited pages take no part."""
-        hosts = self.sets.select("set_id", "page").join(visits.select("page").distinct(), "page", "left_semi")
-        places = hosts.withColumn("visitor", F.lit(False)).unionByName(visits.withColumn("visitor", F.lit(True)))
-        placed = places.join(labels, "set_id").join(self.sets.withColumnRenamed("page", "own_page"), "set_id")
-        return self._search(placed.where("visitor OR page = own_page"), every_link=False, own_sets_too=False)
+        """Links between the ``label`` of each visitor and those of its page's sets.
+
+        Unvisited pages take no part. A page with many visitors is copied, and they are dealt out to the copies.
+        """
+        copies = finish_step(visits.groupBy("page").agg(F.ceil(F.count("*") / self._sets_per_page).alias("copies")))
+        hosts = self.sets.join(copies, "page").selectExpr(
+            "set_id", "page", "false AS visitor", "explode(sequence(0, copies - 1)) AS copy"
+        )
+        visitors = visits.join(copies, "page").selectExpr("set_id", "page", "true", "pmod(xxhash64(set_id), copies)")
+        placed = hosts.union(visitors).join(labels, "set_id").join(self.sets.withColumnRenamed("page", "own"), "set_id")
+        placed = placed.where("visitor OR page = own").withColumn("page", F.xxhash64("page", "copy"))
+        return self._search(placed, every_link=False, own_sets_too=False)
 
     def per_document(self, labels: DataFrame, name: str) -> DataFrame:
         """One row for each document, with the ``label`` of its ``digest`` as ``name``, or else its own id."""
