@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadzones.llm import arrays
-from roadzones.llm.jobs import use_small_batches
+from roadzones.llm.jobs import finish_step, use_small_batches
 
 UNDETERMINED = "und"
 
@@ -34,36 +34,45 @@ _LEARNING_RATE = 0.2
 _CALIBRATION_EVERY = 5
 _MAX_EXAMPLES = 200_000
 _CACHED_BYTES = 1 << 16
+_AT_ONCE = 8
 
 # ASCII letters are lower-cased and other ASCII ends a word. The bytes of other scripts stay as they are.
 _FOLDED = bytes(ord(chr(b).lower()) if chr(b) in string.ascii_letters else 32 if b < 128 else b for b in range(256))
 
 
-def _subwords(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """For each n-gram length the bucket at each position, 0 where there is no subword, and the texts' offsets.
+def _subwords(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Stretch by stretch, for each n-gram length the bucket at each position, and the texts' offsets in the stretch.
 
-    A subword may start or end with the space beside its word, but never reaches into another word.
+    A subword may start or end with the space beside its word, but never reaches into another word. Where
+    there is none, the bucket is 0.
     """
     data, offsets = arrays.flat(texts)
     data = np.insert(np.frombuffer(data.tobytes().translate(_FOLDED), np.uint8), np.repeat(offsets, 2)[1:-1], 32)
-    words, filled = arrays.octets(data)[:-1], np.append(data != 32, np.zeros(8, bool))
-    ahead = [filled[step : step + len(data)] for step in range(8)]
-    buckets = np.empty((len(NGRAM_BYTES), len(data)), np.int64)
-    for row, n in enumerate(NGRAM_BYTES):
-        within_word = np.logical_and.reduce(ahead[1 : n - 1]) if n > 2 else ahead[0] | ahead[n - 1]
-        hashes = ((words & arrays.LOW_BYTES[n]) * arrays.GOLDEN >> (64 - BUCKET_BITS)).view(np.int64)
-        buckets[row] = np.maximum(hashes, 1) * within_word
-    return buckets, offsets + 2 * np.arange(len(offsets))
+    offsets = offsets + 2 * np.arange(len(offsets))
+    words, filled = arrays.octets(data), np.append(data != 32, np.zeros(8, bool))
+    for start in range(0, len(data), 2 * _CACHED_BYTES):
+        end = min(start + 2 * _CACHED_BYTES, len(data))
+        ahead = [filled[start + step : end + step] for step in range(8)]
+        buckets = np.empty((len(NGRAM_BYTES), end - start), np.int64)
+        for row, n in enumerate(NGRAM_BYTES):
+            within_word = np.logical_and.reduce(ahead[1 : n - 1]) if n > 2 else ahead[0] | ahead[n - 1]
+            hashes = (words[start:end] & arrays.LOW_BYTES[n]) * arrays.GOLDEN >> (64 - BUCKET_BITS)
+            buckets[row] = np.maximum(hashes.view(np.int64), 1) * within_word
+        yield buckets, offsets.clip(start, end) - start
 
 
 def _count_subwords(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each example's distinct ``buckets``, and the ``shares`` of its subwords that they have."""
-    for rows in (batch[part] for batch in batches for part in arrays.text_slices(batch["text"], _CACHED_BYTES)):
-        buckets, offsets = _subwords(rows["text"])
-        counts = [np.unique(buckets[:, start:end], return_counts=True) for start, end in pairwise(offsets)]
-        used = pa.array([bucket[1:].astype(np.uint16).tobytes() for bucket, _ in counts])
-        shares = pa.array([(count[1:] / count[1:].sum()).astype(np.float32).tobytes() for _, count in counts])
-        yield rows.drop_columns("text").append_column("buckets", used).append_column("shares", shares)
+    for rows in (batch[at : at + _AT_ONCE] for batch in batches for at in range(0, len(batch), _AT_ONCE)):
+        counts = np.zeros((len(rows), 1 << BUCKET_BITS), np.int64)
+        for buckets, offsets in _subwords(rows["text"]):
+            np.add.at(counts.ravel(), (arrays.row_numbers(offsets) << BUCKET_BITS | buckets).ravel(), 1)
+        counts[:, 0] = 0
+        example, bucket = np.nonzero(counts)
+        offsets = np.searchsorted(example, np.arange(len(rows) + 1))
+        shares = (counts[example, bucket] / counts.sum(axis=1)[example]).astype(np.float32)
+        counted = {"buckets": arrays.pack(bucket.astype(np.uint16), offsets), "shares": arrays.pack(shares, offsets)}
+        yield pa.record_batch({"lang": rows["lang"], "turn": rows["turn"], **counted})
 
 
 def _has_letter(text: Column | str) -> Column:
@@ -75,8 +84,11 @@ def _sample(docs: DataFrame, max_per_language: int, max_features: int) -> pa.Tab
     usable = docs.select("lang", "text").where(F.col("lang").isNotNull() & _has_letter("text"))
     usable = usable.withColumn("draw", F.xxhash64("text"))
     features = F.least((F.octet_length("text").cast("bigint") + 2) * len(NGRAM_BYTES), F.lit(1 << BUCKET_BITS))
-    distinct = usable.select("lang", "draw", features.alias("features")).distinct()
-    ranked = distinct.withColumn("turn", F.row_number().over(Window.partitionBy("lang").orderBy("draw")))
+    distinct = finish_step(usable.select("lang", "draw", features.alias("features")).distinct())
+    # A large language is first cut down by its draws to about twice its share, so that no task sorts all of it.
+    shares = finish_step(distinct.groupBy("lang").agg((2 * max_per_language / F.count("*")).alias("share")))
+    likely = distinct.join(shares, "lang").where(F.col("draw") / 2.0**64 + 0.5 <= F.col("share"))
+    ranked = likely.withColumn("turn", F.row_number().over(Window.partitionBy("lang").orderBy("draw"))).drop("share")
     leading = ranked.where(F.col("turn") <= max_per_language).orderBy("turn", "lang").limit(_MAX_EXAMPLES).toArrow()
     chosen = leading.filter(np.cumsum(leading["features"].to_numpy()) <= max_features).drop_columns("features")
 
@@ -170,9 +182,11 @@ class LanguageModel:
         languages, reject_below = np.array([*self.languages, UNDETERMINED], object), self.reject_below
 
         def chances(texts: pa.Array) -> np.ndarray:
-            buckets, offsets = _subwords(texts)
-            sums = [arrays.row_sums(logits.take(buckets).sum(axis=0), offsets, np.float64) for logits in logits_of]
-            return _softmax((sums / arrays.row_sums(np.count_nonzero(buckets, axis=0), offsets).clip(1)).T)
+            sums, counts = np.zeros((len(logits_of), len(texts))), np.zeros(len(texts))
+            for buckets, offsets in _subwords(texts):
+                sums += [arrays.row_sums(logits.take(buckets).sum(axis=0), offsets, np.float64) for logits in logits_of]
+                counts += arrays.row_sums(np.count_nonzero(buckets, axis=0), offsets)
+            return _softmax((sums / counts.clip(1)).T)
 
         def identify(texts: pa.Array, has_letter: pa.Array) -> pa.Array:
             found = np.vstack([chances(texts[part]) for part in arrays.text_slices(texts, _CACHED_BYTES)])
