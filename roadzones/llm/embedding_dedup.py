@@ -5,8 +5,13 @@ their exact cosine, and the links are united into components. A crowded leaf is
 each pair of parts is a task's work, so nothing is capped. No pair ever becomes a row: a leaf reports
 for each vector a count and one link that holds its group together. A pair that shares several leaves
 is counted in the first.
+
+The leaves are searched in *waves*. Each shuffles about two copies of the vectors, stores what it found and
+frees its shuffle files, so more and deeper trees need no more disk, and a lost executor costs one wave at most.
 """
 
+from functools import reduce
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -17,10 +22,11 @@ from roadzones.functions.batches import column, expand, lowest_connected, nest
 from roadzones.llm.jobs import finish_step, use_small_batches
 from roadzones.llm.projection_forest import LEAF_SIZE, Forest
 from roadzones.operators.components import connected_components
-from roadzones.operators.skew import spread
+from roadzones.operators.skew import hot_keys, salted_join, sampled, spread
 
 COSINE = 0.95
 SAMPLE_SIZE = 10_000
+COPIES_PER_WAVE = 2.0
 
 _LEAVES_PER_PART = 2
 _FOUND = ["node", "fingerprint", "n_links", "root"]
@@ -36,10 +42,10 @@ def _unit_vectors(lists: pa.Array | pa.ChunkedArray, dimensions: int) -> np.ndar
 
 def _met_earlier(forest: Forest, vectors: np.ndarray, leaf: int) -> np.ndarray:
     """For each two vectors, whether they share a leaf before this one."""
-    rows, leaves = forest.leaves(vectors)
-    distinct, which = np.unique(leaves[leaves < leaf], return_inverse=True)
+    rows, leaves = forest.leaves(vectors, range(forest.all_leaves.start, leaf))
+    distinct, which = np.unique(leaves, return_inverse=True)
     member = np.zeros((len(vectors), len(distinct)), np.float32)
-    member[rows[leaves < leaf], which] = 1
+    member[rows, which] = 1
     return member @ member.T > 0
 
 
@@ -59,36 +65,59 @@ def _compare(rows: pa.Table, forest: Forest, cosine: float) -> pa.Table:
     return pa.table([rows["node"], rows["fingerprint"], n_links, roots], _FOUND).filter(n_links > 0)
 
 
-def _search(distinct: DataFrame, cosine: float, leaf_size: int, sample_size: int) -> DataFrame:
+def _fit_forest(distinct: DataFrame, cosine: float, leaf_size: int, sample_size: int) -> Forest:
     count, dimensions = distinct.agg(F.count("*"), F.coalesce(F.max(F.size("vector")), F.lit(1))).first()
     share = min(1.0, sample_size / max(count, 1))
     drawn = distinct.where(F.pmod("fingerprint", F.lit(1 << 40)) < share * (1 << 40)).orderBy("fingerprint")
     sample = drawn.limit(sample_size).select("vector").toArrow()["vector"]
-    forest = Forest.fit(_unit_vectors(sample, dimensions), count, cosine, leaf_size)
+    return Forest.fit(_unit_vectors(sample, dimensions), count, cosine, leaf_size)
+
+
+def _placed(distinct: DataFrame, forest: Forest, among: range) -> DataFrame:
+    """Each vector once for every ``leaf`` of a run that it gets to."""
 
     def leaves_of(lists: pa.Array) -> pa.Array:
-        rows, leaves = forest.leaves(_unit_vectors(lists, dimensions))
-        return nest(pa.array(leaves), np.bincount(rows))
+        rows, leaves = forest.leaves(_unit_vectors(lists, len(forest.planes)), among)
+        return nest(pa.array(leaves), np.bincount(rows, minlength=len(lists)))
 
+    # Before a plain explode Spark would filter by the size of the array, and call the function twice.
     placed = distinct.withColumn("leaves", F.arrow_udf(leaves_of, "array<bigint>")("vector"))
-    placed = placed.select(*distinct.columns, F.explode_outer("leaves").alias("leaf"))
-    sizes = placed.groupBy("leaf").agg(F.ceil(F.count("*") / (_LEAVES_PER_PART * leaf_size)).alias("parts"))
-    placed = placed.join(finish_step(sizes.where("parts > 1")), "leaf", "left").fillna({"parts": 1})
-    paired = placed.selectExpr("*", "pmod(fingerprint, parts) AS part", "explode(sequence(0, parts - 1)) AS other")
-    paired = paired.withColumns({"low": F.least("part", "other"), "high": F.greatest("part", "other")})
-    groups = spread(paired.drop("parts", "other"), "leaf", "low", "high").groupBy("leaf", "low", "high")
+    return placed.select(*distinct.columns, F.explode_outer("leaves").alias("leaf")).where("leaf IS NOT NULL")
+
+
+def _search(distinct: DataFrame, forest: Forest, cosine: float, part_size: int, copies_per_wave: float) -> DataFrame:
+    sizes = _placed(distinct, forest, forest.all_leaves).groupBy("leaf")
+    crowded = finish_step(sizes.agg(F.ceil(F.count("*") / part_size).alias("parts")).where("parts > 1"))
     schema = ", ".join(f"{name} bigint" for name in _FOUND)
-    return finish_step(groups.applyInArrow(lambda rows: _compare(rows, forest, cosine), schema))
+
+    def search_wave(leaves: range) -> DataFrame:
+        placed = _placed(distinct, forest, leaves).join(crowded, "leaf", "left").fillna({"parts": 1})
+        paired = placed.selectExpr("*", "pmod(fingerprint, parts) AS part", "explode(sequence(0, parts - 1)) AS other")
+        paired = paired.withColumns({"low": F.least("part", "other"), "high": F.greatest("part", "other")})
+        groups = spread(paired.drop("parts", "other"), "leaf", "low", "high").groupBy("leaf", "low", "high")
+        return finish_step(groups.applyInArrow(lambda rows: _compare(rows, forest, cosine), schema))
+
+    return reduce(DataFrame.union, map(search_wave, forest.waves(copies_per_wave)))
+
+
+def _join_copies(copies: DataFrame, distinct: DataFrame, keys: list[str]) -> DataFrame:
+    """One vector may stand for a large share of all rows, so the join is salted."""
+    return salted_join(copies, distinct, keys, hot_keys(keys, sampled(copies), distinct.limit(0)))
 
 
 def near_duplicate_vectors(
-    embeddings: DataFrame, cosine: float = COSINE, leaf_size: int = LEAF_SIZE, sample_size: int = SAMPLE_SIZE
+    embeddings: DataFrame,
+    cosine: float = COSINE,
+    leaf_size: int = LEAF_SIZE,
+    sample_size: int = SAMPLE_SIZE,
+    copies_per_wave: float = COPIES_PER_WAVE,
 ) -> DataFrame:
     """For each row of ``vec_id, embedding``: ``vec_id``, ``n_links``, ``component_id`` and whether it is ``kept``.
 
     Two rows link if they are found in one leaf and their cosine, in double precision, is at least ``cosine``.
     The forest is sized to find 99% of the pairs at the limit, and more of closer ones. Its planes are chosen
     on at most ``sample_size`` vectors; all are indexed. The smallest id of each component is kept.
+    ``copies_per_wave`` trades disk against the number of jobs, and never changes the result.
 
     A vector that is NULL, empty or zero, or holds a NULL or non-finite number, links with nothing, nor do
     vectors of different lengths with each other. A row with a NULL id is kept, has no links and a NULL
@@ -101,12 +130,16 @@ def near_duplicate_vectors(
 
     distinct = rows.where(usable).groupBy("vector").agg(F.min("vec_id").alias("node"), F.count("*").alias("copies"))
     distinct = finish_step(distinct.withColumn("fingerprint", F.xxhash64("vector")))
-    found = _search(distinct, cosine, leaf_size, sample_size)
-    counts = found.groupBy("node", "fingerprint").agg(F.sum("n_links").alias("n_links"))
+    key = ["node", "fingerprint"]
+    members = finish_step(_join_copies(rows.where(usable), distinct, ["vector"]).select("vec_id", *key))
+
+    forest = _fit_forest(distinct, cosine, leaf_size, sample_size)
+    found = _search(distinct, forest, cosine, _LEAVES_PER_PART * leaf_size, copies_per_wave)
+    counts = found.groupBy(*key).agg(F.sum("n_links").alias("n_links"))
     components = connected_components(found.select("node", "root").distinct())
 
-    outcomes = distinct.join(counts, ["node", "fingerprint"], "left").join(components, "node", "left")
-    linked = rows.where(usable).join(outcomes, "vector")
+    outcomes = distinct.drop("vector").join(counts, key, "left").join(components, "node", "left")
+    linked = _join_copies(members, outcomes, key)
     linked = linked.selectExpr("vec_id", "copies - 1 + coalesce(n_links, 0)", "coalesce(component, node)")
     both = linked.union(rows.where(~usable).selectExpr("vec_id", "0L", "vec_id"))
     return both.toDF("vec_id", "n_links", "component_id").selectExpr("*", "vec_id <=> component_id AS kept")

@@ -11,6 +11,7 @@ has enough vectors in a node, the node takes the most even of a few random plane
 
 import math
 from dataclasses import dataclass, replace
+from itertools import pairwise
 from statistics import NormalDist
 
 import numpy as np
@@ -19,7 +20,6 @@ from roadzones.llm import arrays
 
 LEAF_SIZE = 256
 MIN_TREES = 8
-MAX_TREES = 256
 RECALL = 0.99
 
 # Half the width of the band that goes to both sides, in standard deviations of a projection.
@@ -59,7 +59,7 @@ class Forest:
         """A forest with leaves of about ``leaf_size`` that finds ``RECALL`` of the pairs at ``cosine``."""
         depth = math.ceil(math.log(max(1, n_vectors / leaf_size), 1 / NormalDist().cdf(spill)))
         missed = max(1 - (1 - _parting_chance(cosine, spill)) ** depth, 1e-9)
-        trees = min(max(MIN_TREES, math.ceil(math.log(1 - RECALL, missed))), MAX_TREES) if depth else 1
+        trees = max(MIN_TREES, math.ceil(math.log(1 - RECALL, missed))) if depth else 1
         planes = np.random.default_rng(0).normal(size=(sample.shape[1], _PLANES))
         forest = cls(planes, trees, depth, spill, np.zeros(1, np.int64), np.zeros(1, np.int64))
 
@@ -87,11 +87,24 @@ class Forest:
         left, right = at < self.spill, at >= -self.spill
         return np.concatenate([rows[left], rows[right]]), np.concatenate([2 * nodes[left], 2 * nodes[right] + 1])
 
-    def leaves(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The row and the leaf of every place that the vectors get to, ordered by row."""
+    @property
+    def all_leaves(self) -> range:
+        return range(self.trees << self.depth, 2 * self.trees << self.depth)
+
+    def waves(self, visits: float) -> list[range]:
+        """All leaves, cut into runs in each of which a vector is expected to get to at most ``visits``."""
+        leaves, expected = self.all_leaves, self.trees * (2 * NormalDist().cdf(self.spill)) ** self.depth
+        count = min(math.ceil(expected / visits), len(leaves))
+        return [leaves[start:stop] for start, stop in pairwise(len(leaves) * n // count for n in range(count + 1))]
+
+    def leaves(self, vectors: np.ndarray, among: range) -> tuple[np.ndarray, np.ndarray]:
+        """The row and the leaf of every place ``among`` a run of leaves that the vectors get to, ordered by row."""
         projected = vectors @ self.planes
         rows, nodes = self._roots(len(vectors))
-        for _ in range(self.depth):
-            rows, nodes = self._split(projected, rows, nodes)
+        for below in range(self.depth, -1, -1):
+            on_the_way = (nodes >= among.start >> below) & (nodes <= (among.stop - 1) >> below)
+            rows, nodes = rows[on_the_way], nodes[on_the_way]
+            if below:
+                rows, nodes = self._split(projected, rows, nodes)
         order = np.argsort(rows, kind="stable")
         return rows[order], nodes[order]

@@ -53,7 +53,8 @@ def test_a_forest_for_any_size_keeps_its_recall(n_vectors):
     random = np.random.default_rng(2)
     centres = unit(random.normal(size=(1000, 64)))
     forest = Forest.fit(centres, n_vectors, 0.95)
-    places = [set(zip(*forest.leaves(side))) for side in (centres, at_cosine(random, centres, 0.95))]
+    sides = centres, at_cosine(random, centres, 0.95)
+    places = [set(zip(*forest.leaves(side, forest.all_leaves))) for side in sides]
     assert len({row for row, _ in places[0] & places[1]}) >= 975
 
 
