@@ -6,6 +6,9 @@ each pair of parts is a task's work, so nothing is capped. No pair ever becomes
 for each vector a count and one link that holds its group together. A pair that shares several leaves
 is counted in the first.
 
+Near copies may be a large share of all rows. Those so close that every two must link form a *crowd*
+(``vector_crowds``). Their links are counted by a sum, and leaves compare them only with other vectors.
+
 The leaves are searched in *waves*. Each shuffles about two copies of the vectors, stores what it found and
 frees its shuffle files, so more and deeper trees need no more disk, and a lost executor costs one wave at most.
 """
@@ -21,6 +24,7 @@ from pyspark.sql import functions as F
 from roadzones.functions.batches import column, expand, lowest_connected, nest
 from roadzones.llm.jobs import finish_step, use_small_batches
 from roadzones.llm.projection_forest import LEAF_SIZE, Forest
+from roadzones.llm.vector_crowds import NO_CROWD, Crowds
 from roadzones.operators.components import connected_components
 from roadzones.operators.skew import hot_keys, salted_join, sampled, spread
 
@@ -53,7 +57,9 @@ def _compare(rows: pa.Table, forest: Forest, cosine: float) -> pa.Table:
     """Compare the vectors of one part of a leaf with each other, or those of two parts across."""
     vectors = _unit_vectors(rows["vector"], len(forest.planes))
     sizes, parts = pc.list_value_length(rows["vector"]).to_numpy(), column(rows, "part")
-    first, second = np.nonzero(np.triu(vectors @ vectors.T >= cosine, 1))
+    crowd = column(rows, "crowd")
+    open_pair = (crowd[:, None] != crowd) | (crowd == NO_CROWD)
+    first, second = np.nonzero(np.triu(open_pair & (vectors @ vectors.T >= cosine), 1))
     own_pair = (sizes[first] == sizes[second]) & ((parts[first] != parts[second]) | (rows["low"][0] == rows["high"][0]))
     linked, ends = np.unique(np.stack([first[own_pair], second[own_pair]]), return_inverse=True)
     if len(linked):
@@ -65,12 +71,27 @@ def _compare(rows: pa.Table, forest: Forest, cosine: float) -> pa.Table:
     return pa.table([rows["node"], rows["fingerprint"], n_links, roots], _FOUND).filter(n_links > 0)
 
 
-def _fit_forest(distinct: DataFrame, cosine: float, leaf_size: int, sample_size: int) -> Forest:
-    count, dimensions = distinct.agg(F.count("*"), F.coalesce(F.max(F.size("vector")), F.lit(1))).first()
-    share = min(1.0, sample_size / max(count, 1))
-    drawn = distinct.where(F.pmod("fingerprint", F.lit(1 << 40)) < share * (1 << 40)).orderBy("fingerprint")
-    sample = drawn.limit(sample_size).select("vector").toArrow()["vector"]
-    return Forest.fit(_unit_vectors(sample, dimensions), count, cosine, leaf_size)
+def _draw_sample(distinct: DataFrame, sample_size: int) -> tuple[np.ndarray, int]:
+    """Some unit vectors in random order, and the number of all vectors, which counts as 1 at least."""
+    count, dimensions = (n or 1 for n in distinct.agg(F.count("*"), F.max(F.size("vector"))).first())
+    drawn = distinct.where(F.pmod("fingerprint", F.lit(1 << 40)) < sample_size / count * (1 << 40))
+    sample = drawn.orderBy("fingerprint").limit(sample_size).select("vector").toArrow()["vector"]
+    return _unit_vectors(sample, dimensions), count
+
+
+def _with_crowd(distinct: DataFrame, crowds: Crowds) -> DataFrame:
+    def crowd_of(lists: pa.Array) -> pa.Array:
+        vectors = _unit_vectors(lists, crowds.centres.shape[1])
+        return pa.array(crowds.of(vectors, pc.list_value_length(lists).to_numpy()))
+
+    return distinct.withColumn("crowd", F.arrow_udf(crowd_of, "bigint")("vector"))
+
+
+def _links_within_crowds(distinct: DataFrame) -> DataFrame:
+    members = finish_step(distinct.drop("vector")).where(F.col("crowd") != NO_CROWD)
+    # There is at most one row for each centre and length of vector.
+    totals = F.broadcast(members.groupBy("crowd").agg(F.sum("copies").alias("total"), F.min("node").alias("root")))
+    return members.join(totals, "crowd").withColumn("n_links", F.col("total") - F.col("copies")).select(*_FOUND)
 
 
 def _placed(distinct: DataFrame, forest: Forest, among: range) -> DataFrame:
@@ -85,19 +106,41 @@ def _placed(distinct: DataFrame, forest: Forest, among: range) -> DataFrame:
     return placed.select(*distinct.columns, F.explode_outer("leaves").alias("leaf")).where("leaf IS NOT NULL")
 
 
-def _search(distinct: DataFrame, forest: Forest, cosine: float, part_size: int, copies_per_wave: float) -> DataFrame:
-    sizes = _placed(distinct, forest, forest.all_leaves).groupBy("leaf")
-    crowded = finish_step(sizes.agg(F.ceil(F.count("*") / part_size).alias("parts")).where("parts > 1"))
+def _large_leaves(placed: DataFrame, part_size: int) -> DataFrame:
+    """How to cut each overfull ``leaf``: the last of its ``parts`` hold its largest crowd, and ``loose`` the rest."""
+    sizes = placed.groupBy("leaf", "crowd").count()
+    largest = F.max(F.when(F.col("crowd") != NO_CROWD, F.struct("count", "crowd"))).alias("largest")
+    large = sizes.groupBy("leaf").agg(F.sum("count").alias("size"), largest).where(F.col("size") > part_size)
+    return large.selectExpr(
+        "leaf",
+        "largest.crowd AS main_crowd",
+        f"ceil((size - coalesce(largest.count, 0)) / {part_size}) AS loose",
+        f"loose + ceil(coalesce(largest.count, 0) / {part_size}) AS parts",
+    )
+
+
+def _search(placed: DataFrame, large_leaves: DataFrame, forest: Forest, cosine: float) -> DataFrame:
+    """Compare every two parts of each leaf, unless both belong to its largest crowd."""
+    placed = placed.join(large_leaves, "leaf", "left").fillna({"parts": 1, "loose": 1})
+    own = placed.withColumn("partners", F.expr("IF(crowd = main_crowd, loose, parts)")).where("partners > 0")
+    part = "IF(crowd = main_crowd, loose + pmod(fingerprint, parts - loose), pmod(fingerprint, loose)) AS part"
+    columns = ["node", "fingerprint", "copies", "vector", "crowd", "leaf"]
+    paired = own.selectExpr(*columns, part, "explode(sequence(0, partners - 1)) AS other")
+    paired = paired.withColumns({"low": F.least("part", "other"), "high": F.greatest("part", "other")})
+    groups = spread(paired.drop("other"), "leaf", "low", "high").groupBy("leaf", "low", "high")
     schema = ", ".join(f"{name} bigint" for name in _FOUND)
+    return finish_step(groups.applyInArrow(lambda rows: _compare(rows, forest, cosine), schema))
 
-    def search_wave(leaves: range) -> DataFrame:
-        placed = _placed(distinct, forest, leaves).join(crowded, "leaf", "left").fillna({"parts": 1})
-        paired = placed.selectExpr("*", "pmod(fingerprint, parts) AS part", "explode(sequence(0, parts - 1)) AS other")
-        paired = paired.withColumns({"low": F.least("part", "other"), "high": F.greatest("part", "other")})
-        groups = spread(paired.drop("parts", "other"), "leaf", "low", "high").groupBy("leaf", "low", "high")
-        return finish_step(groups.applyInArrow(lambda rows: _compare(rows, forest, cosine), schema))
 
-    return reduce(DataFrame.union, map(search_wave, forest.waves(copies_per_wave)))
+def _links(distinct: DataFrame, cosine: float, leaf_size: int, sample_size: int, copies_per_wave: float) -> DataFrame:
+    """For each vector, shares of its ``n_links`` to other vectors, each with a ``root`` that it is connected to."""
+    (sample, count), part_size = _draw_sample(distinct, sample_size), _LEAVES_PER_PART * leaf_size
+    forest = Forest.fit(sample, count, cosine, leaf_size)
+    distinct = _with_crowd(distinct, Crowds.fit(sample, cosine, part_size / count))
+    large = finish_step(_large_leaves(_placed(distinct, forest, forest.all_leaves), part_size))
+    waves = (_placed(distinct, forest, leaves) for leaves in forest.waves(sample, copies_per_wave))
+    found = (_search(placed, large, forest, cosine) for placed in waves)
+    return reduce(DataFrame.union, found, _links_within_crowds(distinct))
 
 
 def _join_copies(copies: DataFrame, distinct: DataFrame, keys: list[str]) -> DataFrame:
@@ -114,7 +157,7 @@ def near_duplicate_vectors(
 ) -> DataFrame:
     """For each row of ``vec_id, embedding``: ``vec_id``, ``n_links``, ``component_id`` and whether it is ``kept``.
 
-    Two rows link if they are found in one leaf and their cosine, in double precision, is at least ``cosine``.
+    Two rows link if they share a leaf or a crowd and their cosine, in double precision, is at least ``cosine``.
     The forest is sized to find 99% of the pairs at the limit, and more of closer ones. Its planes are chosen
     on at most ``sample_size`` vectors; all are indexed. The smallest id of each component is kept.
     ``copies_per_wave`` trades disk against the number of jobs, and never changes the result.
@@ -133,8 +176,7 @@ def near_duplicate_vectors(
     key = ["node", "fingerprint"]
     members = finish_step(_join_copies(rows.where(usable), distinct, ["vector"]).select("vec_id", *key))
 
-    forest = _fit_forest(distinct, cosine, leaf_size, sample_size)
-    found = _search(distinct, forest, cosine, _LEAVES_PER_PART * leaf_size, copies_per_wave)
+    found = _links(distinct, cosine, leaf_size, sample_size, copies_per_wave)
     counts = found.groupBy(*key).agg(F.sum("n_links").alias("n_links"))
     components = connected_components(found.select("node", "root").distinct())
 

@@ -91,11 +91,12 @@ class Forest:
     def all_leaves(self) -> range:
         return range(self.trees << self.depth, 2 * self.trees << self.depth)
 
-    def waves(self, visits: float) -> list[range]:
-        """All leaves, cut into runs in each of which a vector is expected to get to at most ``visits``."""
-        leaves, expected = self.all_leaves, self.trees * (2 * NormalDist().cdf(self.spill)) ** self.depth
-        count = min(math.ceil(expected / visits), len(leaves))
-        return [leaves[start:stop] for start, stop in pairwise(len(leaves) * n // count for n in range(count + 1))]
+    def waves(self, sample: np.ndarray, visits: float) -> list[range]:
+        """All leaves, cut into runs in each of which the sample's vectors get to about ``visits`` leaves each."""
+        visited = np.sort(self.leaves(sample, self.all_leaves)[1])
+        step = max(1, math.ceil(visits * len(sample)))
+        borders = sorted({self.all_leaves.start, *visited[step::step].tolist(), self.all_leaves.stop})
+        return [range(start, stop) for start, stop in pairwise(borders)]
 
     def leaves(self, vectors: np.ndarray, among: range) -> tuple[np.ndarray, np.ndarray]:
         """The row and the leaf of every place ``among`` a run of leaves that the vectors get to, ordered by row."""

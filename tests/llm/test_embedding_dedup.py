@@ -1,8 +1,11 @@
+from itertools import chain
+
 import numpy as np
 import pytest
 
 from roadzones.llm.embedding_dedup import near_duplicate_vectors
 from roadzones.llm.projection_forest import Forest
+from roadzones.llm.vector_crowds import NO_CROWD, Crowds
 from tests.llm.corpora import ordered, tuples, with_clashes
 from tests.support.plane import components
 
@@ -48,6 +51,31 @@ def test_a_group_of_a_third_of_all_rows_is_counted_whole_and_once(spark):
     assert tuples(found) == ordered((n, int(n_links[n]), lowest[n], lowest[n] == n) for n in range(len(rows)))
 
 
+def cloud(random, n_vectors, least_cosine):
+    centres = np.repeat(unit(random.normal(size=(1, 32))), n_vectors, axis=0)
+    return at_cosine(random, centres, random.uniform(least_cosine, 1, (n_vectors, 1)))
+
+
+def test_a_crowd_takes_in_a_tight_group_but_no_pair_below_the_limit_or_of_two_lengths():
+    random = np.random.default_rng(4)
+    rows = np.vstack([cloud(random, 500, 0.99), cloud(random, 1000, 0.9), unit(random.normal(size=(500, 32)))])
+    crowds = Crowds.fit(random.permutation(rows), 0.95, 0.02)
+    crowd = crowds.of(rows, np.full(len(rows), 32))
+    assert set(crowd[:500]) == {crowd[0]} != {NO_CROWD} and set(crowd[1500:]) == {NO_CROWD} and len(set(crowd)) > 2
+    assert (rows @ rows.T)[(crowd[:, None] == crowd) & (crowd != NO_CROWD)].min() >= 0.95
+    assert len(set(crowds.of(rows[[0, 0]], np.array([31, 32])))) == 2
+
+
+def test_a_crowd_with_a_fringe_matches_brute_force(spark):
+    random = np.random.default_rng(5)
+    rows = random.permutation(np.vstack([cloud(random, 600, 0.95), random.normal(size=(600, 32))]))
+    n_links, lowest = brute_force(rows)
+    found = near_duplicate_vectors(vectors(spark, list(enumerate(rows.tolist()))), leaf_size=40, copies_per_wave=8)
+    _, counted, component, _ = map(np.array, zip(*found.orderBy("vec_id").collect()))
+    assert (counted <= n_links).all() and counted.sum() >= 0.999 * n_links.sum()
+    assert dict(enumerate(component)) == lowest
+
+
 @pytest.mark.parametrize("n_vectors", [10**4, 10**10])
 def test_a_forest_for_any_size_keeps_its_recall(n_vectors):
     random = np.random.default_rng(2)
@@ -58,6 +86,21 @@ def test_a_forest_for_any_size_keeps_its_recall(n_vectors):
     assert len({row for row, _ in places[0] & places[1]}) >= 975
 
 
+@pytest.mark.parametrize("n_vectors", [1, 10**4, 10**10])
+def test_waves_stay_small_at_any_size_and_hold_every_place_once(n_vectors):
+    sample = unit(np.random.default_rng(3).normal(size=(500, 64)))
+    forest = Forest.fit(sample, n_vectors, 0.95)
+    waves = [list(zip(*forest.leaves(sample, wave))) for wave in forest.waves(sample, 2)]
+    assert sorted(chain(*waves)) == sorted(zip(*forest.leaves(sample, forest.all_leaves)))
+    assert max(map(len, waves)) <= 2.5 * len(sample)
+
+
+def test_one_vector_with_enough_copies_to_be_salted(spark):
+    rows = spark.range(30_000).selectExpr("id AS vec_id", "array(IF(id = 0, -1D, 1D), IF(id = 1, 0.1D, 0D)) embedding")
+    found = near_duplicate_vectors(rows).groupBy("n_links", "component_id", "kept").count()
+    assert tuples(found) == ordered([(0, 0, True, 1), (29_998, 1, True, 1), (29_998, 1, False, 29_998)])
+
+
 def test_odd_vectors(spark):
     alone = [None, [], [0.0, -0.0], [1.0, None], [1.0, NAN], [INF, 1.0], [-INF, 1.0]]
     rows = [*enumerate(alone * 2, 100), (1, [1.0, 0.0]), (2, [1e300, 1e290]), (3, [1e-300, -0.0]), (3, [1e-300, 0.0])]
