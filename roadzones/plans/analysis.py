@@ -40,7 +40,7 @@ from roadzones.operators.shapes import (
 )
 from roadzones.operators.streets import Streets
 from roadzones.rules import DEFAULT_RULES, NOISE, SOCIAL, Rules
-from roadzones.runtime import concurrently, materialize, materialize_all
+from roadzones.runtime import concurrently, materialize, stage_all
 from roadzones.sources.tables import Layers
 
 # The reason given for each category of road.
@@ -82,7 +82,8 @@ class Analysis:
         self.key = ["fid", *by]
         roads = select_relevant_roads(layers.lines, rules).select(*self.key, "osm_id", "name", "highway", "geom")
         triggers = hatched(distinct_triggers(layers.features(), rules, by))
-        self.roads, self.triggers = materialize_all(as_lines(roads, rules.metric_srid), triggers)
+        # As Parquet, so that the many stages that need only a road's path do not read its stored vertices too.
+        self.roads, self.triggers = stage_all(as_lines(roads, rules.metric_srid), triggers)
         self.residential_roads = self.roads.where(tags.is_residential(rules))
         self.main_roads = self.roads.where(~tags.is_residential(rules))
 

@@ -67,6 +67,13 @@ def stage(df: DataFrame) -> DataFrame:
     return store(df, new_folder(df.sparkSession, "stage"))
 
 
+def stage_all(*frames: DataFrame) -> list[DataFrame]:
+    """Stage independent frames at the same time."""
+    spark = frames[0].sparkSession
+    shared_folder(spark)
+    return concurrently(spark, *(partial(stage, df) for df in frames))
+
+
 def materialize_step(df: DataFrame, step: int) -> DataFrame:
     """Cut the lineage of one step of a loop.
 
