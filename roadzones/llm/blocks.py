@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadzones.llm import arrays
-from roadzones.llm.jobs import finish_step, shuffle_partitions, use_small_batches
+from roadzones.llm.jobs import bucketed, finish_step, shuffle_partitions, use_small_batches
 from roadzones.operators.skew import spread
 
 BLOCK_BYTES = 3 << 20
@@ -54,26 +54,30 @@ def document_counts(answers: pa.Table, keys: np.ndarray) -> np.ndarray:
     return np.where(shared[at] == wanted, arrays.unpack(answers["counts"], np.float32)[0][at], 1).astype(np.int64)
 
 
+def _block_of(doc_id: str, count: int) -> Column:
+    return F.pmod(F.xxhash64(doc_id), F.lit(count)).alias("block")
+
+
 @dataclass(frozen=True)
 class Blocks:
-    """The ``doc_id`` and ``text`` of documents, dealt by id into ``count`` blocks."""
+    """The ``block``, ``doc_id`` and ``text`` of documents, dealt by id into ``count`` blocks."""
 
     docs: DataFrame
     count: int
     n_bytes: int
 
     @classmethod
-    def deal(cls, docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> "Blocks":
+    def deal(cls, docs: DataFrame, block_bytes: int = BLOCK_BYTES, keep: bool = False) -> "Blocks":
+        """Every pass shuffles the texts anew, unless ``keep`` stores them by block, which pays from three passes on."""
         use_small_batches(docs.sparkSession)
         docs = docs.select(F.col("doc_id").cast("bigint"), F.coalesce("text", F.lit("")).cast("binary").alias("text"))
         n_bytes = docs.agg(F.sum(F.length("text") + _ROW_BYTES)).first()[0] or 0
-        return cls(docs, max(shuffle_partitions(docs.sparkSession), math.ceil(n_bytes / block_bytes)), n_bytes)
+        count = max(shuffle_partitions(docs.sparkSession), math.ceil(n_bytes / block_bytes))
+        dealt = docs.select(_block_of("doc_id", count), "*")
+        return cls(bucketed(dealt, "block") if keep else spread(dealt, "block"), count, n_bytes)
 
     def block_of(self, doc_id: str) -> Column:
-        return F.pmod(F.xxhash64(doc_id), F.lit(self.count)).alias("block")
-
-    def _grouped(self):
-        return spread(self.docs.select(self.block_of("doc_id"), "*"), "block").groupBy("block")
+        return _block_of(doc_id, self.count)
 
     def shared_keys(self, keys_of: Callable[[pa.Array], np.ndarray], keys_per_byte: float) -> DataFrame:
         """For each ``block``, its keys that several documents hold, in the form that ``document_counts`` reads.
@@ -94,11 +98,11 @@ class Blocks:
             })
 
         schema = "block bigint, bucket bigint, tails binary, counts binary"
-        sent = self._grouped().applyInArrow(count_block, schema)
+        sent = self.docs.groupBy("block").applyInArrow(count_block, schema)
         answers = sent.groupBy("bucket").applyInArrow(_total_bucket, schema)
         return finish_step(answers.withColumn("buckets", F.lit(buckets)))
 
     def apply(self, notes: DataFrame, function: Callable[[pa.Table, pa.Table], pa.Table], schema: str) -> DataFrame:
         """Call ``function`` with each block's documents and the rows of ``notes`` that name that ``block``."""
-        both = self._grouped().cogroup(spread(notes, "block").groupBy("block"))
+        both = self.docs.groupBy("block").cogroup(spread(notes, "block").groupBy("block"))
         return both.applyInArrow(lambda docs, own_notes: function(docs, own_notes), schema)

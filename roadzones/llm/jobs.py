@@ -1,5 +1,6 @@
 """Keeping the disk and memory of jobs over whole texts small."""
 
+import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
@@ -9,6 +10,7 @@ from roadzones import runtime
 from roadzones.llm.arrays import CHUNK_BYTES
 
 _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+_FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 @contextmanager
@@ -29,10 +31,27 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
 
 def finish_step(df: DataFrame) -> DataFrame:
     """Write ``df`` as a table in the shared folder, and free the shuffle files that led to it."""
-    with session_settings(df.sparkSession, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
+    with session_settings(df.sparkSession, _FREE_SHUFFLE_FILES):
         return runtime.stage(df)
 
 
+def bucketed(df: DataFrame, key: str) -> DataFrame:
+    """Shuffle ``df`` once into a table in the shared folder, which groups and joins by ``key`` without a shuffle.
+
+    Spark writes buckets only through its catalog. The reader knows them by itself, so the name is given up
+    again at once, which leaves the files where they are.
+    """
+    spark, name = df.sparkSession, f"roadzones_{uuid.uuid4().hex}"
+    buckets = min(shuffle_partitions(spark), int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets")))
+    writer = df.repartition(buckets, key).write.bucketBy(buckets, key)
+    with session_settings(spark, _FREE_SHUFFLE_FILES):
+        writer.saveAsTable(name, "parquet", path=runtime.new_folder(spark, "buckets"), compression="zstd")
+    try:
+        return spark.table(name)
+    finally:
+        spark.sql(f"DROP TABLE {name}")
+
+
 def use_small_batches(spark: SparkSession) -> None:
     """Have texts handed to Python a few megabytes at a time, unless the session names a size itself."""
     if spark.conf.get(_BATCH_BYTES, None) is None:

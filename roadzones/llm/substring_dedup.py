@@ -11,6 +11,8 @@ anchor form a *fragment*.
 3. Each shard builds its suffix array bucket by bucket (``suffix_sort``). Equal windows are neighbours
    there, and all but those of the earliest document are marked.
 4. The marks go back to their documents.
+
+The texts are shuffled once, into a bucketed table that steps 1, 2 and 4 read in place.
 """
 
 from collections.abc import Iterator
@@ -221,7 +223,7 @@ def remove_repeats(
     """
     if min_bytes < 8:
         raise ValueError(f"A repeat must have 8 bytes at least, not {min_bytes}")
-    blocks = Blocks.deal(docs, block_bytes)
+    blocks = Blocks.deal(docs, block_bytes, keep=True)
     anchors_per_byte = 2 / (min_bytes - _anchor_bytes(min_bytes) + 2)
     shared = blocks.shared_keys(partial(_anchor_sets, window=min_bytes), anchors_per_byte)
 

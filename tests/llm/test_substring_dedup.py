@@ -78,3 +78,12 @@ def test_query_on_the_sample(run, sample_dir):
     expected = brute_force([(row["doc_id"], row["text"]) for row in sample_rows(sample_dir)], 50)
     found = ordered(tuple(row.values())[:4] for row in run(repeated_passages, sample_dir))
     assert found == ordered((doc_id, size, size - len(kept), len(spans)) for doc_id, size, spans, kept in expected)
+
+
+def test_only_the_marks_are_shuffled_to_the_stored_texts(spark, capsys):
+    result = remove_repeats(documents(spark, [(n, prose(n % 3, 40)) for n in range(6)]))
+    result.explain()
+    plan = capsys.readouterr().out
+    assert "Bucketed: true" in plan and plan.count("Exchange") == 1
+    assert not [table for table in spark.catalog.listTables() if not table.isTemporary]
+    assert result.where("length(kept) = 0").count() == 3
