@@ -8,15 +8,28 @@ The turns of a conversation are collected and sorted. Neighbouring turns of one
 A control string inside a text gets a backslash after its first character, and so does one that already
 has backslashes there. Texts therefore cannot forge a turn, unescaping restores them exactly, and a
 text without control strings is left as it is.
+
+No task collects more than a few megabytes: a longer conversation is sorted across the cluster, and cut
+between turns into *parts* that are formatted independently.
 """
 
 import re
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from roadzones.llm.jobs import finish_step
+from roadzones.operators.ordering import in_slices
+
+PART_BYTES = 4 << 20
+
+# What a turn counts for beside its role and text, so that a part of empty turns is bounded too.
+TURN_BYTES = 64
+
+_ORDER = ["unnumbered", "turn", "role", "text"]
+_HEAD_CHARS = 32
 _SUMS_PER_STEP = 256
 
 
@@ -138,22 +151,53 @@ class ChatTemplate:
         return _let(formatted.cast("binary"), cut)
 
 
-def format_chats(
-    turns: DataFrame, template: ChatTemplate = ChatTemplate(), turns_per_part: int | None = None
-) -> DataFrame:
-    """Format rows of ``conv_id, turn, role, text`` into rows of ``conv_id, part, formatted, loss_spans``.
+def _size() -> Column:
+    return F.octet_length("text").cast("bigint") + F.octet_length("role") + TURN_BYTES
+
+
+def _with_parts(rows: DataFrame, part_bytes: int) -> DataFrame:
+    """Give each turn its ``part``, by the size of all turns before it. Where the slices end has no bearing on that."""
+    # Range borders are sampled and sent to every task, so they hold only the head of a text.
+    keyed = rows.withColumns({"key": F.struct("conv_id"), "head": F.substring("text", 1, _HEAD_CHARS), "size": _size()})
+    sliced = in_slices(keyed, ["key"], [*_ORDER[:-1], "head"])
+
+    def before(window: WindowSpec) -> Column:
+        return F.sum("size").over(window.rowsBetween(Window.unboundedPreceding, Window.currentRow)) - F.col("size")
+
+    slices = sliced.groupBy("key", "slice").agg(F.sum("size").alias("size"))
+    offsets = slices.select("key", "slice", before(Window.partitionBy("key").orderBy("slice")).alias("offset"))
+    start = F.col("offset") + before(Window.partitionBy("key", "slice").orderBy(*_ORDER))
+    return sliced.join(offsets, ["key", "slice"]).withColumn("part", F.floor(start / part_bytes))
+
+
+def _formatted(rows: DataFrame, template: ChatTemplate, whole: bool) -> DataFrame:
+    collected = F.sort_array(F.collect_list(F.struct(*_ORDER)))
+    escaped = F.transform(collected, lambda t: F.struct(*(template.escape(t[n]).alias(n) for n in ("role", "text"))))
+    chats = rows.groupBy("conv_id", "part").agg(template.render(escaped).alias("chat"))
+    return chats.select("conv_id", "part", F.lit(whole).alias("whole"), F.inline(F.array("chat")))
+
+
+def format_chats(turns: DataFrame, template: ChatTemplate = ChatTemplate(), part_bytes: int = PART_BYTES) -> DataFrame:
+    """Format rows of ``conv_id, turn, role, text`` into rows of ``conv_id, part, whole, formatted, loss_spans``.
 
     A span is the ``start`` and ``length``, in UTF-8 bytes of ``formatted``, of one text to train on. A conversation
-    is one row, with ``part`` 0. Where one could outgrow a task, ``turns_per_part`` cuts conversations by turn
-    number into parts that are formatted independently.
+    of up to ``part_bytes`` is one row, which is ``whole`` and has ``part`` 0. A longer one gives a row for each
+    ``part_bytes`` in which a turn starts, with rising ``part``. Each is a valid chat, and no turn is cut or lost.
 
     A NULL role or text is empty, and texts of any length are kept whole. A NULL turn number comes last, and ties
     are ordered by role, then text. Repeated rows are turns like any other. Rows with a NULL ``conv_id`` form one
     conversation. Other columns are not read, and no rows give no rows.
     """
-    part = F.floor(F.col("turn") / turns_per_part) if turns_per_part else F.lit(0).cast("bigint")
+    if part_bytes < 1:
+        raise ValueError(f"A part must have a byte at least, not {part_bytes}")
     role, text = (F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text"))
-    collected = F.sort_array(F.collect_list(F.struct(F.isnull("turn"), "turn", role, text)))
-    escaped = F.transform(collected, lambda t: F.struct(*(template.escape(t[n]).alias(n) for n in ("role", "text"))))
-    chats = turns.select("conv_id", "turn", "role", "text", part.alias("part")).groupBy("conv_id", "part")
-    return chats.agg(template.render(escaped).alias("chat")).select("conv_id", "part", F.inline(F.array("chat")))
+    first_part = F.lit(0).cast("bigint").alias("part")
+    rows = turns.select("conv_id", first_part, F.isnull("turn").alias("unnumbered"), "turn", role, text)
+    sizes = rows.groupBy(F.col("conv_id").alias("long_id")).agg(F.sum(_size()).alias("size"))
+    # Stored, so that Spark knows its size and broadcasts it only while it is small.
+    long = finish_step(sizes.where(F.col("size") > part_bytes).select("long_id"))
+    if long.isEmpty():
+        return _formatted(rows, template, whole=True)
+    is_long = F.col("conv_id").eqNullSafe(F.col("long_id"))
+    cut = _formatted(_with_parts(rows.join(long, is_long, "left_semi"), part_bytes), template, whole=False)
+    return _formatted(rows.join(long, is_long, "left_anti"), template, whole=True).union(cut)

@@ -4,7 +4,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadzones.llm import bpe
-from roadzones.llm.chat import ChatTemplate, format_chats
+from roadzones.llm.chat import PART_BYTES, ChatTemplate, format_chats
+from roadzones.llm.chat_audit import audit_chats
 from roadzones.llm.corpus import read_corpus
 from roadzones.llm.embedding_dedup import near_duplicate_vectors
 from roadzones.llm.exact_dedup import ExactDeduplicator
@@ -56,23 +57,9 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return planned.selectExpr("doc_id", "size", "source_size", "target", "size * copies AS taken")
 
 
-def chat_digests(turns: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
+def chat_digests(turns: DataFrame, template: ChatTemplate = ChatTemplate(), part_bytes: int = PART_BYTES) -> DataFrame:
     """Format conversations, and give digests of the turns and of the masked text as read back from the result."""
-    read_back = format_chats(turns, template).select(
-        "conv_id",
-        template.read_turns(F.col("formatted")).alias("turns"),
-        F.array_join(template.read_loss_texts(F.col("formatted"), F.col("loss_spans")), "").alias("loss"),
-        F.length("formatted").cast("bigint").alias("formatted_chars"),
-    )
-    lines = F.transform("turns", lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
-    return read_back.select(
-        "conv_id",
-        F.size("turns").cast("bigint").alias("n_turns"),
-        F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
-        F.length("loss").cast("bigint").alias("loss_chars"),
-        F.sha2("loss", 256).alias("loss_sha256"),
-        "formatted_chars",
-    )
+    return audit_chats(format_chats(turns, template, part_bytes), template)
 
 
 def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:

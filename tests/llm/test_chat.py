@@ -8,7 +8,7 @@ from itertools import groupby
 import pytest
 from pyspark.sql import functions as F
 
-from roadzones.llm.chat import ChatTemplate, format_chats
+from roadzones.llm.chat import PART_BYTES, TURN_BYTES, ChatTemplate, format_chats
 from roadzones.llm.queries import chat_digests
 from tests.llm.corpora import ODD_TEXTS, ordered, sample_rows, tuples, with_clashes
 
@@ -35,7 +35,8 @@ def test_one_conversation_by_hand(spark):
     assert [chat.formatted.encode()[start : start + length] for start, length in chat.loss_spans] == [b"<\\/s>ok", b""]
 
 
-def test_hostile_and_odd_rows_read_back_exactly(spark, sample_dir):
+@pytest.mark.parametrize("part_bytes", [PART_BYTES, 800])
+def test_hostile_and_odd_rows_read_back_exactly(spark, sample_dir, part_bytes):
     generator = random.Random(0)
 
     def hostile():
@@ -48,16 +49,31 @@ def test_hostile_and_odd_rows_read_back_exactly(spark, sample_dir):
     rows += [(None, n, "assistant", text) for n, text in enumerate(odd)] * 2
     rows += [(10**9, n, roles[n // 2 % 2], f"turn {n}") for n in range(20_000)]
     rows += [tuple(row.values()) for row in sample_rows(sample_dir, "conversations")]
-    assert tuples(chat_digests(turns(spark, rows)).drop("formatted_chars")) == ordered(expected_digests(rows))
+    digests = chat_digests(turns(spark, rows), part_bytes=part_bytes)
+    assert tuples(digests.drop("formatted_chars")) == ordered(expected_digests(rows))
 
 
 def test_a_long_conversation_can_be_cut_into_parts(spark):
     template, rows = ChatTemplate(), [(1, n, "user", str(n)) for n in range(10)]
-    parts = format_chats(turns(spark, rows), turns_per_part=4)
+    parts = format_chats(turns(spark, rows), part_bytes=4 * (TURN_BYTES + len("user0")))
     parts = parts.select("part", template.read_turns(F.col("formatted"))["text"])
     assert tuples(parts) == [(0, list("0123")), (1, list("4567")), (2, list("89"))]
 
 
+def test_a_huge_conversation_is_cut_evenly_even_if_its_turns_tie(spark, many_partitions, capsys):
+    template, same_head = ChatTemplate(), "x" * 40
+    huge = [(None, [None, 7][n % 2], "assistant", f"{n % 5}{same_head}{n % 700:03d}") for n in range(3000)]
+    rows = huge + [(n, 0, "user", "short") for n in range(6000)]
+    chats = format_chats(turns(spark, rows), part_bytes=100 * (TURN_BYTES + len("assistant") + len(huge[0][3])))
+    chats.explain()
+    assert not re.search("Python|Arrow|Pandas", capsys.readouterr().out)
+    assert chats.where("whole").count() == 6000
+
+    parts = sorted(chats.where("NOT whole").select("part", template.read_turns(F.col("formatted"))["text"]).collect())
+    texts = [text for _, text in sorted((turn is None, text) for _, turn, _, text in huge)]
+    assert parts == [(part, texts[100 * part : 100 * part + 100]) for part in range(30)]
+
+
 def test_no_python_runs_and_no_rows_give_no_rows(spark, capsys):
     digests = chat_digests(turns(spark, []))
     digests.explain()
