@@ -16,6 +16,8 @@ between turns into *parts* that are formatted independently.
 import re
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -38,6 +40,12 @@ def _let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
+def _replace_if_any(needed: list[str], text: Column, pattern: str, replacement: str) -> Column:
+    """Every match holds one of the ``needed`` characters, and looking for those is far cheaper than matching."""
+    may_match = reduce(or_, (text.contains(character) for character in needed))
+    return F.when(may_match, F.regexp_replace(text, pattern, replacement)).otherwise(text)
+
+
 def _indices(values: Column) -> Column:
     return F.transform(values, lambda _, index: index)
 
@@ -87,10 +95,11 @@ class ChatTemplate:
         return f"({'|'.join(ways)})"
 
     def escape(self, text: Column) -> Column:
-        return F.regexp_replace(F.coalesce(text, F.lit("")), self._opener(r"\\*+"), r"$1\\")
+        openers = sorted({control[0] for control in self._controls()})
+        return _replace_if_any(openers, F.coalesce(text, F.lit("")), self._opener(r"\\*+"), r"$1\\")
 
     def unescape(self, text: Column) -> Column:
-        return F.regexp_replace(text, self._opener(r"\\++") + r"\\", "$1")
+        return _replace_if_any(["\\"], text, self._opener(r"\\++") + r"\\", "$1")
 
     def _messages(self, turns: Column) -> Column:
         """Merge each run of one role into a struct of the ``role`` and its ``texts``."""
