@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from roadzones.llm import arrays
 from roadzones.llm.jobs import finish_step, use_small_batches
+from roadzones.llm.stored_models import StoredModel
 
 UNDETERMINED = "und"
 
@@ -137,7 +138,7 @@ def _calibrate(logits: np.ndarray, truth: np.ndarray, precision: float) -> tuple
 
 
 @dataclass(frozen=True)
-class LanguageModel:
+class LanguageModel(StoredModel):
     languages: tuple[str, ...]
     embeddings: np.ndarray
     output: np.ndarray

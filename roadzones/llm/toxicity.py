@@ -23,6 +23,7 @@ from roadzones.llm import arrays
 from roadzones.llm.boosting import BoostedTrees, Isotonic
 from roadzones.llm.jobs import finish_step, use_small_batches
 from roadzones.llm.shingles import shingle_sets
+from roadzones.llm.stored_models import StoredModel
 
 MAX_EXAMPLES = 40_000
 MAX_TERMS = 20_000
@@ -197,7 +198,7 @@ def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFram
 
 
 @dataclass(frozen=True)
-class ToxicityModel:
+class ToxicityModel(StoredModel):
     lexicon: Lexicon
     trees: BoostedTrees
     calibration: Isotonic

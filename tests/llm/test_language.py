@@ -7,6 +7,7 @@ import pytest
 
 from roadzones.llm.language import LanguageModel
 from roadzones.llm.queries import document_languages
+from roadzones.llm.toxicity import ToxicityModel
 from tests.llm.corpora import ODD_TEXTS, documents, prose, sample_rows, tuples, write_corpus
 
 SYLLABLES = {"kk": "ka lo mi ne ru ta", "ss": "schwa ung ei ber keit zu", "цц": "да ни про ско ло ви"}
@@ -26,6 +27,14 @@ def model(spark):
     return LanguageModel.fit(documents(spark, rows), max_per_language=100)
 
 
+def test_a_stored_model_predicts_the_same_and_is_no_other_kind(spark, model, tmp_path):
+    path, texts = f"{tmp_path}/model", [*ODD_TEXTS, *(prose(-4, 9, syllables) for syllables in SYLLABLES.values())]
+    model.save(spark, path)
+    assert identified(spark, LanguageModel.load(spark, path), texts) == identified(spark, model, texts)
+    with pytest.raises(ValueError, match="has no ToxicityModel"):
+        ToxicityModel.load(spark, path)
+
+
 def test_whole_texts_decide_and_doubtful_ones_are_rejected(spark, model):
     texts = [prose(-1, 20, syllables).replace("ung", "UNG") for syllables in SYLLABLES.values()]
     texts += [f"{prose(-2, 3000, SYLLABLES['kk'])} {prose(-3, 200_000, SYLLABLES['ss'])}", "漢字"]

@@ -6,6 +6,7 @@ import random
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.errors import AnalysisException
 
 from roadzones.llm.boosting import BoostedTrees, Isotonic
 from roadzones.llm.queries import toxicity_scores
@@ -47,6 +48,14 @@ def test_insults_count_when_aimed_at_someone_even_in_disguise_or_at_the_very_end
     assert [score >= 0.5 for score in found] == [True] * 5 + [False] * 2
 
 
+def test_a_stored_model_gives_the_same_scores_and_is_never_replaced(spark, model, tmp_path):
+    path, texts = f"{tmp_path}/model", [*ODD_TEXTS, insulting(7004, "you"), insulting(7005, "the")]
+    model.save(spark, path)
+    assert scores(spark, ToxicityModel.load(spark, path), texts) == scores(spark, model, texts)
+    with pytest.raises(AnalysisException, match="already exists"):
+        model.save(spark, path)
+
+
 def test_odd_texts_are_clean_and_null_is_empty(spark, model):
     found = scores(spark, model, ODD_TEXTS * 2)
     assert all(0 <= score < 0.5 for score in found) and found[0] == found[1] and found[: len(ODD_TEXTS)] * 2 == found
