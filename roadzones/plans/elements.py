@@ -13,7 +13,7 @@ from roadzones.operators.shapes import derive, stacked
 from roadzones.plans.importing import store_elements
 from roadzones.runtime import concurrently, materialize, materialize_all, new_folder, store
 from roadzones.sources.layers import write_layer
-from roadzones.sources.quarantine import accepted, quarantine
+from roadzones.sources.quarantine import accepted, by_verdict, quarantine
 from roadzones.sources.tables import Elements, read_table
 
 EXTRACT_ZOOM = 13
@@ -58,7 +58,7 @@ def _store_layer(built: DataFrame, as_layer: Callable[[DataFrame], DataFrame], f
 
     The rows are computed once, for the quarantine, for choosing ranges of locations and for the layer.
     """
-    built = materialize(built)
+    built = by_verdict(built)
     stored, _ = concurrently(
         built.sparkSession,
         lambda: write_layer(as_layer(accepted(built)), f"{folder}/{name}"),

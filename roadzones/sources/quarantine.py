@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from roadzones.runtime import concurrently, materialize, store
+from roadzones.runtime import concurrently, new_folder, store
 
 
 def accepted(checked: DataFrame) -> DataFrame:
@@ -13,6 +13,11 @@ def rejected(checked: DataFrame) -> DataFrame:
     return checked.where("reason IS NOT NULL")
 
 
+def by_verdict(checked: DataFrame) -> DataFrame:
+    """Compute ``checked`` once, into a folder for each reason, so that good and bad rows are read apart."""
+    return store(checked, new_folder(checked.sparkSession, "verdicts"), ("reason",))
+
+
 def quarantine(checked: DataFrame, folder: str) -> DataFrame:
     """Replace the table ``folder/quarantine`` with the bad rows, and return the others."""
     store(rejected(checked), f"{folder}/quarantine")
@@ -21,7 +26,7 @@ def quarantine(checked: DataFrame, folder: str) -> DataFrame:
 
 def store_accepted(checked: DataFrame, folder: str, name: str) -> DataFrame:
     """Compute ``checked`` once, quarantine the bad rows and store the others as ``folder/name``."""
-    checked = materialize(checked)
+    checked = by_verdict(checked)
     stored, _ = concurrently(
         checked.sparkSession, lambda: store(accepted(checked), f"{folder}/{name}"), lambda: quarantine(checked, folder)
     )

@@ -20,6 +20,7 @@ from roadzones.plans.repair import repair_broken_areas
 from roadzones.runtime import shared_folder
 from roadzones.sources import folders
 from roadzones.sources.layers import filter_bbox, read_layer, write_layer
+from roadzones.sources.quarantine import accepted, by_verdict, rejected
 from roadzones.sources.tables import Layers, read_table
 
 
@@ -80,6 +81,14 @@ def test_reading_an_area_skips_the_files_elsewhere(spark, tmp_path, many_partiti
     assert sum(map(covers_the_area, files)) <= len(files) / 2
 
 
+def test_bad_rows_are_read_without_the_good_ones(spark):
+    checked = by_verdict(spark.range(100).selectExpr("IF(id < 3, 'too short, or 50% flat', NULL) AS reason", "id"))
+    assert re.search(r"PartitionFilters: \[isnotnull\(reason", plan_of(rejected(checked)))
+    assert sorted(rejected(checked).collect()) == [("too short, or 50% flat", n) for n in range(3)]
+    assert accepted(checked).count() == 97
+    assert by_verdict(checked.limit(0)).isEmpty()
+
+
 def test_a_cluster_has_to_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
