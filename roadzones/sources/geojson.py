@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from roadzones.functions import crs
 from roadzones.sources.folders import require_replaceable
+from roadzones.sources.text_files import write_text_files
 
 VERTICES_PER_COLLECTION = 50_000
 KEEP_NULLS = {"ignoreNullFields": "false"}
@@ -60,13 +61,11 @@ def write_collections(features: DataFrame, path: str, keys: Sequence[str]) -> No
     ``features`` have a ``fid`` and their JSON text ``feature``. They are sorted and written one to a line, so
     a collection of any size streams through its task.
     """
-    require_replaceable(features.sparkSession, path)
     in_file = Window.partitionBy(*keys).orderBy("fid")
     before = F.when(F.lag("fid").over(in_file).isNull(), f"{_OPENING}\n").otherwise(",")
     after = F.when(F.lead("fid").over(in_file).isNull(), f"\n{_CLOSING}").otherwise("")
     lines = features.withColumn("line", F.concat(before, "feature", after)).sortWithinPartitions(*keys, "fid")
-    writer = lines.select(*keys, "line").write.mode("overwrite").partitionBy(*keys)
-    writer.options(maxRecordsPerFile=0, partitionOverwriteMode="static").text(path)
+    write_text_files(lines, path, keys)
 
 
 def read_collections(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
